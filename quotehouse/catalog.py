@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,9 +33,8 @@ SUBJECTS = {
 }
 
 
-def queries_of(subject: str) -> dict[str, Query]:
-    """The public functions of a subject's ``queries`` module, by name."""
-    module = SUBJECTS[subject]
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The public functions that a module defines itself, by name."""
     return {
         name: function
         for name, function in vars(module).items()
@@ -43,4 +43,5 @@ def queries_of(subject: str) -> dict[str, Query]:
 
 
 def all_queries() -> dict[str, Query]:
-    return {name: query for subject in SUBJECTS for name, query in queries_of(subject).items()}
+    """Every subject's functions of a session and a data folder, by name."""
+    return {name: query for module in SUBJECTS.values() for name, query in public_functions(module).items()}

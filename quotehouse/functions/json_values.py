@@ -5,7 +5,8 @@
 repeated keys and forgets key order. So a document is first *marked*: an apostrophe is put at
 the start of every string value, and every number is quoted with an apostrophe at its end.
 Each value that ``from_json`` hands back then tells its kind by its first character and keeps
-its spelling. All functions but :func:`mark` take such marked values; JSON null is SQL null.
+its spelling. The functions below take such marked values; JSON null is SQL null. Where kinds
+don't matter, :func:`quote_decimals` keeps the spelling at a fraction of the cost.
 """
 
 from __future__ import annotations
@@ -16,12 +17,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
+TEXT_MAP = MapType(StringType(), StringType())
+
 _MARK = "'"
 _STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _UP_TO_NEXT_VALUE = rf'\G((?:[^"\d-]++|"{_STRING_CONTENT}"(?=\s*+:))*+)'
 _PLAIN_VALUE = rf'{_UP_TO_NEXT_VALUE}(?:"({_STRING_CONTENT})"|({_NUMBER})(?!\s*+:))'
 _MARKED_VALUE = rf'{_UP_TO_NEXT_VALUE}(?:("){_MARK}({_STRING_CONTENT}")|"({_NUMBER}){_MARK}")'
+# In JSON, a quote that follows a letter or digit always ends a string, so this finds keys only.
+_DECIMAL_MEMBER = rf'"(?<=\w")\s*+:\s*+(?=-?\d++[.eE])({_NUMBER})'
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _KIND_BY_FIRST_CHARACTER = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
@@ -32,6 +37,11 @@ def mark(json_text: Column) -> Column:
     return F.regexp_replace(json_text, _PLAIN_VALUE, f'$1"$3{_MARK}$2"')
 
 
+def quote_decimals(json_text: Column) -> Column:
+    """Turn members' decimal numbers into strings, which ``from_json`` hands back as written."""
+    return F.regexp_replace(json_text, _DECIMAL_MEMBER, '":"$1"')
+
+
 def read_json(text: Column, data_type: DataType) -> Column:
     """``from_json`` without its extensions to the standard; null if the text doesn't fit."""
     return F.from_json(text, data_type, _STANDARD_JSON)
@@ -64,18 +74,18 @@ def elements(value: Column) -> Column:
     return F.when(value.startswith("["), read_json(value, ArrayType(StringType())))
 
 
-def raw_members(value: Column) -> Column:
-    """An object as a map in document order, repeated keys included; null for any other kind."""
-    return F.when(value.startswith("{"), read_json(value, MapType(StringType(), StringType())))
+def members(value: Column) -> Column:
+    """An object's :func:`entries`; null for any other kind."""
+    return entries(F.when(value.startswith("{"), read_json(value, TEXT_MAP)))
 
 
-def members(value: Column) -> Column:
-    """An object as an array of ``(key, value)``; the last value of a repeated key wins."""
-    return _last_per_key(F.map_entries(raw_members(value)))
+def entries(fields: Column) -> Column:
+    """A map read from JSON as an array of ``(key, value)``; the last value of a repeated key wins."""
+    return _last_per_key(F.map_entries(fields))
 
 
-def leaves(value: Column) -> Column:
-    """Every non-object reached from an object through objects, as an array of ``(key, value)``.
+def leaves(top_entries: Column) -> Column:
+    """Every non-object reached from some entries through objects, as an array of ``(key, value)``.
 
     Keys on the way are joined with dots, and the last value of a repeated path wins. Each step
     opens one level of nesting, and an object is never deeper than it has opening braces.
@@ -88,16 +98,24 @@ def leaves(value: Column) -> Column:
         )
         return F.coalesce(children, F.array(entry))
 
-    def open_one_level(entries: Column, _: Column) -> Column:
-        nested = F.exists(entries, lambda entry: is_object(entry["value"]))
-        return F.when(nested, F.flatten(F.transform(entries, opened))).otherwise(entries)
+    def open_one_level(found: Column, _: Column) -> Column:
+        nested = F.exists(found, lambda entry: is_object(entry["value"]))
+        return F.when(nested, F.flatten(F.transform(found, opened))).otherwise(found)
+
+    def open_all(found: Column) -> Column:
+        text = F.array_join(F.filter(found["value"], is_object), "")
+        braces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("{")))
+        return _apply(
+            lambda steps: F.when(steps == 0, found).otherwise(
+                _last_per_key(F.aggregate(F.array_repeat(F.lit(0), steps), found, open_one_level))
+            ),
+            braces,
+        )
 
-    braces = F.octet_length(value) - F.octet_length(F.replace(value, F.lit("{")))
-    steps = F.array_repeat(F.lit(0), braces - 1)
-    return _last_per_key(F.aggregate(steps, members(value), open_one_level))
+    return _apply(open_all, top_entries)
 
 
-def _last_per_key(entries: Column) -> Column:
+def _last_per_key(pairs: Column) -> Column:
     def without_repeats(found: Column) -> Column:
         keys, count = found["key"], F.size(found)
         last = F.filter(
@@ -105,7 +123,7 @@ def _last_per_key(entries: Column) -> Column:
         )
         return F.when(F.size(F.array_distinct(keys)) == count, found).otherwise(last)
 
-    return _apply(without_repeats, entries)
+    return _apply(without_repeats, pairs)
 
 
 def _apply(function: Callable[[Column], Column], argument: Column) -> Column:

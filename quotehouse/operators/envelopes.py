@@ -1,8 +1,8 @@
 """From landed responses to one row per record.
 
-A response body is a JSON object whose ``data`` array holds the records. Given a record
-schema, records become structs. Without one they stay marked JSON text (see
-:mod:`quotehouse.functions.json_values`), which copes with any key, spelling and value.
+A response body is a JSON object whose ``data`` array holds the records. By default a record
+becomes a map from key to text, which copes with any key, spelling and value and takes one pass
+of Spark's JSON reader. Given a struct schema, records become structs instead.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from quotehouse.functions import json_values as json
 from quotehouse.operators.columns import ERROR, OnError, accepted, check_rows
@@ -30,34 +30,55 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 def parse_envelopes(
     df: DataFrame,
-    record_schema: StructType | None = None,
+    record_schema: DataType = json.TEXT_MAP,
     record_path: str = "data",
     on_error: OnError = "fail",
+    *,
+    marked: bool = False,
+    keep_raw: bool = False,
 ) -> DataFrame:
     """Decode ``body`` into the array ``records`` and an ``outcome``.
 
     The outcome is ``ok``, ``empty`` (the array is empty or null), or one of the errors
-    ``no_body``, ``not_json``, ``no_data``, ``data_not_list`` and ``schema_mismatch``.
-    ``body`` is kept only for errors, so that it isn't copied to every record later on.
+    ``no_body``, ``not_json``, ``no_data`` and ``data_not_list``. A record that isn't an object is
+    null. ``body`` is kept only for errors, so that it isn't copied to every record later on.
+
+    With ``marked``, a map's values tell their kind (see :mod:`quotehouse.functions.json_values`).
+    With ``keep_raw``, the array ``raw`` holds each record's JSON.
     """
-    body = F.col("body")
-    envelope = (
-        StructType()
-        .add(record_path, ArrayType(record_schema or StringType()))
-        .add(_END, StringType())
-    )
-    text = body if record_schema else json.mark(body)
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"{_END}"}}]'))
+
+    def prepared(text: Column) -> Column:
+        if marked:
+            return json.mark(text)
+        return json.quote_decimals(text) if record_schema == json.TEXT_MAP else text
+
+    def read_record(element: Column) -> Column:
+        return F.when(json.is_object(element), json.read_json(prepared(json.text_of(element)), record_schema))
+
+    body, text, data = F.col("body"), F.col("_text"), F.col("_entry.value")
+    decoded = _with_costly_column(df, "_text", prepared(body))
+    decoded = _with_costly_column(decoded, "_parts", _read_envelope(text, record_path, record_schema))
     parts = F.col("_parts")
     whole = (F.size(parts) == 2) & (F.get(parts, 1)[_END] == _END)
-    decoded = (
-        _with_costly_column(df, "_parts", json.read_json(wrapped, ArrayType(envelope)))
-        .withColumn("records", F.when(whole, F.get(parts, 0)[record_path]))
-        .drop("_parts")
-    )
-    unreadable = ~F.col("outcome").isin(*READABLE_OUTCOMES)
-    judged = _with_outcome(decoded, record_path).withColumn("body", F.when(unreadable, body))
-    return check_rows(judged, F.when(unreadable, F.col("outcome")), on_error)
+    decoded = _look_closer(decoded.withColumn("records", F.when(whole, F.get(parts, 0)[record_path])), record_path)
+    decoded = decoded.withColumn("records", F.coalesce("records", F.transform(json.elements(data), read_record)))
+
+    records, outcome = F.col("records"), F.col("outcome")
+    if keep_raw:
+        as_text = F.get(_read_envelope(text, record_path, StringType()), 0)[record_path]
+        decoded = decoded.withColumn("raw", F.when(records.isNotNull(), as_text))
+    judged = decoded.withColumn(
+        "outcome",
+        F.when(F.size(records) > 0, "ok")
+        .when(records.isNotNull(), "empty")
+        .when(body.isNull(), "no_body")
+        .when(~F.col("_is_json"), "not_json")
+        .when(F.col("_entry").isNull(), "no_data")
+        .when(data.isNull(), "empty")
+        .otherwise("data_not_list"),
+    ).drop("_text", "_parts", "_is_json", "_entry")
+    unreadable = ~outcome.isin(*READABLE_OUTCOMES)
+    return check_rows(judged.withColumn("body", F.when(unreadable, body)), F.when(unreadable, outcome), on_error)
 
 
 def explode_records(df: DataFrame, keep_errors: bool = False) -> DataFrame:
@@ -65,71 +86,61 @@ def explode_records(df: DataFrame, keep_errors: bool = False) -> DataFrame:
 
     With ``keep_errors``, a tagged response stays as one row whose ``pos`` is null.
     """
-    exploded = df.select("*", F.posexplode_outer("records").alias("pos", "record"))
+    lists = [name for name in ("records", "raw") if name in df.columns]
+    others = [name for name in df.columns if name not in (*lists, "outcome")]
+    exploded = df.select(*others, F.posexplode_outer(F.arrays_zip(*lists)).alias("pos", "_element"))
     kept = F.col("pos").isNotNull()
     if keep_errors:
         kept |= F.col(ERROR).isNotNull()
-    return exploded.where(kept).drop("records", "outcome")
+    return exploded.where(kept).select(*others, "pos", "_element.*").withColumnRenamed("records", "record")
 
 
-def feed_records(responses: DataFrame) -> DataFrame:
+def feed_records(responses: DataFrame, marked: bool = False) -> DataFrame:
     """The records of all readable responses: ``request_id, fetched_at, pos, record``."""
-    envelopes = parse_envelopes(responses.select("request_id", "fetched_at", "body"), on_error="tag")
+    envelopes = parse_envelopes(responses.select("request_id", "fetched_at", "body"), on_error="tag", marked=marked)
     return explode_records(envelopes).select("request_id", "fetched_at", "pos", "record")
 
 
-def pick_fields(
-    records: DataFrame, names: Iterable[str], on_error: OnError = "fail", as_text: bool = True
-) -> DataFrame:
-    """Add one column per lower-case name, from the record's key of that name in any case.
+def pick_fields(records: DataFrame, names: Iterable[str], on_error: OnError = "fail") -> DataFrame:
+    """Replace the map ``record`` by one column per lower-case name, from that key in any case.
 
     A record is in error if it is ``not_object``, or has a ``key_clash``: two keys that differ
-    only in case. Without ``as_text`` the columns hold marked JSON values.
+    only in case.
     """
-    fields, keys = F.col("_fields"), F.col("_keys")
+    record, keys = F.col("record"), F.col("_keys")
     # Reversed, so that the first match is the last value of a key that is repeated exactly.
-    opened = _with_costly_column(records, "_fields", json.raw_members(F.col("record")))
-    opened = _with_costly_column(opened, "_keys", F.reverse(F.transform(F.map_keys(fields), F.lower)))
+    opened = _with_costly_column(records, "_keys", F.reverse(F.transform(F.map_keys(record), F.lower)))
     names_used = F.size(F.array_distinct(keys))
-    clash = (names_used < F.size(keys)) & (names_used < F.size(F.array_distinct(F.map_keys(fields))))
-    problem = F.when(fields.isNull(), "not_object").when(clash, "key_clash")
+    clash = (names_used < F.size(keys)) & (names_used < F.size(F.array_distinct(F.map_keys(record))))
+    problem = F.when(record.isNull(), "not_object").when(clash, "key_clash")
 
-    values, count = F.map_values(fields), F.size(keys)
+    values, count = F.map_values(record), F.size(keys)
     found = {name: F.get(values, count - F.array_position(keys, name).cast("int")) for name in names}
-    picked = check_rows(opened, problem, on_error).withColumns(found).drop("_fields", "_keys")
-    if not as_text:
-        return picked
-    return picked.withColumns({name: json.text_of(F.col(name)) for name in found})
+    return check_rows(opened, problem, on_error).withColumns(found).drop("record", "_keys")
 
 
-def identified_records(responses: DataFrame, names: Iterable[str] = ()) -> DataFrame:
-    """``request_id, fetched_at, pos, id`` and the named marked values of each record with an id."""
-    picked = pick_fields(feed_records(responses), ["id", *names], on_error="tag", as_text=False)
+def identified_records(responses: DataFrame, names: Iterable[str] = (), marked: bool = False) -> DataFrame:
+    """``request_id, fetched_at, pos, id`` and the named fields of each record with an id."""
+    picked = pick_fields(feed_records(responses, marked), ["id", *names], on_error="tag")
     with_id = accepted(picked).where(F.col("id").isNotNull())
-    return with_id.withColumn("id", json.text_of(F.col("id"))).drop("record")
+    return with_id.withColumn("id", json.text_of(F.col("id"))) if marked else with_id
+
+
+def _read_envelope(text: Column, record_path: str, record_type: DataType) -> Column:
+    envelope = StructType().add(record_path, ArrayType(record_type)).add(_END, StringType())
+    return json.read_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"{_END}"}}]')), ArrayType(envelope))
 
 
-def _with_outcome(decoded: DataFrame, record_path: str) -> DataFrame:
-    """Name each body's outcome. Only the few bodies that gave no array are read again."""
-    records, values = F.col("records"), F.col("_values")
+def _look_closer(decoded: DataFrame, record_path: str) -> DataFrame:
+    """Read the few bodies that gave no records again, to add ``_is_json`` and their ``_entry``."""
+    values = F.col("_values")
     wrapped = F.concat(F.lit("["), json.mark(F.col("body")), F.lit(f',"{_END}"]'))
-    whole = (F.size(values) == 2) & (F.get(values, 1) == _END)
+    is_json = ((F.size(values) == 2) & (F.get(values, 1) == _END)).eqNullSafe(True)
     entry = F.get(F.filter(json.members(F.get(values, 0)), lambda e: e["key"] == record_path), 0)
-    data = F.col("_entry.value")
-    outcome = (
-        F.when(records.isNotNull(), F.when(F.size(records) > 0, "ok").otherwise("empty"))
-        .when(F.col("body").isNull(), "no_body")
-        .when(~whole.eqNullSafe(True), "not_json")
-        .when(F.col("_entry").isNull(), "no_data")
-        .when(data.isNull(), "empty")
-        .when(data.startswith("["), "schema_mismatch")
-        .otherwise("data_not_list")
-    )
     return (
-        decoded.withColumn("_values", F.when(records.isNull(), json.elements(wrapped)))
-        .withColumn("_entry", F.when(whole, entry))
-        .withColumn("outcome", outcome)
-        .drop("_values", "_entry")
+        decoded.withColumn("_values", F.when(F.col("records").isNull(), json.elements(wrapped)))
+        .withColumns({"_is_json": is_json, "_entry": F.when(is_json, entry)})
+        .drop("_values")
     )
 
 

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotehouse import schedule
 from quotehouse.functions import clock
@@ -14,10 +15,13 @@ from quotehouse.operators.envelopes import READABLE_OUTCOMES, distinct_responses
 OK = 200
 CATCH_UP_DELAY = timedelta(hours=1)
 
+# Records are only counted, so the reader may skip their content.
+_NO_FIELDS = StructType()
+
 
 def classify_bodies(responses: DataFrame) -> DataFrame:
     """Each response's ``outcome`` and ``record_count``. Bodies are judged in place, not shuffled."""
-    parsed = parse_envelopes(responses.select("request_id", "status", "body"), on_error="tag")
+    parsed = parse_envelopes(responses.select("request_id", "status", "body"), _NO_FIELDS, on_error="tag")
     record_count = F.when(F.col("outcome") == "empty", 0).otherwise(F.array_size("records"))
     return parsed.select("request_id", "status", "outcome", record_count.alias("record_count")).distinct()
 

@@ -15,8 +15,8 @@ from quotehouse.plans.loading.records import unique_bodies
 
 def record_leaves(responses: DataFrame) -> DataFrame:
     """One row per value in a record, at any depth, with its dotted ``path`` and its ``kind``."""
-    records = feed_records(unique_bodies(responses))
-    leaves = records.select("request_id", "pos", F.inline(json.leaves(F.col("record"))))
+    records = feed_records(unique_bodies(responses), marked=True)
+    leaves = records.select("request_id", "pos", F.inline(json.leaves(json.entries(F.col("record")))))
     value, kind = F.col("value"), F.col("kind")
     return leaves.withColumn("kind", json.kind_of(value)).select(
         "request_id",
@@ -31,8 +31,8 @@ def record_leaves(responses: DataFrame) -> DataFrame:
 
 def field_usage(responses: DataFrame) -> DataFrame:
     """How often and when each top-level key was sent, per spelling and kind of value."""
-    records = feed_records(unique_bodies(responses))
-    members = records.select("request_id", "fetched_at", F.inline(json.members(F.col("record"))))
+    records = feed_records(unique_bodies(responses), marked=True)
+    members = records.select("request_id", "fetched_at", F.inline(json.entries(F.col("record"))))
     # Grouping by response first reuses the partitioning that removed the copies.
     per_response = members.groupBy(
         "request_id", "fetched_at", F.col("key").alias("field"), json.kind_of(F.col("value")).alias("kind")
@@ -51,6 +51,5 @@ def field_usage(responses: DataFrame) -> DataFrame:
 
 def landed_prices(responses: DataFrame) -> DataFrame:
     """``fetched_at, id, priceusd`` of each record with an id; null unless the price is usable."""
-    records = identified_records(responses, ["priceusd"])
-    text = records.select("fetched_at", "id", json.text_of(F.col("priceusd")).alias("priceusd"))
+    text = identified_records(responses, ["priceusd"]).select("fetched_at", "id", "priceusd")
     return text.withColumn("priceusd", parse_double("priceusd")).withColumn("priceusd", positive("priceusd"))

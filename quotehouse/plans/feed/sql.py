@@ -1,7 +1,7 @@
 """What the reports on the feed return, in DuckDB SQL."""
 
 from quotehouse.plans.loading.sql import RECORD_LEAVES
-from quotehouse.plans.shared_sql import BODIES, RECORD_TEXTS, RECORDS, as_double, helsinki_day, usable
+from quotehouse.plans.shared_sql import BODIES, RECORD_TEXTS, RECORDS, as_double, local_day, usable
 from quotehouse.schemas import QUOTE_COLUMNS
 
 
@@ -12,19 +12,17 @@ def kind(json_type: str) -> str:
     )
 
 
-def days_without_rows(source: str) -> str:
+def days_without_rows(zone: str) -> str:
     return f"""
-    WITH seen AS (SELECT DISTINCT {helsinki_day("timestamp")} AS missing_day FROM {source}),
-    calendar AS (
-        SELECT DATE '2025-07-28' + CAST(unnest(range(max(missing_day) - DATE '2025-07-28' + 1)) AS INTEGER) AS missing_day
-        FROM seen
-    )
-    SELECT missing_day, timezone('UTC', timezone('Europe/Helsinki', CAST(missing_day AS TIMESTAMP))) AS due_at
+    WITH seen AS (SELECT DISTINCT {local_day("timestamp", zone)} AS missing_day FROM asset_quotes),
+    span AS (SELECT DATE '2025-07-28' AS first_day, max(missing_day) - first_day + 1 AS days FROM seen),
+    calendar AS (SELECT first_day + CAST(unnest(range(days)) AS INTEGER) AS missing_day FROM span)
+    SELECT missing_day, timezone('UTC', timezone('{zone}', CAST(missing_day AS TIMESTAMP))) AS due_at
     FROM calendar ANTI JOIN seen USING (missing_day)
     """
 
 
-MISSING_SNAPSHOT_DAYS = days_without_rows("asset_quotes")
+MISSING_SNAPSHOT_DAYS = days_without_rows("Europe/Helsinki")
 
 CLASSIFY_RESPONSE_BODIES = f"""
 WITH {BODIES}
@@ -36,7 +34,7 @@ FROM bodies
 
 PENDING_REQUESTS = f"""
 WITH {BODIES}
-SELECT request_id, {helsinki_day("scheduled_at")} AS run_day, kind, url,
+SELECT request_id, {local_day("scheduled_at")} AS run_day, kind, url,
        CASE WHEN outcome IS NULL THEN 'unanswered' WHEN status IS NULL THEN 'timeout'
             WHEN status <> 200 THEN 'http_error' ELSE 'bad_body' END AS reason
 FROM fetch_requests LEFT JOIN bodies USING (request_id)
@@ -48,7 +46,7 @@ WITH calls AS (
     SELECT coalesce(kind, 'manual') AS kind, coalesce(scheduled_at, fetched_at) AS due_at, fetched_at, status
     FROM fetch_requests FULL JOIN (SELECT DISTINCT * FROM api_responses) USING (request_id)
 )
-SELECT {helsinki_day("due_at")} AS run_day, kind, count(*) AS calls,
+SELECT {local_day("due_at")} AS run_day, kind, count(*) AS calls,
        count(*) FILTER (status = 200) AS succeeded,
        count(fetched_at) FILTER (status IS DISTINCT FROM 200) AS failed,
        count(*) - count(fetched_at) AS unanswered,

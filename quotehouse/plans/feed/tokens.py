@@ -30,7 +30,7 @@ TOKEN_ADDRESS = StructType(
 def listed_addresses(responses: DataFrame) -> DataFrame:
     """One row each time a record lists an address, in lower case, under a chain."""
     sighting = ["request_id", "fetched_at", "id"]
-    records = identified_records(responses, ["tokens"])
+    records = identified_records(responses, ["tokens"], marked=True)
     chains = records.select(*sighting, F.inline(json.members(F.col("tokens"))))
     listed = chains.select(
         *sighting, F.col("key").alias("chain"), F.explode(json.elements(F.col("value"))).alias("address")

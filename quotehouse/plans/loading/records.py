@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotehouse import schemas
-from quotehouse.functions import json_values as json
 from quotehouse.operators import columns, envelopes, numbering
 from quotehouse.operators.columns import ERROR, CastMode, OnError
 from quotehouse.operators.reshape import flatten_nested
@@ -45,20 +44,22 @@ def unique_bodies(responses: DataFrame) -> DataFrame:
     return envelopes.distinct_responses(responses.select("request_id", "fetched_at", "body"))
 
 
-def typed_records(responses: DataFrame, mode: CastMode = "lenient") -> DataFrame:
+def typed_records(responses: DataFrame, mode: CastMode = "lenient", keep_raw: bool = True) -> DataFrame:
     """Every record as the quote columns, tagged in ``_error`` if it can't enter the table.
 
-    An unreadable response stays as one tagged row with a null ``pos``. Tagged rows carry what
-    was sent in ``raw``. The step needs no shuffle, so it keeps the order of the responses.
+    An unreadable response stays as one tagged row with a null ``pos``. With ``keep_raw``, tagged
+    rows carry what was sent. The step needs no shuffle, so it keeps the order of the responses.
     """
-    parsed = envelopes.parse_envelopes(responses.select("request_id", "fetched_at", "body"), on_error="tag")
+    bodies = responses.select("request_id", "fetched_at", "body")
+    parsed = envelopes.parse_envelopes(bodies, on_error="tag", keep_raw=keep_raw)
     records = envelopes.explode_records(parsed, keep_errors=True)
     fields = columns.stamp_snapshot(envelopes.pick_fields(records, schemas.FEED_FIELDS, on_error="tag"))
     typed = columns.cast_columns(fields, schemas.QUOTE_TYPES, mode, on_error="tag")
-    checked = columns.enforce_contract(typed, schemas.QUOTE, "tag", keep=[*RECORD_KEY, "body", "record"])
-    record_json = F.coalesce(json.text_of(F.col("record")), F.lit("null"))
-    raw = F.when(F.col("pos").isNull(), F.col("body")).otherwise(record_json)
-    return checked.withColumn("raw", F.when(F.col(ERROR).isNotNull(), raw)).drop("body", "record")
+    if not keep_raw:
+        return columns.enforce_contract(typed, schemas.QUOTE, "tag", keep=RECORD_KEY)
+    checked = columns.enforce_contract(typed, schemas.QUOTE, "tag", keep=[*RECORD_KEY, "body", "raw"])
+    raw = F.when(F.col("pos").isNull(), F.col("body")).otherwise(F.coalesce("raw", F.lit("null")))
+    return checked.withColumn("raw", F.when(F.col(ERROR).isNotNull(), raw)).drop("body")
 
 
 def quarantine_rows(records: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def ingest_snapshots(
     It suits a feed that keeps to it: a key in another case is then read as absent.
     """
     if record_schema is None:
-        records = typed_records(responses).drop("raw")
+        records = typed_records(responses, keep_raw=False)
     else:
         records = _declared_records(responses, record_schema)
     if on_error == "fail":

@@ -123,12 +123,13 @@ def _covering_blocks(ranges: DataFrame, sizes: list[int]) -> DataFrame:
         start, end = _div(low + size - 1, size) * size, _div(high, size) * size
         return F.when((start < end) & (F.col("wanted") < size), F.struct(start.alias("start"), end.alias("end")))
 
-    # Each level covers what its span has left on either side of the span of the next level.
+    # Each level covers what its span has left on either side of the next span in use.
     spans = [F.struct(low.alias("start"), high.alias("end")), *map(usable_span, sizes[1:])]
     stretches = []
-    for size, span, inner in zip(sizes, spans, [*spans[1:], None]):
+    for level, (size, span) in enumerate(zip(sizes, spans)):
         sides = [(span["start"], span["end"])]
-        if inner is not None:
+        if wider := spans[level + 1 :]:
+            inner = F.coalesce(*wider)
             sides = [(span["start"], F.coalesce(inner["start"], span["end"])), (inner["end"], span["end"])]
         stretches += [F.struct(F.lit(size).alias("size"), a.alias("start"), b.alias("end")) for a, b in sides]
 

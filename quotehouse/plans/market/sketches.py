@@ -67,13 +67,11 @@ def most_quoted(quotes: DataFrame, share: float = 0.002) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.agg(
+    # Grouped by a constant, so that an empty table gives no sketch instead of a broken one.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))
-    return (
-        merged.where(F.col("total_rows") > 0)
-        .select(F.inline(top).alias("id", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
-    )
+    counted = merged.select(F.inline(top).alias("id", "estimated_rows"), "total_rows")
+    return counted.where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))

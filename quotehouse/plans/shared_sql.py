@@ -37,8 +37,8 @@ def as_timestamp(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST(trim({text}, ' ') AS TIMESTAMP) END"
 
 
-def helsinki_day(timestamp: str) -> str:
-    return f"CAST(timezone('Europe/Helsinki', timezone('UTC', {timestamp})) AS DATE)"
+def local_day(timestamp: str, zone: str = "Europe/Helsinki") -> str:
+    return f"CAST(timezone('{zone}', timezone('UTC', {timestamp})) AS DATE)"
 
 
 def tier(rank: str) -> str:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from quotehouse import schedule, schemas
-from quotehouse.functions import json_values as json
 from quotehouse.operators import columns, envelopes, numbering, query, reshape
 from quotehouse.plans.loading import records
 from quotehouse.schemas import LONG, TEXT, optional
@@ -38,8 +37,9 @@ def parse_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per record, with its position and its kind of JSON value."""
-    return _records(spark, data_dir).select("request_id", "pos", json.kind_of(F.col("record")).alias("kind"))
+    """One row per record, with its position and its keys as sent."""
+    keys = F.array_join(F.map_keys("record"), ",")
+    return _records(spark, data_dir).select("request_id", "pos", keys.alias("keys"))
 
 
 def flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,8 +165,8 @@ def append_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scheduled days on which not even the best-ranked asset was stored."""
-    return schedule.missing_days(datasets.quotes(spark, data_dir).where(F.col("rank") == 1))
+    """The UTC days without a stored quote, which the daily reports therefore lack."""
+    return schedule.missing_days(datasets.quotes(spark, data_dir), zone="UTC")
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

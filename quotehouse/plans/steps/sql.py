@@ -1,16 +1,16 @@
 """What the single steps return, in DuckDB SQL."""
 
-from quotehouse.plans.feed.sql import days_without_rows, kind
+from quotehouse.plans.feed.sql import days_without_rows
 from quotehouse.plans.shared_sql import BODIES, CALL_ROWS, QUOTE_LIST, RECORDS, TYPED_RECORDS, TYPED_STAGED, without_nan
 from quotehouse.schemas import FEED_FIELDS
 
-# A declared record schema can't hold a response that has anything but objects and nulls in it.
+# A declared schema matches keys by case, and takes the last value of one that is repeated.
 _PROFILES = f"""{RECORDS},
 profiles AS (
+    SELECT *, CAST(record ->> '$.tokensCount' AS BIGINT) AS tokenscount
     FROM records
-    QUALIFY bool_and(json_type(record) IN ('OBJECT', 'NULL')) OVER (PARTITION BY request_id)
+    LEFT JOIN (SELECT request_id, pos, value ->> '$' AS id FROM members WHERE key = 'id') USING (request_id, pos)
 )"""
-_TOKENS_COUNT = "CAST(record ->> '$.tokensCount' AS BIGINT) AS tokenscount"
 
 PARSE_ENVELOPES = f"""
 WITH {BODIES}
@@ -20,21 +20,25 @@ SELECT request_id, api_responses.landed_at, outcome,
 FROM api_responses JOIN bodies USING (request_id)
 """
 
-EXPLODE_RECORDS = f"WITH {RECORDS} SELECT request_id, pos, {kind('json_type(record)')} AS kind FROM records"
+EXPLODE_RECORDS = f"""
+WITH {RECORDS}
+SELECT request_id, pos, CASE WHEN json_type(record) = 'OBJECT' THEN array_to_string(json_keys(record), ',') END AS keys
+FROM records
+"""
 
 FLATTEN_NESTED = f"""
 WITH {_PROFILES}
-SELECT request_id, pos, record ->> '$.id' AS id, record ->> '$.links.site' AS "links.site",
+SELECT request_id, pos, id, record ->> '$.links.site' AS "links.site",
        CAST(record ->> '$.links.social.forum.members' AS BIGINT) AS "links.social.forum.members",
        CAST(record ->> '$.links.social.forum.open' AS BOOLEAN) AS "links.social.forum.open"
 FROM profiles
 """
 
-STAMP_SNAPSHOT = f"WITH {_PROFILES} SELECT request_id, pos, record ->> '$.id' AS id, fetched_at AS timestamp FROM profiles"
+STAMP_SNAPSHOT = f"WITH {_PROFILES} SELECT request_id, pos, id, fetched_at AS timestamp FROM profiles"
 
-LOWERCASE_COLUMNS = f"WITH {_PROFILES} SELECT request_id, pos, record ->> '$.name' AS name, {_TOKENS_COUNT} FROM profiles"
+LOWERCASE_COLUMNS = f"WITH {_PROFILES} SELECT request_id, pos, record ->> '$.name' AS name, tokenscount FROM profiles"
 
-DROP_BY_PREFIX = f"WITH {_PROFILES} SELECT request_id, pos, record ->> '$.id' AS id, {_TOKENS_COUNT} FROM profiles"
+DROP_BY_PREFIX = f"WITH {_PROFILES} SELECT request_id, pos, id, tokenscount FROM profiles"
 
 WITH_BATCH_INDEX = f"WITH {RECORDS} SELECT request_id, fetched_at, CAST(pos AS BIGINT) AS index FROM records"
 
@@ -89,4 +93,4 @@ QUALIFY timestamp IS NULL OR id IS NULL OR row_number() OVER (PARTITION BY times
 
 APPEND_JDBC = "FROM fetch_requests"
 
-MISSING_DAYS = days_without_rows("(FROM asset_quotes WHERE rank = 1)")
+MISSING_DAYS = days_without_rows("UTC")

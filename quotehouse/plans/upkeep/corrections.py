@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from quotehouse.plans.loading import handoff
 from quotehouse.plans.loading.records import typed_records, unique_bodies
 from quotehouse.schemas import QUOTE_KEY
 from quotehouse.sources.scratch import Scratch, materialize
-from quotehouse.sources.sinks import replace_keys, stored_beside
+from quotehouse.sources.sinks import greatest_stored_index, replace_keys, stored_beside
 from quotehouse.sources.tables import Table
 
 _ROW_COUNTS = ("rows_before", "rows_removed", "rows_added", "rows_after")
@@ -28,7 +30,7 @@ def reload_responses(responses: DataFrame, table: Table) -> DataFrame:
     each day's rows before, removed, added and after.
     """
     before = table.read()
-    records = materialize(typed_records(unique_bodies(responses)).drop("raw"))
+    records = materialize(typed_records(unique_bodies(responses), keep_raw=False))
     added = numbering.with_batch_index(accepted(records))
     reloaded_times = added.select("timestamp").distinct()
     displaced = stored_beside(added, table, ["timestamp"]).select("timestamp")
@@ -40,7 +42,7 @@ def reload_responses(responses: DataFrame, table: Table) -> DataFrame:
         for name, rows in zip(_ROW_COUNTS, [before, removed, added, table.read()])
     ]
     counts = [F.count_if(F.col("counted_as") == name).alias(name) for name in _ROW_COUNTS]
-    return labelled[0].union(labelled[1]).union(labelled[2]).union(labelled[3]).groupBy("day").agg(*counts)
+    return reduce(DataFrame.union, labelled).groupBy("day").agg(*counts)
 
 
 def upsert_records(staged: DataFrame, table: Table, rejects_path: str) -> DataFrame:
@@ -63,7 +65,7 @@ def upsert_records(staged: DataFrame, table: Table, rejects_path: str) -> DataFr
         numbered = numbering.number_in_order(
             matched.orderBy(*keys),
             "new_index",
-            numbering.greatest_index(table.read()) + 1,
+            greatest_stored_index(table) + 1,
             counted=F.col("kept_index").isNull(),
         )
     merged = numbered.withColumn("index", F.coalesce("kept_index", "new_index"))

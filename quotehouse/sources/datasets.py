@@ -54,6 +54,8 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files at or below ``path`` as a stream that takes up each new file once."""
+    if not Files(spark, path).exists():
+        raise FileNotFoundError(f"Nothing to stream at {path}")
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

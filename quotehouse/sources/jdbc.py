@@ -229,26 +229,36 @@ def _even_ranges(spark: SparkSession, database: Database, source: str, column: s
     values are bunched.
     """
     with Transaction(spark, database) as transaction:
-        [(least, greatest)] = transaction.fetch(f"SELECT MIN({column}), MAX({column}) FROM {source}")
-        if least is None:
-            return None
-        width = (greatest - least) // _HISTOGRAM_BUCKETS + 1
-        histogram = transaction.fetch(
-            f"SELECT MIN(spot), COUNT(*) FROM (SELECT {column} AS spot, {column} / {width} AS bucket"
-            f" FROM {source} WHERE {column} IS NOT NULL) AS spots GROUP BY bucket"
-        )
-    share = sum(rows for _, rows in histogram) / database.connections
-    cuts, passed = [], 0
-    for start, rows in sorted(histogram):
-        if passed >= share * (len(cuts) + 1):
+        histogram = _histogram(transaction, source, column, database.connections)
+    cuts, taken, left = [], 0, sum(rows for _, rows in histogram)
+    for start, rows in histogram:
+        if taken >= left / (database.connections - len(cuts)):
             cuts.append(start)
-        passed += rows
+            taken, left = 0, left - taken
+        taken += rows
     if not cuts:
         return None
     between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]
     return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
 
 
+def _histogram(transaction: Transaction, source: str, column: str, parts: int) -> list[tuple[int, int]]:
+    """The least value and the rows of each bucket, in order. Crowded buckets are counted again, finer."""
+    pending = transaction.fetch(f"SELECT MIN({column}), MAX({column}), COUNT({column}) FROM {source}")
+    share, buckets = pending[0][2] / parts, []
+    while pending:
+        least, greatest, rows = pending.pop()
+        if rows > share and least < greatest:
+            width = (greatest - least) // _HISTOGRAM_BUCKETS + 1
+            pending += transaction.fetch(
+                f"SELECT MIN(spot), MAX(spot), COUNT(*) FROM (SELECT {column} AS spot, {column} / {width} AS bucket"
+                f" FROM {source} WHERE {column} BETWEEN {least} AND {greatest}) AS spots GROUP BY bucket"
+            )
+        elif rows:
+            buckets.append((least, rows))
+    return sorted(buckets)
+
+
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 

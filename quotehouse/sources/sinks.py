@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from quotehouse.functions.ordering import SortKeys
 from quotehouse.operators.columns import nan_to_null
 from quotehouse.operators.joins import skew_join
+from quotehouse.operators.numbering import greatest_index
 from quotehouse.operators.selection import unseen_rows
 from quotehouse.sources.tables import Load, Table, by_day
 
@@ -32,6 +33,21 @@ def append_table(df: DataFrame, target: Table | str) -> int:
     return table_for(df, target).append(df).count()
 
 
+def greatest_stored_index(table: Table) -> int:
+    """The greatest ``index`` in the table, 0 if there is none.
+
+    A load that continues the serial notes this number as it found it, so only the loads from the
+    latest such note on have to be read.
+    """
+    unread, noted = [], []
+    for name in reversed(table.loads()):
+        unread.append(name)
+        if note := Load(table, name).note():
+            noted.append(int(note))
+            break
+    return max([greatest_index(table.read(loads=unread)), *noted])
+
+
 def stored_beside(df: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
     """The part of the table that can share a key with a row of ``df``."""
     return table.read(_partitions_by_key(df, table, keys))

@@ -16,6 +16,7 @@ the table as it was. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
@@ -72,7 +73,11 @@ class Load:
 
     def partitions(self) -> list[str]:
         """The partitions that the write covers."""
-        return [_partition_of(folder) for folder in Files(self.table.spark, self.table.path).glob(f"{self.name}/*=*")]
+        return [_partition_of(folder) for folder in self.table.files.glob(f"{self.name}/*=*")]
+
+    def note(self) -> str:
+        """The text that the writer left in the commit marker."""
+        return self.table.files.read(f"{self.name}/{_COMMIT_MARKER}")
 
 
 class Table:
@@ -89,11 +94,11 @@ class Table:
         self.schema = schema
         self.partitioning = partitioning
         self._partition_fields = [partitioning.field] if partitioning else []
-        self._files = Files(spark, path)
-        self.path = self._files.root
+        self.files = Files(spark, path)
+        self.path = self.files.root
 
     def exists(self) -> bool:
-        return self._files.exists(_SCHEMA_FILE)
+        return self.files.exists(_SCHEMA_FILE)
 
     def create(self) -> Table:
         """Create the table if it is absent. Raises if the folder holds anything else."""
@@ -102,17 +107,19 @@ class Table:
             "partitioned_by": [field.name for field in self._partition_fields],
         }
         if self.exists():
-            if json.loads(self._files.read(_SCHEMA_FILE)) != declared:
+            if json.loads(self.files.read(_SCHEMA_FILE)) != declared:
                 raise ValueError(f"Table {self.path} was created with another schema")
-        elif self._files.glob("*"):
+        elif self.files.glob("*"):
             raise ValueError(f"{self.path} holds files that aren't a table; migrate them instead")
         else:
-            self._files.create(_SCHEMA_FILE, json.dumps(declared, indent=1))
+            self.files.create(_SCHEMA_FILE, json.dumps(declared, indent=1))
         return self
 
     def loads(self) -> list[str]:
-        """The committed loads, oldest first."""
-        return [marker.split("/")[0] for marker in self._files.glob(f"load=*/{_COMMIT_MARKER}")]
+        """The committed loads from the last rewrite on, oldest first."""
+        committed = [_load_of(marker) for marker in self.files.glob(f"load=*/{_COMMIT_MARKER}")]
+        last_rewrite = max((load for load in committed if load.endswith("-rewrite")), default="")
+        return [load for load in committed if load >= last_rewrite]
 
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
         """The partitions that ``rows`` belong to; none for an unpartitioned table."""
@@ -144,13 +151,13 @@ class Table:
         reader = self.spark.read.schema(StructType(fields)).option("basePath", self.path)
         return reader.parquet(*folders).drop("load")
 
-    def append(self, rows: DataFrame, clustered: bool = False) -> Load:
+    def append(self, rows: DataFrame, clustered: bool = False, note: str = "") -> Load:
         """Add rows by column name.
 
         Rows are shuffled into files of even size per partition, unless they are ``clustered``:
         each task holds rows of few partitions already.
         """
-        return self._write(rows, "append", clustered)
+        return self._write(rows, "append", clustered, note=note)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, clustered: bool = False
@@ -160,16 +167,28 @@ class Table:
             return self._write(rows, "rewrite", clustered)
         return self._write(rows, "replace", clustered, emptied=partitions)
 
+    def compact(self, max_loads: int = 1) -> list[str]:
+        """Merge each partition that is spread over more loads into one; return those partitions."""
+        spread = Counter(map(_partition_of, self._current_folders()))
+        if self.partitioning is None:
+            if len(spread) > max_loads:
+                self.replace(self.read())
+            return []
+        crowded = sorted(partition for partition, loads in spread.items() if loads > max_loads)
+        if crowded:
+            self.replace(self.read(crowded), crowded)
+        return crowded
+
     def obsolete_folders(self) -> list[str]:
         """Folders of failed and replaced loads, which may be deleted while no job is running."""
         current = set(self._current_folders())
         return [f"{self.path}/{folder}" for folder in self._folders() if folder not in current]
 
     def _write(
-        self, rows: DataFrame, kind: str, clustered: bool, emptied: Collection[str] = ()
+        self, rows: DataFrame, kind: str, clustered: bool, emptied: Collection[str] = (), note: str = ""
     ) -> Load:
         self.create()
-        numbers = [int(name.split("=")[1].split("-")[0]) for name in self._files.glob("load=*")]
+        numbers = [int(name.split("=")[1].split("-")[0]) for name in self.files.glob("load=*")]
         load = f"load={max(numbers, default=0) + 1:08d}-{kind}"
         partition_names = [field.name for field in self._partition_fields]
 
@@ -180,19 +199,18 @@ class Table:
                 fitted = fitted.hint("rebalance", *partition_names)
         fitted.write.partitionBy(*partition_names).parquet(f"{self.path}/{load}")
 
-        for partition in emptied:
-            self._files.make_folder(f"{load}/{partition_names[0]}={partition}")
-        self._files.create(f"{load}/{_COMMIT_MARKER}")
-        return Load(self, load)
+        written = Load(self, load)
+        for partition in set(emptied).difference(written.partitions()):
+            self.files.make_folder(f"{load}/{partition_names[0]}={partition}")
+        self.files.create(f"{load}/{_COMMIT_MARKER}", note)
+        return written
 
     def _folders(self) -> list[str]:
         partition_level = "".join(f"/{field.name}=*" for field in self._partition_fields)
-        return self._files.glob(f"load=*{partition_level}")
+        return self.files.glob(f"load=*{partition_level}")
 
     def _current_folders(self) -> list[str]:
-        committed = self.loads()
-        last_rewrite = max((load for load in committed if load.endswith("-rewrite")), default="")
-        visible = {load for load in committed if load >= last_rewrite}
+        visible = set(self.loads())
         folders = [folder for folder in self._folders() if _load_of(folder) in visible]
         last_replace = {_partition_of(f): _load_of(f) for f in folders if "-replace/" in f}
         return [f for f in folders if _load_of(f) >= last_replace.get(_partition_of(f), "")]

@@ -10,7 +10,7 @@ from quotehouse.operators.selection import unseen_rows
 from quotehouse.plans.loading.records import LoadReport, quarantine_rows, typed_records, unique_bodies
 from quotehouse.schemas import QUOTE_KEY
 from quotehouse.sources.scratch import Scratch
-from quotehouse.sources.sinks import stored_beside
+from quotehouse.sources.sinks import greatest_stored_index, stored_beside
 from quotehouse.sources.tables import Table
 from quotehouse.streaming.runner import run_stream
 
@@ -24,7 +24,7 @@ def ingest_incremental(
     nor a lost checkpoint adds anything twice. ``index`` continues from the greatest stored one,
     which is looked up once per run.
     """
-    greatest_index = numbering.greatest_index(table.create().read())
+    greatest_before = greatest_stored_index(table.create())
     loaded = set_aside = 0
 
     def load_batch(batch: DataFrame, scratch: Scratch) -> None:
@@ -38,8 +38,9 @@ def ingest_incremental(
         complete = accepted(records)
         order = numbering.RESPONSE_ORDER
         new = unseen_rows(complete, stored_beside(complete, table, QUOTE_KEY), QUOTE_KEY, order)
-        numbered = numbering.with_position(new, order, "index", greatest_index + loaded + 1, scratch)
-        loaded += table.append(numbered, clustered=True).count()
+        greatest = greatest_before + loaded
+        numbered = numbering.with_position(new, order, "index", greatest + 1, scratch)
+        loaded += table.append(numbered, clustered=True, note=str(greatest)).count()
 
     run_stream(responses, checkpoint, load_batch, every)
     return LoadReport(table.path, loaded, set_aside).logged()

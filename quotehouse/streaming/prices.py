@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from quotehouse import schemas
 from quotehouse.functions import clock
 from quotehouse.functions.measures import is_positive
 from quotehouse.operators import timeline
 from quotehouse.operators.joins import skew_join
-from quotehouse.plans.series import asset_days, usable_prices
+from quotehouse.plans.series import usable_prices
 from quotehouse.schemas import DATE, DOUBLE, STAMP, TEXT
 from quotehouse.sources.scratch import Scratch
-from quotehouse.sources.sinks import merge_into
-from quotehouse.sources.tables import Table, by_day
+from quotehouse.sources.sinks import merge_into, replace_keys
+from quotehouse.sources.tables import Table, by_day, by_hash
 from quotehouse.streaming.runner import run_stream
 
 # The times of open and close are kept so that a bar can be merged with a later batch's.
@@ -30,7 +30,7 @@ PRICE = StructType(schemas.required(id=TEXT, timestamp=STAMP, priceusd=DOUBLE))
 PRICE_JUMP = StructType(
     schemas.required(id=TEXT, timestamp=STAMP, previous_at=STAMP, previous_price=DOUBLE, priceusd=DOUBLE, change=DOUBLE)
 )
-DAY_ENDS = StructType(schemas.required(id=TEXT, day=DATE, open=DOUBLE, close=DOUBLE, opened_at=STAMP, closed_at=STAMP))
+PRICED_DAYS = StructType(schemas.required(id=TEXT, days=ArrayType(DATE)))
 
 
 def bar_table(spark: SparkSession, path: str) -> Table:
@@ -39,101 +39,83 @@ def bar_table(spark: SparkSession, path: str) -> Table:
 
 def track_hourly_bars(quotes: DataFrame, table: Table, checkpoint: str, every: str | None = None) -> None:
     """Keep a bar per asset and clock hour. Merging a row into its bar twice changes nothing."""
-
-    def combine(bars: DataFrame) -> DataFrame:
-        return bars.groupBy("id", "hour_start").agg(F.max("high").alias("high"), F.min("low").alias("low"), *_ends())
-
-    def merge(batch: DataFrame, scratch: Scratch) -> None:
-        merge_into(scratch.keep(combine(batch)), table, combine)
-
-    hour = clock.floor_to("timestamp", timedelta(hours=1))
-    single_bars = _as_bars(quotes.where(is_positive("priceusd"))).withColumn("hour_start", hour)
-    run_stream(single_bars, checkpoint, merge, every)
+    single_bars = quotes.where(is_positive("priceusd")).select(
+        "id",
+        clock.floor_to("timestamp", timedelta(hours=1)).alias("hour_start"),
+        *(F.col("priceusd").alias(name) for name in ("open", "high", "low", "close")),
+        *(F.col("timestamp").alias(name) for name in ("opened_at", "closed_at")),
+    )
+    run_stream(single_bars, checkpoint, lambda batch, _: merge_into(batch, table, _merged_bars), every)
 
 
 class PriceJumpTracker:
     """Keeps the table of prices that moved by ``threshold`` or more from the asset's previous one.
 
     A late price can add, alter or withdraw an alert for itself and for the price after it,
-    however much later that is. So beside the alerts, the folder holds all prices by day and
-    each asset's first and last price of a day. A batch needs the full prices only of its own
-    assets and days; their neighbours on other days come from the much smaller second table.
+    however much later that is. So beside the alerts, the folder holds all prices by day and the
+    list of each asset's days. From that list a batch learns which days adjoin its own, and it
+    reads no others.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, threshold: float = 0.2):
+    def __init__(self, spark: SparkSession, folder: str, threshold: float = 0.2, buckets: int = 16):
         self.alerts = Table(spark, f"{folder}/alerts", PRICE_JUMP, by_day())
         self._prices = Table(spark, f"{folder}/prices", PRICE, by_day())
-        self._day_ends = Table(spark, f"{folder}/day_ends", DAY_ENDS)
+        self._priced_days = Table(spark, f"{folder}/priced_days", PRICED_DAYS, by_hash("id", buckets))
         self._threshold = threshold
 
     def run(self, quotes: DataFrame, checkpoint: str, every: str | None = None) -> None:
-        run_stream(quotes.select(*PRICE.names), checkpoint, self._apply, every)
+        run_stream(quotes.select(*PRICE.names).where(is_positive("priceusd")), checkpoint, self._apply, every)
 
     def _apply(self, batch: DataFrame, scratch: Scratch) -> None:
-        new = scratch.keep(usable_prices(batch))
-        new_days = self._prices.append(new).partitions()
-        touched = self._day_ends.append(_day_ends(_as_bars(new).withColumn("day", clock.day_of()))).read()
-
-        moves = scratch.keep(self._moves_around(touched.select("id", "day"), new_days))
-        days = self.alerts.partitions_of(moves)
-        unaffected = self.alerts.read(days).join(moves, ["id", "timestamp"], "left_anti")
-        self.alerts.replace(unaffected.unionByName(moves.where(F.abs("change") >= self._threshold)), days)
-
-    def _moves_around(self, touched: DataFrame, partitions: list[str]) -> DataFrame:
-        """The move into every price of the touched asset-days, and into the next price after each."""
-        stored = usable_prices(self._prices.read(partitions)).withColumn("day", clock.day_of())
-        prices = skew_join(stored, touched, ["id", "day"], "left_semi")
-        # The first price of a day finds no predecessor here and is dealt with below.
-        within_days = timeline.with_neighbours(
-            prices, ["id", "day"], "timestamp", F.struct("timestamp", "priceusd"), {"previous": -1}
+        self._prices.append(batch)
+        needed = scratch.keep(self._days_around(batch, scratch))
+        days = needed.groupBy(F.col("day").cast("string")).agg(F.bool_or("renew")).collect()
+        read_days, renewed_days = [day for day, _ in days], [day for day, renew in days if renew]
+
+        prices = usable_prices(self._prices.read(read_days))
+        prices = skew_join(prices.withColumn("day", clock.day_of()), needed, ["id", "day"])
+        paired = timeline.with_neighbours(prices, ["id"], "timestamp", F.struct("timestamp", "priceusd"), {"previous": -1})
+        moves = paired.where("renew").select(
+            *PRICE.names,
+            F.col("previous.timestamp").alias("previous_at"),
+            F.col("previous.priceusd").alias("previous_price"),
+            (F.col("priceusd") / F.col("previous.priceusd") - 1).alias("change"),
         )
 
-        ends = _day_ends(self._day_ends.read()).join(touched.select("id").distinct(), "id", "left_semi")
-        is_touched = F.col("touched").isNotNull()
-        last_before = F.lag(F.struct(F.col("closed_at").alias("timestamp"), F.col("close").alias("priceusd")))
-        across_days = (
-            ends.join(touched.withColumn("touched", F.lit(True)), ["id", "day"], "left")
-            .select(
-                "id",
-                F.col("opened_at").alias("timestamp"),
-                F.col("open").alias("priceusd"),
-                last_before.over(asset_days()).alias("previous"),
-                (is_touched | F.lag(is_touched).over(asset_days())).alias("affected"),
-            )
-            .where("affected")
-        )
-        columns = [*PRICE.names, "previous"]
-        return (
-            within_days.select(*columns)
-            .union(across_days.select(*columns))
-            .where(F.col("previous").isNotNull())
-            .select(
-                *PRICE.names,
-                F.col("previous.timestamp").alias("previous_at"),
-                F.col("previous.priceusd").alias("previous_price"),
-                (F.col("priceusd") / F.col("previous.priceusd") - 1).alias("change"),
-            )
-        )
+        standing = self.alerts.read(renewed_days).withColumn("day", clock.day_of())
+        unaffected = skew_join(standing, needed.where("renew"), ["id", "day"], "left_anti").drop("day")
+        self.alerts.replace(unaffected.unionByName(moves.where(F.abs("change") >= self._threshold)), renewed_days)
 
+    def _days_around(self, batch: DataFrame, scratch: Scratch) -> DataFrame:
+        """Record the batch's days, and return ``id, day, renew`` for them and the priced days beside them.
 
-def _as_bars(prices: DataFrame) -> DataFrame:
-    """Each price as a bar of its own."""
-    values = [F.col("priceusd").alias(name) for name in ("open", "high", "low", "close")]
-    times = [F.col("timestamp").alias(name) for name in ("opened_at", "closed_at")]
-    return prices.select("id", "timestamp", *values, *times)
+        The alerts of a new price's day and of the next are renewed; the day before is only read.
+        """
+        arrived = batch.groupBy("id").agg(F.collect_set(clock.day_of()).alias("new_days"))
+        all_days = F.array_sort(F.array_union(F.coalesce("days", "new_days"), "new_days"))
+        assets = scratch.keep(arrived.join(self._priced_days.read(), "id", "left").withColumn("days", all_days))
+        replace_keys(assets, self._priced_days, ["id"])
+
+        place = F.array_position("days", F.col("new_day")).cast("int") - 1
+        around = [F.struct(F.get("days", place + step).alias("day"), F.lit(step >= 0).alias("renew")) for step in (-1, 0, 1)]
+        return (
+            assets.withColumn("new_day", F.explode("new_days"))
+            .select("id", F.inline(F.array(*around)))
+            .where(F.col("day").isNotNull())
+            .groupBy("id", "day")
+            .agg(F.bool_or("renew").alias("renew"))
+        )
 
 
-def _ends() -> list[Column]:
-    """Aggregates: the open and close of several bars together, the highest price on ties."""
+def _merged_bars(bars: DataFrame) -> DataFrame:
+    """One bar per asset and hour from any number of partial ones, the highest price on ties."""
     opening = F.min(F.struct("opened_at", (-F.col("open")).alias("negated")))
     closing = F.max(F.struct("closed_at", "close"))
-    return [
+    return bars.groupBy("id", "hour_start").agg(
         (-opening["negated"]).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
         closing["close"].alias("close"),
         opening["opened_at"].alias("opened_at"),
         closing["closed_at"].alias("closed_at"),
-    ]
-
-
-def _day_ends(bars: DataFrame) -> DataFrame:
-    return bars.groupBy("id", "day").agg(*_ends())
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Iterable
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quotehouse import schemas
 from quotehouse.session import build_session
 from quotehouse.sources import datasets
 
@@ -25,7 +27,9 @@ def local_session(shared_folder: Path) -> SparkSession:
         "local[*]",
         {
             "spark.checkpoint.dir": str(shared_folder / "shared"),
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(shared_folder / "warehouse"),
@@ -44,6 +48,24 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def quote(time: datetime | str, asset: str, price: float | None, **others) -> dict:
+    """A made-up row of the quote table."""
+    time = at(time) if isinstance(time, str) else time
+    required = {"index": 1, "timestamp": time, "id": asset, "rank": 1, "symbol": "SYM", "name": "Name"}
+    return dict.fromkeys(schemas.QUOTE_COLUMNS) | required | {"priceusd": price} | others
+
+
+def record(asset: str | None, **others) -> dict:
+    """A made-up record in the feed's spelling."""
+    return {"id": asset, "rank": "1", "symbol": "SYM", "name": "Name", "priceUsd": "1.5", **others}
+
+
+def response(request_id: str, time: str, body: str | list | None, status: int | None = 200) -> dict:
+    """A made-up landed response; a list stands for a good body with those records."""
+    text = json.dumps({"data": body}) if isinstance(body, list) else body
+    return {"request_id": request_id, "fetched_at": at(time), "landed_at": at(time), "status": status, "body": text}
+
+
 def arrow_table(rows: Iterable[tuple | dict], schema: StructType) -> pa.Table:
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(named, to_arrow_schema(schema.toNullable()))
@@ -55,6 +77,14 @@ def frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: StructType
     return spark.createDataFrame(arrow_table(rows, schema), schema.toNullable())
 
 
+def quotes_of(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    return frame(spark, rows, schemas.STORED_QUOTE)
+
+
+def responses_of(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    return frame(spark, rows, schemas.RESPONSE)
+
+
 def write_part(folder: Path | str, name: str, rows: Iterable[tuple | dict] | pa.Table) -> None:
     """Add one file to the table ``name`` of a data folder."""
     path = Path(datasets.path_of(folder, name))
