@@ -16,13 +16,15 @@ from quotehouse.functions.names import ColumnOrName, column
 
 
 def _whole_text(pattern: str) -> str:
-    return rf"\A *+(?:{pattern}) *+\z"
+    return rf"\A *(?:{pattern}) *\z"
 
 
-_INTEGER = _whole_text(r"[+-]?\d++")
-_PLAIN_DECIMAL = _whole_text(r"(?<sign>[+-]?)(?=\.?\d)(?<whole>\d*+)\.\d*+")
-_NUMBER = _whole_text(r"[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:nan|inf|infinity))")
-_TIMESTAMP = _whole_text(r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d++)?")
+_INTEGER = _whole_text(r"[+-]?\d+")
+_PLAIN_DECIMAL = _whole_text(r"(?<sign>[+-]?)(?=\.?\d)(?<whole>\d*)\.\d*")
+# Only the characters are checked here, which is fast; the cast then checks their order.
+_NUMBER = _whole_text(r"[0123456789.eE+-]+|[+-]?(?i:inf|infinity)")
+_NAN = _whole_text(r"[+-]?(?i:nan)")
+_TIMESTAMP = _whole_text(r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d+)?")
 
 
 def parse_integer(text: ColumnOrName, data_type: str = "int") -> Column:
@@ -41,8 +43,7 @@ def parse_whole_part(text: ColumnOrName, data_type: str = "int") -> Column:
 def parse_double(text: ColumnOrName) -> Column:
     """A decimal or exponent number, or a signed ``nan``, ``inf`` or ``infinity`` in any case."""
     text = column(text)
-    # A signed "nan" is the one spelling that fits the pattern and that the cast doesn't know.
-    return F.when(text.rlike(_NUMBER), F.coalesce(text.try_cast("double"), F.lit(math.nan)))
+    return F.when(text.rlike(_NUMBER), text.try_cast("double")).when(text.rlike(_NAN), math.nan)
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:

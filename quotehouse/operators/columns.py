@@ -103,13 +103,13 @@ def cast_columns(
         for name, data_type in wanted.items()
         if present[name] != data_type
     }
-    if mode == "strict":
-        problems = [
-            F.when(column(name).isNotNull() & value.isNull(), f"unreadable {name}")
-            for name, value in typed.items()
-        ]
-        df = check_rows(df, _first_problem(problems), on_error)
-    return df.withColumns(typed)
+    if mode == "lenient":
+        return df.withColumns(typed)
+    was_given = {f"_given_{place}": column(name).isNotNull() for place, name in enumerate(typed)}
+    problems = [
+        F.when(F.col(given) & column(name).isNull(), f"unreadable {name}") for given, name in zip(was_given, typed)
+    ]
+    return check_rows(df.withColumns(was_given | typed), _first_problem(problems), on_error).drop(*was_given)
 
 
 def nan_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:

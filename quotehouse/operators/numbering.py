@@ -48,10 +48,12 @@ def number_in_order(
             }
         )
     )
-    # One row per task or file split, which bounds both the window and the broadcast.
+    # One row per task or file split, which bounds the window and the broadcast. It is fetched
+    # here so that each later use of the result doesn't count the pieces again.
     pieces = marked.groupBy("_piece").agg(F.min("_mark").alias("start"), F.count("_mark").alias("rows"))
     earlier_rows = F.sum("rows").over(Window.orderBy("_piece")) - F.col("rows")
-    shifts = pieces.select("_piece", (earlier_rows - F.col("start") + first).alias("_shift"))
+    per_piece = pieces.select("_piece", (earlier_rows - F.col("start") + first).alias("_shift"))
+    shifts = marked.sparkSession.createDataFrame(per_piece.toArrow(), per_piece.schema)
     return (
         marked.join(F.broadcast(shifts), "_piece")
         .withColumn(name, F.col("_mark") + F.col("_shift"))

@@ -35,14 +35,15 @@ def all_present(keys: Sequence[str]) -> Column:
 
 
 def unseen_rows(
-    df: DataFrame, stored: DataFrame, keys: Sequence[str], order_by: SortKeys | None = None
+    df: DataFrame, stored: DataFrame | None, keys: Sequence[str], order_by: SortKeys | None = None
 ) -> DataFrame:
-    """The rows that a unique constraint on ``keys`` would let into ``stored``.
+    """The rows that a unique constraint on ``keys`` would let into ``stored``, or into an empty table.
 
     A stored row wins, then the first new row in ``order_by``, which defaults to the other
     columns so that the choice can be repeated. A key with a null part never conflicts.
     """
     order_by = order_by or [name for name in df.columns if name not in keys] or keys
-    keyed = first_per_key(df.where(all_present(keys)), keys, order_by)
-    new = keyed.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+    new = first_per_key(df.where(all_present(keys)), keys, order_by)
+    if stored is not None:
+        new = new.join(stored.select(*keys).distinct(), list(keys), "left_anti")
     return df.where(~all_present(keys)).unionByName(new)

@@ -1,10 +1,12 @@
 """Order-dependent operators on time series in which one series may hold most of the rows.
 
-A window partitioned by asset would give the busiest asset to a single task. These operators
-work in two levels instead: first within short slices of time, which spreads any series over
-the cluster, and then along the series, on the few rows at the edges of each slice. The second
-level is bounded by the calendar and not by the amount of data.
+A window partitioned by asset would give the busiest asset to a single task. For a long series
+these operators work in two levels instead: first within short slices of time, which spreads it
+over the cluster, and then along the series, on the few rows at the edges of each slice. The
+second level is bounded by the calendar and not by the amount of data.
 
+Slicing costs an extra shuffle, so each operator takes the predicate ``is_long`` from
+:func:`long_series` and gives the other series a plain window. Without it, all are sliced.
 A series has at most one row per time.
 """
 
@@ -21,10 +23,31 @@ from quotehouse.operators.joins import skew_join
 from quotehouse.operators.selection import all_present
 
 SLICE = timedelta(minutes=10)
+SHORT_SERIES_ROWS = 2_000
+MAX_UNSLICED_ROWS = 1_000_000
+MAX_NAMED_SERIES = 1000
+
+
+def long_series(df: DataFrame, key: str = "id", short_rows: int = SHORT_SERIES_ROWS) -> Column:
+    """A predicate for the series with more than ``short_rows`` rows, found with one small job.
+
+    It names the longest ``MAX_NAMED_SERIES``, so that the scan can apply it. If even that could
+    leave a series too long for one task, it holds for all.
+    """
+    sizes = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > short_rows)
+    longest = sizes.orderBy(F.desc("count")).limit(MAX_NAMED_SERIES).collect()
+    if len(longest) == MAX_NAMED_SERIES and longest[-1]["count"] > MAX_UNSLICED_ROWS:
+        return F.lit(True)
+    return F.col(key).isNotNull() & F.col(key).isin([row[key] for row in longest]) if longest else F.lit(False)
 
 
 def with_neighbours(
-    df: DataFrame, keys: Sequence[str], time: str, value: Column, offsets: Mapping[str, int]
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: Column,
+    offsets: Mapping[str, int],
+    is_long: Column | None = None,
 ) -> DataFrame:
     """Add one column per offset with ``value`` from that many rows later, or earlier if negative."""
     before, after = max(0, -min(offsets.values())), max(0, *offsets.values())
@@ -34,50 +57,51 @@ def with_neighbours(
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lead(value, offset).over(window) for name, offset in offsets.items()}
 
+    short, long = _split(df, time, is_long)
     place = F.row_number().over(in_slice)
-    sliced = _sliced(df, time).withColumns(
-        {"_earlier": place - 1, "_later": F.count("*").over(_whole(in_slice)) - place}
-    )
+    placed = long.withColumns({"_earlier": place - 1, "_later": F.count("*").over(_whole(in_slice)) - place})
     complete = (F.col("_earlier") >= before) & (F.col("_later") >= after)
     # An incomplete row also needs its neighbours on the inner side.
     near_edge = F.least("_earlier", "_later") < before + after
-    inner = sliced.withColumns(neighbours(in_slice)).where(complete)
-    outer = sliced.where(near_edge).withColumns(neighbours(along_series)).where(~complete)
-    return inner.unionByName(outer).drop("_slice", "_earlier", "_later")
+    inner = placed.withColumns(neighbours(in_slice)).where(complete)
+    outer = placed.where(near_edge).withColumns(neighbours(along_series)).where(~complete)
+    sliced = inner.unionByName(outer).drop("_slice", "_earlier", "_later")
+    return short.withColumns(neighbours(along_series)).unionByName(sliced)
 
 
-def constant_runs(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+def constant_runs(
+    df: DataFrame, keys: Sequence[str], time: str, value: str, is_long: Column | None = None
+) -> DataFrame:
     """The longest stretches of consecutive rows with an equal ``value``; null equals null.
 
     Returns the keys, ``value``, ``run_start``, ``run_end`` and ``run_rows``.
     """
-    rows = _sliced(df, time).select(
-        *keys,
-        "_slice",
-        value,
-        F.col(time).alias("run_start"),
-        F.col(time).alias("run_end"),
-        F.lit(1).alias("run_rows"),
+    single_rows = df.select(
+        *keys, value, F.col(time).alias("run_start"), F.col(time).alias("run_end"), F.lit(1).alias("run_rows")
     )
+    short, long = _split(single_rows, "run_start", is_long)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("run_start")
     place = F.row_number().over(in_slice)
-    pieces = _merge_runs(rows, [*keys, "_slice"], value).withColumns(
+    pieces = _merge_runs(long, [*keys, "_slice"], value).withColumns(
         {"_opens": place == 1, "_closes": place == F.count("*").over(_whole(in_slice))}
     )
     at_edge = F.col("_opens") | F.col("_closes")
     joined = _merge_runs(pieces.where(at_edge), keys, value, may_continue=F.col("_opens"))
-    return pieces.where(~at_edge).select(*joined.columns).unionByName(joined)
+    inner = pieces.where(~at_edge).select(*joined.columns)
+    return _merge_runs(short, keys, value).unionByName(inner).unionByName(joined)
 
 
-def with_sequence_number(df: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
+def with_sequence_number(
+    df: DataFrame, keys: Sequence[str], time: str, name: str, is_long: Column | None = None
+) -> DataFrame:
     """Number the rows of each series from 1 in time order."""
     slice_keys = [*keys, "_slice"]
-    sliced = _sliced(df, time)
+    short, long = _split(df, time, is_long)
     earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("count")
-    offsets = sliced.groupBy(*slice_keys).count().select(*slice_keys, earlier.alias("_earlier"))
+    offsets = long.groupBy(*slice_keys).count().select(*slice_keys, earlier.alias("_earlier"))
     place = F.row_number().over(Window.partitionBy(*slice_keys).orderBy(time))
-    numbered = sliced.join(offsets, slice_keys).withColumn(name, F.col("_earlier") + place)
-    return numbered.drop("_slice", "_earlier")
+    sliced = long.join(offsets, slice_keys).withColumn(name, F.col("_earlier") + place).drop("_slice", "_earlier")
+    return short.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(time))).unionByName(sliced)
 
 
 def asof_join(
@@ -87,22 +111,24 @@ def asof_join(
     at: str,
     time: str,
     tolerance: timedelta | None = None,
+    is_long: Column | None = None,
 ) -> DataFrame:
     """Add to each left row the columns of the series' latest right row with ``time <= at``.
 
-    They are null if there is none, or if it is more than ``tolerance`` older. Where many left
-    rows may ask about the same series and moment, use :func:`asof_lookup`.
+    They are null if there is none, or if it is more than ``tolerance`` older. ``is_long`` must
+    count the rows of both sides. Where many left rows may ask about the same series and moment,
+    use :func:`asof_lookup`.
     """
     slice_keys = [*keys, "_slice"]
     payload = [time, *(name for name in right.columns if name not in (*keys, time))]
     facts = right.select(*keys, F.col(time).alias("_time"), F.struct(*payload).alias("_match"))
     probes = left.withColumn("_time", F.col(at))
-    events = _sliced(probes.unionByName(facts, allowMissingColumns=True), "_time")
+    short, long = _split(probes.unionByName(facts, allowMissingColumns=True), "_time", is_long)
 
     # Each slice starts with a copy of the last right row of the slices before it.
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        events.groupBy(*slice_keys)
+        long.groupBy(*slice_keys)
         .agg(F.max("_match").alias("_last"), F.bool_or(F.col("_match").isNull()).alias("_asked"))
         .withColumn("_match", F.last("_last", ignorenulls=True).over(earlier_slices))
         .where(F.col("_asked") & F.col("_match").isNotNull())
@@ -117,7 +143,8 @@ def asof_join(
     if tolerance is not None:
         found = F.when(found[time] >= F.col(at) - clock.interval(tolerance), found)
     return (
-        events.unionByName(carried, allowMissingColumns=True)
+        long.unionByName(carried, allowMissingColumns=True)
+        .unionByName(short, allowMissingColumns=True)
         .withColumn("_found", F.last("_match", ignorenulls=True).over(so_far))
         .where(F.col("_match").isNull())
         .select(*left.columns, *(found[name].alias(name) for name in payload))
@@ -131,31 +158,32 @@ def asof_lookup(
     at: str,
     time: str,
     tolerance: timedelta | None = None,
+    is_long: Column | None = None,
 ) -> DataFrame:
     """:func:`asof_join` that answers each distinct question once. Null keys match nothing."""
     question = [*keys, at]
     questions = left.select(*question).where(all_present(question)).distinct()
-    return skew_join(left, asof_join(questions, right, keys, at, time, tolerance), question, "left")
+    return skew_join(left, asof_join(questions, right, keys, at, time, tolerance, is_long), question, "left")
 
 
-def _sliced(df: DataFrame, time: str) -> DataFrame:
-    return df.withColumn("_slice", clock.floor_to(time, SLICE))
+def _split(df: DataFrame, time: str, is_long: Column | None) -> tuple[DataFrame, DataFrame]:
+    """The rows of the short series, and those of the long ones with their ``_slice``."""
+    is_long = F.lit(True) if is_long is None else is_long
+    return df.where(~is_long), df.where(is_long).withColumn("_slice", clock.floor_to(time, SLICE))
 
 
 def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _merge_runs(
-    runs: DataFrame, keys: Sequence[str], value: str, may_continue: Column | None = None
-) -> DataFrame:
+def _merge_runs(runs: DataFrame, keys: Sequence[str], value: str, may_continue: Column | None = None) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("run_start")
     continues = F.col(value).eqNullSafe(F.lag(value).over(in_order))
     if may_continue is not None:
         continues &= may_continue
     return (
         runs.withColumn("_starts", ~continues)
-        .withColumn("_run", F.count_if("_starts").over(in_order))
+        .withColumn("_run", F.count_if("_starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*keys, "_run", value)
         .agg(
             F.min("run_start").alias("run_start"),

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotehouse import schemas
 from quotehouse.functions import json_values as json
+from quotehouse.functions.clock import day_of
 from quotehouse.functions.measures import positive
 from quotehouse.functions.parsing import parse_double
+from quotehouse.operators.columns import ERROR
 from quotehouse.operators.envelopes import feed_records, identified_records
-from quotehouse.plans.loading.records import unique_bodies
+from quotehouse.plans.loading.records import typed_records, unique_bodies
 
 
 def record_leaves(responses: DataFrame) -> DataFrame:
@@ -49,6 +51,19 @@ def field_usage(responses: DataFrame) -> DataFrame:
     )
 
 
+def rejection_rates(responses: DataFrame) -> DataFrame:
+    """Per fetch day and ``reason``, the records that a load rejects and their share of the day's."""
+    records = typed_records(unique_bodies(responses), keep_raw=False).where(F.col("pos").isNotNull())
+    day, reason = day_of("fetched_at").alias("day"), F.col(ERROR).alias("reason")
+    per_response = records.groupBy("request_id", day, reason).count()
+    return (
+        per_response.groupBy("day", "reason")
+        .agg(F.sum("count").alias("records"), F.count("*").alias("responses"))
+        .withColumn("share", F.col("records") / F.sum("records").over(Window.partitionBy("day")))
+        .where(F.col("reason").isNotNull())
+    )
+
+
 def landed_prices(responses: DataFrame) -> DataFrame:
     """``fetched_at, id, priceusd`` of each record with an id; null unless the price is usable."""
     text = identified_records(responses, ["priceusd"]).select("fetched_at", "id", "priceusd")

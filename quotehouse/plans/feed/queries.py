@@ -41,6 +41,11 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.field_usage(datasets.responses(spark, data_dir))
 
 
+def daily_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each day's records that the load rejects, by the rule that they break."""
+    return fields.rejection_rates(datasets.responses(spark, data_dir))
+
+
 def reconcile_landed_with_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered against stored quotes, over the period that both cover."""
     return reconciliation.reconcile(datasets.responses(spark, data_dir), datasets.quotes(spark, data_dir))

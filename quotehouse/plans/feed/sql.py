@@ -1,7 +1,7 @@
 """What the reports on the feed return, in DuckDB SQL."""
 
 from quotehouse.plans.loading.sql import RECORD_LEAVES
-from quotehouse.plans.shared_sql import BODIES, RECORD_TEXTS, RECORDS, as_double, local_day, usable
+from quotehouse.plans.shared_sql import BODIES, RECORD_TEXTS, RECORDS, TYPED_RECORDS, as_double, local_day, usable
 from quotehouse.schemas import QUOTE_COLUMNS
 
 
@@ -71,6 +71,13 @@ SELECT key AS field, {kind("type")} AS kind, count(*) AS records, count(DISTINCT
 FROM members GROUP BY ALL
 """
 
+DAILY_REJECTION_REPORT = f"""
+WITH {TYPED_RECORDS},
+dated AS (SELECT *, CAST(timestamp AS DATE) AS day, count(*) OVER (PARTITION BY day) AS sent FROM typed_records)
+SELECT day, reason, count(*) AS records, count(DISTINCT request_id) AS responses, count(*) / max(sent) AS share
+FROM dated WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
 RECONCILE_LANDED_WITH_STORED = f"""
 WITH {RECORD_TEXTS},
 landed AS (

@@ -23,7 +23,7 @@ def set_up(spark: SparkSession, data_dir: str, history: DataFrame | None = None)
     datasets.create_data_folder(spark, data_dir)
     table = quote_table(spark, datasets.path_of(data_dir, "asset_quotes")).create()
     if history is not None and not table.loads():
-        table.append(history)
+        table.append(history, table.is_clustered(history))
     log.info("Tables in %s: %s", data_dir, ", ".join(datasets.list_tables(spark, data_dir)))
     return table
 

@@ -72,7 +72,8 @@ def insert_column_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_skip_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the staged records' keys beside the stored ones; what became of each record."""
     table = inserts.key_table(spark, new_folder(spark, "keys"))
-    table.append(datasets.quotes(spark, data_dir).select(*schemas.QUOTE_KEY))
+    stored = datasets.quotes(spark, data_dir).select(*schemas.QUOTE_KEY)
+    table.append(stored, table.is_clustered(stored))
     return inserts.insert_keys(datasets.staged_records(spark, data_dir), table)
 
 

@@ -39,7 +39,8 @@ def prices_as_of(lookups: DataFrame, quotes: DataFrame) -> DataFrame:
     """The last usable price of each lookup's asset at ``to_ts``, or of all if that is null."""
     asked = lookups.select("lookup_id", "id", F.coalesce("to_ts", clock.stamp(datetime.max)).alias("asked_at"))
     prices = usable_prices(quotes).withColumnRenamed("timestamp", "quoted_at")
-    answers = timeline.asof_lookup(asked, prices, ["id"], "asked_at", "quoted_at")
+    busy = timeline.long_series(quotes.select("id").union(lookups.select("id")))
+    answers = timeline.asof_lookup(asked, prices, ["id"], "asked_at", "quoted_at", is_long=busy)
     return answers.select("lookup_id", "id", "quoted_at", "priceusd")
 
 
@@ -123,19 +124,23 @@ def _covering_blocks(ranges: DataFrame, sizes: list[int]) -> DataFrame:
         start, end = _div(low + size - 1, size) * size, _div(high, size) * size
         return F.when((start < end) & (F.col("wanted") < size), F.struct(start.alias("start"), end.alias("end")))
 
+    whole = F.struct(low.alias("start"), high.alias("end"))
+    spans = {f"span_{size}": usable_span(size) if size > 1 else whole for size in sizes}
+
     # Each level covers what its span has left on either side of the next span in use.
-    spans = [F.struct(low.alias("start"), high.alias("end")), *map(usable_span, sizes[1:])]
     stretches = []
-    for level, (size, span) in enumerate(zip(sizes, spans)):
+    for level, size in enumerate(sizes):
+        span, *wider = map(F.col, list(spans)[level:])
         sides = [(span["start"], span["end"])]
-        if wider := spans[level + 1 :]:
+        if wider:
             inner = F.coalesce(*wider)
             sides = [(span["start"], F.coalesce(inner["start"], span["end"])), (inner["end"], span["end"])]
         stretches += [F.struct(F.lit(size).alias("size"), a.alias("start"), b.alias("end")) for a, b in sides]
 
     start, end, size = F.col("start"), F.col("end"), F.col("size")
     return (
-        pieces.select("lookup_id", "ordering", "wanted", F.inline(F.array(*stretches)))
+        pieces.withColumns(spans)
+        .select("lookup_id", "ordering", "wanted", F.inline(F.array(*stretches)))
         .where(start < end)
         .withColumn("block", F.explode(F.sequence(_div(start, size), _div(end, size) - 1)))
     )

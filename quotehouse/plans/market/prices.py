@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotehouse import schemas
@@ -52,8 +52,8 @@ def filled_closes(quotes: DataFrame) -> DataFrame:
 
 def time_weighted(quotes: DataFrame) -> DataFrame:
     """The daily mean price, each price weighted by how long it held, which is a day at most."""
-    start = F.col("timestamp")
-    priced = timeline.with_neighbours(usable_prices(quotes), ["id"], "timestamp", start, {"next_at": 1})
+    start, busy = F.col("timestamp"), timeline.long_series(quotes)
+    priced = timeline.with_neighbours(usable_prices(quotes), ["id"], "timestamp", start, {"next_at": 1}, busy)
     end = F.least("next_at", start + clock.interval(ONE_DAY))
     midnight = F.date_add(clock.day_of(), 1).cast("timestamp_ntz")
     both_days = F.array(
@@ -71,25 +71,28 @@ def time_weighted(quotes: DataFrame) -> DataFrame:
 def smoothed_closes(quotes: DataFrame, spans: tuple[int, ...] = (12, 26)) -> DataFrame:
     """Exponential moving averages of the closes, as ``ema_<span>``, over the whole history.
 
-    The recurrence is solved by doubling: once each row holds the weighted sum of its last ``n``
-    closes, adding the row ``n`` places back extends that to ``2n``. It ends where the weight of
-    the older closes is too small for a double, so nothing is cut off. All steps share one sort.
+    Each value builds on the one before, which no window can express. So an asset's closes, one
+    per calendar day at most, are folded as an array.
     """
-    decays = {f"ema_{span}": 1 - 2 / (span + 1) for span in spans}
-    close, is_first = F.col("close"), F.row_number().over(asset_days()) == 1
-    smoothed = daily_closes(quotes).withColumns(
-        {name: F.when(is_first, close).otherwise((1 - decay) * close) for name, decay in decays.items()}
+    closes = F.col("days.close")
+
+    def smoothed(span: int) -> Column:
+        weight = 2 / (span + 1)
+        return F.aggregate(
+            F.slice(closes, 2, F.size(closes)),
+            F.slice(closes, 1, 1),
+            lambda so_far, close: F.concat(so_far, F.array(weight * close + (1 - weight) * F.element_at(so_far, -1))),
+        ).alias(f"ema_{span}")
+
+    days = F.sort_array(F.collect_list(F.struct("day", "close")))
+    lines = (
+        daily_closes(quotes)
+        .repartition("id")
+        .groupBy("id")
+        .agg(days.alias("days"))
+        .select("id", F.col("days.day").alias("day"), closes.alias("close"), *map(smoothed, spans))
     )
-    reach = 1
-    while max(decays.values()) ** reach > 0:
-        smoothed = smoothed.withColumns(
-            {
-                name: F.col(name) + decay**reach * F.lag(name, reach, 0.0).over(asset_days())
-                for name, decay in decays.items()
-            }
-        )
-        reach *= 2
-    return smoothed
+    return lines.select("id", F.inline(F.arrays_zip(*lines.columns[1:])))
 
 
 def rates_in_busiest_asset(quotes: DataFrame) -> DataFrame:
@@ -101,7 +104,8 @@ def rates_in_busiest_asset(quotes: DataFrame) -> DataFrame:
         F.col("timestamp").alias("base_at"), F.col("priceusd").alias("base_price")
     )
     priced = timeline.asof_lookup(prices.where(F.col("id") != base_id), base, [], "timestamp", "base_at", ONE_DAY)
-    return priced.select("id", "timestamp", "priceusd", "base_at", (F.col("priceusd") / F.col("base_price")).alias("rate"))
+    rate = F.col("priceusd") / F.col("base_price")
+    return priced.select("id", "timestamp", "priceusd", "base_at", rate.alias("rate"))
 
 
 def monthly_supply(quotes: DataFrame) -> DataFrame:

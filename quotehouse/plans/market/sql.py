@@ -16,7 +16,9 @@ FROM prices GROUP BY ALL
 
 FILLED_DAILY_PRICES = f"""
 WITH {CLOSES},
-calendar AS (SELECT id, min(day) + CAST(unnest(range(max(day) - min(day) + 1)) AS INTEGER) AS day FROM closes GROUP BY id)
+calendar AS (
+    SELECT id, min(day) + CAST(unnest(range(max(day) - min(day) + 1)) AS INTEGER) AS day FROM closes GROUP BY id
+)
 SELECT calendar.id, calendar.day, close, CAST(calendar.day - closes.day AS INTEGER) AS days_carried
 FROM calendar ASOF JOIN closes ON closes.id = calendar.id AND closes.day <= calendar.day
 """
@@ -30,7 +32,8 @@ spans AS (
 ),
 parts AS (
     SELECT id, priceusd, first_day + later AS day,
-           epoch_us(least(until, CAST(day + 1 AS TIMESTAMP))) - epoch_us(greatest(timestamp, CAST(day AS TIMESTAMP))) AS held
+           epoch_us(least(until, CAST(day + 1 AS TIMESTAMP)))
+           - epoch_us(greatest(timestamp, CAST(day AS TIMESTAMP))) AS held
     FROM (SELECT *, unnest([0, 1]) AS later FROM spans)
 )
 SELECT id, day, sum(priceusd * held) / sum(held) AS average_price, sum(held) / 1e6 AS covered_seconds

@@ -12,7 +12,8 @@ from quotehouse import schemas
 from quotehouse.functions.clock import day_of
 from quotehouse.functions.measures import finite, is_finite, positive
 from quotehouse.operators.joins import skew_join
-from quotehouse.plans.series import asset_days, last_day, latest_positive
+from quotehouse.operators.selection import first_per_key
+from quotehouse.plans.series import asset_days, last_day
 from quotehouse.sources.scratch import materialize
 
 TRACKED_MEASURES = ("priceusd", "volumeusd24hr", "supply")
@@ -23,6 +24,7 @@ _NORMAL_SPAN = 2.563
 # Some traits are exact in a healthy feed; they still get a spread of 1%.
 _MIN_SPREAD = 0.01
 _MAX_DEVIATION = 100.0
+_ACCURACY = 1000
 
 
 def score_quotes(quotes: DataFrame, new_days: int = 7) -> DataFrame:
@@ -30,35 +32,32 @@ def score_quotes(quotes: DataFrame, new_days: int = 7) -> DataFrame:
 
     Measures differ by orders of magnitude between assets, so a quote is described by traits that
     don't: how its measures relate to each other and to the asset's previous week. Their usual
-    centre and spread are learned from the earlier days, by percentiles because those hold bad
-    quotes too. The score is the length of the standardised traits, ``cause`` names the greatest,
-    and a score beyond all but 1% of the earlier ones needs review.
+    centre and spread are learned from the earlier days: from closing quotes, so that an asset
+    weighs the same however often it is polled, and by percentiles, because some of those are bad
+    too. The score is the length of the standardised traits, ``cause`` names the greatest, and a
+    score beyond all but 1% of the earlier ones needs review.
     """
     dated = quotes.select("timestamp", "id", day_of().alias("day"), *schemas.MEASURES)
-    traits = _traits()
-    described = materialize(
-        skew_join(dated, _previous_week(dated), ["id", "day"]).select(
-            "timestamp",
-            "id",
-            (F.col("day") > F.date_sub(last_day(quotes), new_days)).alias("is_new"),
-            _is_impossible().alias("impossible_value"),
-            *(value.alias(name) for name, value in traits.items()),
-        )
-    )
-    earlier = described.where(~F.col("is_new"))
-    learned = earlier.agg(*(F.percentile_approx(name, [0.1, 0.5, 0.9]).alias(name) for name in traits)).first()
+    is_new = F.col("day") > F.date_sub(last_day(quotes), new_days)
+    usual = {f"usual_{name}": _median_of_previous_week(F.log(positive(name))) for name in TRACKED_MEASURES}
+    closing = first_per_key(dated, ["id", "day"], ["timestamp desc", *schemas.MEASURES])
+    days = materialize(closing.withColumns({**usual, "is_new": is_new}))
 
+    earlier = _with_traits(days.where(~F.col("is_new")))
+    learned = earlier.agg(*(F.percentile_approx(name, [0.1, 0.5, 0.9], _ACCURACY).alias(name) for name in _traits()))
     deviations = {"impossible_value": F.when(F.col("impossible_value"), _MAX_DEVIATION).otherwise(0.0)}
-    for name in traits:
-        low, centre, high = learned[name] or (0.0, 0.0, 0.0)
-        spread = max((high - low) / _NORMAL_SPAN, _MIN_SPREAD)
-        deviations[name] = F.least(F.coalesce(F.abs(F.col(name) - centre) / spread, F.lit(0.0)), F.lit(_MAX_DEVIATION))
-    score = F.sqrt(reduce(add, (value * value for value in deviations.values())))
-    cause = F.greatest(*(F.struct(value.alias("size"), F.lit(name).alias("name")) for name, value in deviations.items()))
-
-    bar = earlier.agg(F.percentile_approx(score, 1 - REVIEWED_SHARE)).scalar()
+    for name, percentiles in learned.first().asDict().items():
+        low, centre, high = percentiles or (0.0, 0.0, 0.0)
+        deviation = F.abs(F.col(name) - centre) / max((high - low) / _NORMAL_SPAN, _MIN_SPREAD)
+        deviations[name] = F.least(F.coalesce(deviation, F.lit(0.0)), F.lit(_MAX_DEVIATION))
+    score = F.sqrt(reduce(add, (F.col(name) * F.col(name) for name in deviations)))
+    cause = F.greatest(*(F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in deviations))
+    bar = earlier.withColumns(deviations).agg(F.percentile_approx(score, 1 - REVIEWED_SHARE, _ACCURACY)).scalar()
+
+    new = skew_join(dated.where(is_new), days.where("is_new").select("id", "day", *usual), ["id", "day"])
     return (
-        described.where("is_new")
+        _with_traits(new)
+        .withColumns(deviations)
         .groupBy("timestamp", "id")
         .agg(F.max(F.struct(score.alias("score"), cause["name"].alias("cause"))).alias("worst"))
         .select("timestamp", "id", "worst.*")
@@ -66,15 +65,13 @@ def score_quotes(quotes: DataFrame, new_days: int = 7) -> DataFrame:
     )
 
 
-def _previous_week(dated: DataFrame) -> DataFrame:
-    """Per asset and day, the median log of each tracked measure over the seven days before."""
-    closing = dated.groupBy("id", "day").agg(*(F.log(latest_positive(name)).alias(name) for name in TRACKED_MEASURES))
+def _median_of_previous_week(value: Column) -> Column:
+    values = F.sort_array(F.collect_list(value).over(asset_days(-7, -1)))
+    return F.get(values, F.shiftright(F.count(value).over(asset_days(-7, -1)).cast("int"), 1))
 
-    def median(name: str) -> Column:
-        values = F.sort_array(F.collect_list(name).over(asset_days(-7, -1)))
-        return F.get(values, F.shiftright(F.size(values), 1))
 
-    return closing.select("id", "day", *(median(name).alias(f"usual_{name}") for name in TRACKED_MEASURES))
+def _with_traits(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"impossible_value": _is_impossible(), **_traits()})
 
 
 def _traits() -> dict[str, Column]:

@@ -47,14 +47,20 @@ def behaviour_groups(quotes: DataFrame, groups: int = 4) -> DataFrame:
     assets = materialize(
         daily_returns(quotes)
         .groupBy("id")
-        .agg(F.avg("log_return").alias("mean_return"), F.stddev_samp("log_return").alias("volatility"), F.count("*"))
-        .where(F.col("count(1)") >= MIN_RETURNS)
+        .agg(
+            F.avg("log_return").alias("mean_return"),
+            F.stddev_samp("log_return").alias("volatility"),
+            F.count("*").alias("returns"),
+        )
+        .where(F.col("returns") >= MIN_RETURNS)
         .select("id", *traits)
     )
     scales = assets.agg(*(F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in traits)).first()
     if all(spread is None for _, spread in scales):
         return assets.withColumn("group_id", F.lit(1))
-    standardised = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(traits, scales)]
+    standardised = [
+        (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(traits, scales)
+    ]
     points = assets.withColumn("features", array_to_vector(F.array(*standardised)))
     clustered = KMeans(k=groups, seed=1, maxIter=100, tol=1e-3).fit(points).transform(points)
 

@@ -44,7 +44,7 @@ def broken_rules(quotes: DataFrame) -> DataFrame:
 
 def stale_runs(quotes: DataFrame, min_quotes: int = 3, min_span: timedelta = timedelta(hours=48)) -> DataFrame:
     """The periods in which the feed kept repeating one price for an asset."""
-    runs = timeline.constant_runs(usable_prices(quotes), ["id"], "timestamp", "priceusd")
+    runs = timeline.constant_runs(usable_prices(quotes), ["id"], "timestamp", "priceusd", timeline.long_series(quotes))
     long_enough = F.col("run_end") - F.col("run_start") >= clock.interval(min_span)
     return runs.where(long_enough & (F.col("run_rows") >= min_quotes)).select(
         "id", "run_start", "run_end", "priceusd", F.col("run_rows").alias("quotes")
@@ -55,13 +55,16 @@ def price_spikes(quotes: DataFrame, reach: int = 3, factor: float = 10.0) -> Dat
     """Prices beyond ``factor`` times the median of themselves and ``reach`` prices on each side."""
     price, median = F.col("priceusd"), F.col("local_median")
     offsets = {f"price_{place}": place - reach for place in range(2 * reach + 1) if place != reach}
-    around = timeline.with_neighbours(usable_prices(quotes), ["id"], "timestamp", price, offsets)
+    busy = timeline.long_series(quotes)
+    around = timeline.with_neighbours(usable_prices(quotes), ["id"], "timestamp", price, offsets, busy)
 
     # Descending, the nulls that stand for absent neighbours come last.
     nearby, count = F.col("nearby"), F.col("count")
     middle = [F.get(nearby, F.shiftright(count - step, 1)) for step in (0, 1)]
+    lowest, highest = F.least(price, *offsets), F.greatest(price, *offsets)
     return (
-        around.withColumn("nearby", F.sort_array(F.array(price, *offsets), asc=False))
+        around.where((price > factor * lowest) | (price < highest / factor))
+        .withColumn("nearby", F.sort_array(F.array(price, *offsets), asc=False))
         .withColumn("count", sum(F.col(name).isNotNull().cast("int") for name in offsets) + 1)
         .withColumn("local_median", F.when(count % 2 == 1, middle[0]).otherwise((middle[0] + middle[1]) / 2))
         .where((count >= 3) & ((price > factor * median) | (price < median / factor)))
@@ -86,10 +89,9 @@ def change_audit(quotes: DataFrame, max_difference: float = 10.0) -> DataFrame:
     prices = quotes.where(is_positive("priceusd")).groupBy("id", "timestamp").agg(best.alias("best"))
     asked = prices.select("id", "timestamp", "best.*").where(F.col("reported").isNotNull())
     bases = prices.select("id", F.col("timestamp").alias("base_at"), F.col("best.priceusd").alias("base"))
-    latest_base = F.col("timestamp") - clock.interval(timedelta(hours=23))
-    paired = timeline.asof_join(
-        asked.withColumn("latest_base", latest_base), bases, ["id"], "latest_base", "base_at", timedelta(hours=2)
-    )
+    asked = asked.withColumn("latest_base", F.col("timestamp") - clock.interval(timedelta(hours=23)))
+    busy = timeline.long_series(quotes)
+    paired = timeline.asof_join(asked, bases, ["id"], "latest_base", "base_at", timedelta(hours=2), busy)
     observed = 100 * (F.col("priceusd") / F.col("base") - 1)
     return paired.select("id", "timestamp", "base_at", "reported", observed.alias("observed")).where(
         F.abs(F.col("observed") - F.col("reported")) > max_difference

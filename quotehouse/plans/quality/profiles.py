@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotehouse import schemas
+from quotehouse import schedule, schemas
 from quotehouse.functions import parsing
 from quotehouse.functions.clock import day_of
 from quotehouse.functions.measures import finite, is_finite, is_positive, varies
 from quotehouse.plans.series import asset_days, collected_days
 
+RANKS_PER_TASK = 65_536
+
 
 def cast_failures(staged: DataFrame) -> DataFrame:
     """Per typed column, how many values are missing, valid, silently truncated or unreadable."""
@@ -89,6 +91,37 @@ def coverage_gaps(quotes: DataFrame) -> DataFrame:
     )
 
 
+def rank_gaps(quotes: DataFrame, block: int = RANKS_PER_TASK) -> DataFrame:
+    """The stretches of ranks, below each run day's greatest, that none of the day's rows has.
+
+    The listing is paged by rank, so a long stretch is a lost page and says where to fetch again.
+    A day's ranks are compared within blocks, and then only the blocks' ends with each other.
+    """
+    rank = F.col("rank")
+    ranks = (
+        quotes.where(rank >= 1)
+        .select(schedule.run_day("timestamp").alias("run_day"), "rank", F.floor(rank / block).alias("block"))
+        .distinct()
+    )
+    in_block = Window.partitionBy("run_day", "block").orderBy("rank")
+    inside = ranks.select("run_day", F.lag(rank).over(in_block).alias("before"), rank.alias("after"))
+    ends = ranks.groupBy("run_day", "block").agg(F.min(rank).alias("after"), F.max(rank).alias("last"))
+    before_block = F.lag("last", 1, 0).over(Window.partitionBy("run_day").orderBy("block"))
+    between = ends.select("run_day", before_block.alias("before"), "after")
+
+    before, after = F.col("before"), F.col("after")
+    return (
+        inside.union(between)
+        .where(after - before > 1)
+        .select(
+            "run_day",
+            (before + 1).alias("first_rank"),
+            (after - 1).alias("last_rank"),
+            (after - before - 1).alias("missing_ranks"),
+        )
+    )
+
+
 def ticker_collisions(quotes: DataFrame) -> DataFrame:
     """The tickers that several assets share on a day, with the best-ranked of them."""
     spellings = quotes.groupBy(day_of().alias("day"), "symbol", "id").agg(F.min("rank").alias("rank"))

@@ -28,6 +28,11 @@ def asset_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.coverage_gaps(datasets.quotes(spark, data_dir))
 
 
+def missing_rank_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranks that each daily run failed to store, which point to lost pages."""
+    return profiles.rank_gaps(datasets.quotes(spark, data_dir))
+
+
 def symbol_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that several assets use on the same day."""
     return profiles.ticker_collisions(datasets.quotes(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the quality checks return, in DuckDB SQL."""
 
-from quotehouse.plans.shared_sql import PRICES, as_double, as_integer, as_timestamp, as_whole_part, usable
+from quotehouse.plans.shared_sql import PRICES, as_double, as_integer, as_timestamp, as_whole_part, local_day, usable
 from quotehouse.schemas import MEASURES
 
 
@@ -54,6 +54,13 @@ SELECT *, CAST(gap_end - gap_start + 1 AS INTEGER) AS missing_days,
 FROM gaps WHERE gap_start <= gap_end
 """
 
+MISSING_RANK_RANGES = f"""
+SELECT run_day, lag(rank, 1, 0) OVER (PARTITION BY run_day ORDER BY rank) + 1 AS first_rank, rank - 1 AS last_rank,
+       rank - first_rank AS missing_ranks
+FROM (SELECT DISTINCT {local_day("timestamp")} AS run_day, rank FROM asset_quotes WHERE rank >= 1)
+QUALIFY missing_ranks > 0
+"""
+
 SYMBOL_COLLISIONS = """
 SELECT CAST(timestamp AS DATE) AS day, upper(trim(symbol, ' ')) AS ticker, count(DISTINCT id) AS assets,
        first(id ORDER BY rank, id) AS primary_id, min(rank) AS primary_rank
@@ -67,7 +74,8 @@ FROM (
     UNION ALL
     SELECT *, 'negative_volume' FROM asset_quotes WHERE isfinite(volumeusd24hr) AND volumeusd24hr < 0
     UNION ALL
-    SELECT *, 'supply_above_max' FROM asset_quotes WHERE {usable("maxsupply")} AND isfinite(supply) AND supply > maxsupply
+    SELECT *, 'supply_above_max' FROM asset_quotes
+    WHERE {usable("maxsupply")} AND isfinite(supply) AND supply > maxsupply
     UNION ALL
     SELECT *, 'cap_mismatch' FROM asset_quotes
     WHERE {usable("priceusd")} AND {usable("supply")} AND isfinite(marketcapusd)

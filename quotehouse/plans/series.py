@@ -18,9 +18,13 @@ MAX_LOG_RETURN = 1.0
 MIN_RETURNS = 20
 
 
-def usable_prices(quotes: DataFrame) -> DataFrame:
-    """``id, timestamp, priceusd``: finite positive prices, the highest where loads disagree."""
-    return quotes.where(is_positive("priceusd")).groupBy("id", "timestamp").agg(F.max("priceusd").alias("priceusd"))
+def usable_prices(quotes: DataFrame, *kept: str) -> DataFrame:
+    """``id, timestamp, priceusd``: finite positive prices, the highest where loads disagree.
+
+    The ``kept`` columns must follow from the asset and time.
+    """
+    usable = quotes.where(is_positive("priceusd"))
+    return usable.groupBy("id", "timestamp", *kept).agg(F.max("priceusd").alias("priceusd"))
 
 
 def latest_positive(measure: str) -> Column:

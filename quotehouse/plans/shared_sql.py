@@ -121,7 +121,9 @@ typed_staged AS (
 
 def without_nan(names: tuple[str, ...] = QUOTE_COLUMNS) -> str:
     """A select list of quote columns with null for NaN and for the text ``nan``."""
-    return ", ".join(f"CASE WHEN CAST({name} AS VARCHAR) NOT IN ('nan', '-nan') THEN {name} END AS {name}" for name in names)
+    return ", ".join(
+        f"CASE WHEN CAST({name} AS VARCHAR) NOT IN ('nan', '-nan') THEN {name} END AS {name}" for name in names
+    )
 
 
 CALL_ROWS = f"""

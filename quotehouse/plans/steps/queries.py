@@ -120,7 +120,8 @@ def timestamp_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """SQL with a join and a bound value: the failed calls by kind and status."""
     tables = {"requests": datasets.requests(spark, data_dir), "responses": datasets.responses(spark, data_dir)}
-    return query.run_query(spark, _ANSWERS_BY_KIND, {"good": 200}, order_by="responses desc, kind, status", tables=tables)
+    order = "responses desc, kind, status"
+    return query.run_query(spark, _ANSWERS_BY_KIND, {"good": 200}, order_by=order, tables=tables)
 
 
 def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:

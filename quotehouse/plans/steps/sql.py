@@ -45,7 +45,8 @@ WITH_BATCH_INDEX = f"WITH {RECORDS} SELECT request_id, fetched_at, CAST(pos AS B
 WITH_SERIAL_INDEX = f"""
 WITH {RECORDS}
 SELECT request_id, fetched_at, pos,
-       row_number() OVER (ORDER BY fetched_at, request_id, pos) + (SELECT coalesce(max(index), 0) FROM asset_quotes) AS index
+       row_number() OVER (ORDER BY fetched_at, request_id, pos)
+       + (SELECT coalesce(max(index), 0) FROM asset_quotes) AS index
 FROM records
 """
 

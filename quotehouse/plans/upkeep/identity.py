@@ -33,10 +33,11 @@ def asset_versions(quotes: DataFrame, scratch: Scratch) -> DataFrame:
         .groupBy("id", "timestamp")
         .agg(F.min(nulls_last_struct(STATE)).alias("state"))
     )
-    runs = timeline.constant_runs(states, ["id"], "timestamp", "state")
+    runs = timeline.constant_runs(states, ["id"], "timestamp", "state", timeline.long_series(quotes))
     periods = scratch.keep(
         runs.select("id", *(F.col("state")[name].alias(name) for name in STATE), F.col("run_start").alias("valid_from"))
     )
-    numbered = timeline.with_sequence_number(periods, ["id"], "valid_from", "version")
-    closed = timeline.with_neighbours(numbered, ["id"], "valid_from", F.col("valid_from"), {"valid_to": 1})
+    restless = timeline.long_series(periods)
+    numbered = timeline.with_sequence_number(periods, ["id"], "valid_from", "version", restless)
+    closed = timeline.with_neighbours(numbered, ["id"], "valid_from", F.col("valid_from"), {"valid_to": 1}, restless)
     return closed.withColumn("version", F.col("version").cast("int")).select(*ASSET_VERSION.names)

@@ -16,7 +16,8 @@ from quotehouse.sources.tables import Table, by_day, quote_table
 def scrub_nan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history with null in place of NaN; the rows that changed."""
     scrubbed = repairs.scrub_nan(datasets.quotes(spark, data_dir))
-    quote_table(spark, new_folder(spark, "scrubbed")).replace(scrubbed)
+    table = quote_table(spark, new_folder(spark, "scrubbed"))
+    table.replace(scrubbed, clustered=table.is_clustered(scrubbed))
     return scrubbed.where(F.col("values_nulled") > 0)
 
 

@@ -6,10 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Recording where each column was built makes building a plan several times slower.
+_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; without ``master``, ``spark-submit`` or Spark's default decides."""
-    builder = SparkSession.builder.appName("quotehouse").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("quotehouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()

@@ -104,6 +104,6 @@ def lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_of_quotes(spark: SparkSession, data_dir: str) -> Table:
     """A new table with the stored quotes, for trying a job without changing the original."""
-    table = quote_table(spark, new_folder(spark, "quotes"))
-    table.append(quotes(spark, data_dir))
+    table, history = quote_table(spark, new_folder(spark, "quotes")), quotes(spark, data_dir)
+    table.append(history, table.is_clustered(history))
     return table

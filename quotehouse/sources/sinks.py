@@ -1,4 +1,4 @@
-"""Ways of adding rows to a :class:`~quotehouse.sources.tables.Table`.
+"""Ways of adding rows to a :class:`~quotehouse.sources.tables.Table` or to a database table.
 
 The keyed ones read only the partitions that the new rows fall into, so their cost follows the
 size of the change and not of the table.
@@ -16,6 +16,8 @@ from quotehouse.operators.columns import nan_to_null
 from quotehouse.operators.joins import skew_join
 from quotehouse.operators.numbering import greatest_index
 from quotehouse.operators.selection import unseen_rows
+from quotehouse.sources import jdbc
+from quotehouse.sources.scratch import Scratch
 from quotehouse.sources.tables import Load, Table, by_day
 
 
@@ -53,13 +55,6 @@ def stored_beside(df: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame
     return table.read(_partitions_by_key(df, table, keys))
 
 
-def insert_unseen(
-    df: DataFrame, table: Table, keys: Sequence[str], order_by: SortKeys | None = None
-) -> Load:
-    """Append the rows that a unique constraint on ``keys`` would accept."""
-    return table.append(unseen_rows(df, stored_beside(df, table, keys), keys, order_by))
-
-
 def insert_ignore(
     df: DataFrame,
     target: Table | str,
@@ -70,9 +65,20 @@ def insert_ignore(
 
     A stored row wins, then the first new row in ``order_by``. Without keys nothing conflicts.
     """
-    table, cleaned = table_for(df, target), nan_to_null(df)
-    load = insert_unseen(cleaned, table, keys, order_by) if keys else table.append(cleaned)
-    return load.count()
+    table, rows = table_for(df, target), nan_to_null(df)
+    if keys:
+        rows = unseen_rows(rows, stored_beside(rows, table, keys), keys, order_by)
+    return table.append(rows).count()
+
+
+def insert_ignore_jdbc(
+    df: DataFrame, database: jdbc.Database, table: str, keys: Sequence[str] = (), order_by: SortKeys | None = None
+) -> int:
+    """:func:`insert_ignore` into a database table, in one transaction. The stored rows stay there."""
+    cleaned = nan_to_null(df)
+    with Scratch(df.sparkSession) as scratch:
+        rows = scratch.keep(unseen_rows(cleaned, None, keys, order_by) if keys else cleaned)
+        return jdbc.append_jdbc(rows, database, table, atomic=True, keys=keys)
 
 
 def replace_keys(df: DataFrame, table: Table, keys: Sequence[str]) -> Load:

@@ -32,6 +32,7 @@ from quotehouse.sources.files import Files
 _SCHEMA_FILE = "_schema.json"
 _COMMIT_MARKER = "_COMMITTED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FILES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -151,6 +152,18 @@ class Table:
         reader = self.spark.read.schema(StructType(fields)).option("basePath", self.path)
         return reader.parquet(*folders).drop("load")
 
+    def is_clustered(self, rows: DataFrame) -> bool:
+        """Whether a scan can be written without a shuffle, as a history in load order can.
+
+        It must keep the cluster busy, and its tasks must mostly meet few partitions each.
+        """
+        tasks = rows.rdd.getNumPartitions()
+        if tasks < self.spark.sparkContext.defaultParallelism:
+            return False
+        files = rows.select(F.spark_partition_id(), self.partitioning.value()).distinct()
+        file_count, partitions = files.agg(F.count("*"), F.count_distinct(self.partitioning.field.name)).first()
+        return file_count <= _FILES_PER_TASK * (tasks + partitions)
+
     def append(self, rows: DataFrame, clustered: bool = False, note: str = "") -> Load:
         """Add rows by column name.
 

@@ -72,9 +72,10 @@ class PriceJumpTracker:
         days = needed.groupBy(F.col("day").cast("string")).agg(F.bool_or("renew")).collect()
         read_days, renewed_days = [day for day, _ in days], [day for day, renew in days if renew]
 
-        prices = usable_prices(self._prices.read(read_days))
-        prices = skew_join(prices.withColumn("day", clock.day_of()), needed, ["id", "day"])
-        paired = timeline.with_neighbours(prices, ["id"], "timestamp", F.struct("timestamp", "priceusd"), {"previous": -1})
+        stored = self._prices.read(read_days)
+        prices = usable_prices(skew_join(stored.withColumn("day", clock.day_of()), needed, ["id", "day"]), "renew")
+        point, busy = F.struct("timestamp", "priceusd"), timeline.long_series(stored)
+        paired = timeline.with_neighbours(prices, ["id"], "timestamp", point, {"previous": -1}, busy)
         moves = paired.where("renew").select(
             *PRICE.names,
             F.col("previous.timestamp").alias("previous_at"),
@@ -97,7 +98,9 @@ class PriceJumpTracker:
         replace_keys(assets, self._priced_days, ["id"])
 
         place = F.array_position("days", F.col("new_day")).cast("int") - 1
-        around = [F.struct(F.get("days", place + step).alias("day"), F.lit(step >= 0).alias("renew")) for step in (-1, 0, 1)]
+        around = [
+            F.struct(F.get("days", place + step).alias("day"), F.lit(step >= 0).alias("renew")) for step in (-1, 0, 1)
+        ]
         return (
             assets.withColumn("new_day", F.explode("new_days"))
             .select("id", F.inline(F.array(*around)))

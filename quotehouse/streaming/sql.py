@@ -10,7 +10,8 @@ QUALIFY row_number() OVER (PARTITION BY timestamp, id ORDER BY request_id, pos)
 
 STREAM_LATEST_PRICES = f"""
 WITH {RECORD_TEXTS}
-FROM (SELECT id, fetched_at AS quoted_at, {as_double("priceusd")} AS priceusd FROM identified) WHERE {usable("priceusd")}
+FROM (SELECT id, fetched_at AS quoted_at, {as_double("priceusd")} AS priceusd FROM identified)
+WHERE {usable("priceusd")}
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY quoted_at DESC, priceusd DESC) = 1
 """
 

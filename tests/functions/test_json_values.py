@@ -19,7 +19,9 @@ VALUES = st.recursive(
     max_leaves=8,
 )
 DOCUMENTS = st.lists(st.dictionaries(TEXTS, VALUES, max_size=5), min_size=30, max_size=30)
-FEW_BUT_LARGE = settings(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+FEW_BUT_LARGE = settings(
+    max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
 
 
 def documents_of(spark, documents):

@@ -23,7 +23,8 @@ NUMBERS = [
     ("-NaN", None, None, math.nan),
     ("INF", None, None, math.inf),
     (" -infinity", None, None, -math.inf),
-    *((text, None, None, None) for text in (".", "", " ", "abc", "1,234.5", "1.5d", "0x1p3", "1 2", "7\n", "\t7", "1e")),
+    *((text, None, None, None) for text in ("", " ", "abc", "1,234.5", "1.5d", "0x1p3", "1 2", "7\n", "\t7")),
+    *((text, None, None, None) for text in (".", "+", "1e", "e5", "1-2", "--1", "1.2.3", "1e2.5", "nano")),
     (None, None, None, None),
 ]
 

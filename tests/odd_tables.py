@@ -17,6 +17,7 @@ from tests.support import at, quote, record
 START = at("2025-10-01")
 DAYS = 38
 OUTAGE_DAYS = (8, 9, 27)
+URL = "https://feed.example/{api_key}"
 BUSY_ASSET = "alpha"
 ASSETS = {
     BUSY_ASSET: ("ALP", "Alpha"),
@@ -110,10 +111,11 @@ def _bodies() -> list[str | None]:
         body(record("no-symbol", symbol=None), {"id": "no-name", "rank": 1, "symbol": "S"}, record("", name="")),
         body(record("mixed"), 5, "text", json.dumps(record("in-a-string")), [record("in-a-list")], True),
         body(record("nested", links={"a": {"b": {"c": 1.5, "d": [1, {"e": 2}]}, "none": {}}, "A": None}, tags=[])),
-        body(record("dotted", **{"a.b": 1, "a": {"b": 2}}), record("cased", a={"B": 1, "b": 2}), record("t", tokens=None)),
+        body(record("dotted", **{"a.b": 1, "a": {"b": 2}}), record("cased", a={"B": 1, "b": 2})),
         body(record("tricky", name='{"a": 1.50}', symbol='":1.5,', explorer="\\", flag=False, note="'ü\n😀'")),
         body(linked("chain-a", "0xAB"), linked("chain-b", "0xab", "0xcd"), linked("chain-c", "0xCD", 7, None, "0x00")),
-        body(linked("zeros", "0x000"), linked("alone", "0xef"), record("other-chain", tokens={"2": ["0xab"], "3": "x"})),
+        body(linked("zeros", "0x000"), linked("alone", "0xef"), record("none", tokens=None)),
+        body(record("other-chain", tokens={"2": ["0xab"], "3": "x"})),
         body(record("listed", tokens=["0xab"]), record("text", tokens='{"1":["0xab"]}'), record("n", tokensCount=2)),
         f'{{"data":[{{"id":"bare","rank":7,{plain},"priceUsd":1.25e2,"supply":-0.5}}]}}',
         f'{{"data":[{{"id":"long","rank" : 12345678.5,{plain}}}, {{"id":"twice","id":"again","rank":"1",{plain}}}]}}',
@@ -131,8 +133,8 @@ def _responses(last_stored: datetime) -> list[dict]:
     rows, time = [], first
     for number, body in enumerate(_bodies()):
         status = None if body is None else (200, 200, 500, 500, 500, 429, 200)[number % 7]
-        landed_at = time + delays[number % len(delays)]
-        rows.append({"request_id": f"r{number:02d}", "fetched_at": time, "landed_at": landed_at, "status": status, "body": body})
+        times = {"fetched_at": time, "landed_at": time + delays[number % len(delays)]}
+        rows.append({"request_id": f"r{number:02d}", **times, "status": status, "body": body})
         time += pauses[number % len(pauses)]
     same_time = rows[0] | {"request_id": "r00-twin", "body": json.dumps({"data": [record("twin")]})}
     at_the_edge = rows[0] | {"request_id": "edge", "fetched_at": last_stored, "landed_at": last_stored}
@@ -141,10 +143,11 @@ def _responses(last_stored: datetime) -> list[dict]:
 
 def _requests(responses: list[dict]) -> list[dict]:
     leads = [timedelta(0), timedelta(0), timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(minutes=-1)]
-    due = {row["request_id"]: row["fetched_at"] - leads[n % len(leads)] for n, row in enumerate(responses) if n % 6 != 5}
+    planned = [row for n, row in enumerate(responses) if n % 6 != 5]
+    due = {row["request_id"]: row["fetched_at"] - leads[n % len(leads)] for n, row in enumerate(planned)}
     due |= {"unanswered": at("2025-10-26 21:30"), "unanswered-too": at("2025-10-26 22:00")}
     return [
-        {"request_id": name, "scheduled_at": time, "kind": ("listing", "watch")[n % 2], "url": "https://feed.example/{api_key}"}
+        {"request_id": name, "scheduled_at": time, "kind": ("listing", "watch")[n % 2], "url": URL}
         for n, (name, time) in enumerate(due.items())
     ]
 

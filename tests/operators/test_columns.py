@@ -10,17 +10,19 @@ from quotehouse import schemas
 from quotehouse.operators import columns
 from tests.support import at, frame, rows_of
 
+# The wall clocks of the session's zone skip this time.
+IN_A_GAP = at("2025-03-09 02:30")
 CONTRACT = StructType(schemas.required(id=schemas.TEXT, rank=schemas.INT) + schemas.optional(price=schemas.DOUBLE))
 
 
 def test_stamp_replaces_a_field_of_that_name_in_any_case(spark):
     rows = frame(spark, [("own", at("2025-01-01"))], "TimeStamp string, fetched_at timestamp_ntz")
     assert columns.stamp_snapshot(rows).columns == ["fetched_at", "timestamp"]
-    assert rows_of(columns.stamp_snapshot(rows, at("2025-03-09 02:30")).select("timestamp")) == [(at("2025-03-09 02:30"),)]
+    assert rows_of(columns.stamp_snapshot(rows, IN_A_GAP).select("timestamp")) == [(IN_A_GAP,)]
 
 
 def test_stamp_survives_the_trip_through_text(any_session):
-    stamps = frame(any_session, [(at("2025-07-28 00:00:01.120000"),), (at("2025-03-09 02:30"),)], "timestamp timestamp_ntz")
+    stamps = frame(any_session, [(at("2025-07-28 00:00:01.120000"),), (IN_A_GAP,)], "timestamp timestamp_ntz")
     as_text = columns.timestamp_to_text(stamps)
     assert rows_of(as_text) == [("2025-03-09 02:30:00.000000",), ("2025-07-28 00:00:01.120000",)]
     assert rows_of(columns.cast_columns(as_text, {"timestamp": "timestamp"}, "strict")) == rows_of(stamps)
@@ -40,7 +42,7 @@ def test_lenient_and_strict_casts(any_session):
     texts = frame(any_session, [("7", "a"), ("7.9", "b"), ("x", "c"), (None, "d")], "rank string, id string")
     assert rows_of(columns.cast_columns(texts, {"rank": "int"})) == [(None, "c"), (None, "d"), (7, "a"), (7, "b")]
     tagged = columns.cast_columns(texts, {"rank": "int"}, "strict", "tag")
-    assert rows_of(columns.rejected(tagged).select("id", "reason")) == [("b", "unreadable rank"), ("c", "unreadable rank")]
+    assert dict(rows_of(columns.rejected(tagged).select("id", "reason"))) == dict.fromkeys("bc", "unreadable rank")
     with pytest.raises(Exception, match="unreadable rank"):
         columns.cast_columns(texts, {"rank": "int"}, "strict").collect()
 
@@ -58,7 +60,8 @@ def test_contract_orders_drops_and_adds_columns(spark):
 
 def test_contract_names_the_first_missing_column(spark):
     rows = frame(spark, [(None, None), ("a", None), ("b", 1)], "id string, rank int")
-    assert rows_of(columns.enforce_contract(rows, CONTRACT, "tag").select(columns.ERROR)) == [(None,), ("id",), ("rank",)]
+    tagged = columns.enforce_contract(rows, CONTRACT, "tag")
+    assert rows_of(tagged.select(columns.ERROR)) == [(None,), ("id",), ("rank",)]
 
 
 def test_contract_is_checked_even_if_no_column_is_read(spark):

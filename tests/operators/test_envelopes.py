@@ -51,7 +51,8 @@ def test_an_unreadable_body_fails_by_default(spark):
 
 
 def test_records_may_lie_under_another_key(spark):
-    parsed = envelopes.parse_envelopes(frame(spark, [('{"data":1,"rows":[{"a":2}]}',)], "body string"), record_path="rows")
+    bodies = frame(spark, [('{"data":1,"rows":[{"a":2}]}',)], "body string")
+    parsed = envelopes.parse_envelopes(bodies, record_path="rows")
     assert envelopes.explode_records(parsed).select("pos", "record").collect() == [(0, {"a": "2"})]
 
 
@@ -77,6 +78,7 @@ def test_keys_match_in_any_case_unless_two_do(spark):
 def test_long_texts_and_large_pages_are_read_whole(spark):
     note = 'a "long" \\ note, 1.5 ' * 20_000
     page = [record(str(number), rank=1.5, explorer=note if number == 1999 else "") for number in range(2000)]
+    landed = responses_of(spark, [response("r", "2025-01-01", page)])
     for marked, marks in ((False, 0), (True, 1)):
-        records = envelopes.identified_records(responses_of(spark, [response("r", "2025-01-01", page)]), ["explorer"], marked)
+        records = envelopes.identified_records(landed, ["explorer"], marked)
         assert records.agg(F.count("*"), F.max(F.length("explorer"))).first() == (2000, len(note) + marks)

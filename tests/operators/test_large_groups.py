@@ -61,7 +61,8 @@ def test_row_numbers_and_ranks_equal_a_window(skewed):
     keyed, order = skewed.where(F.col("key").isNotNull()), Window.partitionBy("key").orderBy(F.desc("value"))
     numbered = numbering.with_row_number(keyed, ["key"], ["value desc"], "n")
     assert_same(numbered, keyed.withColumn("n", F.row_number().over(order).cast("bigint")))
-    assert_same(numbering.with_rank(keyed, ["key"], "value", "n"), keyed.withColumn("n", F.rank().over(order).cast("bigint")))
+    ranked = numbering.with_rank(keyed, ["key"], "value", "n")
+    assert_same(ranked, keyed.withColumn("n", F.rank().over(order).cast("bigint")))
 
 
 def test_serial_index_continues_and_batch_index_restarts(spark):

@@ -32,7 +32,8 @@ def points() -> list[tuple]:
         "sparse": {chance.uniform(0, 900) for _ in range(60)},
         "single": {30},
     }
-    return [(name, minute(m), chance.choice([1, 1, 1, 2, None])) for name, spots in minutes.items() for m in sorted(spots)]
+    values = [1, 1, 1, 2, None]
+    return [(name, minute(m), chance.choice(values)) for name, spots in minutes.items() for m in sorted(spots)]
 
 
 @pytest.fixture(scope="module")
@@ -40,26 +41,42 @@ def series(spark, points):
     return frame(spark, points, "id string, time timestamp_ntz, value int")
 
 
+@pytest.fixture(params=["all sliced", "dense sliced"])
+def is_long(series, request):
+    return timeline.long_series(series, short_rows=100) if request.param == "dense sliced" else None
+
+
+def test_long_series_are_named_or_else_all_count_as_long(series, monkeypatch):
+    def long_ones(short_rows: int) -> set[str]:
+        return {name for (name,) in rows_of(series.where(timeline.long_series(series, "id", short_rows)).select("id"))}
+
+    assert [long_ones(rows) for rows in (1000, 100, 10)] == [set(), {"dense"}, {"dense", "sparse"}]
+    monkeypatch.setattr(timeline, "MAX_NAMED_SERIES", 1)
+    monkeypatch.setattr(timeline, "MAX_UNSLICED_ROWS", 50)
+    assert long_ones(10) == {"dense", "sparse", "single"}
+
+
 @pytest.mark.parametrize("offsets", [{"a": -1}, {"a": 1}, {"a": -3, "b": -1, "c": 2}])
-def test_neighbours(series, offsets):
+def test_neighbours(series, offsets, is_long):
     expected = series.withColumns({name: F.lead("time", offset).over(in_order()) for name, offset in offsets.items()})
-    assert_same(timeline.with_neighbours(series, ["id"], "time", F.col("time"), offsets), expected)
+    assert_same(timeline.with_neighbours(series, ["id"], "time", F.col("time"), offsets, is_long), expected)
 
 
-def test_sequence_numbers(series):
+def test_sequence_numbers(series, is_long):
     expected = series.withColumn("n", F.row_number().over(in_order()).cast("bigint"))
-    assert_same(timeline.with_sequence_number(series, ["id"], "time", "n"), expected)
+    assert_same(timeline.with_sequence_number(series, ["id"], "time", "n", is_long), expected)
 
 
-def test_constant_runs(series, points):
+def test_constant_runs(series, points, is_long):
     runs = [list(run) for _, run in groupby(points, key=lambda point: (point[0], point[2]))]
-    found = timeline.constant_runs(series, ["id"], "time", "value").select("id", "run_start", "run_end", "value", "run_rows")
-    assert rows_of(found) == sorted((run[0][0], run[0][1], run[-1][1], run[0][2], len(run)) for run in runs)
+    found = timeline.constant_runs(series, ["id"], "time", "value", is_long)
+    expected = sorted((run[0][0], run[0][1], run[-1][1], run[0][2], len(run)) for run in runs)
+    assert rows_of(found.select("id", "run_start", "run_end", "value", "run_rows")) == expected
 
 
 @pytest.mark.parametrize("join", [timeline.asof_join, timeline.asof_lookup])
 @pytest.mark.parametrize("tolerance", [None, timedelta(minutes=10)])
-def test_asof(spark, series, points, join, tolerance):
+def test_asof(spark, series, points, join, tolerance, is_long):
     asked = [(name, minute(m)) for name in ("dense", "sparse", "single", "unknown", None) for m in range(-10, 2100, 10)]
     asked += [("dense", minute(30))] * 5
 
@@ -68,6 +85,6 @@ def test_asof(spark, series, points, join, tolerance):
         return max(((t, v) for n, t, v in points if n == name and earliest <= t <= moment), default=(None, None))
 
     schema = "id string, asked timestamp_ntz"
-    found = join(frame(spark, asked, schema), series, ["id"], "asked", "time", tolerance)
+    found = join(frame(spark, asked, schema), series, ["id"], "asked", "time", tolerance, is_long)
     expected = [(*question, *answer(*question)) for question in asked]
     assert_same(found, frame(spark, expected, f"{schema}, time timestamp_ntz, value int"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from quotehouse import schedule, schemas
+from quotehouse.functions.json_values import TEXT_MAP
 from quotehouse.plans.loading import daily_run, handoff, inserts, migration, queries, records, snapshots, sql
 from quotehouse.sources import datasets, jdbc
 from quotehouse.sources.feed import Feed
@@ -72,7 +73,7 @@ def test_publishing_twice_stores_each_record_once(spark, odd_folder, tmp_path):
 
 
 def test_a_declared_schema_gives_the_same_rows_for_a_tidy_feed(spark):
-    wire = StructType.fromDDL("id string, rank string, symbol string, name string, priceUsd string, Tokens map<string,string>")
+    wire = StructType(schemas.optional(**dict.fromkeys(record("a"), schemas.TEXT), Tokens=TEXT_MAP))
     tidy = responses_of(spark, LANDED[:1])
     assert_same(records.ingest_snapshots(tidy, wire, "serial"), records.ingest_snapshots(tidy, index="serial"))
     with pytest.raises(Exception, match="Bad row: name"):
@@ -122,9 +123,10 @@ def test_the_daily_run_catches_up_and_repeats_nothing(spark, tmp_path):
     planned = schedule.daily_requests(spark, "https://feed.example/{api_key}", date(2025, 10, 25), date(2025, 10, 30))
     daily_run.run_due(planned, feed, folder, at("2025-10-24 21:00"))
     report = daily_run.run_due(planned, feed, folder, at("2025-10-27 21:59"))
-    assert rows_of(report.select("run_day", "requests", "answered")) == [(date(2025, 10, day), 1, 1) for day in (25, 26, 27)]
-    assert rows_of(datasets.quotes(spark, folder).select("id")) == [(f"daily-2025-10-{day}",) for day in (25, 26, 27)]
-    assert datasets.responses(spark, folder).columns == schemas.RESPONSE.names
+    days = [date(2025, 10, day) for day in (25, 26, 27)]
+    assert rows_of(report.select("run_day", "requests", "answered")) == [(day, 1, 1) for day in days]
+    assert rows_of(datasets.quotes(spark, folder).select("id")) == [(f"daily-{day}",) for day in days]
+    assert datasets.responses(spark, folder).count() == len(days)
 
 
 def test_a_backwards_range_has_no_missing_days(spark):

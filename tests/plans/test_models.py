@@ -61,7 +61,8 @@ def chance_of_right_order(scores: pd.Series, outcomes: pd.Series) -> float:
 
 def with_other_future(quotes, first_day: int):
     is_later = F.col("timestamp") >= clock.stamp(day(first_day))
-    return quotes.withColumns({name: F.when(is_later, 3.0).otherwise(F.col(name)) for name in ("priceusd", "volumeusd24hr")})
+    altered = {name: F.when(is_later, 3.0).otherwise(F.col(name)) for name in ("priceusd", "volumeusd24hr")}
+    return quotes.withColumns(altered)
 
 
 def test_factors_are_the_leading_singular_vectors(quotes, returns):
@@ -132,7 +133,8 @@ def test_daily_forecasts_do_not_see_their_own_day(quotes, forecast, score):
 
 
 def test_delisting_risk_does_not_see_past_the_cutoff(quotes):
-    assert_same(forecasts.forecast_delisting(with_other_future(quotes, DAYS - 21)), forecasts.forecast_delisting(quotes))
+    altered = with_other_future(quotes, DAYS - 21)
+    assert_same(forecasts.forecast_delisting(altered), forecasts.forecast_delisting(quotes))
 
 
 def test_planted_anomalies_lead_and_are_explained(spark, quotes, rows):

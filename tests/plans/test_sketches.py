@@ -56,7 +56,8 @@ def test_most_quoted(quotes, exact):
     counts, total = exact["id"].value_counts(), len(exact)
     found = {asset: (estimate, rows) for asset, estimate, rows in rows_of(sketches.most_quoted(quotes))}
     assert set(counts[counts > 0.002 * total].index) <= set(found) <= set(counts[counts >= 0.001 * total].index)
-    assert all(abs(estimate - counts[asset]) <= 0.0002 * total and rows == total for asset, (estimate, rows) in found.items())
+    for asset, (estimate, rows) in found.items():
+        assert abs(estimate - counts[asset]) <= 0.0002 * total and rows == total
 
 
 def test_the_report_stores_its_sketches(spark, odd_folder):

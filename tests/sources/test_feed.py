@@ -31,7 +31,13 @@ def answering(*answers) -> Feed:
 
 @pytest.mark.parametrize(
     ("answers", "status", "attempts"),
-    [((200,), 200, 1), ((404,), 404, 1), ((429, TimeoutError, 200), 200, 3), ((503,) * 3, 503, 3), ((OSError,) * 3, None, 3)],
+    [
+        ([200], 200, 1),
+        ([404], 404, 1),
+        ([429, TimeoutError, 200], 200, 3),
+        ([503] * 3, 503, 3),
+        ([OSError] * 3, None, 3),
+    ],
 )
 def test_only_passing_failures_are_retried_and_only_so_often(answers, status, attempts):
     response = answering(*answers).call(REQUEST)

@@ -39,5 +39,7 @@ def test_order_holds_across_files_and_splits(spark, tmp_path):
     text_files.write_sorted(numbers, str(folder), "n desc")
     files = sorted(folder.glob("part-*"))
     assert len(files) > 1
-    assert [json.loads(line)["n"] for file in files for line in file.read_text().splitlines()] == list(range(599, -1, -1))
-    assert rows_of(text_files.read_in_file_order(session, str(folder), numbers.schema)) == [(n, 600 - n) for n in range(600)]
+    lines = [line for file in files for line in file.read_text().splitlines()]
+    assert [json.loads(line)["n"] for line in lines] == list(range(599, -1, -1))
+    read_back = text_files.read_in_file_order(session, str(folder), numbers.schema)
+    assert rows_of(read_back) == [(n, 600 - n) for n in range(600)]

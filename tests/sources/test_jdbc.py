@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotehouse import schemas
-from quotehouse.sources import jdbc
+from quotehouse.sources import jdbc, sinks
 from tests.support import assert_same, at, frame, plan_of, rows_of
 
 ROW = StructType(
@@ -17,7 +19,8 @@ ROW = StructType(
 
 
 def rows(spark, numbers):
-    return frame(spark, [(n, at("2025-11-02 01:30:00.000001"), f" ü'\n{n} ", None, "x" * 40_000) for n in numbers], ROW)
+    time = at("2025-11-02 01:30:00.000001")
+    return frame(spark, [(n, time, f" ü'\n{n} ", None, "x" * 40_000) for n in numbers], ROW)
 
 
 @pytest.fixture
@@ -45,6 +48,15 @@ def test_a_refused_publish_leaves_nothing_and_a_repeated_one_adds_nothing(spark,
     assert jdbc.list_tables(spark, database) == [table]
 
 
+def test_an_insert_skips_conflicts_with_stored_and_earlier_rows(spark, place):
+    schema = StructType(schemas.optional(seq=schemas.INT, k=schemas.INT, v=schemas.DOUBLE))
+    jdbc.create_table(spark, *place, schema)
+    assert sinks.insert_ignore_jdbc(frame(spark, [(0, 1, math.nan)], schema), *place) == 1
+    batch = frame(spark, [(1, 1, 1.0), (3, 2, 3.0), (2, 2, 2.0), (4, None, 4.0), (5, None, 5.0)], schema)
+    assert sinks.insert_ignore_jdbc(batch, *place, ["k"], "seq") == 3
+    assert rows_of(jdbc.scan_jdbc(spark, *place)) == [(0, 1, None), (2, 2, 2.0), (4, None, 4.0), (5, None, 5.0)]
+
+
 def test_rows_that_a_repeated_task_sent_twice_are_not_published(spark, place, monkeypatch):
     send, copies = jdbc._send, iter([2, 1])
     monkeypatch.setattr(jdbc, "_send", lambda *arguments: [send(*arguments) for _ in range(next(copies))])
@@ -70,7 +82,8 @@ def test_a_query_runs_in_the_database(spark, place):
     database, table = place
     jdbc.create_table(spark, database, table, ROW)
     jdbc.append_jdbc(rows(spark, [7]), database, table)
-    assert rows_of(jdbc.scan_jdbc(spark, database, query=f'SELECT "n" / 2 AS half FROM "{table}"', partition="HALF")) == [(3,)]
+    halves = jdbc.scan_jdbc(spark, database, query=f'SELECT "n" / 2 AS "half" FROM "{table}"', partition="half")
+    assert rows_of(halves) == [(3,)]
 
 
 def test_credentials_are_not_printed():

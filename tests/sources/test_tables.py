@@ -65,6 +65,16 @@ def test_compaction_merges_only_the_spread_partitions(spark, table):
     assert table.compact() == []
 
 
+def test_only_a_parallel_scan_in_day_order_is_written_without_a_shuffle(spark, table):
+    def scan(tasks: int, day):
+        return spark.range(0, 50_000, 1, tasks).select(F.date_from_unix_date(day.cast("int")).alias("timestamp"))
+
+    in_order, mixed, tasks = F.col("id") / 500, F.col("id") % 100, max(8, spark.sparkContext.defaultParallelism)
+    assert table.is_clustered(scan(tasks, in_order))
+    assert not table.is_clustered(scan(tasks, mixed))
+    assert table.is_clustered(scan(1, in_order)) == (spark.sparkContext.defaultParallelism == 1)
+
+
 def test_another_schema_or_a_foreign_folder_is_refused(spark, table, tmp_path):
     with pytest.raises(ValueError, match="another schema"):
         Table(spark, table.path, schemas.QUOTE).create()

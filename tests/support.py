@@ -28,7 +28,6 @@ def local_session(shared_folder: Path) -> SparkSession:
         {
             "spark.checkpoint.dir": str(shared_folder / "shared"),
             "spark.driver.memory": "6g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",

@@ -13,12 +13,15 @@ from quotehouse.sources.tables import quote_table
 from tests.support import plan_of, quote, quotes_of
 
 QUERIES = catalog.all_queries()
-REPORTS = [name for subject in ("quality", "market", "lookups") for name in catalog.public_functions(catalog.SUBJECTS[subject])]
+REPORTS = [
+    name for subject in ("quality", "market", "lookups") for name in catalog.public_functions(catalog.SUBJECTS[subject])
+]
 
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_join_on_keys_and_stay_in_the_jvm(spark, odd_folder, name):
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan_of(QUERIES[name](spark, odd_folder)))
+    plan = plan_of(QUERIES[name](spark, odd_folder))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
 
 
 def test_the_transform_is_one_stage_without_python(spark, odd_folder):
@@ -32,7 +35,9 @@ def test_prices_are_filtered_and_pruned_in_the_scan(spark, odd_folder):
     assert "ReadSchema: struct<timestamp:timestamp_ntz,id:string,priceusd:double>" in plan
 
 
-@pytest.mark.parametrize("name", ["latest_quote_per_asset", "top_ten_per_day", "daily_top_movers", "capped_index_weights"])
+@pytest.mark.parametrize(
+    "name", ["latest_quote_per_asset", "top_ten_per_day", "daily_top_movers", "capped_index_weights"]
+)
 def test_leading_rows_are_picked_before_the_shuffle(spark, odd_folder, name):
     assert re.search(r"WindowGroupLimit .*, Partial", plan_of(QUERIES[name](spark, odd_folder)))
 
@@ -44,4 +49,5 @@ def test_call_reports_never_read_the_bodies(spark, odd_folder):
 def test_a_filter_on_the_day_prunes_folders(spark, tmp_path):
     table = quote_table(spark, str(tmp_path / "quotes"))
     table.append(quotes_of(spark, [quote("2025-01-01", "a", 1.0)]))
-    assert re.search(r"PartitionFilters: \[[^\]]*snapshot_date", plan_of(table.scan().where("snapshot_date = '2025-01-01'")))
+    plan = plan_of(table.scan().where("snapshot_date = '2025-01-01'"))
+    assert re.search(r"PartitionFilters: \[[^\]]*snapshot_date", plan)

@@ -58,7 +58,8 @@ def test_a_late_price_withdraws_and_adds_alerts_days_away(spark, tmp_path):
     tracker = prices.PriceJumpTracker(spark, str(tmp_path / "jumps"), buckets=2)
 
     def alerts_after(*arrivals) -> list[tuple]:
-        write_part(tmp_path, "asset_quotes", [quote(at("2025-01-01") + timedelta(days), "a", p) for days, p in arrivals])
+        quotes = [quote(at("2025-01-01") + timedelta(days), "a", price) for days, price in arrivals]
+        write_part(tmp_path, "asset_quotes", quotes)
         tracker.run(datasets.stream(spark, str(tmp_path), "asset_quotes"), str(tmp_path / "progress"))
         return rows_of(tracker.alerts.read().select("previous_price", "priceusd"))
 
@@ -81,15 +82,17 @@ def test_ingestion_survives_a_crash_a_late_response_and_a_lost_checkpoint(spark,
         return load
 
     sent = [record("a"), record("a", priceUsd="9"), record(None), record("b")]
-    write_part(tmp_path, "api_responses", [response("second", "2025-01-02", sent)])
+    first, second = response("first", "2025-01-01", sent), response("second", "2025-01-02", sent)
+    write_part(tmp_path, "api_responses", [second])
     append = Table.append
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before"):
         patch.setattr(Table, "append", append_then_crash)
         ingest()
     assert ingest() == 0
 
-    write_part(tmp_path, "api_responses", [response("first", "2025-01-01", sent), response("second", "2025-01-02", sent)])
+    write_part(tmp_path, "api_responses", [first, second])
     assert (ingest(), ingest(), ingest("lost")) == (2, 0, 0)
     stored = quote_table(spark, target).read().select("index", "id", "priceusd")
     assert rows_of(stored) == [(1, "a", 1.5), (2, "b", 1.5), (3, "a", 1.5), (4, "b", 1.5)]
-    assert rows_of(quarantine_table(spark, quarantine).read().select("request_id", "pos")) == [("first", 2), ("second", 2)]
+    set_aside = quarantine_table(spark, quarantine).read().select("request_id", "pos")
+    assert rows_of(set_aside) == [("first", 2), ("second", 2)]
