@@ -29,6 +29,7 @@ OPTION_HELP = {
     "jdbc_url": "JDBC address; user, password and class come from " + ", ".join(jobs.CONNECTION_VARIABLES.values()),
     "landing": "folder for the raw responses",
     "limit": "most rows returned; 0 means all",
+    "max_loads": "leave partitions alone that lie in no more loads than this",
     "name": "a name shown by the list command",
     "order_by": "sort keys, such as 'rank, priceusd desc'",
     "partition": "integer column by which the read is split",

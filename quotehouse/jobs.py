@@ -18,7 +18,7 @@ from quotehouse import catalog, schedule, schemas
 from quotehouse.operators.query import filter_rows, run_query
 from quotehouse.plans.loading import daily_run, handoff, inserts, migration, snapshots
 from quotehouse.plans.loading.records import LoadReport, quarantine_table
-from quotehouse.plans.upkeep import corrections, repairs
+from quotehouse.plans.upkeep import corrections, in_place
 from quotehouse.plans.upkeep.export import export_history
 from quotehouse.sources import datasets, jdbc
 from quotehouse.sources.feed import Feed, land_responses
@@ -33,12 +33,7 @@ CONNECTION_VARIABLES = {
     "driver": "QUOTEHOUSE_DB_CLASS",
 }
 
-_CLEAN_UPS = {
-    "scrub": repairs.scrub_nan,
-    "renumber": repairs.renumber,
-    "dedupe": repairs.drop_replays,
-    "thin": repairs.thin,
-}
+_REPAIRS = {"scrub": in_place.scrub, "dedupe": in_place.dedupe, "thin": in_place.thin, "renumber": in_place.renumber}
 
 
 def setup(spark: SparkSession, data: str, history: str | None = None) -> DataFrame:
@@ -106,15 +101,15 @@ def ingest(
     return ingest_incremental(responses, table, set_aside, checkpoint, every)
 
 
-def transform(spark: SparkSession, source: str, target: str, quarantine: str) -> str:
+def transform(spark: SparkSession, source: str, target: str) -> LoadReport:
     """Flatten and stamp the records of landed responses into a hand-off table."""
-    return f"Handed over {handoff.transform(_responses(spark, source), target, quarantine).count()} records"
+    return handoff.transform(_responses(spark, source), handoff.handoff_table(spark, target))
 
 
 def load_text(spark: SparkSession, source: str, target: str, quarantine: str, from_handoff: bool = False) -> LoadReport:
     """Type staged text records, or those of a hand-off table, and append them to a table."""
     key = handoff.HANDOFF_KEY if from_handoff else handoff.STAGED_KEY
-    records = handoff.handed_over(spark, source) if from_handoff else _staged(spark, source)
+    records = handoff.handed_over(Table.open(spark, source)) if from_handoff else _staged(spark, source)
     return handoff.load_text_records(records, handoff.keyed_quote_table(spark, target, key), quarantine, key)
 
 
@@ -133,24 +128,24 @@ def insert(spark: SparkSession, source: str, target: str, quarantine: str) -> st
 
 def upsert(spark: SparkSession, source: str, target: str, quarantine: str) -> str:
     """Let staged text records replace the stored quotes with their time and asset."""
-    winners = corrections.upsert_records(_staged(spark, source), _existing_table(spark, target), quarantine)
+    winners = corrections.upsert_records(_staged(spark, source), Table.open(spark, target), quarantine)
     return f"Merged {winners.count()} quotes"
 
 
 def reload(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace stored snapshots with what the landed responses of the same time hold."""
-    return corrections.reload_responses(_responses(spark, source), _existing_table(spark, target))
+    return corrections.reload_responses(_responses(spark, source), Table.open(spark, target))
 
 
-def maintain(
-    spark: SparkSession, target: str, step: Literal["scrub", "renumber", "dedupe", "thin", "compact"]
-) -> list[str]:
-    """Clean up a quote table in place, and list the folders that it no longer needs."""
-    table = _existing_table(spark, target)
-    if step == "compact":
-        table.compact()
-    else:
-        table.replace(_CLEAN_UPS[step](table.read()))
+def repair(spark: SparkSession, target: str, step: Literal["scrub", "dedupe", "thin", "renumber"]) -> str:
+    """Clean up a quote table in place, rewriting only the days that change."""
+    return f"Rewrote {len(_REPAIRS[step](Table.open(spark, target)))} days"
+
+
+def compact(spark: SparkSession, target: str, max_loads: int = 1) -> list[str]:
+    """Merge the small loads of any table, and list the folders that it no longer needs."""
+    table = Table.open(spark, target)
+    table.compact(max_loads)
     return table.obsolete_folders()
 
 
@@ -253,10 +248,3 @@ def _responses(spark: SparkSession, source: str) -> DataFrame:
 
 def _staged(spark: SparkSession, source: str) -> DataFrame:
     return datasets.read_parquet(spark, source, schemas.STAGED_RECORD)
-
-
-def _existing_table(spark: SparkSession, target: str) -> Table:
-    table = quote_table(spark, target)
-    if not table.exists():
-        raise ValueError(f"There is no quote table at {target}")
-    return table

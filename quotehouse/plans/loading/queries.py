@@ -45,15 +45,10 @@ def quarantine_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame
 
 def transform_to_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten and stamp the records for a later load; their names and the fields handed over."""
-    records = handoff.transform(
-        datasets.responses(spark, data_dir), new_folder(spark, "handoff"), new_folder(spark, "skipped")
-    )
-    return records.select(
-        "request_id",
-        "pos",
-        *map(handoff.field_text, ["timestamp", "id", "symbol", "name"]),
-        F.array_join(F.sort_array(F.map_keys("fields")), ",").alias("fields"),
-    )
+    table = handoff.handoff_table(spark, new_folder(spark, "handoff"))
+    handoff.transform(datasets.responses(spark, data_dir), table)
+    names = F.array_join(F.sort_array(F.map_keys("fields")), ",").alias("fields")
+    return handoff.handed_over(table).select("request_id", "pos", "timestamp", "id", "symbol", "name", names)
 
 
 def load_staged_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotehouse import schemas
@@ -18,6 +18,7 @@ from quotehouse.plans.series import last_day
 
 SCRUBBED_COLUMNS = (*schemas.MEASURES, "explorer")
 SERIAL_ORDER = ("timestamp", "rank", "id", "index")
+FULL_DAYS = 30
 
 
 def scrub_nan(quotes: DataFrame) -> DataFrame:
@@ -43,10 +44,18 @@ def drop_replays(quotes: DataFrame) -> DataFrame:
     return kept.withColumns(values).select(*schemas.STORED_QUOTE.names, "copies")
 
 
-def thin(quotes: DataFrame, full_days: int = 30) -> DataFrame:
+def thin(quotes: DataFrame, full_days: int = FULL_DAYS) -> DataFrame:
     """Keep the last ``full_days`` calendar days whole, and each asset's last quote of older days."""
-    dated = quotes.withColumn("day", day_of())
-    is_recent = F.col("day") > F.date_sub(last_day(quotes), full_days)
+    old = is_old(quotes, full_days)
+    return quotes.where(~old).unionByName(closing_quotes(quotes.where(old)))
+
+
+def is_old(quotes: DataFrame, full_days: int) -> Column:
+    """The row lies before the table's last ``full_days`` calendar days."""
+    return day_of() <= F.date_sub(last_day(quotes), full_days)
+
+
+def closing_quotes(quotes: DataFrame) -> DataFrame:
+    """Each asset's last row of each day, as it was first loaded."""
     order = ["timestamp desc", "index", "priceusd desc nulls last"]
-    closing = first_per_key(dated.where(~is_recent), ["id", "day"], order)
-    return dated.where(is_recent).unionByName(closing).drop("day")
+    return first_per_key(quotes.withColumn("day", day_of()), ["id", "day"], order).drop("day")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from quotehouse.functions.ordering import SortKeys
@@ -51,8 +52,13 @@ def greatest_stored_index(table: Table) -> int:
 
 
 def stored_beside(df: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
-    """The part of the table that can share a key with a row of ``df``."""
-    return table.read(_partitions_by_key(df, table, keys))
+    """The part of the table that can share a key with a row of ``df``: its partitions and time span."""
+    if not _follows_key(table, keys):
+        return table.read()
+    source = table.schema[table.partitioning.source]
+    partitions = F.collect_set(table.partitioning.value().cast("string"))
+    touched, *ends = df.agg(partitions, *(end(source.name).cast("string") for end in (F.min, F.max))).first()
+    return table.read(touched).where(F.col(source.name).between(*(F.lit(end).cast(source.dataType) for end in ends)))
 
 
 def insert_ignore(
@@ -83,7 +89,7 @@ def insert_ignore_jdbc(
 
 def replace_keys(df: DataFrame, table: Table, keys: Sequence[str]) -> Load:
     """Remove every stored row whose ``keys`` occur in ``df``, and add ``df`` in the same write."""
-    partitions = _partitions_by_key(df, table, keys)
+    partitions = table.partitions_of(df) if _follows_key(table, keys) else None
     kept = skew_join(table.read(partitions), df.select(*keys).distinct(), keys, "left_anti")
     return table.replace(kept.unionByName(df.select(*table.schema.names)), partitions)
 
@@ -94,6 +100,6 @@ def merge_into(df: DataFrame, table: Table, combine: Callable[[DataFrame], DataF
     return table.replace(combine(table.read(partitions).unionByName(df)), partitions)
 
 
-def _partitions_by_key(df: DataFrame, table: Table, keys: Sequence[str]) -> list[str] | None:
-    follows_key = table.partitioning is not None and table.partitioning.source in keys
-    return table.partitions_of(df) if follows_key else None
+def _follows_key(table: Table, keys: Sequence[str]) -> bool:
+    """Rows with equal keys lie in the same partition."""
+    return table.partitioning is not None and table.partitioning.source in keys

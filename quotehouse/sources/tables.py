@@ -17,15 +17,15 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from quotehouse import schemas
-from quotehouse.functions import clock
+from quotehouse.functions.names import quoted
 from quotehouse.operators.columns import enforce_contract
 from quotehouse.sources.files import Files
 
@@ -37,25 +37,24 @@ _FILES_PER_TASK = 4
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column that is derived from the column ``source``. Its values must be few."""
+    """A partition column that ``sql`` derives from the column ``source``. Its values must be few."""
 
-    field: StructField
+    name: str
     source: str
-    derive: Callable[[str], Column]
+    sql: str
 
     def value(self) -> Column:
-        return self.derive(self.source).alias(self.field.name)
+        return F.expr(self.sql).alias(self.name)
 
 
 def by_day(source: str = "timestamp", name: str = "snapshot_date") -> Partitioning:
     """One partition per UTC date."""
-    return Partitioning(StructField(name, schemas.DATE), source, clock.day_of)
+    return Partitioning(name, source, f"CAST({quoted(source)} AS DATE)")
 
 
 def by_hash(source: str, buckets: int) -> Partitioning:
     """A fixed number of partitions of about equal size."""
-    field = StructField(f"bucket_of_{buckets}", schemas.LONG)
-    return Partitioning(field, source, lambda name: F.pmod(F.xxhash64(name), F.lit(buckets)))
+    return Partitioning("bucket", source, f"pmod(xxhash64({quoted(source)}), {buckets})")
 
 
 @dataclass(frozen=True)
@@ -84,29 +83,29 @@ class Load:
 class Table:
     """A folder of loads with a declared schema, whose non-nullable columns are enforced."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partitioning: Partitioning | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partitioning: Partitioning | None = None):
         self.spark = spark
         self.schema = schema
         self.partitioning = partitioning
-        self._partition_fields = [partitioning.field] if partitioning else []
         self.files = Files(spark, path)
         self.path = self.files.root
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """An existing table, as it was declared when it was created."""
+        files = Files(spark, path)
+        if not files.exists(_SCHEMA_FILE):
+            raise ValueError(f"There is no table at {path}")
+        declared = json.loads(files.read(_SCHEMA_FILE))
+        partitioning = declared["partitioning"] and Partitioning(**declared["partitioning"])
+        return cls(spark, path, StructType.fromJson(declared["columns"]), partitioning)
+
     def exists(self) -> bool:
         return self.files.exists(_SCHEMA_FILE)
 
     def create(self) -> Table:
         """Create the table if it is absent. Raises if the folder holds anything else."""
-        declared = {
-            "columns": self.schema.jsonValue(),
-            "partitioned_by": [field.name for field in self._partition_fields],
-        }
+        declared = {"columns": self.schema.jsonValue(), "partitioning": self.partitioning and asdict(self.partitioning)}
         if self.exists():
             if json.loads(self.files.read(_SCHEMA_FILE)) != declared:
                 raise ValueError(f"Table {self.path} was created with another schema")
@@ -145,12 +144,11 @@ class Table:
             if (loads is None or _load_of(folder) in loads)
             and (partitions is None or _partition_of(folder) in partitions)
         ]
-        fields = self.schema.fields + self._partition_fields
+        nulls = self.spark.range(0).select(F.lit(None).cast(self.schema.toNullable()).alias("row")).select("row.*")
+        empty = (nulls.select("*", self.partitioning.value()) if self.partitioning else nulls).limit(0)
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(StructType(fields)).option("basePath", self.path)
-        return reader.parquet(*folders).drop("load")
+            return empty
+        return self.spark.read.schema(empty.schema).option("basePath", self.path).parquet(*folders).drop("load")
 
     def is_clustered(self, rows: DataFrame) -> bool:
         """Whether a scan can be written without a shuffle, as a history in load order can.
@@ -161,7 +159,7 @@ class Table:
         if tasks < self.spark.sparkContext.defaultParallelism:
             return False
         files = rows.select(F.spark_partition_id(), self.partitioning.value()).distinct()
-        file_count, partitions = files.agg(F.count("*"), F.count_distinct(self.partitioning.field.name)).first()
+        file_count, partitions = files.agg(F.count("*"), F.count_distinct(self.partitioning.name)).first()
         return file_count <= _FILES_PER_TASK * (tasks + partitions)
 
     def append(self, rows: DataFrame, clustered: bool = False, note: str = "") -> Load:
@@ -203,7 +201,7 @@ class Table:
         self.create()
         numbers = [int(name.split("=")[1].split("-")[0]) for name in self.files.glob("load=*")]
         load = f"load={max(numbers, default=0) + 1:08d}-{kind}"
-        partition_names = [field.name for field in self._partition_fields]
+        partition_names = [self.partitioning.name] if self.partitioning else []
 
         fitted = enforce_contract(rows, self.schema)
         if self.partitioning:
@@ -219,8 +217,7 @@ class Table:
         return written
 
     def _folders(self) -> list[str]:
-        partition_level = "".join(f"/{field.name}=*" for field in self._partition_fields)
-        return self.files.glob(f"load=*{partition_level}")
+        return self.files.glob(f"load=*/{self.partitioning.name}=*" if self.partitioning else "load=*")
 
     def _current_folders(self) -> list[str]:
         visible = set(self.loads())

@@ -82,13 +82,15 @@ def test_a_declared_schema_gives_the_same_rows_for_a_tidy_feed(spark):
 
 def test_transform_hands_on_all_fields_and_names_the_clashes(spark, tmp_path):
     sent = [record("a", Links={"Site": "x"}, tokens={"1": []}, timestamp="own"), record("b", ID="c")]
-    handed, skipped = str(tmp_path / "handoff"), str(tmp_path / "skipped")
-    [kept] = handoff.transform(responses_of(spark, [response("r", "2025-01-01", sent)]), handed, skipped).collect()
+    table = handoff.handoff_table(spark, str(tmp_path / "handoff"))
+    report = handoff.transform(responses_of(spark, [response("r", "2025-01-01", sent)]), table)
+    assert (report.loaded, report.set_aside) == (1, 1)
+    [kept] = handoff.handed_over(table).collect()
     assert kept.fields == {key.lower(): value for key, value in record("a").items()} | {
         "links.site": "x",
         "timestamp": "2025-01-01 00:00:00.000000",
     }
-    assert rows_of(Table(spark, skipped, handoff.SKIPPED).read()) == [("r", 1, ["id"])]
+    assert rows_of(handoff.skipped(table)) == [("r", 1, ["id"])]
 
 
 def test_inserting_calls_again_adds_nothing(spark, odd_folder, table, tmp_path):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from quotehouse import schemas
-from quotehouse.plans.upkeep import corrections, export, repairs
+from quotehouse.plans.upkeep import corrections, export, in_place, repairs
 from quotehouse.sources import datasets
 from quotehouse.sources.tables import Table, quote_table
 from tests.support import assert_same, frame, quote, quotes_of, record, response, responses_of, rows_of
@@ -26,6 +28,16 @@ def test_a_second_repair_changes_nothing(spark, odd_folder, repair):
     assert_same(repair(once).select(*compared), once.select(*compared))
 
 
+def test_repairs_in_place_rewrite_only_the_days_that_change(spark, table):
+    table.append(quotes_of(spark, [quote("2025-01-03 10:00", "a", math.nan, index=9)]))
+    assert [in_place.scrub(table) for _ in range(2)] == [["2025-01-03"], []]
+    assert [in_place.dedupe(table) for _ in range(2)] == [["2025-01-02"], []]
+    assert [in_place.thin(table, full_days) for full_days in (2, 1, 1)] == [[], ["2025-01-02"], []]
+    assert rows_of(table.read().select("index", "priceusd")) == [(1, 1.0), (4, 1.0), (9, None)]
+    assert len(in_place.renumber(table)) == 3
+    assert rows_of(table.read().select("index")) == [(1,), (2,), (3,)]
+
+
 def test_reload_replaces_one_snapshot_and_rewrites_one_day(spark, table):
     other_day = table.read(["2025-01-01"]).inputFiles()
     landed = [response("r", "2025-01-02 10:00", [record("b")]), response("bad", "2025-01-02 11:00", [record(None)])]

@@ -58,7 +58,7 @@ def test_replace_covers_only_its_partitions_even_with_no_rows(spark, table):
 
 def test_compaction_merges_only_the_spread_partitions(spark, table):
     table.append(quotes_of(spark, [quote(DAY_ONE, "c", 3.0)]))
-    assert table.compact() == ["2025-01-01"]
+    assert Table.open(spark, table.path).compact() == ["2025-01-01"]
     assert prices(table) == [("a", 1.0), ("b", 2.0), ("c", 3.0)]
     assert len(table.read().inputFiles()) == 2
     assert [Path(folder).name for folder in table.obsolete_folders()] == ["snapshot_date=2025-01-01"] * 2
@@ -92,6 +92,16 @@ def test_the_greatest_index_is_found_from_the_latest_note_on(spark, table):
     assert sinks.greatest_stored_index(table) == 3
 
 
+def test_conflicts_are_sought_only_in_the_time_span_of_the_new_rows(spark, table):
+    def compared_with(*times: str) -> list[tuple]:
+        new = quotes_of(spark, [quote(time, "new", 1.0) for time in times])
+        return rows_of(sinks.stored_beside(new, table, schemas.QUOTE_KEY).select("id"))
+
+    assert compared_with(DAY_ONE, "2025-01-02 09:59:59.999999") == [("a",)]
+    assert compared_with("2024-12-31", "2025-01-02 11:00") == [("b",)]
+    assert compared_with() == []
+
+
 def test_insert_skips_conflicts_only_under_a_key(spark, tmp_path):
     batch = frame(spark, [(1, 1, math.nan), (2, 1, 2.0), (3, None, 3.0)], "seq int, k int, v double")
     target = str(tmp_path / "inserted")

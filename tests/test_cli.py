@@ -25,12 +25,14 @@ def run(spark, tmp_path, capsys):
     return run_line
 
 
-def test_set_up_load_maintain_query_and_export(spark, tmp_path, run):
+def test_set_up_load_repair_query_and_export(spark, tmp_path, run):
     write_part(tmp_path, "asset_quotes", [quote("2025-01-01", "it's", 3.0, index=9)] * 2)
     run("setup --data ~/data --history ~/asset_quotes.parquet")
     loaded = run("load --source ~/api_responses.parquet --target ~/data/asset_quotes.parquet --quarantine ~/bad")
     assert "loaded=2, set_aside=1" in loaded
-    assert "load=00000001-append" in run("maintain --target ~/data/asset_quotes.parquet --step dedupe")
+    assert "Rewrote 1 days" in run("repair --target ~/data/asset_quotes.parquet --step dedupe")
+    [obsolete] = run("compact --target ~/data/asset_quotes.parquet").splitlines()
+    assert obsolete.endswith("load=00000001-append/snapshot_date=2025-01-01")
 
     run(
         "query --data ~/data --sql 'SELECT index, IDENTIFIER(:shown) FROM asset_quotes WHERE id <> :hidden'"
@@ -43,7 +45,7 @@ def test_set_up_load_maintain_query_and_export(spark, tmp_path, run):
 
 
 def test_transform_then_load(run):
-    assert "2 records" in run("transform --source ~/api_responses.parquet --target ~/handoff --quarantine ~/skipped")
+    assert "loaded=2" in run("transform --source ~/api_responses.parquet --target ~/handoff")
     assert "loaded=2" in run("load-text --from-handoff --source ~/handoff --target ~/typed --quarantine ~/bad")
 
 
@@ -68,7 +70,7 @@ def test_the_daily_run_takes_its_key_from_the_environment(spark, tmp_path, run,
     assert set(rows_of(datasets.quotes(spark, str(tmp_path / "data")).select("id"))) == {("a",)}
 
 
-@pytest.mark.parametrize("line", ["maintain --target ~/mistyped --step thin", "report --data ~ --name unknown"])
+@pytest.mark.parametrize("line", ["repair --target ~/mistyped --step thin", "report --data ~ --name unknown"])
 def test_mistyped_settings_are_errors(run, line):
     with pytest.raises(ValueError):
         run(line)
