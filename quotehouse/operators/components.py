@@ -34,14 +34,22 @@ def connected_components(edges: DataFrame, tasks: int | None = None) -> DataFram
     links = links.where(F.col("node") != F.col("parent"))
     scratch = Scratch(edges.sparkSession)
     while True:
-        distinct = links.distinct()
-        spread = distinct.repartition(tasks, "node") if tasks else distinct.hint("rebalance", "node")
+        spread = _by_node(links.distinct(), tasks)
         links = scratch.keep(spread.mapInArrow(_link_to_local_roots, links.schema))
         if _forms_stars(links):
             return links
         links = _skip_a_generation(links)
 
 
+def _by_node(links: DataFrame, tasks: int | None) -> DataFrame:
+    """Bring each node's edges together; the passes end only once its parents have met in a task."""
+    if tasks:
+        return links.repartition(tasks, "node")
+    # The hint also splits crowded tasks, but Spark ignores it without adaptive execution.
+    adaptive = links.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return links.hint("rebalance", "node") if adaptive else links.repartition("node")
+
+
 def _forms_stars(links: DataFrame) -> bool:
     """No node has two parents, and no parent has one."""
     roles = links.select("node").union(links.select("parent").distinct())

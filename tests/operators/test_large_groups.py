@@ -96,3 +96,12 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
 
     found = connected_components(frame(spark, edges, "a int, b int"), tasks=3)
     assert rows_of(found) == sorted((node, min(group)) for node, group in groups.items() if node != min(group))
+
+
+def test_components_settle_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    leasts = range(0, 60, 3)
+    edges = [(least + 2, least + step) for least in leasts for step in (0, 1)]
+    found = connected_components(frame(session, edges, "a int, b int"))
+    assert rows_of(found) == [(least + step, least) for least in leasts for step in (1, 2)]
