@@ -18,6 +18,10 @@ class Files:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 
+    def uri(self, name: str = "") -> str:
+        """The full address, with its scheme, for tasks that open files without Spark."""
+        return self._fs.makeQualified(self._path(name)).toUri().toASCIIString()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths that match ``pattern``."""
         depth = pattern.count("/") + 1
