@@ -61,7 +61,10 @@ class ContainmentIndex:
     def search(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """The ``row`` of the text and the item's figures, for each item that a text contains."""
         shingles, bounds = shingle_sets(Words(texts, LETTERS_AND_DIGITS), self._shingle_words)
-        pairs = [row * len(self._ids) + item for row, item in (each.candidates(shingles, bounds) for each in self._partitions)]
+        pairs = [
+            row * len(self._ids) + item
+            for row, item in (each.candidates(shingles, bounds) for each in self._partitions)
+        ]
         row, item = np.divmod(np.unique(np.concatenate([np.empty(0, np.int64), *pairs])), max(len(self._ids), 1))
         shared = np.array(
             [self._overlap(shingles[bounds[text] : bounds[text + 1]], each) for text, each in zip(row, item)], np.int64

@@ -69,7 +69,9 @@ class FMIndex:
             statistics[at[found]] = matched[found]
             at = at - moves_on
             if not (going := at >= first).all():
-                first, at, before, low, high, matched = (column[going] for column in (first, at, before, low, high, matched))
+                first, at, before, low, high, matched = (
+                    column[going] for column in (first, at, before, low, high, matched)
+                )
         return statistics
 
 
@@ -81,7 +83,9 @@ class _RangeMinimum:
         self._levels[0] = values
         for level in range(1, len(self._levels)):
             reach = 1 << level - 1
-            np.minimum(self._levels[level - 1, :-reach], self._levels[level - 1, reach:], out=self._levels[level, :-reach])
+            np.minimum(
+                self._levels[level - 1, :-reach], self._levels[level - 1, reach:], out=self._levels[level, :-reach]
+            )
 
     def least(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         level = np.frexp(high - low)[1] - 1

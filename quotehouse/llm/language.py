@@ -42,7 +42,9 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The likeliest language of each text of one slice, and its probability."""
         readable = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
-        names, best, score = [*self.languages, UNDETERMINED], np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        names, best, score = [*self.languages, UNDETERMINED], np.full(
+            len(texts), len(self.languages)
+        ), np.zeros(len(texts))
         if self.languages and readable.any():
             features, values, bounds = _vectors(texts.filter(readable), self.idf)
             logits = [np.add.reduceat(row.take(features) * values, bounds[:-1]) for row in self.weights]
@@ -70,7 +72,9 @@ def train_language_model(
         .sort_by([("draw", "ascending"), ("lang", "ascending")])
     )
     languages, labels = np.unique(np.array(examples["lang"].to_pylist(), object), return_inverse=True)
-    vectors = [(at.values.to_numpy(), value.values.to_numpy()) for at, value in zip(examples["features"], examples["values"])]
+    vectors = [
+        (at.values.to_numpy(), value.values.to_numpy()) for at, value in zip(examples["features"], examples["values"])
+    ]
 
     # Every fifth example of a language is kept apart for the temperature.
     apart = np.zeros(len(labels), bool)
@@ -219,7 +223,9 @@ def _identify(batches: Iterator[pa.RecordBatch], shared: Shared[LanguageModel])
             yield with_names.append_column("score", pa.array(np.concatenate(scores)))
 
 
-def _keep(batches: Iterator[pa.RecordBatch], shared: Shared[LanguageModel], min_score: float) -> Iterator[pa.RecordBatch]:
+def _keep(
+    batches: Iterator[pa.RecordBatch], shared: Shared[LanguageModel], min_score: float
+) -> Iterator[pa.RecordBatch]:
     model = shared.load()
     for batch in bounded(batches, "text", _SLICE_BYTES):
         score = model.predict(batch["text"])[1]

@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotehouse.functions.names import column
 from quotehouse.llm.batches import bounded, bounds_of, groups, lists, spans
 from quotehouse.llm.frames import identified_texts, shuffle_tasks
 from quotehouse.llm.words import LOWER_CASE, Words, gram_hashes, mix, shingle_sets
@@ -80,7 +81,9 @@ def near_duplicate_classes(
     """
     texts, hasher = identified_texts(docs), MinMaxHasher(bands, rows)
     sketch = partial(_sketch, size=shingle_words, hasher=hasher)
-    sketches = materialize(texts.mapInArrow(sketch, "doc_id long, n_shingles long, fingerprint binary, keys array<long>"))
+    sketches = materialize(
+        texts.mapInArrow(sketch, "doc_id long, n_shingles long, fingerprint binary, keys array<long>")
+    )
     filled = sketches.where(F.col("n_shingles") > 0)
     first_copies = filled.groupBy("fingerprint").agg(F.min("doc_id").alias("first_copy"))
 
@@ -101,7 +104,9 @@ def near_duplicate_classes(
     own = sketches.drop("keys").join(first_copies, "fingerprint", "left")
     own = own.withColumn("node", F.coalesce("first_copy", "doc_id")).join(roots, "node", "left")
     component = F.coalesce("parent", "node")
-    return own.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    return own.select(
+        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -110,7 +115,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     Texts without words all stay. Rows without ``doc_id`` are left out.
     """
     kept = near_duplicate_classes(docs, shingle_words, min_percent).where("kept").select("doc_id")
-    return docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*map(docs.__getitem__, docs.columns))
+    once = docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.select(*map(column, docs.columns))
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
@@ -128,7 +134,9 @@ def _links_to_leaders(members: DataFrame, sets: DataFrame, min_percent: int) ->
     theirs = sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("theirs"))
     pairs = own.select("doc_id", "shingles", F.explode("leaders").alias("leader")).join(theirs, "leader")
     common = F.size(F.array_intersect("shingles", "theirs")).cast("long")
-    return pairs.where(_similar(common, F.size("shingles").cast("long") + F.size("theirs"), min_percent)).select("doc_id", "leader")
+    return pairs.where(
+        _similar(common, F.size("shingles").cast("long") + F.size("theirs"), min_percent)
+    ).select("doc_id", "leader")
 
 
 def _unsettled_cells(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -140,7 +148,9 @@ def _unsettled_cells(members: DataFrame, roots: DataFrame) -> DataFrame:
     labelled = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.select("key", "doc_id", F.coalesce("parent", "doc_id").alias("root"))
     buckets = labelled.groupBy("key").agg(F.min("root").alias("cell"), F.max("root").alias("last"))
-    return labelled.join(buckets.where(F.col("cell") < F.col("last")), "key").select("cell", "doc_id", "root").distinct()
+    return labelled.join(buckets.where(F.col("cell") < F.col("last")), "key").select(
+        "cell", "doc_id", "root"
+    ).distinct()
 
 
 def _links_across_classes(cells: DataFrame, sets: DataFrame, min_percent: int, block_shingles: int) -> DataFrame:
@@ -178,7 +188,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int, hasher: MinMaxHasher)
             {
                 "doc_id": batch["doc_id"],
                 "n_shingles": np.diff(bounds),
-                "fingerprint": [xxhash.xxh3_128_digest(shingles[first:last]) for first, last in pairwise(bounds.tolist())],
+                "fingerprint": [
+                    xxhash.xxh3_128_digest(shingles[first:last]) for first, last in pairwise(bounds.tolist())
+                ],
                 "keys": lists(keys.ravel(), bounds_of(filled * hasher.bands)),
             }
         )
@@ -208,7 +220,9 @@ def _joining_links(tile: pa.RecordBatch, min_percent: int) -> Iterator[tuple[int
         smaller = np.minimum(shingles.sizes[others], shingles.sizes[row])
         others = others[_similar(smaller, shingles.sizes[others] + shingles.sizes[row], min_percent)]
         others = others[keys.overlaps(row, others) > 0]
-        linked = others[_similar(shingles.overlaps(row, others), shingles.sizes[others] + shingles.sizes[row], min_percent)]
+        linked = others[
+            _similar(shingles.overlaps(row, others), shingles.sizes[others] + shingles.sizes[row], min_percent)
+        ]
         for other_root in np.unique(root[linked]):
             yield root[row], other_root
             root[root == other_root] = root[row]

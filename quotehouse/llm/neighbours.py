@@ -112,7 +112,9 @@ class _Layout:
 
     def shard_of(self, ids: np.ndarray, projections: np.ndarray) -> np.ndarray:
         cell = self.cells.leaf_of(projections)
-        return self.shards[cell] + (mix(ids.astype(np.uint64)) >> np.uint64(1)).view(np.int64) % np.diff(self.shards)[cell]
+        return self.shards[cell] + (
+            mix(ids.astype(np.uint64)) >> np.uint64(1)
+        ).view(np.int64) % np.diff(self.shards)[cell]
 
     def radius(self, score: float) -> float:
         """The squared projected distance past which a point as near as ``score`` is unlikely."""
@@ -148,10 +150,14 @@ def nearest_neighbours(
 
     # Of equal vectors only the first k, and one in case it is the query, can be anyone's neighbour.
     copy = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
-    points = materialize(_usable(corpus).where(fitting).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
+    points = materialize(
+        _usable(corpus).where(fitting).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+    )
     asked = _usable(queries).where(fitting)
     directions = np.random.default_rng(seed).standard_normal((projections, commonest["length"]))
-    layout = Shared(spark, _fit_layout(points, directions, chi_square_quantile(confidence, projections), shard_rows, sample_rows))
+    layout = Shared(
+        spark, _fit_layout(points, directions, chi_square_quantile(confidence, projections), shard_rows, sample_rows)
+    )
 
     indexed = points.mapInArrow(partial(_route_home, layout=layout, is_query=False), _ROUTED)
     at_home = asked.mapInArrow(partial(_route_home, layout=layout, is_query=True), _ROUTED)
@@ -163,13 +169,17 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    vectors = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    vectors = rows.select(
+        F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector")
+    )
     # NaN compares as greater than infinity.
     finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     return vectors.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
 
 
-def _fit_layout(points: DataFrame, directions: np.ndarray, quantile: float, shard_rows: int, sample_rows: int) -> _Layout:
+def _fit_layout(
+    points: DataFrame, directions: np.ndarray, quantile: float, shard_rows: int, sample_rows: int
+) -> _Layout:
     def projected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             rows = np.einsum("ij,kj->ik", _unit(_matrix(batch)), directions)
@@ -188,7 +198,9 @@ def _fit_layout(points: DataFrame, directions: np.ndarray, quantile: float, shar
 
 
 def _search(indexed: DataFrame, routed: DataFrame, layout: Shared[_Layout], k: int) -> DataFrame:
-    together = indexed.union(routed).repartition(shuffle_tasks(indexed), "shard").sortWithinPartitions("shard", "is_query", "id")
+    together = indexed.union(routed).repartition(shuffle_tasks(indexed), "shard").sortWithinPartitions(
+        "shard", "is_query", "id"
+    )
     return together.mapInArrow(partial(_search_shards, layout=layout, k=k), _FOUND)
 
 
@@ -214,7 +226,9 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def _routed(batch: pa.RecordBatch, shard: np.ndarray, is_query: bool, bound: np.ndarray) -> pa.RecordBatch:
     flags = np.full(len(batch), is_query)
-    return pa.record_batch({"shard": shard, "is_query": flags, "id": batch["id"], "vector": batch["vector"], "bound": bound})
+    return pa.record_batch(
+        {"shard": shard, "is_query": flags, "id": batch["id"], "vector": batch["vector"], "bound": bound}
+    )
 
 
 def _route_home(batches: Iterator[pa.RecordBatch], layout: Shared[_Layout], is_query: bool) -> Iterator[pa.RecordBatch]:
@@ -229,7 +243,9 @@ def _route_onward(batches: Iterator[pa.RecordBatch], layout: Shared[_Layout]) ->
     step = max(65536 // int(plan.shards[-1]), 1)
     for batch in (whole.slice(first, step) for whole in batches for first in range(0, len(whole), step)):
         projections, bounds = plan.project(_matrix(batch)), batch["bound"].fill_null(-np.inf).to_numpy()
-        row, cell = np.nonzero([plan.cells.gaps(point) <= plan.radius(bound) for point, bound in zip(projections, bounds)])
+        row, cell = np.nonzero(
+            [plan.cells.gaps(point) <= plan.radius(bound) for point, bound in zip(projections, bounds)]
+        )
         row, shard = np.repeat(row, np.diff(plan.shards)[cell]), spans(plan.shards[cell], np.diff(plan.shards)[cell])
         onward = shard != plan.shard_of(batch["id"].to_numpy(), projections)[row]
         yield _routed(batch.take(row[onward]), shard[onward], True, bounds[row[onward]])
@@ -260,13 +276,17 @@ class _Shard:
         query_id = np.repeat(ids, list(map(len, found)))
         return pa.record_batch({"query_id": query_id, "vec_id": np.concatenate(found), "score": np.concatenate(scores)})
 
-    def _nearest(self, own_id: int, vector: np.ndarray, projection: np.ndarray, bound: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def _nearest(
+        self, own_id: int, vector: np.ndarray, projection: np.ndarray, bound: float, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The best ids and scores, none of them below ``bound``, which rises to the k-th score so far."""
         ids, scores, norm = np.empty(0, np.int64), np.empty(0), np.linalg.norm(vector)
         for rows, distances, frontier in self._tree.nearest_first(self._projections, projection):
             rows = rows[(distances <= self._layout.radius(bound)) & (self._ids[rows] != own_id)]
             verified = np.einsum("ij,j->i", self._vectors[rows], vector) / (self._norms[rows] * norm)
-            ids, scores = np.append(ids, self._ids[rows[verified >= bound]]), np.append(scores, verified[verified >= bound])
+            ids, scores = np.append(ids, self._ids[rows[verified >= bound]]), np.append(
+                scores, verified[verified >= bound]
+            )
             order = np.lexsort((ids, -scores))
             best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
             ids, scores = ids[best], scores[best]

@@ -26,7 +26,9 @@ from quotehouse.llm.frames import identified_texts, with_total_before
 from quotehouse.llm.tokenizing import BATCH_BYTES, Encoder
 from quotehouse.sources.scratch import materialize
 
-_PIECES = "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
+_PIECES = (
+    "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
+)
 
 
 class Schedule:
@@ -49,7 +51,9 @@ class Schedule:
         """The round in which each queue sends its token with that number."""
         rounds = np.interp((token + 1) / self.weights[queue], self._times, self._rounds).astype(np.int64)
         rows = np.arange(len(queue))
-        while (step := (self.sent(rounds + 1)[rows, queue] <= token) * 1 - (self.sent(rounds)[rows, queue] > token)).any():
+        while (
+            step := (self.sent(rounds + 1)[rows, queue] <= token) * 1 - (self.sent(rounds)[rows, queue] > token)
+        ).any():
             rounds += step
         return rounds
 
@@ -106,7 +110,9 @@ def pack_mixture(
 def assemble_windows(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
     """``sequence_id, n_tokens, doc_ids, doc_offsets, ids``: each window's pieces in order, padded to ``window`` ids."""
     gathered = pieces.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+        F.sum("length").alias("n_tokens"), F.array_sort(
+            F.collect_list(F.struct("offset", "doc_id", "ids"))
+        ).alias("parts")
     )
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return gathered.select(
@@ -138,13 +144,20 @@ def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) ->
     for batch in bounded(batches, "text", BATCH_BYTES):
         ids, bounds = encoder.encode(batch["text"], end_id)
         yield pa.record_batch(
-            {"doc_id": batch["doc_id"], "source": batch["source"], "doc_tokens": np.diff(bounds), "ids": binaries(ids, bounds)}
+            {
+                "doc_id": batch["doc_id"],
+                "source": batch["source"],
+                "doc_tokens": np.diff(bounds),
+                "ids": binaries(ids, bounds),
+            }
         )
 
 
 def _cut(batches: Iterator[pa.RecordBatch], schedule: Schedule, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "ids", 1 << 20):
-        doc, start, length, place = schedule.turns(*(batch[name].to_numpy() for name in ("queue", "first", "doc_tokens")))
+        doc, start, length, place = schedule.turns(
+            *(batch[name].to_numpy() for name in ("queue", "first", "doc_tokens"))
+        )
         # A turn that crosses the end of a window goes on in the next.
         windows = (place + length - 1) // schedule.window - place // schedule.window + 1
         turn, sequence = np.repeat(np.arange(len(doc)), windows), spans(place // schedule.window, windows)

@@ -74,7 +74,10 @@ def format_preferences(
     parts = (
         aligned.join(forks, "conv_id")
         .groupBy("conv_id", F.floor(F.col("turn") / part_turns).alias("part"), status.alias("status"))
-        .agg(_in_order(in_prompt, "chosen").alias("prompt"), *(_in_order(~in_prompt, side).alias(side) for side in _SIDES))
+        .agg(
+            _in_order(in_prompt, "chosen").alias("prompt"),
+            *(_in_order(~in_prompt, side).alias(side) for side in _SIDES),
+        )
     )
     render = partial(_render, template=template, encoder=Encoder(chosen.sparkSession, tokenizer_path))
     return parts.mapInArrow(render, _FORMATTED)
@@ -103,7 +106,9 @@ def _render(batches: Iterator[pa.RecordBatch], template: ChatTemplate, encoder:
             yield pa.record_batch(columns)
 
 
-def _render_turns(turn_lists: pa.ListArray, template: ChatTemplate, encoder: Encoder) -> tuple[pa.Array, pa.Array, pa.Array]:
+def _render_turns(
+    turn_lists: pa.ListArray, template: ChatTemplate, encoder: Encoder
+) -> tuple[pa.Array, pa.Array, pa.Array]:
     """Text, ids and mask. Header, text and end are encoded apart, so that no token straddles the mask's edge."""
     turns, row_bounds = turn_lists.flatten(), 3 * bounds_of(turn_lists.value_lengths().to_numpy())
     roles, texts = turns.field("role").cast(pa.string()), turns.field("text").cast(pa.string())

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotehouse.llm import decontamination, language, near_duplicates, neighbours, packing, sharding, substrings, token_files, urls
+from quotehouse.llm import (
+    decontamination,
+    language,
+    near_duplicates,
+    neighbours,
+    packing,
+    sharding,
+    substrings,
+    token_files,
+    urls,
+)
 from quotehouse.llm.tokenizing import tokenizer_file
 from quotehouse.sources.datasets import path_of
 from quotehouse.sources.scratch import materialize, new_folder
@@ -38,7 +48,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and checksum."""
     folder = new_folder(spark, "tokens")
-    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    token_files.write_token_files(
+        read_table(spark, data_dir, "documents"), folder, tokenizer_file("byte_bpe_50k.json"), end_id=2
+    )
     stored = token_files.read_documents(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -74,7 +86,9 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into windows of 2048 tokens that each mirror the corpus's mix of sources."""
-    pieces = packing.pack_mixture(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
+    pieces = packing.pack_mixture(
+        read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1
+    )
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
 
@@ -86,9 +100,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of a document and a benchmark item of which it holds at least half."""
-    return decontamination.find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return decontamination.find_contamination(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, at 80% similarity of two-word shingles."""
-    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"), shingle_words=2, min_percent=80)
+    return near_duplicates.near_duplicate_classes(
+        read_table(spark, data_dir, "documents"), shingle_words=2, min_percent=80
+    )

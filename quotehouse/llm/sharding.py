@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from quotehouse.functions.names import column
 from quotehouse.llm.frames import with_total_before
 
 
@@ -30,20 +31,23 @@ def kd_tree_shards(rows: DataFrame, dimensions: Sequence[str], target_bytes: int
     """
     rows = rows.drop("shard", "slot")
     numeric = [isinstance(rows.schema[name].dataType, NumericType) for name in dimensions]
+    coordinates = [column(name).cast("double" if number else "string") for name, number in zip(dimensions, numeric)]
     placed = rows.select(
-        F.struct(*map(rows.__getitem__, rows.columns)).alias("row"),
+        F.struct("*").alias("row"),
         F.col("doc_id").alias("id"),
-        F.xxhash64(*map(rows.__getitem__, rows.columns)).alias("digest"),
+        F.xxhash64(*map(column, rows.columns)).alias("digest"),
         F.greatest(F.col(size).cast("long"), F.lit(0)).alias("weight"),
         F.lit(0).alias("node"),
-        *(rows[name].cast("double" if number else "string").alias(f"at_{axis}") for axis, (name, number) in enumerate(zip(dimensions, numeric))),
+        *(value.alias(f"at_{axis}") for axis, value in enumerate(coordinates)),
     )
     widths = [_width(F.col(f"at_{axis}"), number) for axis, number in enumerate(numeric)]
     total, *whole_widths = placed.agg(F.sum("weight"), *widths).first()
     relative_widths = [width / (whole or 1) for width, whole in zip(widths, whole_widths)]
     for _ in range(levels_needed(total or 0, target_bytes)):
         placed = _halve(placed, relative_widths)
-    numbered = with_total_before(placed.select("row", "id", "digest", "node"), ["node"], ["id", "digest"], F.lit(1), "slot")
+    numbered = with_total_before(
+        placed.select("row", "id", "digest", "node"), ["node"], ["id", "digest"], F.lit(1), "slot"
+    )
     return numbered.select("row.*", F.col("node").alias("shard"), "slot")
 
 

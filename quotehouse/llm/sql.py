@@ -16,7 +16,8 @@ def _runs(words: str, key: str, size: int) -> str:
     """The ``size`` words from each place on, or as many as are left."""
     return f"""
 SELECT {key}, place, n,
-       string_agg(word, ' ') OVER (PARTITION BY {key} ORDER BY place ROWS BETWEEN CURRENT ROW AND {size - 1} FOLLOWING) AS run
+       string_agg(word, ' ')
+           OVER (PARTITION BY {key} ORDER BY place ROWS BETWEEN CURRENT ROW AND {size - 1} FOLLOWING) AS run
 FROM ({words})"""
 
 
@@ -52,7 +53,8 @@ NEAR_DUPLICATE_DOCUMENTS = f"""
 WITH RECURSIVE sets AS ({_shingles("documents", "doc_id", _WORD, 2)}),
 sizes AS (SELECT doc_id, count(run) AS n_shingles FROM documents LEFT JOIN sets USING (doc_id) GROUP BY doc_id),
 overlap AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common FROM sets a JOIN sets b USING (run) GROUP BY one, other
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+    FROM sets a JOIN sets b USING (run) GROUP BY one, other
 ),
 links AS (
     SELECT one, other FROM overlap JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other

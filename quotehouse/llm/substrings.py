@@ -166,7 +166,13 @@ def _distinct_windows(
 
 
 def _passages(
-    words: Words, ids: np.ndarray, route: np.ndarray, row: np.ndarray, first: np.ndarray, count: np.ndarray, as_text: bool
+    words: Words,
+    ids: np.ndarray,
+    route: np.ndarray,
+    row: np.ndarray,
+    first: np.ndarray,
+    count: np.ndarray,
+    as_text: bool,
 ) -> pa.RecordBatch:
     """Rows for the shards; one without text is a repeat already and passes through."""
     return pa.record_batch(
@@ -227,7 +233,11 @@ def _search(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     row, at = np.repeat(np.arange(len(shard)), found), longest[spans(per_query[query], found)]
     first_word = shard["first_word"].to_numpy()[row] + at - bounds[query[row]]
     return pa.record_batch(
-        {"doc_id": shard["doc_id"].take(row), "first_word": first_word.astype(np.int32), "n_words": statistics[at].astype(np.int32)}
+        {
+            "doc_id": shard["doc_id"].take(row),
+            "first_word": first_word.astype(np.int32),
+            "n_words": statistics[at].astype(np.int32),
+        }
     )
 
 
@@ -248,4 +258,6 @@ def _cut_out(batches: Iterator[pa.RecordBatch], cuts: str, names: list[str]) ->
             texts[row] = b"".join(texts[row][start:end] for start, end in zip(borders[::2], borders[1::2]))
         columns = dict(zip(batch.schema.names, batch.columns))
         columns["text"] = pa.array(texts, pa.binary()).cast(batch["text"].type)
-        yield pa.record_batch({name: ({"n_words": words.counts, "n_removed": n_removed} | columns)[name] for name in names})
+        yield pa.record_batch(
+            {name: ({"n_words": words.counts, "n_removed": n_removed} | columns)[name] for name in names}
+        )

@@ -48,7 +48,9 @@ class Encoder:
         pieces = binaries(data, cuts).dictionary_encode()
         encoded = pa.array(self._ids_of(pieces.dictionary.to_pylist()), pa.large_binary())
         id_bytes, piece_bounds = flat_bytes(encoded.take(pieces.indices))
-        ids, bounds = id_bytes.view(self.id_type), piece_bounds[np.searchsorted(cuts, text_bounds)] // self.id_type.itemsize
+        ids, bounds = id_bytes.view(self.id_type), piece_bounds[
+            np.searchsorted(cuts, text_bounds)
+        ] // self.id_type.itemsize
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -87,7 +89,9 @@ def _word_borders(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     visible[1:] |= data[:-2] - np.uint8(0xC3) < 0x1D
     letter = (before | np.uint8(0x20)) - np.uint8(ord("a")) < 26
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (visible & ((here == ord(" ")) | (here == ord("\n")))) | (letter & ((here == ord(",")) | (here == ord("."))))
+    cut[1:-1] = (visible & ((here == ord(" ")) | (here == ord("\n")))) | (
+        letter & ((here == ord(",")) | (here == ord(".")))
+    )
     cut[text_bounds] = True
     return np.flatnonzero(cut)
 

@@ -75,7 +75,11 @@ def judge_urls(
     parsed = pages.select("page_id", F.col("bad").cast("boolean"), *_host_and_path(F.col("url")))
     shaped = materialize(parsed.withColumn("shape", _shape(F.col("path"))))
     shapes = shaped.groupBy("host", "shape").agg(F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
-    shapes = materialize(shapes.withColumns({"segments": F.split(F.substring("shape", 2, 1 << 30), "/", max_depth), "template": F.lit("")}))
+    shapes = materialize(
+        shapes.withColumns(
+            {"segments": F.split(F.substring("shape", 2, 1 << 30), "/", max_depth), "template": F.lit("")}
+        )
+    )
     depth, bad, labelled = shapes.agg(F.max(F.size("segments")), F.sum("bad"), F.sum("labelled")).first()
     for level in range(depth or 0):
         shapes = materialize(_grow(shapes, level, z_score, min_labelled))
@@ -86,7 +90,9 @@ def judge_urls(
     rule, impure = _longest_rule(rules), (F.col("labelled") > 0) & (F.col("purity") >= min_purity)
     verdict = F.coalesce(rule["verdict"], F.when(impure, "block").otherwise("allow"))
     return shaped.drop("bad").join(judged, ["host", "shape"]).select(
-        "page_id", "host", "path", rule["name"].alias("rule"), verdict.alias("verdict"), "template", "labelled", "purity"
+        "page_id", "host", "path", rule["name"].alias("rule"), verdict.alias(
+            "verdict"
+        ), "template", "labelled", "purity"
     )
 
 
@@ -107,7 +113,9 @@ def _grow(shapes: DataFrame, level: int, z_score: float, min_labelled: int) -> D
     shapes = shapes.withColumn("segment", F.get("segments", level))
     branches = shapes.where(F.col("segment").isNotNull()).groupBy(*node, "segment")
     branches = branches.agg(F.sum("labelled").alias("n"), F.sum("bad").alias("k"))
-    parents = branches.groupBy(*node).agg(F.sum("n").alias("all_n"), F.sum("k").alias("all_k"), F.count("*").alias("branches"))
+    parents = branches.groupBy(*node).agg(
+        F.sum("n").alias("all_n"), F.sum("k").alias("all_k"), F.count("*").alias("branches")
+    )
 
     n, k, all_n, all_k = (F.col(name).cast("double") for name in ("n", "k", "all_n", "all_k"))
     # The squared z statistic of a branch against its siblings, multiplied out so that nothing divides by zero.

@@ -20,7 +20,17 @@ SYLLABLES = {
 }
 # Names that the operators use for columns of their own.
 CLASHING = ("cuts", "stretches", "keys", "node", "row", "queue", "first", "score", "kept", "ids", "task", "_slice")
-ODD_TEXTS = [None, "", " \t\r\n", "one", "Two words", "12 34 !!", "a\u00a0b\u2003 c\x00d\x1f", "é" * 3000, "<|endoftext|>"]
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\r\n",
+    "one",
+    "Two words",
+    "12 34 !!",
+    "a\u00a0b\u2003 c\x00d\x1f",
+    "é" * 3000,
+    "<|endoftext|>",
+]
 
 
 def prose(seed: int, count: int, lang: str = "en") -> str:

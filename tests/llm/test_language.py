@@ -30,7 +30,14 @@ def test_texts_without_a_letter_are_undetermined_and_dropped(spark, model):
     text = prose(5, 30)
     docs = documents(spark, [(1, None), (2, ""), (3, "12 - 3 ½"), (4, text), (4, text), (None, text.upper())])
     found = rows_of(language.identify_language(docs, model).select("doc_id", "lang_pred", "score"))
-    assert found == [(None, *found[4][1:]), (1, "und", 0), (2, "und", 0), (3, "und", 0), found[4], (4, "en", found[4][2])]
+    assert found == [
+        (None, *found[4][1:]),
+        (1, "und", 0),
+        (2, "und", 0),
+        (3, "und", 0),
+        found[4],
+        (4, "en", found[4][2]),
+    ]
     kept = language.keep_identified(docs, model)
     assert kept.columns == docs.columns
     assert rows_of(kept.select("doc_id", "score")) == [(None, "extra"), (4, "extra"), (4, "extra")]

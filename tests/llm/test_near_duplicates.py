@@ -59,5 +59,7 @@ def test_dropping_keeps_one_whole_row_of_each_class(spark):
 
 def test_minima_and_maxima_both_estimate_the_similarity_without_bias():
     values = np.random.default_rng(0).integers(1 << 63, size=1000, dtype=np.uint64)
-    one, other = MinMaxHasher(bands=1000, rows=8).signatures(np.concatenate([values[:800], values[200:]]), np.array([0, 800]))
+    one, other = MinMaxHasher(bands=1000, rows=8).signatures(
+        np.concatenate([values[:800], values[200:]]), np.array([0, 800])
+    )
     np.testing.assert_allclose((one == other).reshape(2, -1).mean(axis=1), 0.6, atol=0.03)

@@ -33,7 +33,9 @@ def test_recall_against_all_pairs_over_many_shards_with_a_hot_vector(spark):
 
 def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     usable = [(1, [1.0, 0.0]), (2, [0.0, 1e-200]), (2, [0.0, 1e-200]), (3, [0.0, -1e200]), (4, [-2.0, 0.0])]
-    corpus = frame(spark, [*usable, (None, [1.0, 0.0]), *enumerate(UNUSABLE, 10)], SCHEMA).withColumn("id", F.lit("extra"))
+    corpus = frame(
+        spark, [*usable, (None, [1.0, 0.0]), *enumerate(UNUSABLE, 10)], SCHEMA
+    ).withColumn("id", F.lit("extra"))
     found = nearest_neighbours(corpus, corpus.where("vec_id = 1 OR vec_id >= 10"))
     assert rows_of(found) == [(1, 1, 2, 0.0), (1, 2, 3, 0.0), (1, 3, 4, -1.0)]
 

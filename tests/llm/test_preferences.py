@@ -56,8 +56,13 @@ def test_the_prompt_is_the_longest_common_prefix(found):
 
 def test_ids_spell_the_texts_and_masks_cover_only_the_trained_role(found):
     decode = Tokenizer.from_file(tokenizer_file(TOKENIZER)).decode
-    assert all(decode(row[f"{name}_ids"]) == row[name] for row in found.values() for name in ("prompt", "chosen", "rejected"))
-    trained = [decode(list(compress(found[1, 0][f"{name}_ids"], found[1, 0][f"{name}_mask"]))) for name in ("chosen", "rejected")]
+    assert all(
+        decode(row[f"{name}_ids"]) == row[name] for row in found.values() for name in ("prompt", "chosen", "rejected")
+    )
+    trained = [
+        decode(list(compress(found[1, 0][f"{name}_ids"], found[1, 0][f"{name}_mask"])))
+        for name in ("chosen", "rejected")
+    ]
     assert trained == ["Four;Yes;", "Five;"]
 
 

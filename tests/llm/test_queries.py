@@ -18,10 +18,14 @@ TABLES = ("documents", "embeddings", "pages", "benchmark")
 COLUMNS = {
     queries.nearest_embeddings: "query_id:bigint,rank:int,vec_id:bigint,score:double",
     queries.token_file_digests: "doc_id:bigint,start:bigint,n_tokens:bigint,ids_crc32:bigint",
-    queries.document_shards: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
+    queries.document_shards: (
+        "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int"
+    ),
     queries.document_languages: "doc_id:bigint,held_out:boolean,lang_pred:string,score:double",
     queries.repeated_passage_removal: "doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string",
-    queries.packed_pieces: "doc_id:bigint,start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint,sequence_id:bigint",
+    queries.packed_pieces: (
+        "doc_id:bigint,start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint,sequence_id:bigint,offset:bigint"
+    ),
     queries.url_verdicts: "page_id:bigint,host:string,path:string,rule:string,verdict:string",
     queries.benchmark_leaks: "doc_id:bigint,item_id:bigint",
     queries.near_duplicate_documents: "doc_id:bigint,n_shingles:bigint,component_id:bigint,kept:boolean",
@@ -38,14 +42,20 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, tmp_path):
 
     def check(query) -> None:
         result = query(spark, str(tmp_path))
-        assert result.schema.simpleString().startswith(f"struct<{COLUMNS[query]}") and not result.collect(), query.__name__
+        assert result.schema.simpleString().startswith(
+            f"struct<{COLUMNS[query]}"
+        ) and not result.collect(), query.__name__
 
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(check, COLUMNS))
 
 
 @pytest.mark.parametrize(
-    "query", [queries.repeated_passage_removal, queries.benchmark_leaks, queries.near_duplicate_documents], ids=lambda q: q.__name__
+    "query", [
+        queries.repeated_passage_removal,
+        queries.benchmark_leaks,
+        queries.near_duplicate_documents,
+    ], ids=lambda q: q.__name__
 )
 def test_against_sql(spark, query):
     with duckdb.connect() as connection:
@@ -58,7 +68,9 @@ def test_against_sql(spark, query):
 
 def test_token_digests_are_those_of_the_tokenizer(spark):
     encode, found = plain_encoder("byte_bpe_50k.json"), queries.token_file_digests(spark, sample_folder("sf0.001"))
-    expected = {row["doc_id"]: zlib.crc32(np.array([*encode(row["text"]), 2], "<u4")) for row in sample("documents").to_pylist()}
+    expected = {
+        row["doc_id"]: zlib.crc32(np.array([*encode(row["text"]), 2], "<u4")) for row in sample("documents").to_pylist()
+    }
     assert {row.doc_id: row.ids_crc32 for row in found.collect()} == expected
 
 

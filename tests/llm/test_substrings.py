@@ -13,7 +13,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
 
 def owned_passages(top_symbol: int):
-    return st.lists(st.tuples(st.lists(st.integers(1, top_symbol), max_size=14), st.integers(0, 4)), min_size=1, max_size=6)
+    return st.lists(
+        st.tuples(st.lists(st.integers(1, top_symbol), max_size=14), st.integers(0, 4)), min_size=1, max_size=6
+    )
 
 
 def flat(passages):
@@ -29,7 +31,9 @@ def test_matching_statistics_against_plain_search(indexed, queries):
         max(
             size
             for size in range(len(query) - at + 1)
-            if not size or any(owner < before and bytes(query[at : at + size]) in bytes(held) for held, owner in indexed)
+            if not size or any(
+                owner < before and bytes(query[at : at + size]) in bytes(held) for held, owner in indexed
+            )
         )
         for query, before in queries + indexed
         for at in range(len(query))
@@ -61,7 +65,9 @@ def test_against_all_windows(spark, window):
 
     docs = documents(spark, [*rows, (None, common)])
     found = remove_repeats(docs, window, counts=True).collect()
-    assert sorted((row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in found) == kept_words(rows, window)
+    assert sorted(
+        (row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in found
+    ) == kept_words(rows, window)
     assert all(row.text == dict(rows)[row.doc_id] for row in found if not row.n_removed)
     assert {row.cuts for row in found} == {"extra"}
 

@@ -19,7 +19,9 @@ ROWS = [*enumerate([*ODD_TEXTS, "a # b#", prose(1, 9_000), *(prose(n, 7 * n) for
 def written(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("with space") / "tokens"
     docs = documents(spark, [*reversed(ROWS), (None, "no id")])
-    manifest = token_files.write_token_files(docs, str(folder), tokenizer_file(TOKENIZER), END, LENGTH, file_tokens=6_000)
+    manifest = token_files.write_token_files(
+        docs, str(folder), tokenizer_file(TOKENIZER), END, LENGTH, file_tokens=6_000
+    )
     encode = plain_encoder(TOKENIZER)
     expected = [(doc_id, [*encode(text), END]) for doc_id, text in sorted(ROWS, key=lambda row: (row[0], row[1] or ""))]
     return folder, manifest.orderBy("start").collect(), expected

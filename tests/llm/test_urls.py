@@ -12,7 +12,9 @@ from tests.support import frame, plan_of, rows_of
 
 
 def judged(spark, labelled: list[tuple], rules=()):
-    pages = frame(spark, [(number, *row) for number, row in enumerate(labelled)], "page_id long, url string, bad boolean")
+    pages = frame(
+        spark, [(number, *row) for number, row in enumerate(labelled)], "page_id long, url string, bad boolean"
+    )
     return judge_urls(pages.withColumns(dict.fromkeys(["host", "template"], F.lit("extra"))), rules)
 
 
@@ -38,7 +40,9 @@ def test_the_longest_rule_decides(spark):
 
 
 def test_like_branches_merge_and_an_impure_template_blocks_its_unlabelled_pages(spark):
-    labelled = [(f"http://a.org/{topic}/{n}.html", n % 10 == 0) for topic in ("news", "blog", "help") for n in range(10)]
+    labelled = [
+        (f"http://a.org/{topic}/{n}.html", n % 10 == 0) for topic in ("news", "blog", "help") for n in range(10)
+    ]
     labelled += [(f"http://a.org/ads/{n}.html", n > 0) for n in range(12)]
     labelled += [("http://b.org/ads/1.html", True), *[(f"http://c.org/{n}", False) for n in range(60)]]
     unlabelled = ["http://a.org/ads/77.html", "http://a.org/unseen/5.html", "http://b.org/ads/2.html"]

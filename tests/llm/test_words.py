@@ -13,7 +13,9 @@ from quotehouse.llm.words import Words, shingle_sets
 from tests.llm.corpus import ODD_TEXTS, plain_encoder, words_of
 
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from([*"ab \n\té\x00", "x" * 8, "y" * 31])).map("".join), min_size=1)
-AWKWARD = st.lists(st.sampled_from([*"aZ1 ,.'\n\t\u00a0\u0085\u2003éΣ\u0301<|語", "'s", "  ", "<|endoftext|>"])).map("".join)
+AWKWARD = st.lists(
+    st.sampled_from([*"aZ1 ,.'\n\t\u00a0\u0085\u2003éΣ\u0301<|語", "'s", "  ", "<|endoftext|>"])
+).map("".join)
 
 
 @settings(deadline=None)
