@@ -78,20 +78,16 @@ def remove_repeats(docs: DataFrame, window: int = 50, counts: bool = False) -> D
 def _shared(stretches: DataFrame) -> DataFrame:
     """The stretches whose anchor is in several documents, marked alike if it is frequent.
 
-    Of an anchor that a task found frequent, one stretch tells its group so; the others are known to
-    be shared and bypass the group under keys of their own. So no group is large.
+    Of an anchor that a task found in many documents, one stretch tells its group so; the others are
+    known to be shared and bypass the group under keys of their own. So no group is large.
     """
     stretch = F.col("stretch")
     anchor = Window.partitionBy("anchor")
-    frequent = (F.max(stretch.bitwiseAND(_FREQUENT)).over(anchor) > 0) | (F.count("*").over(anchor) > _FREQUENT_OVERALL)
-    judged = stretches.select(
-        "doc_id",
-        "stretch",
-        frequent.alias("frequent"),
-        (F.min("doc_id").over(anchor) < F.max("doc_id").over(anchor)).alias("shared"),
-    )
-    marked = stretch.bitwiseOR(F.col("frequent").cast("long"))
-    return judged.where(F.col("frequent") | F.col("shared")).select("doc_id", marked.alias("stretch"))
+    told = F.max(stretch.bitwiseAND(_FREQUENT)).over(anchor) > 0
+    frequent = told | (F.count("*").over(anchor) > _FREQUENT_OVERALL)
+    shared = told | (F.min("doc_id").over(anchor) < F.max("doc_id").over(anchor))
+    marked = stretch.bitwiseOR(frequent.cast("long"))
+    return stretches.select("doc_id", marked.alias("stretch"), shared.alias("shared")).where("shared").drop("shared")
 
 
 def _anchors(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -118,10 +114,11 @@ def _list_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
         anchor, row, count = anchor[firsts], row[firsts], np.diff(firsts, append=len(starts))
         stretch = (starts[firsts] - words.bounds[row]) << 17 | count << 1
 
-        order = np.argsort(anchor)
+        order = np.argsort(anchor, kind="stable")
         leads = starts_run(anchor[order])
-        sizes = np.diff(np.flatnonzero(leads), append=len(order))
-        frequent = np.repeat(sizes >= _FREQUENT_IN_SLICE, sizes)
+        group = np.cumsum(leads) - 1
+        holders = np.bincount(group[starts_run(group, row[order])], minlength=1)
+        frequent = holders[group] >= _FREQUENT_IN_SLICE
         stretch[order[frequent]] |= _FREQUENT
         doc_id, bypassing = batch["doc_id"].to_numpy()[row], order[frequent & ~leads]
         anchor[bypassing] = ~(doc_id[bypassing] & (1 << 48) - 1)
