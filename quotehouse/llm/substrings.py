@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotehouse.llm.batches import binaries, bounded, bounds_of, spans, starts_run
+from quotehouse.llm.batches import binaries, bounded, bounds_of, lists, spans, starts_run
 from quotehouse.llm.fm_index import FMIndex
 from quotehouse.llm.frames import identified_texts, shuffle_tasks, unused_name
 from quotehouse.llm.words import Words, gram_hashes
@@ -37,6 +37,7 @@ _SLICE_BYTES = 2 << 20
 _SHARD_BYTES = 1 << 19
 _FREQUENT_IN_SLICE, _FREQUENT_OVERALL = 8, 512
 _FREQUENT = 1
+_PASSAGES = "route long, doc_id long, first_word int, n_words int, passage binary, also_at array<int>"
 
 
 def repeated_intervals(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -48,9 +49,8 @@ def repeated_intervals(docs: DataFrame, window: int = 50) -> DataFrame:
     texts = identified_texts(docs)
     stretches = texts.mapInArrow(partial(_list_stretches, window=window), "anchor long, doc_id long, stretch long")
     wanted = _shared(stretches).groupBy("doc_id").agg(F.collect_list("stretch").alias("stretches"))
-    passages = texts.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(
-        partial(_cut_passages, window=window), "route long, doc_id long, first_word int, n_words int, passage binary"
-    )
+    candidates = texts.join(wanted.hint("shuffle_hash"), "doc_id")
+    passages = candidates.mapInArrow(partial(_cut_passages, window=window), _PASSAGES)
     sharded = passages.repartition(shuffle_tasks(docs), "route").sortWithinPartitions("route")
     return sharded.mapInArrow(partial(_search_shards, window=window), "doc_id long, first_word int, n_words int")
 
@@ -147,15 +147,25 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 def _distinct_windows(
     words: Words, ids: np.ndarray, hashes: np.ndarray, first: np.ndarray, window: int
 ) -> Iterator[pa.RecordBatch]:
-    """Combine equal windows before the shuffle: only those of the earliest document at hand travel as text."""
+    """Combine equal windows before the shuffle: only one of the earliest document at hand travels as text.
+
+    It lists in ``also_at`` where else that document has it.
+    """
     row = np.searchsorted(words.bounds, first, "right") - 1
     content = words.passages(first, np.full(len(first), window)).dictionary_encode().indices.to_numpy()
     earliest = np.full(len(first), np.iinfo(np.int64).max)
     np.minimum.at(earliest, content, ids[row])
     later = ids[row] > earliest[content]
 
-    routes = gram_hashes(hashes, window)[first[~later]].view(np.int64)
-    yield _passages(words, ids, routes, row[~later], first[~later], np.full(len(routes), window), as_text=True)
+    own = np.flatnonzero(~later)[np.lexsort((row[~later], content[~later]))]
+    leads = starts_run(content[own], row[own])
+    sent, again = own[leads], own[~leads]
+    bounds = np.append(np.flatnonzero(leads) - np.arange(len(sent)), len(again))
+    also_at = lists((first - words.bounds[row])[again].astype(np.int32), bounds)
+    routes = gram_hashes(hashes, window)[first[sent]].view(np.int64)
+    windows = _passages(words, ids, routes, row[sent], first[sent], np.full(len(sent), window), as_text=True)
+    yield windows.drop_columns("also_at").append_column("also_at", also_at)
+
     repeats = np.sort(first[later])
     run_starts = np.flatnonzero(starts_run(repeats - np.arange(len(repeats)), np.sort(row[later])))
     row, n_words = np.sort(row[later])[run_starts], np.diff(run_starts, append=len(repeats)) + window - 1
@@ -179,6 +189,7 @@ def _passages(
             "first_word": (first - words.bounds[row]).astype(np.int32),
             "n_words": count.astype(np.int32),
             "passage": words.passages(first, count) if as_text else pa.nulls(len(row), pa.binary()),
+            "also_at": pa.nulls(len(row), pa.list_(pa.int32())),
         }
     )
 
@@ -229,11 +240,13 @@ def _search(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     found = np.diff(per_query)[query]
     row, at = np.repeat(np.arange(len(shard)), found), longest[spans(per_query[query], found)]
     first_word = shard["first_word"].to_numpy()[row] + at - bounds[query[row]]
+    also_at = shard["also_at"].take(row)
+    match = np.append(np.arange(len(row)), also_at.value_parent_indices())
     return pa.record_batch(
         {
-            "doc_id": shard["doc_id"].take(row),
-            "first_word": first_word.astype(np.int32),
-            "n_words": statistics[at].astype(np.int32),
+            "doc_id": shard["doc_id"].take(row[match]),
+            "first_word": np.append(first_word, also_at.flatten()).astype(np.int32),
+            "n_words": statistics[at[match]].astype(np.int32),
         }
     )
 
