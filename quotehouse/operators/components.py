@@ -23,6 +23,8 @@ from quotehouse.sources.scratch import Scratch
 # Tasks get this module's code with their closure, so executors needn't have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MAX_PASSES = 200
+
 
 def connected_components(edges: DataFrame, tasks: int | None = None) -> DataFrame:
     """``node, parent`` for every node of a two-column edge list but the least of its component.
@@ -33,12 +35,13 @@ def connected_components(edges: DataFrame, tasks: int | None = None) -> DataFram
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = links.where(F.col("node") != F.col("parent"))
     scratch = Scratch(edges.sparkSession)
-    while True:
+    for _ in range(MAX_PASSES):
         spread = _by_node(links.distinct(), tasks)
         links = scratch.keep(spread.mapInArrow(_link_to_local_roots, links.schema))
         if _forms_stars(links):
             return links
         links = _skip_a_generation(links)
+    raise RuntimeError(f"The components did not settle in {MAX_PASSES} passes")
 
 
 def _by_node(links: DataFrame, tasks: int | None) -> DataFrame:

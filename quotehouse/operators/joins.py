@@ -23,12 +23,13 @@ def skew_join(
 
     ``right`` must have few rows per key, and ``how`` is an inner, left, semi or anti join.
     Adaptive execution splits skewed partitions only where both sides come straight from a
-    shuffle, which rules out a join to an aggregate, so the hot keys are salted here. Their list
-    is broadcast and holds at most ``MAX_HOT_KEYS``; any other key has under 0.1% of the rows.
+    shuffle, which rules out a join to an aggregate, so the hot keys are salted here. One job
+    finds them before the join is planned, so ``left`` should be cheap to read. Their list is
+    broadcast and holds at most ``MAX_HOT_KEYS``; any other key has under 0.1% of the rows.
     """
     keys = list(keys)
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).cast("int")
-    hot = F.broadcast(
+    crowded = (
         left.groupBy(*keys)
         .count()
         .where(F.col("count") > rows_per_salt)
@@ -36,6 +37,10 @@ def skew_join(
         .limit(MAX_HOT_KEYS)
         .select(*(F.col(key).alias(f"_hot_{key}") for key in keys), salts.alias("_salts"))
     )
+    found = crowded.toArrow()
+    if not found.num_rows:
+        return left.join(right, keys, how)
+    hot = F.broadcast(left.sparkSession.createDataFrame(found, crowded.schema))
     # Null keys match nothing, but they too are spread out if there are many.
     is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
 

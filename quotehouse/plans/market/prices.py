@@ -13,6 +13,7 @@ from quotehouse.functions.measures import is_positive, positive
 from quotehouse.operators import timeline
 from quotehouse.operators.selection import first_per_key
 from quotehouse.plans.series import asset_days, daily_closes, last_day, latest_positive, usable_prices
+from quotehouse.sources.scratch import materialize
 
 ONE_DAY = timedelta(days=1)
 
@@ -98,8 +99,8 @@ def smoothed_closes(quotes: DataFrame, spans: tuple[int, ...] = (12, 26)) -> Dat
 def rates_in_busiest_asset(quotes: DataFrame) -> DataFrame:
     """Every other price in units of the most-quoted asset, at that asset's last price within a day."""
     counts = quotes.groupBy("id").count()
-    base_id = counts.orderBy(F.desc("count"), "id").limit(1).select("id").scalar()
-    prices = usable_prices(quotes)
+    busiest = counts.orderBy(F.desc("count"), "id").first()
+    base_id, prices = F.lit(busiest and busiest["id"]), materialize(usable_prices(quotes))
     base = prices.where(F.col("id") == base_id).select(
         F.col("timestamp").alias("base_at"), F.col("priceusd").alias("base_price")
     )
