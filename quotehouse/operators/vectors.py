@@ -28,8 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 _PAIR_ORDER = ("similarity desc", "neighbor_id")
-_TRAINING_ROWS_PER_CELL = 16
-_TRAINING_PASSES = 8
+_TRAINING_PASSES = 2
 _TRIAL_QUERIES = 256
 _TRIAL_DEPTH = 64
 
@@ -72,46 +71,52 @@ def unit_vectors(series: DataFrame, min_values: int = 1) -> DataFrame:
 class NeighbourSearch:
     """Finds each unit vector's ``k`` most similar others through an inverted file.
 
-    Vectors are grouped into cells around centres learned from a sample, and each is compared
-    with the members of its nearest cells. How many cells that takes is measured first: on a
-    sample searched exactly, the share ``target`` of the answers must be within ``tolerance`` of
-    the true ``k``-th best. Crowded cells are cut into blocks, none of which is skipped.
+    Vectors are grouped into cells by spherical k-means, and each is compared with the members of
+    its nearest cells. How many cells that takes is measured first: on a sample searched exactly,
+    the share ``target`` of the answers must be within ``tolerance`` of the true ``k``-th best.
+    Crowded cells are cut into blocks, none of which is skipped.
+
+    There are ``cells_per_root`` cells per square root of the number of vectors, which balances
+    the work of finding cells and of searching them. The centres are all that is broadcast: for
+    ten billion series of a year, 146 MB.
     """
 
     k: int = 5
     tolerance: float = 0.05
     target: float = 0.92
-    cell_size: int = 512
+    cells_per_root: float = 1.0
     block_size: int = 2048
-    max_cells: int = 8192
 
     def run(self, vectors: DataFrame) -> DataFrame:
         """``id, place, neighbor_id, similarity``, the similarity being the exact cosine."""
+        pairs = self._compare(*self.blocks(vectors))
+        return top_per_key(pairs, ["id"], _PAIR_ORDER, self.k).select("id", "place", "neighbor_id", "similarity")
+
+    def blocks(self, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The queries and the members, which are compared where cell, query block and member block agree."""
         scratch = Scratch(vectors.sparkSession)
         queries = scratch.keep(vectors)
+        size = queries.count()
+        if size < 2:
+            nobody = queries.limit(0).withColumn("cell", F.lit(0))
+            return self._in_blocks(nobody, nobody)
+        centres = self._centres(queries, size)
         # Of identical vectors only the least ids can be anyone's neighbour.
         members = top_per_key(queries, ["vector"], "id", self.k + 1).drop("place")
-        size = queries.count()
-        if size <= self.block_size:
-            one_block = {"cell": F.lit("all"), "member_block": F.lit("all"), "query_block": F.lit("all")}
-            pairs = self._compare(queries.withColumns(one_block), members.withColumns(one_block))
-        else:
-            centres = self._centres(queries, size)
-            housed = scratch.keep(_with_nearest_cells(members, centres, 1))
-            probes = self._probes_needed(queries, size, housed, centres)
-            pairs = self._compare(*self._blocks(scratch.keep(_with_nearest_cells(queries, centres, probes)), housed))
-        return top_per_key(pairs, ["id"], _PAIR_ORDER, self.k).select("id", "place", "neighbor_id", "similarity")
+        housed = scratch.keep(_with_nearest_cells(members, centres, 1))
+        probes = self._probes_needed(queries, size, housed, centres)
+        return self._in_blocks(scratch.keep(_with_nearest_cells(queries, centres, probes)), housed)
 
     def _centres(self, vectors: DataFrame, size: int) -> np.ndarray:
-        """Spherical k-means on a sample whose size is bounded by ``max_cells``."""
-        cells = min(self.max_cells, math.ceil(size / self.cell_size))
-        sample = _matrix(_sample(vectors, size, cells * _TRAINING_ROWS_PER_CELL, seed=1)).astype(np.float32)
-        centres = sample[:cells]
+        """Start from vectors drawn by hash; each pass moves the centres to the mean direction of all their members."""
+        cells = max(math.ceil(self.cells_per_root * math.sqrt(size)), 1)
+        centres = _matrix(_sample(vectors, size, cells, seed=1)).astype(np.float32)
         for _ in range(_TRAINING_PASSES):
-            sums = np.zeros_like(centres)
-            np.add.at(sums, _nearest(sample, centres, 1)[:, 0], sample)
-            lengths = np.linalg.norm(sums, axis=1)
-            centres = sums[lengths > 0] / lengths[lengths > 0, None]
+            totals = _sums_by_cell(vectors, centres).toArrow()
+            sums = np.zeros(centres.shape)
+            sums[totals["cell"].to_numpy(), totals["day"].to_numpy()] = totals["total"].to_numpy()
+            lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+            centres = np.divide(sums, lengths, out=centres, where=lengths > 0)
         return centres
 
     def _probes_needed(self, queries: DataFrame, size: int, housed: DataFrame, centres: np.ndarray) -> int:
@@ -137,13 +142,13 @@ class NeighbourSearch:
         enough = np.searchsorted(np.cumsum(np.sort(sizes)), self.k + 1) + 1
         return min(len(centres), max(int(needed), int(enough)))
 
-    def _blocks(self, probing: DataFrame, housed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _in_blocks(self, probing: DataFrame, housed: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Cut each cell's queries and members into blocks, and pair every two of them."""
 
         def block_counts(rows: DataFrame, name: str) -> DataFrame:
             return rows.groupBy("cell").agg(F.ceil(F.count("*") / self.block_size).alias(name))
 
-        # At most ``max_cells`` rows.
+        # One row per cell.
         grid = F.broadcast(block_counts(probing, "query_blocks").join(block_counts(housed, "member_blocks"), "cell"))
 
         def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -184,10 +189,25 @@ def _sparse_rows(series: DataFrame) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, size: int, rows: int, seed: int) -> pa.Table:
-    """About ``rows`` vectors, the same ones however the table is partitioned."""
+    """Up to ``rows`` vectors, the same ones however the table is partitioned."""
     draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(size))
-    drawn = vectors.withColumn("draw", draw).where(F.col("draw") < max(rows, _TRIAL_QUERIES)).toArrow()
-    return drawn.sort_by([("draw", "ascending"), ("id", "ascending")])
+    drawn = vectors.withColumn("draw", draw).where(F.col("draw") < 2 * rows + 64)
+    return drawn.orderBy("draw", "id").limit(rows).toArrow()
+
+
+def _sums_by_cell(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """``cell, day, total``: the sum of the vectors nearest to each centre, added up within tasks first."""
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+
+    def add_up(batches: Batches) -> Batches:
+        sums = np.zeros(shared.value.shape)
+        for batch in batches:
+            np.add.at(sums, _nearest(_matrix(batch), shared.value, 1)[:, 0], _matrix(batch))
+        cell, day = np.nonzero(sums)
+        yield pa.record_batch({"cell": cell, "day": day, "total": sums[cell, day]})
+
+    partial_sums = vectors.mapInArrow(add_up, "cell long, day long, total double")
+    return partial_sums.groupBy("cell", "day").agg(F.sum("total").alias("total"))
 
 
 def _with_nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:

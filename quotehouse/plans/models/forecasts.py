@@ -23,7 +23,6 @@ from quotehouse.sources.scratch import materialize
 HELD_OUT_DAYS = 20
 DELISTING_HORIZON = timedelta(days=21)
 WEEK = timedelta(days=7)
-TRAINING_CUTOFFS = 6
 
 
 def forecast_volume(quotes: DataFrame) -> DataFrame:
@@ -74,15 +73,16 @@ def forecast_direction(quotes: DataFrame) -> DataFrame:
     return days.where("held_out").select("id", "day", probability.alias("probability"), "rose")
 
 
-def forecast_delisting(quotes: DataFrame) -> DataFrame:
+def forecast_delisting(quotes: DataFrame, training_cutoffs: int = 6) -> DataFrame:
     """Score, three weeks before the table ends, whether a listed asset is gone in its last week.
 
     The model trains on the same question at earlier weekly cutoffs, whose answers were all known
-    by the real cutoff. Assets tend to fade first, so it looks at trends in volume and price.
+    by the real cutoff. Their number, ``training_cutoffs``, bounds the labelled rows per asset.
+    Assets tend to fade first, so it looks at trends in volume and price.
     """
     end = quotes.agg(F.max(day_of())).first()[0] or date.today()
     cutoff = end - DELISTING_HORIZON
-    cutoffs = [cutoff] + [cutoff - DELISTING_HORIZON - WEEK * back for back in range(TRAINING_CUTOFFS)]
+    cutoffs = [cutoff] + [cutoff - DELISTING_HORIZON - WEEK * back for back in range(training_cutoffs)]
     daily = quotes.groupBy("id", day_of().alias("day")).agg(
         F.log(latest_positive("volumeusd24hr")).alias("volume"), F.log(latest_positive("priceusd")).alias("price")
     )

@@ -34,8 +34,8 @@ def test_gram_matrix(spark, matrix):
 
 @pytest.mark.parametrize(
     ("search", "tolerance", "least_share"),
-    [(NeighbourSearch(), 1e-9, 1.0), (NeighbourSearch(cell_size=30, block_size=40), 0.05, 0.85)],
-    ids=["one block", "many cells"],
+    [(NeighbourSearch(cells_per_root=0), 1e-9, 1.0), (NeighbourSearch(block_size=40), 0.05, 0.85)],
+    ids=["one cell", "many cells"],
 )
 def test_neighbours_against_all_pairs(spark, matrix, search, tolerance, least_share):
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -56,3 +56,13 @@ def test_neighbours_against_all_pairs(spark, matrix, search, tolerance, least_sh
 def test_fewer_others_than_asked_for(spark):
     found = NeighbourSearch().run(unit_vectors(series_of(spark, np.array([[1.0, 0.0], [0.0, 2.0]]))))
     assert rows_of(found) == [("0000", 1, "0001", 0.0), ("0001", 1, "0000", 0.0)]
+
+
+def test_the_compared_pairs_grow_far_less_than_fourfold_when_the_series_double(spark):
+    def compared_pairs(count: int) -> int:
+        chance = np.random.default_rng(7)
+        values = chance.normal(size=(200, 8))[chance.integers(200, size=count)] + 0.3 * chance.normal(size=(count, 8))
+        queries, members = NeighbourSearch().blocks(unit_vectors(series_of(spark, values)))
+        return queries.join(members, ["cell", "query_block", "member_block"]).count()
+
+    assert compared_pairs(4000) < 3 * compared_pairs(2000)

@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotehouse.functions import clock
+from quotehouse.operators.vectors import NeighbourSearch
 from quotehouse.plans.models import anomalies, forecasts, structure
+from quotehouse.plans.shared_sql import RETURNS
 from quotehouse.sources import datasets
-from tests.support import assert_same, at, quote, quotes_of, sample_folder
+from tests.support import assert_same, at, quote, quotes_of, run_sql, sample_folder
 
 START, DAYS, ASSETS = at("2025-01-01 21:00"), 110, 160
 
@@ -80,10 +82,26 @@ def test_look_alikes_are_the_five_nearest(quotes, returns):
     eligible = returns[(returns.count(axis=1) >= 20) & (returns.abs().sum(axis=1) > 0)].fillna(0)
     units = eligible.div(np.linalg.norm(eligible, axis=1), axis=0)
     cosines = units @ units.T
-    found = structure.look_alikes(quotes).toPandas().sort_values("place").groupby("id")["neighbor_id"].agg(list)
+    in_one_cell = structure.look_alikes(quotes, NeighbourSearch(cells_per_root=0)).toPandas()
+    found = in_one_cell.sort_values("place").groupby("id")["neighbor_id"].agg(list)
     assert found.to_dict() == {asset: list(cosines[asset].drop(asset).nlargest(5).index) for asset in cosines}
 
 
+def test_most_look_alikes_of_the_large_sample_are_nearly_the_best(spark):
+    folder = sample_folder("sf0.1")
+    daily = run_sql(f"WITH {RETURNS} FROM returns", folder).to_pandas().pivot(
+        index="id", columns="day", values="log_return"
+    )
+    eligible = daily[(daily.count(axis=1) >= 20) & (daily.abs().sum(axis=1) > 0)].fillna(0)
+    units = eligible.div(np.linalg.norm(eligible, axis=1), axis=0)
+    # The best cosine of all is the asset's own.
+    fifth_best = dict(zip(units.index, np.sort((units @ units.T).to_numpy(), axis=1)[:, -6]))
+
+    found = structure.look_alikes(datasets.quotes(spark, folder)).toPandas()
+    assert len(found) == 5 * len(units)
+    assert (found["similarity"] >= found["id"].map(fifth_best) - 0.05).mean() >= 0.8
+
+
 def test_groups_are_tight_and_numbered_by_volatility(quotes, returns):
     found = structure.behaviour_groups(quotes).toPandas().set_index("id").sort_index()
     eligible = returns[returns.count(axis=1) >= 20]
