@@ -4,23 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from quotehouse import schedule, schemas
 from quotehouse.operators import columns, envelopes, numbering, query, reshape
 from quotehouse.plans.loading import records
-from quotehouse.schemas import LONG, TEXT, optional
 from quotehouse.sources import datasets, jdbc, sinks
 from quotehouse.sources.scratch import materialize, new_folder
 from quotehouse.sources.tables import quote_table
 from quotehouse.streaming import ingest
 
-# The descriptive part of a record, in the feed's own spelling, with two of its token chains.
-_FORUM = StructType(optional(members=LONG, open=BooleanType()))
-_LINKS = StructType(optional(site=TEXT, social=StructType(optional(forum=_FORUM))))
-_TOKENS = StructType(optional(**dict.fromkeys(["1", "56"], ArrayType(TEXT))))
-PROFILE = StructType(optional(id=TEXT, name=TEXT, timestamp=TEXT, tokensCount=LONG, links=_LINKS, tokens=_TOKENS))
-
 _ANSWERS_BY_KIND = """
     SELECT request.kind, response.status, count(*) AS responses, min(response.fetched_at) AS first_at
     FROM {requests} AS request
@@ -43,24 +36,24 @@ def explode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records' nested links as columns with dotted names."""
-    return reshape.flatten_nested(_profiles(spark, data_dir).select("request_id", "pos", "id", "links"))
+    """Every field of every record, at any depth, as a text column with a dotted name."""
+    responses = records.unique_bodies(datasets.responses(spark, data_dir))
+    return reshape.flatten_nested(envelopes.feed_records(responses, marked=True), record="record")
 
 
 def stamp_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records stamped with their fetch time, in place of any time of their own."""
-    return columns.stamp_snapshot(_profiles(spark, data_dir)).select("request_id", "pos", "id", "timestamp")
+    """Flat records stamped with their fetch time, in place of any time of their own."""
+    return columns.stamp_snapshot(flatten_nested(spark, data_dir)).drop("fetched_at")
 
 
 def lowercase_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records with their field names in lower case."""
-    return columns.lowercase_columns(_profiles(spark, data_dir).select("request_id", "pos", "name", "tokensCount"))
+    """Flat records with their field names in lower case."""
+    return columns.lowercase_columns(flatten_nested(spark, data_dir))
 
 
 def drop_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat records without their token fields; the token count stays."""
-    nested = _profiles(spark, data_dir).select("request_id", "pos", "id", "tokens", "tokensCount")
-    return columns.drop_by_prefix(columns.lowercase_columns(reshape.flatten_nested(nested)), "tokens.")
+    return columns.drop_by_prefix(lowercase_columns(spark, data_dir), "tokens.")
 
 
 def with_batch_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,9 +153,10 @@ def insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the planned requests to a new database table; that table as read back."""
     with jdbc.trial_table(spark, "requests") as (database, table):
-        jdbc.create_table(spark, database, table, schemas.REQUEST)
+        numbered = StructType(schemas.required(row=schemas.LONG) + schemas.REQUEST.fields)
+        jdbc.create_table(spark, database, table, numbered, serial="row")
         jdbc.append_jdbc(datasets.requests(spark, data_dir), database, table, atomic=True)
-        return materialize(jdbc.scan_jdbc(spark, database, table))
+        return materialize(jdbc.scan_jdbc(spark, database, table, partition="row").drop("row"))
 
 
 def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,9 +166,3 @@ def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.feed_records(records.unique_bodies(datasets.responses(spark, data_dir)))
-
-
-def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = records.unique_bodies(datasets.responses(spark, data_dir))
-    parsed = envelopes.parse_envelopes(responses, PROFILE, on_error="tag")
-    return envelopes.explode_records(parsed).select(*records.RECORD_KEY, "record.*")

@@ -4,14 +4,6 @@ from quotehouse.plans.feed.sql import days_without_rows
 from quotehouse.plans.shared_sql import BODIES, CALL_ROWS, QUOTE_LIST, RECORDS, TYPED_RECORDS, TYPED_STAGED, without_nan
 from quotehouse.schemas import FEED_FIELDS
 
-# A declared schema matches keys by case, and takes the last value of one that is repeated.
-_PROFILES = f"""{RECORDS},
-profiles AS (
-    SELECT *, CAST(record ->> '$.tokensCount' AS BIGINT) AS tokenscount
-    FROM records
-    LEFT JOIN (SELECT request_id, pos, value ->> '$' AS id FROM members WHERE key = 'id') USING (request_id, pos)
-)"""
-
 PARSE_ENVELOPES = f"""
 WITH {BODIES}
 SELECT request_id, api_responses.landed_at, outcome,
@@ -26,20 +18,6 @@ SELECT request_id, pos, CASE WHEN json_type(record) = 'OBJECT' THEN array_to_str
 FROM records
 """
 
-FLATTEN_NESTED = f"""
-WITH {_PROFILES}
-SELECT request_id, pos, id, record ->> '$.links.site' AS "links.site",
-       CAST(record ->> '$.links.social.forum.members' AS BIGINT) AS "links.social.forum.members",
-       CAST(record ->> '$.links.social.forum.open' AS BOOLEAN) AS "links.social.forum.open"
-FROM profiles
-"""
-
-STAMP_SNAPSHOT = f"WITH {_PROFILES} SELECT request_id, pos, id, fetched_at AS timestamp FROM profiles"
-
-LOWERCASE_COLUMNS = f"WITH {_PROFILES} SELECT request_id, pos, record ->> '$.name' AS name, tokenscount FROM profiles"
-
-DROP_BY_PREFIX = f"WITH {_PROFILES} SELECT request_id, pos, id, tokenscount FROM profiles"
-
 WITH_BATCH_INDEX = f"WITH {RECORDS} SELECT request_id, fetched_at, CAST(pos AS BIGINT) AS index FROM records"
 
 WITH_SERIAL_INDEX = f"""
