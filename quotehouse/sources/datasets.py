@@ -5,10 +5,14 @@ A data folder holds each table as ``NAME.parquet``, a single file or a folder of
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotehouse import schemas
+from quotehouse.functions import clock
 from quotehouse.sources.files import Files
 from quotehouse.sources.scratch import new_folder
 from quotehouse.sources.tables import Table, quote_table
@@ -50,12 +54,25 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return table.read() if table.exists() else read_parquet(spark, path, schemas.STORED_QUOTE)
 
 
+def read_history_between(spark: SparkSession, path: str, since: datetime | None, until: datetime | None) -> DataFrame:
+    """The stored quotes from ``since`` to before ``until``, with ``snapshot_date``, by which a table skips days."""
+    table = quote_table(spark, path)
+    quotes = table.scan() if table.exists() else read_history(spark, path).select("*", table.partitioning.value())
+    if since:
+        quotes = quotes.where((F.col("snapshot_date") >= since.date()) & (F.col("timestamp") >= clock.stamp(since)))
+    if until:
+        quotes = quotes.where((F.col("snapshot_date") <= until.date()) & (F.col("timestamp") < clock.stamp(until)))
+    return quotes
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files at or below ``path`` as a stream that takes up each new file once."""
     if not Files(spark, path).exists():
         raise FileNotFoundError(f"Nothing to stream at {path}")
+    if Table(spark, path, schema).exists():
+        raise ValueError(f"{path} is a table, whose files include failed and replaced loads; follow its loads instead")
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -78,6 +95,12 @@ def stream(
     return stream_parquet(spark, path_of(data_dir, name), SCHEMAS[name], files_per_batch)
 
 
+def quote_source(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> Table | DataFrame:
+    """The quotes for a job that follows them: the table that the loads maintain, or plain Parquet as a stream."""
+    table = quote_table(spark, path_of(data_dir, "asset_quotes"))
+    return table if table.exists() else stream(spark, data_dir, "asset_quotes", files_per_batch)
+
+
 def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "asset_quotes")
 

@@ -39,6 +39,9 @@ class Files:
         finally:
             stream.close()
 
+    def delete(self, name: str) -> None:
+        self._fs.delete(self._path(name), True)
+
     def read(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

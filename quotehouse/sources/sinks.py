@@ -6,14 +6,14 @@ size of the change and not of the table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from quotehouse.functions.ordering import SortKeys
-from quotehouse.operators.columns import nan_to_null
+from quotehouse.operators.columns import enforce_contract, nan_to_null
 from quotehouse.operators.joins import skew_join
 from quotehouse.operators.numbering import greatest_index
 from quotehouse.operators.selection import unseen_rows
@@ -78,12 +78,17 @@ def insert_ignore(
 
 
 def insert_ignore_jdbc(
-    df: DataFrame, database: jdbc.Database, table: str, keys: Sequence[str] = (), order_by: SortKeys | None = None
+    df: DataFrame,
+    database: jdbc.Database,
+    table: str,
+    keys: Sequence[str] = (),
+    order_by: SortKeys | None = None,
+    columns: Sequence[str] = ("*",),
 ) -> int:
-    """:func:`insert_ignore` into a database table, in one transaction. The stored rows stay there."""
+    """:func:`insert_ignore` of ``columns`` into a database table, in one transaction. The stored rows stay there."""
     cleaned = nan_to_null(df)
     with Scratch(df.sparkSession) as scratch:
-        rows = scratch.keep(unseen_rows(cleaned, None, keys, order_by) if keys else cleaned)
+        rows = scratch.keep((unseen_rows(cleaned, None, keys, order_by) if keys else cleaned).select(*columns))
         return jdbc.append_jdbc(rows, database, table, atomic=True, keys=keys)
 
 
@@ -91,13 +96,15 @@ def replace_keys(df: DataFrame, table: Table, keys: Sequence[str]) -> Load:
     """Remove every stored row whose ``keys`` occur in ``df``, and add ``df`` in the same write."""
     partitions = table.partitions_of(df) if _follows_key(table, keys) else None
     kept = skew_join(table.read(partitions), df.select(*keys).distinct(), keys, "left_anti")
-    return table.replace(kept.unionByName(df.select(*table.schema.names)), partitions)
+    return table.replace(kept.unionByName(enforce_contract(df, table.schema)), partitions)
 
 
-def merge_into(df: DataFrame, table: Table, combine: Callable[[DataFrame], DataFrame]) -> Load:
-    """Rewrite the partitions that ``df`` touches as ``combine`` of their old and new rows."""
-    partitions = table.partitions_of(df)
-    return table.replace(combine(table.read(partitions).unionByName(df)), partitions)
+def append_unlisted(df: DataFrame, table: Table) -> int:
+    """Append the rows that the table doesn't list yet, so that a repeated job adds none. Returns all rows' number."""
+    with Scratch(df.sparkSession) as scratch:
+        rows = scratch.keep(df.select(*table.schema.names))
+        table.append(rows.exceptAll(table.read()))
+        return rows.count()
 
 
 def _follows_key(table: Table, keys: Sequence[str]) -> bool:

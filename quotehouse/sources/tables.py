@@ -9,32 +9,38 @@ new ones are in place. So each write gets a folder of its own, which counts once
     quotes/load=00000002-replace/...    hides earlier loads of the partitions it holds
     quotes/load=00000003-rewrite/...    hides all earlier loads
 
-Nothing is deleted, so a job can read the partitions that it replaces and a failed job leaves
-the table as it was. A table has one writer at a time.
+Replaced loads stay in place, so a job can read the partitions that it replaces and a failed job
+leaves the table as it was. A write that would hide rows which it hasn't seen, or be hidden by one
+that hasn't seen it, is refused before its marker is made.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from quotehouse import schemas
-from quotehouse.functions.names import quoted
+from quotehouse.functions.names import column, quoted
 from quotehouse.operators.columns import enforce_contract
 from quotehouse.sources.files import Files
 
 _SCHEMA_FILE = "_schema.json"
+_ADDED_FILES = "_added-*.json"
 _COMMIT_MARKER = "_COMMITTED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FILES_PER_TASK = 4
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the same partitions. Nothing was committed, and the job can run again."""
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """A partition column that ``sql`` derives from the column ``source``. Its values must be few."""
@@ -75,6 +81,15 @@ class Load:
         """The partitions that the write covers."""
         return [_partition_of(folder) for folder in self.table.files.glob(f"{self.name}/*=*")]
 
+    @property
+    def hides(self) -> bool:
+        """Whether the write takes the place of earlier ones."""
+        return not self.name.endswith("-append")
+
+    def overlaps(self, other: Load) -> bool:
+        whole_table = self.table.partitioning is None or "-rewrite" in self.name + other.name
+        return whole_table or not set(self.partitions()).isdisjoint(other.partitions())
+
     def note(self) -> str:
         """The text that the writer left in the commit marker."""
         return self.table.files.read(f"{self.name}/{_COMMIT_MARKER}")
@@ -89,6 +104,8 @@ class Table:
         self.partitioning = partitioning
         self.files = Files(spark, path)
         self.path = self.files.root
+        self._last_read: set[str] | None = None
+        self._own_loads: set[str] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
@@ -98,14 +115,17 @@ class Table:
             raise ValueError(f"There is no table at {path}")
         declared = json.loads(files.read(_SCHEMA_FILE))
         partitioning = declared["partitioning"] and Partitioning(**declared["partitioning"])
-        return cls(spark, path, StructType.fromJson(declared["columns"]), partitioning)
+        columns = StructType.fromJson(declared["columns"]).fields + _added_columns(files)
+        return cls(spark, path, StructType(columns), partitioning)
 
     def exists(self) -> bool:
         return self.files.exists(_SCHEMA_FILE)
 
     def create(self) -> Table:
         """Create the table if it is absent. Raises if the folder holds anything else."""
-        declared = {"columns": self.schema.jsonValue(), "partitioning": self.partitioning and asdict(self.partitioning)}
+        added = _added_columns(self.files)
+        columns = StructType([field for field in self.schema if field not in added])
+        declared = {"columns": columns.jsonValue(), "partitioning": self.partitioning and asdict(self.partitioning)}
         if self.exists():
             if json.loads(self.files.read(_SCHEMA_FILE)) != declared:
                 raise ValueError(f"Table {self.path} was created with another schema")
@@ -115,6 +135,14 @@ class Table:
             self.files.create(_SCHEMA_FILE, json.dumps(declared, indent=1))
         return self
 
+    def widen(self, fields: Sequence[StructField]) -> Table:
+        """The table with further nullable columns. No stored row is rewritten; they read as null there."""
+        self.create()
+        if fields:
+            number = len(self.files.glob(_ADDED_FILES)) + 1
+            self.files.create(_ADDED_FILES.replace("*", f"{number:08d}"), StructType(list(fields)).json())
+        return Table.open(self.spark, self.path)
+
     def loads(self) -> list[str]:
         """The committed loads from the last rewrite on, oldest first."""
         committed = [_load_of(marker) for marker in self.files.glob(f"load=*/{_COMMIT_MARKER}")]
@@ -132,15 +160,16 @@ class Table:
         self, partitions: Collection[str] | None = None, loads: Collection[str] | None = None
     ) -> DataFrame:
         """The current rows, optionally only those of some partitions or loads."""
-        return self.scan(partitions, loads).select(*self.schema.names)
+        return self.scan(partitions, loads).select(*map(column, self.schema.names))
 
     def scan(
         self, partitions: Collection[str] | None = None, loads: Collection[str] | None = None
     ) -> DataFrame:
         """Like :meth:`read`, but with the partition column, on which filters prune folders."""
+        self._last_read = set(self.loads())
         folders = [
             f"{self.path}/{folder}"
-            for folder in self._current_folders()
+            for folder in self._current_folders(self._last_read)
             if (loads is None or _load_of(folder) in loads)
             and (partitions is None or _partition_of(folder) in partitions)
         ]
@@ -173,14 +202,20 @@ class Table:
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, clustered: bool = False
     ) -> Load:
-        """Make ``rows`` the content of the given partitions, or of the whole table."""
+        """Make ``rows`` the content of the given partitions, or of the whole table.
+
+        Raises :class:`ConcurrentWriteError` if they have had a load since this object last read the table.
+        """
+        lost = [field.name for field in _added_columns(self.files) if field.name not in rows.columns]
+        if lost:
+            raise ValueError(f"Rewriting {self.path} would lose its added columns: {', '.join(lost)}")
         if partitions is None:
             return self._write(rows, "rewrite", clustered)
         return self._write(rows, "replace", clustered, emptied=partitions)
 
     def compact(self, max_loads: int = 1) -> list[str]:
         """Merge each partition that is spread over more loads into one; return those partitions."""
-        spread = Counter(map(_partition_of, self._current_folders()))
+        spread = self.loads_per_partition()
         if self.partitioning is None:
             if len(spread) > max_loads:
                 self.replace(self.read())
@@ -190,15 +225,26 @@ class Table:
             self.replace(self.read(crowded), crowded)
         return crowded
 
+    def loads_per_partition(self) -> Counter[str]:
+        return Counter(map(_partition_of, self._current_folders(self.loads())))
+
     def obsolete_folders(self) -> list[str]:
         """Folders of failed and replaced loads, which may be deleted while no job is running."""
-        current = set(self._current_folders())
+        current = set(self._current_folders(self.loads()))
         return [f"{self.path}/{folder}" for folder in self._folders() if folder not in current]
 
+    def remove_own_obsolete_folders(self) -> None:
+        """Delete the obsolete folders that this very object wrote. Those of earlier runs are only ever listed."""
+        for path in self.obsolete_folders():
+            folder = path.removeprefix(f"{self.path}/")
+            if _load_of(folder) in self._own_loads:
+                self.files.delete(folder)
+
     def _write(
         self, rows: DataFrame, kind: str, clustered: bool, emptied: Collection[str] = (), note: str = ""
     ) -> Load:
         self.create()
+        seen = set(self.loads()) if self._last_read is None else self._last_read
         numbers = [int(name.split("=")[1].split("-")[0]) for name in self.files.glob("load=*")]
         load = f"load={max(numbers, default=0) + 1:08d}-{kind}"
         partition_names = [self.partitioning.name] if self.partitioning else []
@@ -213,24 +259,65 @@ class Table:
         written = Load(self, load)
         for partition in set(emptied).difference(written.partitions()):
             self.files.make_folder(f"{load}/{partition_names[0]}={partition}")
+        self._refuse_rivals(written, seen)
         self.files.create(f"{load}/{_COMMIT_MARKER}", note)
+        self._own_loads.add(load)
+        if kind != "append":
+            self._last_read = None
         return written
 
+    def _refuse_rivals(self, load: Load, seen: Collection[str]) -> None:
+        for other in (Load(self, name) for name in self.loads()):
+            hides_other = load.hides and other.name not in seen
+            if (hides_other or (other.hides and other.name > load.name)) and load.overlaps(other):
+                raise ConcurrentWriteError(f"{other.name} was committed to {self.path} while {load.name} was prepared")
+
     def _folders(self) -> list[str]:
         return self.files.glob(f"load=*/{self.partitioning.name}=*" if self.partitioning else "load=*")
 
-    def _current_folders(self) -> list[str]:
-        visible = set(self.loads())
+    def _current_folders(self, loads: Collection[str]) -> list[str]:
+        visible = set(loads)
         folders = [folder for folder in self._folders() if _load_of(folder) in visible]
         last_replace = {_partition_of(f): _load_of(f) for f in folders if "-replace/" in f}
         return [f for f in folders if _load_of(f) >= last_replace.get(_partition_of(f), "")]
 
 
+class MergingTable(Table):
+    """A table that takes changes as appends, and folds the rows of each key with ``combine`` when it is read.
+
+    So a change costs what it holds. A partition is rewritten only once it lies in more than
+    ``max_loads`` loads. ``combine`` must give the same for rows that are repeated or partly folded.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partitioning: Partitioning,
+        combine: Callable[[DataFrame], DataFrame],
+        max_loads: int = 64,
+    ):
+        super().__init__(spark, path, schema, partitioning)
+        self.combine, self.max_loads = combine, max_loads
+
+    def read(self, partitions: Collection[str] | None = None, loads: Collection[str] | None = None) -> DataFrame:
+        return self.combine(super().read(partitions, loads)).select(*self.schema.names)
+
+    def merge(self, rows: DataFrame) -> None:
+        self.append(self.combine(rows))
+        self.compact(self.max_loads)
+
+
 def quote_table(spark: SparkSession, path: str) -> Table:
     """The time-series table at ``path``, partitioned by the day of the snapshot."""
     return Table(spark, path, schemas.STORED_QUOTE, by_day())
 
 
+def _added_columns(files: Files) -> list[StructField]:
+    return [field for name in files.glob(_ADDED_FILES) for field in StructType.fromJson(json.loads(files.read(name)))]
+
+
 def _load_of(folder: str) -> str:
     return folder.split("/")[0]
 

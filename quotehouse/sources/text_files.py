@@ -15,12 +15,14 @@ from quotehouse.operators.numbering import number_in_order, sort_evenly
 
 
 def write_sorted(df: DataFrame, path: str, order_by: SortKeys) -> None:
-    """Write to a new folder whose files, taken in name order, hold the rows in ``order_by``."""
+    """Write to a new folder whose files, taken by part number, hold the rows in ``order_by``."""
     sort_evenly(df, order_by).write.json(path, ignoreNullFields=False)
 
 
 def read_in_file_order(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the files back, with ``position`` counting their lines from 1 in name order."""
+    """Read the files back, with ``position`` counting their lines from 1 by part number."""
     lines = spark.read.schema(schema).json(path, mode="FAILFAST")
-    split = F.struct("_metadata.file_name", "_metadata.file_block_start")
+    # Part numbers outgrow their five digits, so they are compared as numbers.
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("bigint")
+    split = F.struct(part.alias("part"), "_metadata.file_name", "_metadata.file_block_start")
     return number_in_order(lines, "position", piece=split)

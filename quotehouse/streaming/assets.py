@@ -1,7 +1,7 @@
 """Tables with one row per asset, kept current while responses land.
 
 Spark's state store holds each asset's winning record. A batch passes on only the assets that
-it mentions, and only their hash buckets of the table are rewritten.
+it mentions, and these are appended to a table that picks the winner again when it is read.
 """
 
 from __future__ import annotations
@@ -14,42 +14,37 @@ from quotehouse import schemas
 from quotehouse.operators.envelopes import identified_records
 from quotehouse.plans.feed.fields import landed_prices
 from quotehouse.sources.scratch import Scratch
-from quotehouse.sources.sinks import merge_into
-from quotehouse.sources.tables import Table, by_hash
+from quotehouse.sources.tables import MergingTable, by_hash
 from quotehouse.streaming.runner import run_stream
 
 CURRENT_PRICE = StructType(schemas.required(id=schemas.TEXT, quoted_at=schemas.STAMP, priceusd=schemas.DOUBLE))
 NEW_LISTING = StructType(schemas.required(id=schemas.TEXT, first_seen=schemas.STAMP, request_id=schemas.TEXT))
 
 
-def current_price_table(spark: SparkSession, path: str, buckets: int = 16) -> Table:
-    return Table(spark, path, CURRENT_PRICE, by_hash("id", buckets))
+def current_price_table(spark: SparkSession, path: str, buckets: int = 16) -> MergingTable:
+    return MergingTable(spark, path, CURRENT_PRICE, by_hash("id", buckets), _newest_prices)
 
 
-def listing_table(spark: SparkSession, path: str, buckets: int = 16) -> Table:
-    return Table(spark, path, NEW_LISTING, by_hash("id", buckets))
+def listing_table(spark: SparkSession, path: str, buckets: int = 16) -> MergingTable:
+    return MergingTable(spark, path, NEW_LISTING, by_hash("id", buckets), _first_sightings)
 
 
-def track_prices(responses: DataFrame, table: Table, checkpoint: str, every: str | None = None) -> None:
+def track_prices(responses: DataFrame, table: MergingTable, checkpoint: str, every: str | None = None) -> None:
     """Keep each asset's most recently fetched usable price, whenever its response lands."""
     prices = landed_prices(responses).where(F.col("priceusd").isNotNull()).withColumnRenamed("fetched_at", "quoted_at")
-
-    def upsert(changed: DataFrame, scratch: Scratch) -> None:
-        merge_into(scratch.keep(changed), table, _newest_prices)
-
-    run_stream(_newest_prices(prices), checkpoint, upsert, every, output_mode="update")
+    run_stream(_newest_prices(prices), checkpoint, lambda changed, _: table.merge(changed), every, output_mode="update")
 
 
 def track_listings(
-    responses: DataFrame, history: DataFrame, table: Table, checkpoint: str, every: str | None = None
+    responses: DataFrame, history: DataFrame, table: MergingTable, checkpoint: str, every: str | None = None
 ) -> None:
     """List the assets that the feed sends and ``history`` lacks, with their first sighting."""
     sightings = identified_records(responses).withColumnRenamed("fetched_at", "first_seen")
     with Scratch(table.spark) as run_scratch:
         known = run_scratch.keep(history.select("id").distinct())
 
-        def upsert(changed: DataFrame, scratch: Scratch) -> None:
-            merge_into(scratch.keep(changed.join(known, "id", "left_anti")), table, _first_sightings)
+        def upsert(changed: DataFrame, _: Scratch) -> None:
+            table.merge(changed.join(known, "id", "left_anti"))
 
         run_stream(_first_sightings(sightings), checkpoint, upsert, every, output_mode="update")
 

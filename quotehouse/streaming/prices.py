@@ -14,11 +14,10 @@ from quotehouse.functions.measures import is_positive
 from quotehouse.operators import timeline
 from quotehouse.operators.joins import skew_join
 from quotehouse.plans.series import usable_prices
-from quotehouse.schemas import DATE, DOUBLE, STAMP, TEXT
+from quotehouse.schemas import DATE, DOUBLE, LONG, STAMP, TEXT
 from quotehouse.sources.scratch import Scratch
-from quotehouse.sources.sinks import merge_into, replace_keys
-from quotehouse.sources.tables import Table, by_day, by_hash
-from quotehouse.streaming.runner import run_stream
+from quotehouse.sources.tables import MergingTable, Table, by_day, by_hash
+from quotehouse.streaming.runner import follow
 
 # The times of open and close are kept so that a bar can be merged with a later batch's.
 HOURLY_BAR = StructType(
@@ -30,22 +29,29 @@ PRICE = StructType(schemas.required(id=TEXT, timestamp=STAMP, priceusd=DOUBLE))
 PRICE_JUMP = StructType(
     schemas.required(id=TEXT, timestamp=STAMP, previous_at=STAMP, previous_price=DOUBLE, priceusd=DOUBLE, change=DOUBLE)
 )
-PRICED_DAYS = StructType(schemas.required(id=TEXT, days=ArrayType(DATE)))
+PRICED_DAYS = StructType(schemas.required(id=TEXT, version=LONG, days=ArrayType(DATE)))
 
 
-def bar_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, HOURLY_BAR, by_day("hour_start"))
+def bar_table(spark: SparkSession, path: str) -> MergingTable:
+    return MergingTable(spark, path, HOURLY_BAR, by_day("hour_start"), _merged_bars)
 
 
-def track_hourly_bars(quotes: DataFrame, table: Table, checkpoint: str, every: str | None = None) -> None:
+def track_hourly_bars(
+    quotes: Table | DataFrame, table: MergingTable, checkpoint: str, every: str | None = None
+) -> None:
     """Keep a bar per asset and clock hour. Merging a row into its bar twice changes nothing."""
-    single_bars = quotes.where(is_positive("priceusd")).select(
-        "id",
-        clock.floor_to("timestamp", timedelta(hours=1)).alias("hour_start"),
-        *(F.col("priceusd").alias(name) for name in ("open", "high", "low", "close")),
-        *(F.col("timestamp").alias(name) for name in ("opened_at", "closed_at")),
-    )
-    run_stream(single_bars, checkpoint, lambda batch, _: merge_into(batch, table, _merged_bars), every)
+
+    def apply(rows: DataFrame, replaced_days: list[str] | None, _: Scratch) -> None:
+        single_bars = rows.where(is_positive("priceusd")).select(
+            "id",
+            clock.floor_to("timestamp", timedelta(hours=1)).alias("hour_start"),
+            *(F.col("priceusd").alias(name) for name in ("open", "high", "low", "close")),
+            *(F.col("timestamp").alias(name) for name in ("opened_at", "closed_at")),
+        )
+        _clear(table, replaced_days)
+        table.merge(single_bars)
+
+    follow(quotes, checkpoint, apply, every)
 
 
 class PriceJumpTracker:
@@ -60,15 +66,38 @@ class PriceJumpTracker:
     def __init__(self, spark: SparkSession, folder: str, threshold: float = 0.2, buckets: int = 16):
         self.alerts = Table(spark, f"{folder}/alerts", PRICE_JUMP, by_day())
         self._prices = Table(spark, f"{folder}/prices", PRICE, by_day())
-        self._priced_days = Table(spark, f"{folder}/priced_days", PRICED_DAYS, by_hash("id", buckets))
+        self._priced_days = MergingTable(
+            spark, f"{folder}/priced_days", PRICED_DAYS, by_hash("id", buckets), _latest_lists
+        )
         self._threshold = threshold
 
-    def run(self, quotes: DataFrame, checkpoint: str, every: str | None = None) -> None:
-        run_stream(quotes.select(*PRICE.names).where(is_positive("priceusd")), checkpoint, self._apply, every)
+    def run(self, quotes: Table | DataFrame, checkpoint: str, every: str | None = None) -> None:
+        follow(quotes, checkpoint, self._apply, every)
+
+    def _apply(self, rows: DataFrame, replaced_days: list[str] | None, scratch: Scratch) -> None:
+        """The lists of days are stored last, so that a batch that is applied again finds the same days."""
+        _clear(self._prices, replaced_days)
+        batch = self._prices.append(rows.select(*PRICE.names).where(is_positive("priceusd"))).read()
+        assets = scratch.keep(self._changed_assets(batch, replaced_days))
+        self._renew_alerts(scratch.keep(_days_around(assets)))
+        self._priced_days.merge(assets.where("list_changed").select(*PRICED_DAYS.names))
+
+    def _changed_assets(self, batch: DataFrame, replaced_days: list[str] | None) -> DataFrame:
+        """The assets with ``changed_days``, which gained or lost prices, and the new list of their ``days``."""
+        arrived = batch.groupBy("id").agg(F.collect_set(clock.day_of()).alias("new_days"))
+        known = self._priced_days.read()
+        old, new = (F.coalesce(name, F.array()) for name in ("days", "new_days"))
+        lost = old if replaced_days is None else F.array_intersect(old, F.lit(replaced_days).cast("array<date>"))
+        days = F.array_sort(F.array_union(F.array_except(old, lost), new))
+        return arrived.join(known, "id", "left" if replaced_days == [] else "full").select(
+            "id",
+            (F.coalesce("version", F.lit(0)) + 1).alias("version"),
+            days.alias("days"),
+            F.array_union(lost, new).alias("changed_days"),
+            (days != old).alias("list_changed"),
+        )
 
-    def _apply(self, batch: DataFrame, scratch: Scratch) -> None:
-        self._prices.append(batch)
-        needed = scratch.keep(self._days_around(batch, scratch))
+    def _renew_alerts(self, needed: DataFrame) -> None:
         days = needed.groupBy(F.col("day").cast("string")).agg(F.bool_or("renew")).collect()
         read_days, renewed_days = [day for day, _ in days], [day for day, renew in days if renew]
 
@@ -87,27 +116,35 @@ class PriceJumpTracker:
         unaffected = skew_join(standing, needed.where("renew"), ["id", "day"], "left_anti").drop("day")
         self.alerts.replace(unaffected.unionByName(moves.where(F.abs("change") >= self._threshold)), renewed_days)
 
-    def _days_around(self, batch: DataFrame, scratch: Scratch) -> DataFrame:
-        """Record the batch's days, and return ``id, day, renew`` for them and the priced days beside them.
 
-        The alerts of a new price's day and of the next are renewed; the day before is only read.
-        """
-        arrived = batch.groupBy("id").agg(F.collect_set(clock.day_of()).alias("new_days"))
-        all_days = F.array_sort(F.array_union(F.coalesce("days", "new_days"), "new_days"))
-        assets = scratch.keep(arrived.join(self._priced_days.read(), "id", "left").withColumn("days", all_days))
-        replace_keys(assets, self._priced_days, ["id"])
-
-        place = F.array_position("days", F.col("new_day")).cast("int") - 1
-        around = [
-            F.struct(F.get("days", place + step).alias("day"), F.lit(step >= 0).alias("renew")) for step in (-1, 0, 1)
-        ]
-        return (
-            assets.withColumn("new_day", F.explode("new_days"))
-            .select("id", F.inline(F.array(*around)))
-            .where(F.col("day").isNotNull())
-            .groupBy("id", "day")
-            .agg(F.bool_or("renew").alias("renew"))
-        )
+def _days_around(assets: DataFrame) -> DataFrame:
+    """``id, day, renew`` for the changed days and the priced days beside them.
+
+    The alerts of a changed day and of the next are renewed; the day before is only read.
+    """
+    changed = F.col("changed_day")
+    before = F.array_max(F.filter("days", lambda day: day < changed))
+    after = F.array_min(F.filter("days", lambda day: day > changed))
+    around = [
+        F.struct(day.alias("day"), F.lit(renew).alias("renew"))
+        for day, renew in ((before, False), (changed, True), (after, True))
+    ]
+    return (
+        assets.withColumn("changed_day", F.explode("changed_days"))
+        .select("id", F.inline(F.array(*around)))
+        .where(F.col("day").isNotNull())
+        .groupBy("id", "day")
+        .agg(F.bool_or("renew").alias("renew"))
+    )
+
+
+def _clear(table: Table, days: list[str] | None) -> None:
+    if days != []:
+        table.replace(table.read([]), days)
+
+
+def _latest_lists(lists: DataFrame) -> DataFrame:
+    return lists.groupBy("id").agg(F.max("version").alias("version"), F.max_by("days", "version").alias("days"))
 
 
 def _merged_bars(bars: DataFrame) -> DataFrame:

@@ -41,14 +41,14 @@ def stream_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly price bars while quotes are appended; the final table."""
     table = prices.bar_table(spark, new_folder(spark, "hourly_bars"))
-    prices.track_hourly_bars(datasets.stream(spark, data_dir, "asset_quotes"), table, new_folder(spark, "progress"))
+    prices.track_hourly_bars(datasets.quote_source(spark, data_dir), table, new_folder(spark, "progress"))
     return table.read().drop("opened_at", "closed_at")
 
 
 def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on prices that move by a fifth or more; the final alerts."""
     tracker = prices.PriceJumpTracker(spark, new_folder(spark, "price_jumps"))
-    tracker.run(datasets.stream(spark, data_dir, "asset_quotes"), new_folder(spark, "progress"))
+    tracker.run(datasets.quote_source(spark, data_dir), new_folder(spark, "progress"))
     return tracker.alerts.read()
 
 

@@ -6,9 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from quotehouse.sources.files import Files
 from quotehouse.sources.scratch import Scratch
+from quotehouse.sources.tables import Load, Table
 
 BatchHandler = Callable[[DataFrame, Scratch], object]
+# Takes new rows and the partitions of which they are now the whole content; None stands for all.
+ChangeHandler = Callable[[DataFrame, list[str] | None, Scratch], object]
 
 
 def run_stream(
@@ -37,3 +41,36 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def follow(source: Table | DataFrame, checkpoint: str, apply: ChangeHandler, every: str | None = None) -> None:
+    """Like :func:`run_stream`, for a stream or for the committed loads of a table.
+
+    A table's appends arrive as new rows. Where a load has replaced partitions, their current rows
+    arrive instead, to take the place of what ``apply`` has made of them before.
+    """
+    if isinstance(source, DataFrame):
+        run_stream(source, checkpoint, lambda batch, scratch: apply(batch, [], scratch), every)
+        return
+    followed = Files(source.spark, f"{checkpoint}/followed")
+
+    def catch_up(_tick: DataFrame, scratch: Scratch) -> None:
+        done, committed = set(followed.glob("load=*")), source.loads()
+        new = [Load(source, name) for name in committed if name not in done]
+        replaced = sorted({partition for load in new if load.hides for partition in load.partitions()})
+        appended = {partition for load in new for partition in load.partitions()}.difference(replaced)
+        if any(load.name.endswith("-rewrite") for load in new):
+            apply(source.read(loads=committed), None, scratch)
+        elif new:
+            rows = source.read(appended, [load.name for load in new]).union(source.read(replaced, committed))
+            apply(rows, replaced, scratch)
+        for load in new:
+            followed.create(load.name)
+
+    # Spark's file source can't see commit markers, so the stream only sets the pace.
+    ticks = source.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    if every:
+        run_stream(ticks, f"{checkpoint}/ticks", catch_up, every)
+    else:
+        with Scratch(source.spark) as scratch:
+            catch_up(ticks, scratch)

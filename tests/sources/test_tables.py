@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotehouse import schemas
 from quotehouse.sources import sinks
-from quotehouse.sources.tables import Table, quote_table
+from quotehouse.sources.tables import ConcurrentWriteError, Table, quote_table
 from tests.support import frame, quote, quotes_of, rows_of
 
 DAY_ONE, DAY_TWO = "2025-01-01 10:00", "2025-01-02 10:00"
@@ -65,6 +65,37 @@ def test_compaction_merges_only_the_spread_partitions(spark, table):
     assert table.compact() == []
 
 
+def test_a_stale_replace_is_refused_unless_it_is_of_other_days(spark, table):
+    first_day, second_day = table.read(["2025-01-01"]), table.read(["2025-01-02"])
+    quote_table(spark, table.path).append(quotes_of(spark, [quote(DAY_ONE, "meanwhile", 3.0)]))
+    with pytest.raises(ConcurrentWriteError):
+        table.replace(first_day, ["2025-01-01"])
+    table.replace(second_day, ["2025-01-02"])
+    assert prices(table) == [("a", 1.0), ("b", 2.0), ("meanwhile", 3.0)]
+
+
+def test_an_append_that_a_compaction_overtakes_fails_instead_of_vanishing(spark, table, monkeypatch):
+    def compact_first(*arguments):
+        Table.open(spark, table.path).compact()
+        refuse_rivals(*arguments)
+
+    table.append(quotes_of(spark, [quote(DAY_ONE, "c", 3.0)]))
+    refuse_rivals = table._refuse_rivals
+    monkeypatch.setattr(table, "_refuse_rivals", compact_first)
+    with pytest.raises(ConcurrentWriteError):
+        table.append(quotes_of(spark, [quote(DAY_ONE, "overtaken", 4.0)]))
+    assert prices(table) == [("a", 1.0), ("b", 2.0), ("c", 3.0)]
+
+
+def test_only_a_table_s_own_merged_loads_are_removed(spark, table):
+    later = quote_table(spark, table.path)
+    later.append(quotes_of(spark, [quote(DAY_ONE, "c", 3.0)]))
+    later.compact()
+    later.remove_own_obsolete_folders()
+    assert later.obsolete_folders() == [f"{table.path}/load=00000001-append/snapshot_date=2025-01-01"]
+    assert prices(later) == [("a", 1.0), ("b", 2.0), ("c", 3.0)]
+
+
 def test_only_a_parallel_scan_in_day_order_is_written_without_a_shuffle(spark, table):
     def scan(tasks: int, day):
         return spark.range(0, 50_000, 1, tasks).select(F.date_from_unix_date(day.cast("int")).alias("timestamp"))

@@ -10,11 +10,11 @@ import pytest
 
 from quotehouse import jobs
 from quotehouse.plans.loading.records import quarantine_table
-from quotehouse.sources import datasets
+from quotehouse.sources import datasets, sinks
 from quotehouse.sources.tables import Table, quote_table
-from quotehouse.streaming import prices, sql
+from quotehouse.streaming import assets, prices, sql
 from tests import odd_tables
-from tests.support import assert_same, at, quote, record, response, rows_of, run_sql, write_part
+from tests.support import assert_same, at, frame, quote, quotes_of, record, response, rows_of, run_sql, write_part
 
 # Per live table, its SQL and the tables that arrive bit by bit.
 SUBJECTS = {
@@ -68,6 +68,49 @@ def test_a_late_price_withdraws_and_adds_alerts_days_away(spark, tmp_path):
     assert alerts_after((20, 200.0)) == [(100.0, 200.0), (200.0, 130.0)]
 
 
+def test_only_committed_and_current_quotes_are_followed(spark, tmp_path):
+    data = str(tmp_path / "data")
+    table = quote_table(spark, datasets.path_of(data, "asset_quotes"))
+
+    def watched() -> list[list[tuple]]:
+        with ThreadPoolExecutor(2) as pool:
+            bars, jumps = pool.map(lambda name: jobs.watch(spark, data, str(tmp_path / name), name), ["bars", "jumps"])
+        return [rows_of(bars.select("id", "high", "close")), rows_of(jumps.select("previous_price", "priceusd"))]
+
+    prices_by_time = {"2025-01-01 10:00": 1.0, "2025-01-01 10:30": 100.0, "2025-01-05": 1.02, "2025-01-09": 1.2}
+    table.append(quotes_of(spark, [quote(time, "a", price) for time, price in prices_by_time.items()]))
+    unfinished = f"{table.path}/load=00000002-append/snapshot_date=2025-01-01"
+    quotes_of(spark, [quote("2025-01-01", "uncommitted", 5.0)]).write.parquet(unfinished)
+    assert watched() == [[("a", 1.02, 1.02), ("a", 1.2, 1.2), ("a", 100.0, 100.0)], [(1.0, 100.0), (100.0, 1.02)]]
+
+    # A correction, an emptied day, and an append that a compaction merges before it is followed.
+    sinks.replace_keys(quotes_of(spark, [quote("2025-01-01 10:30", "a", 0.99)]), table, ["timestamp", "id"])
+    table.replace(quotes_of(spark, []), ["2025-01-05"])
+    table.append(quotes_of(spark, [quote("2025-01-01", "b", 2.0)]))
+    table.compact()
+    assert watched() == [[("a", 1.0, 0.99), ("a", 1.2, 1.2), ("b", 2.0, 2.0)], [(0.99, 1.2)]]
+
+    table.replace(table.read().where("id = 'b'"))
+    assert watched() == [[("b", 2.0, 2.0)], []]
+
+
+def test_a_small_batch_writes_only_what_it_holds(spark, tmp_path):
+    def prices_of(count: int, hour: int):
+        return frame(
+            spark, [(str(n), at(f"2025-01-01 {hour:02}:00"), hour + 1.0) for n in range(count)], assets.CURRENT_PRICE
+        )
+
+    table = assets.current_price_table(spark, str(tmp_path / "prices"))
+    table.merge(prices_of(5000, 0))
+    for hour in range(20, 0, -1):
+        table.merge(prices_of(3, hour))
+    assert spark.read.option("recursiveFileLookup", True).parquet(table.path).count() == 5000 + 20 * 3
+
+    table.compact()
+    assert table.scan().count() == 5000
+    assert rows_of(table.read().groupBy("priceusd").count()) == [(1.0, 4997), (21.0, 3)]
+
+
 def test_ingestion_survives_a_crash_a_late_response_and_a_lost_checkpoint(spark, tmp_path, monkeypatch):
     target, quarantine = str(tmp_path / "quotes"), str(tmp_path / "quarantine")
 
