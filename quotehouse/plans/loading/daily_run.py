@@ -4,28 +4,34 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotehouse import schedule, schemas
 from quotehouse.functions import clock
-from quotehouse.operators.envelopes import distinct_responses
+from quotehouse.operators.envelopes import READABLE_OUTCOMES, parse_envelopes
 from quotehouse.plans.loading.migration import set_up
 from quotehouse.plans.loading.records import quarantine_table
 from quotehouse.sources import datasets
-from quotehouse.sources.feed import Feed, land_responses
+from quotehouse.sources.feed import WAVE_SIZE, Feed, land_responses, landed_responses
 from quotehouse.streaming.ingest import ingest_incremental
 
+# Responses with one id must be exact copies, so a request that is fetched again gets a new one.
+RETRY_MARK = "#retry"
 
-def run_due(requests: DataFrame, feed: Feed, data_dir: str, now: datetime) -> DataFrame:
+
+def run_due(
+    requests: DataFrame, feed: Feed, data_dir: str, now: datetime, max_runs: int = 5, wave_size: int = WAVE_SIZE
+) -> DataFrame:
     """Bring ``data_dir`` up to date with every request that is due at the UTC time ``now``.
 
     Meant to be started by a scheduler at each local midnight. Requests of missed runs are still
     unlanded and are caught up; the feed knows only the present, so their quotes carry the time
-    of the call. Running again, also after a failure, neither calls nor loads anything twice.
+    of the call. A request without a usable answer is fetched again by the next runs, ``max_runs``
+    times in all. Running again, also after a failure, loads nothing twice.
 
-    Returns one row per run day with its ``requests``, how many were ``answered`` with status
-    200 or ``caught_up`` on a later day, and the entries that were ``quarantined``.
+    Returns one row per run day with its ``requests``, how many were ``answered`` usably, how many
+    of those were ``caught_up`` on a later day, and the entries that were ``quarantined``.
     """
     spark = requests.sparkSession
     table = set_up(spark, data_dir)
@@ -33,21 +39,36 @@ def run_due(requests: DataFrame, feed: Feed, data_dir: str, now: datetime) -> Da
     landing = datasets.path_of(data_dir, "api_responses")
 
     due = requests.where(F.col("scheduled_at") <= clock.stamp(now))
-    landed = land_responses(due, feed, landing)
+    tried = due.join(_calls_by_request(landed_responses(spark, landing)), "request_id", "left")
+    unanswered = tried.where(F.col("answered_at").isNull() & (F.coalesce("calls", F.lit(0)) < max_runs))
+    call_id = F.concat_ws(RETRY_MARK, "request_id", F.col("calls").cast("string"))
+    landed = land_responses(unanswered.withColumn("request_id", call_id).select(*due.columns), feed, landing, wave_size)
     responses = datasets.stream_parquet(spark, landing, schemas.RESPONSE)
     ingest_incremental(responses, table, quarantine, f"{data_dir}/_progress/asset_quotes")
 
-    calls = distinct_responses(landed.select("request_id", "fetched_at", "status"))
-    problems = quarantine.read().groupBy("request_id").count()
+    problems = quarantine.read().groupBy(_planned_id()).count()
     return (
         due.select("request_id", schedule.run_day().alias("run_day"))
-        .join(calls, "request_id", "left")
+        .join(_calls_by_request(landed), "request_id", "left")
         .join(problems, "request_id", "left")
         .groupBy("run_day")
         .agg(
             F.count("*").alias("requests"),
-            F.count_if(F.col("status") == 200).alias("answered"),
-            F.count_if(schedule.run_day("fetched_at") > F.col("run_day")).alias("caught_up"),
+            F.count("answered_at").alias("answered"),
+            F.count_if(schedule.run_day("answered_at") > F.col("run_day")).alias("caught_up"),
             F.coalesce(F.sum("count"), F.lit(0)).alias("quarantined"),
         )
     )
+
+
+def _planned_id() -> Column:
+    return F.regexp_replace("request_id", rf"{RETRY_MARK}\d+$", "").alias("request_id")
+
+
+def _calls_by_request(landed: DataFrame) -> DataFrame:
+    """Per planned request its ``calls``, and when one was first answered with status 200 and a readable body."""
+    usable = (F.col("status") == 200) & F.col("outcome").isin(*READABLE_OUTCOMES)
+    judged = parse_envelopes(landed.select("request_id", "fetched_at", "status", "body"), on_error="tag")
+    return judged.withColumn("call_id", F.col("request_id")).groupBy(_planned_id()).agg(
+        F.count_distinct("call_id").alias("calls"), F.min(F.when(usable, F.col("fetched_at"))).alias("answered_at")
+    )

@@ -20,19 +20,22 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotehouse import schemas
+from quotehouse.functions import clock
 from quotehouse.sources.datasets import read_parquet
 from quotehouse.sources.files import Files
+from quotehouse.sources.scratch import Scratch
 
 # Tasks get this module's code with their closure, so executors needn't have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 KEY_PLACEHOLDER = "{api_key}"
+WAVE_SIZE = 5_000
 LANDED = StructType(schemas.RESPONSE.fields + schemas.required(attempts=schemas.INT))
 
 _RETRIED_STATUSES = (408, 429, 500, 502, 503, 504)
@@ -120,19 +123,28 @@ def fetch_snapshots(requests: DataFrame, feed: Feed) -> DataFrame:
     return requests.repartition(tasks, "request_id").mapInArrow(fetch, LANDED)
 
 
-def land_responses(requests: DataFrame, feed: Feed, landing: str, waves: int = 1) -> DataFrame:
+def land_responses(requests: DataFrame, feed: Feed, landing: str, wave_size: int = WAVE_SIZE) -> DataFrame:
     """Fetch the requests that aren't in the folder ``landing`` yet, and return its content.
 
-    The requests are fetched in ``waves`` parts that land one after the other, which limits the
-    calls that are lost if the application stops.
+    The requests are fetched in waves of about ``wave_size`` that land one after the other, which
+    limits the calls that are lost if the application stops. ``landed_at`` is when a wave lands.
     """
     spark = requests.sparkSession
+    landed = landed_responses(spark, landing).select("request_id").distinct()
+    with Scratch(spark) as scratch:
+        waiting = scratch.keep(requests.join(landed, "request_id", "left_anti"))
+        waves = -(-waiting.count() // wave_size)
+        for wave in range(waves):
+            with Scratch(spark) as answers:
+                part = waiting.where(F.pmod(F.xxhash64("request_id"), F.lit(waves)) == wave)
+                fetched = answers.keep(fetch_snapshots(part, feed))
+                fetched.withColumn("landed_at", clock.stamp(_utc_now())).write.mode("append").parquet(landing)
+    return landed_responses(spark, landing)
+
+
+def landed_responses(spark: SparkSession, landing: str) -> DataFrame:
+    """What the folder ``landing`` holds; it is created if it is absent."""
     Files(spark, landing).make_folder()
-    landed = read_parquet(spark, landing, LANDED).select("request_id").distinct()
-    waiting = requests.join(landed, "request_id", "left_anti")
-    for wave in range(waves):
-        part = waiting.where(F.pmod(F.xxhash64("request_id"), F.lit(waves)) == wave)
-        fetch_snapshots(part, feed).write.mode("append").parquet(landing)
     return read_parquet(spark, landing, LANDED)
 
 

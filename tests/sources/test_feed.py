@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import sys
 from email.message import Message
 from pathlib import Path
 from urllib.error import HTTPError
@@ -76,10 +77,23 @@ def test_a_restart_fetches_only_what_has_not_landed(spark, tmp_path: Path):
     feed.land_responses(requests("a", "absent"), files, landing)
     for name in "abc":
         (tmp_path / f"{name}-secret").write_text("second")
-    landed = feed.land_responses(requests("a", "absent", "b", "c"), files, landing, waves=2)
+    landed = feed.land_responses(requests("a", "absent", "b", "c"), files, landing, wave_size=1)
     assert rows_of(landed.select("request_id", "status", "body")) == [
         ("a", 200, "first"),
         ("absent", None, None),
         ("b", 200, "second"),
         ("c", 200, "second"),
     ]
+
+
+def test_a_stop_keeps_the_waves_that_have_landed(spark, tmp_path: Path, monkeypatch):
+    def one_wave_only(requests, settings):
+        monkeypatch.setattr(feed, "fetch_snapshots", lambda *_: sys.exit("stopped"))
+        return fetch(requests, settings)
+
+    requests = frame(spark, [(str(n), f"file://{tmp_path}/absent") for n in range(20)], "request_id string, url string")
+    fetch, landing = feed.fetch_snapshots, str(tmp_path / "landing")
+    monkeypatch.setattr(feed, "fetch_snapshots", one_wave_only)
+    with pytest.raises(SystemExit):
+        feed.land_responses(requests, Feed(KEY, max_attempts=1, tasks=1), landing, wave_size=10)
+    assert 0 < feed.landed_responses(spark, landing).count() < 20
