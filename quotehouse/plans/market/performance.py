@@ -32,6 +32,29 @@ def rolling_statistics(quotes: DataFrame) -> DataFrame:
     )
 
 
+def momentum_results(quotes: DataFrame, lookbacks: tuple[int, ...] = (7, 14, 28)) -> DataFrame:
+    """Backtest holding an asset on the days after its close stood above that of ``lookback`` days before.
+
+    A day is tested if it has a plausible return and that older close. The growth of the rule stands
+    beside that of holding on all tested days. One shuffle by asset serves every lookback.
+    """
+    signals = [
+        F.struct(F.lit(days).alias("lookback"), (days_earlier("close") > days_earlier("close", days + 1)).alias("held"))
+        for days in lookbacks
+    ]
+    days = with_returns(daily_closes(quotes)).select("id", "day", "log_return", F.array(*signals).alias("signals"))
+    tested = days.select("id", "day", "log_return", F.inline("signals")).dropna(subset=["log_return", "held"])
+    held = F.col("held")
+    held_before = F.lag(held, 1, False).over(Window.partitionBy("id", "lookback").orderBy("day"))
+    return tested.withColumn("entered", held & ~held_before).groupBy("id", "lookback").agg(
+        F.count("*").cast("int").alias("tested_days"),
+        F.count_if(held).cast("int").alias("held_days"),
+        F.count_if("entered").cast("int").alias("entries"),
+        F.exp(F.sum(F.when(held, F.col("log_return")).otherwise(0.0))).alias("strategy_growth"),
+        F.exp(F.sum("log_return")).alias("baseline_growth"),
+    )
+
+
 def worst_drawdowns(quotes: DataFrame) -> DataFrame:
     """Each asset's deepest fall from an earlier peak: when it began, bottomed out and was made up."""
     close, day, worst = F.col("close"), F.col("day"), F.col("worst")

@@ -54,6 +54,11 @@ def rolling_price_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.rolling_statistics(datasets.quotes(spark, data_dir))
 
 
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a trend-following rule would have done on each asset, against holding it."""
+    return performance.momentum_results(datasets.quotes(spark, data_dir))
+
+
 def maximum_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's worst fall from a peak, and when it recovered."""
     return performance.worst_drawdowns(datasets.quotes(spark, data_dir))

@@ -219,3 +219,19 @@ passes AS (
 )
 SELECT day, id, raw_weight, weight FROM passes WHERE pass = 12
 """
+
+MOMENTUM_BACKTEST = f"""
+WITH {RETURNS},
+tested AS (
+    SELECT returns.id, lookback, log_return, before.close > older.close AS held,
+           lag(before.close > older.close, 1, false)
+               OVER (PARTITION BY returns.id, lookback ORDER BY returns.day) AS was_held
+    FROM (SELECT *, unnest([7, 14, 28]) AS lookback FROM returns) AS returns
+    JOIN closes AS before ON before.id = returns.id AND before.day = returns.day - 1
+    JOIN closes AS older ON older.id = returns.id AND older.day = returns.day - lookback - 1
+)
+SELECT id, lookback, CAST(count(*) AS INTEGER) AS tested_days, CAST(count(*) FILTER (held) AS INTEGER) AS held_days,
+       CAST(count(*) FILTER (held AND NOT was_held) AS INTEGER) AS entries,
+       exp(coalesce(sum(log_return) FILTER (held), 0)) AS strategy_growth, exp(sum(log_return)) AS baseline_growth
+FROM tested GROUP BY ALL
+"""
