@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
@@ -27,6 +27,7 @@ OPTION_HELP = {
     "from_handoff": "the source was written by the transform command",
     "history": "stored quotes to carry over",
     "jdbc_url": "JDBC address; user, password and class come from " + ", ".join(jobs.CONNECTION_VARIABLES.values()),
+    "keys": "comma-separated columns of the table's unique key",
     "landing": "folder for the raw responses",
     "limit": "most rows returned; 0 means all",
     "max_loads": "leave partitions alone that lie in no more loads than this",
@@ -36,17 +37,19 @@ OPTION_HELP = {
     "quarantine": "table for what is set aside, with the reason",
     "requests": "Parquet table of planned requests",
     "select": "comma-separated columns to read",
+    "since": "read only the quotes from this UTC time on; earlier days aren't opened",
     "source": "Parquet file or folder to read",
     "sql": "text of the query",
     "step": "the clean-up to apply",
     "strict": "store each response whole or refuse it whole",
     "subject": "the table to keep up to date",
-    "table": "name of the database table",
+    "table": "name of the database table, or SCHEMA.TABLE",
     "target": "folder to write to",
     "timeout": "seconds to wait for an answer",
+    "until": "read only the quotes before this UTC time; later days aren't opened",
     "url": f"the feed's address, with {{api_key}} where the value of {jobs.API_KEY_VARIABLE} goes",
     "value": "bind :NAME to a text value; may be repeated",
-    "waves": "land the responses in this many parts, so that a stop loses fewer calls",
+    "wave_size": "land the responses after about this many calls, so that a stop loses no more",
     "where": "a predicate on the result's columns",
 }
 
@@ -108,7 +111,7 @@ def _reading(hint: Any) -> dict[str, Any]:
         return {"choices": get_args(hint)}
     if get_origin(hint) is Mapping:
         return {"action": "append", "type": _assignment, "metavar": "NAME=TEXT"}
-    return {"type": date.fromisoformat if hint is date else hint}
+    return {"type": hint.fromisoformat if hint in (date, datetime) else hint}
 
 
 def _assignment(text: str) -> tuple[str, str]:

@@ -24,21 +24,18 @@ def sort_key(key: str) -> Column:
     Unless stated, null is the greatest value: last ascending and first descending, which is
     the reverse of Spark's default. NaN sorts above every number and text by its bytes.
     """
-    parts = _SORT_KEY.fullmatch(key.strip())
-    if parts is None:
-        raise ValueError(f"Expected 'column [asc|desc] [nulls first|last]', got {key!r}")
-    descending = (parts["direction"] or "").lower() == "desc"
-    nulls_first = parts["nulls"].lower() == "first" if parts["nulls"] else descending
-    value = column(parts["name"])
-    if descending:
-        return value.desc_nulls_first() if nulls_first else value.desc_nulls_last()
-    return value.asc_nulls_first() if nulls_first else value.asc_nulls_last()
+    return _ordered(*_parsed(key))
 
 
 def sort_keys(keys: SortKeys | None) -> list[Column]:
     """Keys given as a list or as one comma-separated text; blank keys are left out."""
+    return [_ordered(*key) for key in parse_sort_keys(keys)]
+
+
+def parse_sort_keys(keys: SortKeys | None) -> list[tuple[str, bool, bool]]:
+    """Each key's column, whether it descends, and whether nulls come first."""
     listed = keys.split(",") if isinstance(keys, str) else keys or ()
-    return [sort_key(key) for key in listed if key.strip()]
+    return [_parsed(key) for key in listed if key.strip()]
 
 
 def nulls_last_struct(names: Iterable[str]) -> Column:
@@ -47,3 +44,18 @@ def nulls_last_struct(names: Iterable[str]) -> Column:
     for name in names:
         fields += [column(name).isNull().alias(f"_{name}_is_null"), column(name)]
     return F.struct(*fields)
+
+
+def _parsed(key: str) -> tuple[str, bool, bool]:
+    parts = _SORT_KEY.fullmatch(key.strip())
+    if parts is None:
+        raise ValueError(f"Expected 'column [asc|desc] [nulls first|last]', got {key!r}")
+    descending = (parts["direction"] or "").lower() == "desc"
+    return parts["name"], descending, parts["nulls"].lower() == "first" if parts["nulls"] else descending
+
+
+def _ordered(name: str, descending: bool, nulls_first: bool) -> Column:
+    value = column(name)
+    if descending:
+        return value.desc_nulls_first() if nulls_first else value.desc_nulls_last()
+    return value.asc_nulls_first() if nulls_first else value.asc_nulls_last()

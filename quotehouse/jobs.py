@@ -13,15 +13,16 @@ from typing import Literal
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from quotehouse import catalog, schedule, schemas
-from quotehouse.operators.query import filter_rows, run_query
-from quotehouse.plans.loading import daily_run, handoff, inserts, migration, snapshots
+from quotehouse.operators.query import filter_rows, limit_rows, run_query, sort_rows
+from quotehouse.plans.loading import daily_run, handoff, inserts, migration, snapshots, widening
 from quotehouse.plans.loading.records import LoadReport, quarantine_table
 from quotehouse.plans.upkeep import corrections, in_place
 from quotehouse.plans.upkeep.export import export_history
 from quotehouse.sources import datasets, jdbc
-from quotehouse.sources.feed import Feed, land_responses
+from quotehouse.sources.feed import WAVE_SIZE, Feed, land_responses
 from quotehouse.sources.tables import Table, quote_table
 from quotehouse.streaming import assets, health, prices
 from quotehouse.streaming.ingest import ingest_incremental
@@ -48,6 +49,7 @@ def run_daily(
     url: str | None = None,
     requests: str | None = None,
     first_day: date = schedule.FIRST_DAY,
+    wave_size: int = WAVE_SIZE,
 ) -> DataFrame:
     """Fetch, land and load everything that is due: one call to a URL per day, or planned requests."""
     if (url is None) == (requests is None):
@@ -57,15 +59,20 @@ def run_daily(
         planned = datasets.read_parquet(spark, requests, schemas.REQUEST)
     else:
         planned = schedule.daily_requests(spark, url, first_day, now.astimezone(ZoneInfo(schedule.ZONE)).date())
-    return daily_run.run_due(planned, Feed(_api_key()), data, now.replace(tzinfo=None))
+    return daily_run.run_due(planned, Feed(_api_key()), data, now.replace(tzinfo=None), wave_size=wave_size)
 
 
 def fetch(
-    spark: SparkSession, requests: str, landing: str, timeout: float = 30.0, attempts: int = 4, waves: int = 1
+    spark: SparkSession,
+    requests: str,
+    landing: str,
+    timeout: float = 30.0,
+    attempts: int = 4,
+    wave_size: int = WAVE_SIZE,
 ) -> DataFrame:
     """Call the feed for every planned request that hasn't landed; count the responses by status."""
     feed = Feed(_api_key(), timeout=timeout, max_attempts=attempts)
-    landed = land_responses(datasets.read_parquet(spark, requests, schemas.REQUEST), feed, landing, waves)
+    landed = land_responses(datasets.read_parquet(spark, requests, schemas.REQUEST), feed, landing, wave_size)
     return landed.groupBy("status").count()
 
 
@@ -73,10 +80,15 @@ def load(spark: SparkSession, source: str, target: str, quarantine: str, strict:
     """Append the records of landed responses to a table."""
     responses, set_aside = _responses(spark, source), quarantine_table(spark, quarantine)
     if strict:
-        return snapshots.load_snapshots_strictly(responses, snapshots.traced_quote_table(spark, target), set_aside)
+        return snapshots.load_snapshots_strictly(responses, quote_table(spark, target), set_aside)
     return snapshots.load_snapshots(responses, quote_table(spark, target), set_aside)
 
 
+def load_widening(spark: SparkSession, source: str, target: str, quarantine: str) -> LoadReport:
+    """Append the records of landed responses to a table that gains a text column for each new field."""
+    return widening.load_widening(_responses(spark, source), quote_table(spark, target), quarantine)
+
+
 def load_database(
     spark: SparkSession, source: str, jdbc_url: str, table: str, quarantine: str, connections: int = 8
 ) -> LoadReport:
@@ -107,10 +119,23 @@ def transform(spark: SparkSession, source: str, target: str) -> LoadReport:
 
 
 def load_text(spark: SparkSession, source: str, target: str, quarantine: str, from_handoff: bool = False) -> LoadReport:
-    """Type staged text records, or those of a hand-off table, and append them to a table."""
-    key = handoff.HANDOFF_KEY if from_handoff else handoff.STAGED_KEY
-    records = handoff.handed_over(Table.open(spark, source)) if from_handoff else _staged(spark, source)
-    return handoff.load_text_records(records, handoff.keyed_quote_table(spark, target, key), quarantine, key)
+    """Type staged text records, or those of a hand-off table, and append them to the quote table."""
+    records, key = _text_records(spark, source, from_handoff)
+    return handoff.append_to_history(records, quote_table(spark, target), quarantine, key)
+
+
+def load_text_database(
+    spark: SparkSession,
+    source: str,
+    jdbc_url: str,
+    table: str,
+    quarantine: str,
+    from_handoff: bool = False,
+    connections: int = 8,
+) -> LoadReport:
+    """Type staged text records, or those of a hand-off table, and append them to a database's quote table."""
+    records, key = _text_records(spark, source, from_handoff)
+    return handoff.append_to_database(records, _database(jdbc_url, connections), table, quarantine, key)
 
 
 def publish(
@@ -126,6 +151,21 @@ def insert(spark: SparkSession, source: str, target: str, quarantine: str) -> st
     return f"Inserted {inserts.insert_calls(calls, quote_table(spark, target), quarantine).count()} rows"
 
 
+def insert_database(
+    spark: SparkSession,
+    source: str,
+    jdbc_url: str,
+    table: str,
+    quarantine: str,
+    keys: str = "timestamp, id",
+    connections: int = 8,
+) -> str:
+    """Insert calls that hold one list per column into a database table, skipping keys that it has."""
+    calls, database = datasets.read_parquet(spark, source, schemas.COLUMN_BATCH), _database(jdbc_url, connections)
+    unique = [name.strip() for name in keys.split(",")]
+    return f"Inserted {inserts.insert_calls_into_database(calls, database, table, quarantine, unique)} rows"
+
+
 def upsert(spark: SparkSession, source: str, target: str, quarantine: str) -> str:
     """Let staged text records replace the stored quotes with their time and asset."""
     winners = corrections.upsert_records(_staged(spark, source), Table.open(spark, target), quarantine)
@@ -176,10 +216,10 @@ def watch(
         assets.track_listings(stream("api_responses"), datasets.quotes(spark, data), table, checkpoint, every)
     elif subject == "bars":
         table = prices.bar_table(spark, state)
-        prices.track_hourly_bars(stream("asset_quotes"), table, checkpoint, every)
+        prices.track_hourly_bars(datasets.quote_source(spark, data, files_per_batch), table, checkpoint, every)
     elif subject == "jumps":
         jumps = prices.PriceJumpTracker(spark, state)
-        jumps.run(stream("asset_quotes"), checkpoint, every)
+        jumps.run(datasets.quote_source(spark, data, files_per_batch), checkpoint, every)
         table = jumps.alerts
     elif subject == "overdue":
         overdue = health.OverdueTracker(spark, state)
@@ -201,10 +241,16 @@ def query(
     where: str | None = None,
     order_by: str | None = None,
     limit: int | None = None,
+    since: datetime | None = None,
+    until: datetime | None = None,
 ) -> DataFrame:
     """Run SQL on the tables of a data folder, then filter, sort and limit its result."""
     for name in set(datasets.list_tables(spark, data)).intersection(datasets.SCHEMAS):
-        datasets.read(spark, data, name).createOrReplaceTempView(name)
+        if name == "asset_quotes":
+            rows = datasets.read_history_between(spark, datasets.path_of(data, name), since, until)
+        else:
+            rows = datasets.read(spark, data, name)
+        rows.createOrReplaceTempView(name)
     return run_query(spark, sql, value, where, order_by, limit, columns=column)
 
 
@@ -217,12 +263,27 @@ def scan(
     connections: int = 8,
     where: str | None = None,
     select: str | None = None,
+    order_by: str | None = None,
+    limit: int | None = None,
 ) -> DataFrame:
     """Read a database table or query in parallel. The database applies the filter and picks the columns."""
     rows = filter_rows(jdbc.scan_jdbc(spark, _database(jdbc_url, connections), table, sql, partition), where)
+    rows = limit_rows(sort_rows(rows, order_by), limit)
     return rows.select(*(name.strip() for name in select.split(","))) if select else rows
 
 
+def query_database(
+    spark: SparkSession,
+    jdbc_url: str,
+    sql: str,
+    where: str | None = None,
+    order_by: str | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """Have a database run SQL in its own dialect, filter, sort and limit the result, and send only that."""
+    return jdbc.query_database(spark, _database(jdbc_url, 1), sql, where, order_by, limit)
+
+
 def report(spark: SparkSession, data: str, name: str) -> DataFrame:
     """Run one of the listed reports, or try a listed job without changing the data folder."""
     known = catalog.all_queries()
@@ -246,5 +307,11 @@ def _responses(spark: SparkSession, source: str) -> DataFrame:
     return datasets.read_parquet(spark, source, schemas.RESPONSE)
 
 
+def _text_records(spark: SparkSession, source: str, from_handoff: bool) -> tuple[DataFrame, list[StructField]]:
+    if from_handoff:
+        return handoff.handed_over(Table.open(spark, source)), handoff.HANDOFF_KEY
+    return _staged(spark, source), handoff.STAGED_KEY
+
+
 def _staged(spark: SparkSession, source: str) -> DataFrame:
     return datasets.read_parquet(spark, source, schemas.STAGED_RECORD)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotehouse import schemas
-from quotehouse.plans.loading import handoff, inserts, migration, snapshots
+from quotehouse.plans.loading import handoff, inserts, migration, snapshots, widening
 from quotehouse.plans.loading.records import quarantine_table
 from quotehouse.sources import datasets, jdbc
 from quotehouse.sources.scratch import materialize, new_folder
+from quotehouse.sources.tables import Table
 
 
 def daily_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +59,36 @@ def load_staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def handoff_to_history_and_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand flat records over, then load them into a copy of the history and into a database; the added rows."""
+    handed, history = handoff.handoff_table(
+        spark, new_folder(spark, "handoff")
+    ), datasets.copy_of_quotes(spark, data_dir)
+    handoff.transform(datasets.responses(spark, data_dir), handed)
+    records, rejects = handoff.handed_over(handed), new_folder(spark, "rejects")
+    handoff.append_to_history(records, history, rejects, handoff.HANDOFF_KEY)
+    with jdbc.trial_table(spark, "quotes") as (database, table):
+        handoff.append_to_database(records, database, table, rejects, handoff.HANDOFF_KEY)
+        in_database = materialize(jdbc.scan_jdbc(spark, database, table, partition="index"))
+    in_history = history.read(loads=history.loads()[1:]).select(F.lit("history").alias("target"), "*")
+    return in_history.unionByName(in_database.withColumn("target", F.lit("database")))
+
+
+def mixed_loaders_one_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append to a copy of the history with the strict loader and then with the text loader; the whole table."""
+    history, refusals = datasets.copy_of_quotes(spark, data_dir), quarantine_table(spark, new_folder(spark, "refusals"))
+    snapshots.load_snapshots_strictly(datasets.responses(spark, data_dir), history, refusals)
+    handoff.append_to_history(datasets.staged_records(spark, data_dir), history, new_folder(spark, "rejects"))
+    return history.read().select("index", "timestamp", "id", "rank", "symbol", "name")
+
+
+def widen_table_for_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed responses into a copy of the history that gains a column per new field; how full each is."""
+    history = datasets.copy_of_quotes(spark, data_dir)
+    widening.load_widening(datasets.responses(spark, data_dir), history, new_folder(spark, "rejects"))
+    return widening.added_column_usage(Table.open(spark, history.path))
+
+
 def insert_column_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert lists of column values into a copy of the history; the rows that went in."""
     table = datasets.copy_of_quotes(spark, data_dir)

@@ -10,9 +10,10 @@ from quotehouse.plans.shared_sql import (
     as_double,
     as_integer,
     as_timestamp,
+    as_whole_part,
     without_nan,
 )
-from quotehouse.schemas import MEASURES
+from quotehouse.schemas import MEASURES, STORED_QUOTE
 
 DAILY_SNAPSHOT_LOAD = f"""
 WITH {TYPED_RECORDS}
@@ -83,6 +84,38 @@ HAVING count(DISTINCT field) = count(field)
 
 LOAD_STAGED_RECORDS = f"WITH {TYPED_STAGED} SELECT record_id, {QUOTE_LIST} FROM typed_staged WHERE lacks IS NULL"
 
+MIXED_LOADERS_ONE_TABLE = f"""
+WITH {TYPED_STAGED},
+stored AS (
+    SELECT index, timestamp, id, rank, symbol, name FROM asset_quotes
+    UNION ALL SELECT index, timestamp, id, rank, symbol, name FROM ({SNAPSHOT_LOAD_STRICT})
+)
+FROM stored
+UNION ALL (
+    SELECT row_number() OVER (ORDER BY record_id) + (SELECT coalesce(max(index), 0) FROM stored) AS place,
+           timestamp, id, rank, symbol, name
+    FROM typed_staged QUALIFY lacks IS NULL
+)
+"""
+
+WIDEN_TABLE_FOR_NEW_FIELDS = f"""
+WITH RECURSIVE {RECORD_LEAVES},
+named AS (
+    SELECT request_id, fetched_at, pos, lower(path) AS field, value ->> '$' AS text FROM leaves
+    WHERE NOT starts_with(lower(path), 'tokens.')
+),
+appended AS (
+    SELECT request_id, pos FROM named GROUP BY ALL
+    HAVING count(DISTINCT field) = count(field) AND count(text) FILTER (field IN ('id', 'symbol', 'name')) = 3
+       AND count({as_whole_part("text")}) FILTER (field = 'rank') = 1
+)
+SELECT field AS column_name, count(text) AS filled_rows,
+       (SELECT count(*) FROM asset_quotes) + (SELECT count(*) FROM appended) - count(text) AS null_rows,
+       min(fetched_at) FILTER (text IS NOT NULL) AS first_filled,
+       max(fetched_at) FILTER (text IS NOT NULL) AS last_filled
+FROM named JOIN appended USING (request_id, pos) WHERE field NOT IN {tuple(STORED_QUOTE.names)} GROUP BY field
+"""
+
 INSERT_COLUMN_BATCHES = f"""
 WITH {CALL_ROWS},
 cleaned AS (SELECT call_id, pos, {without_nan()} FROM call_rows),

@@ -49,7 +49,7 @@ def upsert_records(staged: DataFrame, table: Table, rejects_path: str) -> DataFr
     """Let the newest staged version of each quote replace all stored rows with its key.
 
     A corrected quote inherits the lowest index that it displaces and a new one gets the next
-    serial, so merging again leaves the same table. Returns the winners with ``rows_replaced``.
+    serial, so merging again leaves the same table. Returns them as stored, with ``rows_replaced``.
     """
     keys = list(QUOTE_KEY)
     typed = handoff.typed_text_records(staged)
@@ -69,5 +69,5 @@ def upsert_records(staged: DataFrame, table: Table, rejects_path: str) -> DataFr
             counted=F.col("kept_index").isNull(),
         )
     merged = numbered.withColumn("index", F.coalesce("kept_index", "new_index"))
-    replace_keys(merged, table, keys)
-    return merged.select(*schemas.QUOTE_COLUMNS, "rows_replaced")
+    written = replace_keys(merged, table, keys).read()
+    return written.join(merged.select(*keys, "rows_replaced"), keys).select(*schemas.QUOTE_COLUMNS, "rows_replaced")

@@ -14,7 +14,10 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from quotehouse.functions.ordering import SortKeys, parse_sort_keys
+from quotehouse.operators.query import sort_rows
 
 URL_SETTING = "spark.quotehouse.jdbc.url"
 
@@ -38,9 +41,13 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @property
+    def is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     def column_type(self, column: StructField) -> str:
         sql_type = _SQL_TYPES[column.dataType.simpleString()]
-        if sql_type == "TEXT" and self.url.startswith("jdbc:derby:"):
+        if sql_type == "TEXT" and self.is_derby:
             # Derby can't compare a CLOB, and Spark can't send it a null for a VARCHAR.
             sql_type = "CLOB" if column.nullable else "VARCHAR(32672)"
         return sql_type if column.nullable else f"{sql_type} NOT NULL"
@@ -76,9 +83,12 @@ class Transaction:
             rows.append(tuple(result.getObject(place + 1) for place in range(width)))
         return rows
 
-    def tables(self) -> list[str]:
-        """The names of the tables in the connection's schema."""
-        result = self._connection.getMetaData().getTables(None, self._connection.getSchema(), "%", None)
+    def has_schema(self, schema: str) -> bool:
+        return self._connection.getMetaData().getSchemas(None, schema).next()
+
+    def tables(self, schema: str = "") -> list[str]:
+        """The names of the tables in a schema, by default the connection's."""
+        result = self._connection.getMetaData().getTables(None, schema or self._connection.getSchema(), "%", None)
         names = []
         while result.next():
             if result.getString("TABLE_TYPE") in ("TABLE", "PARTITIONED TABLE"):
@@ -111,17 +121,22 @@ def create_table(
     serial: str | None = None,
     unique: Sequence[str] = (),
 ) -> None:
-    """Create the table if it is absent. The database fills the column ``serial`` itself."""
+    """Create the table, given as ``table`` or ``schema.table``, if absent. The database fills ``serial`` itself."""
     parts = [
         f"{_quoted(column.name)} {database.column_type(column)}"
         + (" GENERATED BY DEFAULT AS IDENTITY" if column.name == serial else "")
         for column in schema
     ]
+    lengths = {f"{name}_length": name for name in _padded_keys(database, schema, unique)}
+    parts += [f"{_quoted(own)} INTEGER GENERATED ALWAYS AS (LENGTH({_quoted(name)}))" for own, name in lengths.items()]
     if unique:
-        parts.append(f"UNIQUE ({_listed(unique)})")
+        parts.append(f"UNIQUE ({_listed([*unique, *lengths])})")
+    owner, _, name = table.rpartition(".")
     with Transaction(spark, database) as transaction:
-        if table not in transaction.tables():
-            transaction.execute(f"CREATE TABLE {_quoted(table)} ({', '.join(parts)})")
+        if owner and not transaction.has_schema(owner):
+            transaction.execute(f"CREATE SCHEMA {_quoted(owner)}")
+        if name not in transaction.tables(owner):
+            transaction.execute(f"CREATE TABLE {table_name(table)} ({', '.join(parts)})")
 
 
 def scan_jdbc(
@@ -138,12 +153,41 @@ def scan_jdbc(
     """
     if (table is None) == (query is None):
         raise ValueError("Give either a table or a query")
-    source = _quoted(table) if query is None else f"({query}) AS source"
+    source = table_name(table) if query is None else f"({query}) AS source"
     options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **database.options}
     ranges = _even_ranges(spark, database, source, _quoted(partition)) if partition else None
     return spark.read.jdbc(database.url, source, predicates=ranges, properties=options)
 
 
+def query_database(
+    spark: SparkSession,
+    database: Database,
+    sql: str,
+    where: str | None = None,
+    order_by: SortKeys | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """Have the database run ``sql`` and filter, order and limit its result, so that only those rows leave it.
+
+    ``sql`` and the predicate ``where`` are in the database's dialect. Null is the greatest value
+    unless a sort key says otherwise. A blank filter or order means none, as does a limit of 0.
+    """
+    if limit is not None and limit < 0:
+        raise ValueError(f"A row limit can't be negative, got {limit}")
+    keys = [
+        f"{_quoted(name)} {'DESC' if descending else 'ASC'} NULLS {'FIRST' if nulls_first else 'LAST'}"
+        for name, descending, nulls_first in parse_sort_keys(order_by)
+    ]
+    clauses = [
+        f"SELECT * FROM ({sql}) AS base",
+        f"WHERE {where}" if where and where.strip() else "",
+        f"ORDER BY {', '.join(keys)}" if keys and limit else "",
+        f"FETCH FIRST {limit:d} ROWS ONLY" if limit else "",
+    ]
+    # A subquery's order decides which rows it has, but not how they arrive.
+    return sort_rows(scan_jdbc(spark, database, query=" ".join(filter(None, clauses))), order_by)
+
+
 def append_jdbc(
     df: DataFrame, database: Database, table: str, atomic: bool = False, keys: Sequence[str] = ()
 ) -> int:
@@ -162,16 +206,19 @@ def append_jdbc(
         return expected
 
     names = _listed(df.columns)
-    same_key = " AND ".join(f"stored.{_quoted(key)} = sent.{_quoted(key)}" for key in keys)
-    unseen = f" WHERE NOT EXISTS (SELECT 1 FROM {_quoted(table)} AS stored WHERE {same_key})"
+    same_key = [f"stored.{key} = sent.{key}" for key in map(_quoted, keys)]
+    same_key += [
+        f"LENGTH(stored.{key}) = LENGTH(sent.{key})" for key in map(_quoted, _padded_keys(database, df.schema, keys))
+    ]
+    unseen = f" WHERE NOT EXISTS (SELECT 1 FROM {table_name(table)} AS stored WHERE {' AND '.join(same_key)})"
     for _ in range(_STAGING_ATTEMPTS):
         with _work_table(df.sparkSession, database, table, names) as work:
             _send(df, database, work)
             with Transaction(df.sparkSession, database) as transaction:
                 # A task that was lost after its commit has run again and left its rows twice.
-                if transaction.fetch(f"SELECT COUNT(*) FROM {_quoted(work)}") != [(expected,)]:
+                if transaction.fetch(f"SELECT COUNT(*) FROM {table_name(work)}") != [(expected,)]:
                     continue
-                publish = f"INSERT INTO {_quoted(table)} ({names}) SELECT {names} FROM {_quoted(work)} AS sent"
+                publish = f"INSERT INTO {table_name(table)} ({names}) SELECT {names} FROM {table_name(work)} AS sent"
                 return transaction.execute(publish + unseen if keys else publish)
     raise RuntimeError(f"Could not stage exactly {expected} rows for {table}")
 
@@ -203,23 +250,34 @@ def trial_table(spark: SparkSession, label: str) -> Iterator[tuple[Database, str
             jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
+def table_name(table: str) -> str:
+    """``table`` or ``schema.table``, quoted for a statement."""
+    return ".".join(map(_quoted, table.rsplit(".", 1)))
+
+
+def _padded_keys(database: Database, schema: StructType, keys: Sequence[str]) -> list[str]:
+    """The keys whose lengths must be compared too, because Derby takes ``'a'`` and ``'a '`` for equal."""
+    return [key for key in keys if database.is_derby and isinstance(schema[key].dataType, StringType)]
+
+
 def _send(df: DataFrame, database: Database, table: str) -> None:
     options = {"batchsize": "10000", "numPartitions": str(database.connections), **database.options}
-    df.write.jdbc(database.url, _quoted(table), mode="append", properties=options)
+    df.write.jdbc(database.url, table_name(table), mode="append", properties=options)
 
 
 @contextmanager
 def _work_table(spark: SparkSession, database: Database, like: str, names: str) -> Iterator[str]:
-    work = f"work_{uuid.uuid4().hex}"
+    owner, dot, _ = like.rpartition(".")
+    work = f"{owner}{dot}work_{uuid.uuid4().hex}"
     with Transaction(spark, database) as transaction:
         transaction.execute(
-            f"CREATE TABLE {_quoted(work)} AS SELECT {names} FROM {_quoted(like)} WITH NO DATA"
+            f"CREATE TABLE {table_name(work)} AS SELECT {names} FROM {table_name(like)} WITH NO DATA"
         )
     try:
         yield work
     finally:
         with Transaction(spark, database) as transaction:
-            transaction.execute(f"DROP TABLE {_quoted(work)}")
+            transaction.execute(f"DROP TABLE {table_name(work)}")
 
 
 def _even_ranges(spark: SparkSession, database: Database, source: str, column: str) -> list[str] | None:

@@ -57,4 +57,7 @@ def test_result(results, folders, name, folder):
 def test_only_open_ended_queries_lack_sql():
     estimates = {name for name in QUERIES if name.startswith("approx_")}
     learned = set(catalog.public_functions(catalog.SUBJECTS["models"]))
-    assert {name for name in QUERIES if not SQL.get(name)} == estimates | learned | {"snapshot_load_to_database"}
+    numbered_freely = {"snapshot_load_to_database", "handoff_to_history_and_database"}
+    columns_from_data = {"flatten_nested", "stamp_snapshot", "lowercase_columns", "drop_by_prefix"}
+    lacking = {name for name in QUERIES if not SQL.get(name)}
+    assert lacking == estimates | learned | numbered_freely | columns_from_data

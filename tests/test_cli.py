@@ -8,9 +8,9 @@ from datetime import date, timedelta
 
 import pytest
 
-from quotehouse import catalog, cli, jobs
+from quotehouse import catalog, cli, jobs, schemas
 from quotehouse.sources import datasets, jdbc
-from tests.support import quote, record, response, rows_of, write_part
+from tests.support import arrow_table, quote, record, response, rows_of, write_part
 
 
 @pytest.fixture
@@ -44,9 +44,27 @@ def test_set_up_load_repair_query_and_export(spark, tmp_path, run):
     assert spark.read.json(str(tmp_path / "export")).count() == 3
 
 
-def test_transform_then_load(run):
+def test_every_loader_reaches_the_one_history(spark, tmp_path, run):
+    history = "--target ~/data/asset_quotes.parquet"
+    run("setup --data ~/data")
     assert "loaded=2" in run("transform --source ~/api_responses.parquet --target ~/handoff")
-    assert "loaded=2" in run("load-text --from-handoff --source ~/handoff --target ~/typed --quarantine ~/bad")
+    assert "loaded=2" in run(f"load-text --from-handoff --source ~/handoff {history} --quarantine ~/bad")
+    write_part(tmp_path, "flawless", arrow_table([response("s", "2025-01-03", [record("c")])], schemas.RESPONSE))
+    assert "loaded=1" in run(f"load --strict --source ~/flawless.parquet {history} --quarantine ~/refused")
+    assert rows_of(datasets.quotes(spark, str(tmp_path / "data")).select("index", "id")) == [
+        (0, "c"),
+        (1, "a"),
+        (2, "b"),
+    ]
+    assert "2025-01-03" in run("report --data ~/data --name top_ten_per_day")
+
+    with jdbc.trial_table(spark, "quotes") as (database, table):
+        url, name = f"--jdbc-url {database.url}", f"market.{table}"
+        loaded = run(f"load-text-database --from-handoff --source ~/handoff {url} --table {name} --quarantine ~/bad")
+        assert "loaded=2" in loaded
+        sql = f"SELECT * FROM {jdbc.table_name(name)}"
+        run(f"query-database {url} --sql '{sql}' --order-by 'rank desc' --limit 1 --output ~/result")
+    assert rows_of(spark.read.parquet(str(tmp_path / "result")).select("id")) == [("b",)]
 
 
 def test_load_into_a_database_and_scan_it(spark, tmp_path, run):
@@ -54,7 +72,9 @@ def test_load_into_a_database_and_scan_it(spark, tmp_path, run):
         (tmp_path / "database.args").write_text(f"--jdbc-url\n{database.url}\n--table\n{table}\n--connections\n2")
         assert "loaded=2" in run("load-database @~/database.args --source ~/api_responses.parquet --quarantine ~/bad")
         run("scan @~/database.args --partition index --where 'rank > 1' --select 'id, rank' --output ~/result")
-    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [("b", 2)]
+        run("scan @~/database.args --order-by 'rank desc' --limit 1 --select 'id, rank' --output ~/last")
+    for result in ("result", "last"):
+        assert rows_of(spark.read.parquet(str(tmp_path / result))) == [("b", 2)]
 
 
 def test_the_daily_run_takes_its_key_from_the_environment(spark, tmp_path, run, monkeypatch):

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pytest
 
-from quotehouse import catalog
+from quotehouse import catalog, jobs
 from quotehouse.plans.loading.records import ingest_snapshots
 from quotehouse.sources import datasets
 from quotehouse.sources.tables import quote_table
@@ -51,3 +52,18 @@ def test_a_filter_on_the_day_prunes_folders(spark, tmp_path):
     table.append(quotes_of(spark, [quote("2025-01-01", "a", 1.0)]))
     plan = plan_of(table.scan().where("snapshot_date = '2025-01-01'"))
     assert re.search(r"PartitionFilters: \[[^\]]*snapshot_date", plan)
+
+
+def test_a_query_s_time_bounds_prune_folders(spark, tmp_path):
+    days = [quote(f"2025-01-0{day} 12:00", str(day), 1.0) for day in range(1, 5)]
+    quote_table(spark, datasets.path_of(tmp_path, "asset_quotes")).append(quotes_of(spark, days))
+    bounds = {"since": datetime(2025, 1, 2, 12), "until": datetime(2025, 1, 3, 12)}
+    result = jobs.query(spark, str(tmp_path), "SELECT id FROM asset_quotes", **bounds)
+    assert re.search(r"PartitionFilters: \[[^\]]*snapshot_date#\d+ >= 2025-01-02", plan_of(result))
+    assert [row.id for row in result.collect()] == ["2"]
+
+
+@pytest.mark.parametrize("name", ["cross_rates", "reported_rank_audit"])
+def test_nested_joins_do_not_multiply_the_plan(spark, odd_folder, name):
+    plan = plan_of(QUERIES[name](spark, odd_folder))
+    assert "asset_quotes" not in plan and plan.count("FileScan") <= 7 and plan.count("Exchange") <= 12
