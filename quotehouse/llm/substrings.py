@@ -44,12 +44,14 @@ def repeated_intervals(docs: DataFrame, window: int = 50) -> DataFrame:
     """``doc_id, first_word, n_words``: word intervals, which may overlap, that cover exactly the repeats.
 
     A word is a repeat if it lies in ``window`` consecutive words that also occur in a document with
-    a smaller ``doc_id``. Repeats within one document don't count.
+    a smaller ``doc_id``. Repeats within one document don't count. ``docs`` is read twice and should
+    be a stored table, so that a task that runs again meets its rows in the same order.
     """
     texts = identified_texts(docs)
     stretches = texts.mapInArrow(partial(_list_stretches, window=window), "anchor long, doc_id long, stretch long")
     wanted = _shared(stretches).groupBy("doc_id").agg(F.collect_list("stretch").alias("stretches"))
-    candidates = texts.join(wanted.hint("shuffle_hash"), "doc_id")
+    # In a fixed order, a task that runs again combines the same windows as its lost attempt did.
+    candidates = texts.join(wanted.hint("shuffle_hash"), "doc_id").sortWithinPartitions("doc_id")
     passages = candidates.mapInArrow(partial(_cut_passages, window=window), _PASSAGES)
     sharded = passages.repartition(shuffle_tasks(docs), "route").sortWithinPartitions("route")
     return sharded.mapInArrow(partial(_search_shards, window=window), "doc_id long, first_word int, n_words int")
