@@ -153,8 +153,10 @@ def _inverse_document_frequencies(usable: DataFrame) -> np.ndarray:
 def _sample(usable: DataFrame, size: int) -> DataFrame:
     """Choose by the hashes alone, then fetch the texts, so that no other text is shuffled."""
     drawn = usable.withColumn("draw", F.xxhash64("text"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = drawn.select("lang", "draw").distinct().withColumn("turn", turn).where(F.col("turn") <= size)
+    # Spark cuts a group down before the shuffle only to 1000 rows or fewer, so a language gets several.
+    lanes = -(-size // 1000)
+    turn = F.row_number().over(Window.partitionBy("lang", F.pmod("draw", F.lit(lanes))).orderBy("draw"))
+    ranked = drawn.select("lang", "draw").distinct().withColumn("turn", turn).where(F.col("turn") <= min(size, 1000))
     chosen = F.broadcast(ranked.orderBy("turn", "draw", "lang").limit(size))
     return drawn.join(chosen, ["lang", "draw"], "left_semi").dropDuplicates(["lang", "draw"])
 

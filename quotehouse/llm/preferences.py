@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quotehouse.llm.batches import bounds_of, lists, runs
 from quotehouse.llm.tokenizing import BATCH_BYTES, Encoder
+from quotehouse.operators.joins import skew_join
 
 _SIDES = ("chosen", "rejected")
 _FORMATTED = (
@@ -56,10 +57,14 @@ def format_preferences(
     in further parts that are to be joined in order, so that no conversation has to fit in one task.
 
     A null role or text is empty. Rows without ``conv_id`` or ``turn`` are left out. Of rows that
-    repeat a turn, the least by role and text counts.
+    repeat a turn, one counts, the same on both sides if they have the same to choose from.
     """
-    both = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"), allowMissingColumns=True)
-    aligned = both.groupBy("conv_id", "turn").agg(*(F.min(side).alias(side) for side in _SIDES))
+    both = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
+    is_chosen, digest = F.col("side") == "chosen", F.col("said.digest")
+    # The fork is found on digests, so that the texts are shuffled only to be put together.
+    aligned = both.groupBy("conv_id", "turn").agg(
+        *(F.min(F.when(F.col("side") == side, digest)).alias(side) for side in _SIDES)
+    )
     forks = aligned.groupBy("conv_id").agg(
         F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn"))).alias("fork"),
         F.least(*(F.max(F.when(F.col(side).isNotNull(), F.col("turn"))) for side in _SIDES)).alias("shorter_end"),
@@ -71,27 +76,31 @@ def format_preferences(
         .otherwise("one_sided")
     )
     in_prompt = F.coalesce(F.col("turn") < F.col("fork"), F.lit(True))
-    parts = (
-        aligned.join(forks, "conv_id")
-        .groupBy("conv_id", F.floor(F.col("turn") / part_turns).alias("part"), status.alias("status"))
-        .agg(
-            _in_order(in_prompt, "chosen").alias("prompt"),
-            *(_in_order(~in_prompt, side).alias(side) for side in _SIDES),
-        )
+    placed = skew_join(both, forks, ["conv_id"]).where(is_chosen | ~in_prompt)
+    parts = placed.groupBy("conv_id", F.floor(F.col("turn") / part_turns).alias("part"), status.alias("status")).agg(
+        _in_order(in_prompt).alias("prompt"),
+        _in_order(~in_prompt & is_chosen).alias("chosen"),
+        _in_order(~is_chosen).alias("rejected"),
     )
     render = partial(_render, template=template, encoder=Encoder(chosen.sparkSession, tokenizer_path))
     return parts.mapInArrow(render, _FORMATTED)
 
 
 def _turns(conversations: DataFrame, side: str) -> DataFrame:
-    said = F.struct(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")))
-    numbered = conversations.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), said.alias(side))
-    return numbered.dropna(subset=["conv_id", "turn"])
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    digest = F.unhex(F.sha2(F.concat(F.sha2(role, 256), text), 256)).alias("digest")
+    conv_id, turn = (F.col(name).cast("long").alias(name) for name in ("conv_id", "turn"))
+    said = F.struct(turn, digest, role, text).alias("said")
+    return conversations.select(conv_id, turn, F.lit(side).alias("side"), said).dropna(subset=["conv_id", "turn"])
+
+
+def _in_order(wanted: Column) -> Column:
+    """Aggregate: the wanted turns by number, and of several with one number that with the least digest."""
 
+    def first_of_each(turns: Column) -> Column:
+        return F.filter(turns, lambda said, at: ~F.get(turns, at - 1)["turn"].eqNullSafe(said["turn"]))
 
-def _in_order(wanted: Column, side: str) -> Column:
-    turn = F.when(wanted & F.col(side).isNotNull(), F.struct("turn", f"{side}.role", f"{side}.text"))
-    return F.array_sort(F.collect_list(turn))
+    return F.transform(F.array(F.array_sort(F.collect_set(F.when(wanted, F.col("said"))))), first_of_each)[0]
 
 
 def _render(batches: Iterator[pa.RecordBatch], template: ChatTemplate, encoder: Encoder) -> Iterator[pa.RecordBatch]:

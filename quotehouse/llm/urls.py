@@ -5,7 +5,8 @@ wildcards. Then, level by level, siblings merge into the wildcard ``*`` unless t
 pages differs significantly from that of the other siblings. A leaf is a template, and it is
 rejected if its smoothed share of bad pages reaches a threshold. Explicit rules come first.
 
-The tree is grown on counts per host and path shape, so a large host is many small rows.
+The tree is grown on counts per host and path shape, so a large host is many small rows. Totals
+are stored before they are joined back, which lets Spark split the join of a crowded node.
 """
 
 from __future__ import annotations
@@ -86,7 +87,7 @@ def judge_urls(
 
     purity = (F.sum("bad") + prior_weight * (bad or 0) / (labelled or 1)) / (F.sum("labelled") + prior_weight)
     templates = shapes.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), purity.alias("purity"))
-    judged = shapes.select("host", "shape", "template").join(templates, ["host", "template"])
+    judged = shapes.select("host", "shape", "template").join(materialize(templates), ["host", "template"])
     rule, impure = _longest_rule(rules), (F.col("labelled") > 0) & (F.col("purity") >= min_purity)
     verdict = F.coalesce(rule["verdict"], F.when(impure, "block").otherwise("allow"))
     return shaped.drop("bad").join(judged, ["host", "shape"]).select(
@@ -120,7 +121,7 @@ def _grow(shapes: DataFrame, level: int, z_score: float, min_labelled: int) -> D
     n, k, all_n, all_k = (F.col(name).cast("double") for name in ("n", "k", "all_n", "all_k"))
     # The squared z statistic of a branch against its siblings, multiplied out so that nothing divides by zero.
     differs = all_n * (k * all_n - all_k * n) ** 2 > z_score**2 * n * (all_n - n) * all_k * (all_n - all_k)
-    apart = branches.join(parents, node).where((F.col("branches") == 1) | (differs & (n >= min_labelled)))
+    apart = branches.join(materialize(parents), node).where((F.col("branches") == 1) | (differs & (n >= min_labelled)))
     named = shapes.join(apart.select(*node, "segment", F.col("segment").alias("own")), [*node, "segment"], "left")
     step = F.when(F.col("segment").isNotNull(), F.coalesce("own", F.lit(WILDCARD)))
     return named.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "own")
