@@ -9,6 +9,8 @@ candidates. No step lists the pairs of a bucket:
 2. Each candidate is compared with the first member of its buckets, which settles most classes.
 3. Where a bucket still holds several classes, its members are compared across classes in tiles of
    bounded size, and a tile reports only the links that join classes.
+
+Aggregates are stored before they are joined back, which lets Spark split the join of a large group.
 """
 
 from __future__ import annotations
@@ -84,23 +86,23 @@ def near_duplicate_classes(
     sketches = materialize(
         texts.mapInArrow(sketch, "doc_id long, n_shingles long, fingerprint binary, keys array<long>")
     )
-    filled = sketches.where(F.col("n_shingles") > 0)
-    first_copies = filled.groupBy("fingerprint").agg(F.min("doc_id").alias("first_copy"))
+    copies = sketches.where(F.col("n_shingles") > 0).groupBy("fingerprint")
+    distinct = materialize(copies.agg(F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys")))
 
     with Scratch(docs.sparkSession) as scratch:
-        distinct = filled.join(first_copies.select(F.col("first_copy").alias("doc_id")), "doc_id", "left_semi")
-        members = scratch.keep(_shared_buckets(distinct))
+        members = scratch.keep(_shared_buckets(distinct, scratch))
         keys = members.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
         with_sets = texts.join(keys.hint("shuffle_hash"), "doc_id").mapInArrow(
             partial(_with_sets, size=shingle_words), "doc_id long, keys array<long>, shingles array<long>"
         )
         sets = scratch.keep(with_sets)
         roots = connected_components(scratch.keep(_links_to_leaders(members, sets, min_percent)))
-        cells = scratch.keep(_unsettled_cells(members, roots))
+        cells = scratch.keep(_unsettled_cells(members, roots, scratch))
         if not cells.isEmpty():
-            joining = scratch.keep(_links_across_classes(cells, sets, min_percent, block_shingles))
+            joining = scratch.keep(_links_across_classes(cells, sets, min_percent, block_shingles, scratch))
             roots = roots if joining.isEmpty() else connected_components(roots.union(joining))
 
+    first_copies = distinct.select("fingerprint", F.col("doc_id").alias("first_copy"))
     own = sketches.drop("keys").join(first_copies, "fingerprint", "left")
     own = own.withColumn("node", F.coalesce("first_copy", "doc_id")).join(roots, "node", "left")
     component = F.coalesce("parent", "node")
@@ -119,11 +121,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     return once.select(*map(column, docs.columns))
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
+def _shared_buckets(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     """``key, doc_id, leader`` for the buckets with several members; the leader is the least of them."""
     entries = sketches.select(F.explode("keys").alias("key"), "doc_id")
     buckets = entries.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    return entries.join(buckets.where(F.col("leader") < F.col("last")).drop("last").hint("shuffle_hash"), "key")
+    shared = scratch.keep(buckets.where(F.col("leader") < F.col("last")).drop("last"))
+    return entries.join(shared.hint("shuffle_hash"), "key")
 
 
 def _links_to_leaders(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -134,12 +137,11 @@ def _links_to_leaders(members: DataFrame, sets: DataFrame, min_percent: int) ->
     theirs = sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("theirs"))
     pairs = own.select("doc_id", "shingles", F.explode("leaders").alias("leader")).join(theirs, "leader")
     common = F.size(F.array_intersect("shingles", "theirs")).cast("long")
-    return pairs.where(
-        _similar(common, F.size("shingles").cast("long") + F.size("theirs"), min_percent)
-    ).select("doc_id", "leader")
+    sizes = F.size("shingles").cast("long") + F.size("theirs")
+    return pairs.where(_similar(common, sizes, min_percent)).select("doc_id", "leader")
 
 
-def _unsettled_cells(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _unsettled_cells(members: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
     """``cell, doc_id, root`` for the members of buckets with several classes, pooled by their least class.
 
     Any two candidates that aren't known to be connected meet in a cell, and the many buckets that
@@ -148,15 +150,16 @@ def _unsettled_cells(members: DataFrame, roots: DataFrame) -> DataFrame:
     labelled = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.select("key", "doc_id", F.coalesce("parent", "doc_id").alias("root"))
     buckets = labelled.groupBy("key").agg(F.min("root").alias("cell"), F.max("root").alias("last"))
-    return labelled.join(buckets.where(F.col("cell") < F.col("last")), "key").select(
-        "cell", "doc_id", "root"
-    ).distinct()
+    unsettled = scratch.keep(buckets.where(F.col("cell") < F.col("last")))
+    return labelled.join(unsettled, "key").select("cell", "doc_id", "root").distinct()
 
 
-def _links_across_classes(cells: DataFrame, sets: DataFrame, min_percent: int, block_shingles: int) -> DataFrame:
+def _links_across_classes(
+    cells: DataFrame, sets: DataFrame, min_percent: int, block_shingles: int, scratch: Scratch
+) -> DataFrame:
     """Cut each cell into blocks and compare them in pairs, leaving out the pairs within its heaviest class."""
-    placed = cells.join(sets, "doc_id")
-    classes = placed.groupBy("cell", "root").agg(F.sum(F.size("shingles")).alias("load"))
+    sized = cells.join(sets.select("doc_id", F.size("shingles").alias("size")), "doc_id")
+    classes = sized.groupBy("cell", "root").agg(F.sum("size").alias("load"))
     loads = classes.groupBy("cell").agg(F.max(F.struct("load", "root")).alias("heaviest"), F.sum("load").alias("load"))
     plans = loads.select(
         "cell",
@@ -167,7 +170,8 @@ def _links_across_classes(cells: DataFrame, sets: DataFrame, min_percent: int, b
     inside, draw = F.col("root") == F.col("heaviest"), F.xxhash64("doc_id")
     block = F.when(inside, F.col("outer") + F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer"))
     partners = F.sequence(F.lit(0), F.col("outer") + F.when(inside, 0).otherwise(F.col("inner")) - 1)
-    copies = placed.join(plans, "cell").withColumn("block", block).withColumn("partner", F.explode(partners))
+    planned = cells.join(scratch.keep(plans), "cell").join(sets, "doc_id")
+    copies = planned.withColumn("block", block).withColumn("partner", F.explode(partners))
     tile = F.xxhash64("cell", F.least("block", "partner"), F.greatest("block", "partner"))
     tiles = copies.select(tile.alias("tile"), "block", "root", "keys", "shingles")
     gathered = tiles.repartition(shuffle_tasks(tiles), "tile").sortWithinPartitions("tile", "block")
