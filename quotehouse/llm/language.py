@@ -42,9 +42,8 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The likeliest language of each text of one slice, and its probability."""
         readable = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
-        names, best, score = [*self.languages, UNDETERMINED], np.full(
-            len(texts), len(self.languages)
-        ), np.zeros(len(texts))
+        names = [*self.languages, UNDETERMINED]
+        best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages and readable.any():
             features, values, bounds = _vectors(texts.filter(readable), self.idf)
             logits = [np.add.reduceat(row.take(features) * values, bounds[:-1]) for row in self.weights]

@@ -112,9 +112,8 @@ class _Layout:
 
     def shard_of(self, ids: np.ndarray, projections: np.ndarray) -> np.ndarray:
         cell = self.cells.leaf_of(projections)
-        return self.shards[cell] + (
-            mix(ids.astype(np.uint64)) >> np.uint64(1)
-        ).view(np.int64) % np.diff(self.shards)[cell]
+        draw = (mix(ids.astype(np.uint64)) >> np.uint64(1)).view(np.int64)
+        return self.shards[cell] + draw % np.diff(self.shards)[cell]
 
     def radius(self, score: float) -> float:
         """The squared projected distance past which a point as near as ``score`` is unlikely."""
@@ -284,9 +283,8 @@ class _Shard:
         for rows, distances, frontier in self._tree.nearest_first(self._projections, projection):
             rows = rows[(distances <= self._layout.radius(bound)) & (self._ids[rows] != own_id)]
             verified = np.einsum("ij,j->i", self._vectors[rows], vector) / (self._norms[rows] * norm)
-            ids, scores = np.append(ids, self._ids[rows[verified >= bound]]), np.append(
-                scores, verified[verified >= bound]
-            )
+            good = verified >= bound
+            ids, scores = np.append(ids, self._ids[rows[good]]), np.append(scores, verified[good])
             order = np.lexsort((ids, -scores))
             best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
             ids, scores = ids[best], scores[best]

@@ -51,11 +51,12 @@ class Schedule:
         """The round in which each queue sends its token with that number."""
         rounds = np.interp((token + 1) / self.weights[queue], self._times, self._rounds).astype(np.int64)
         rows = np.arange(len(queue))
-        while (
-            step := (self.sent(rounds + 1)[rows, queue] <= token) * 1 - (self.sent(rounds)[rows, queue] > token)
-        ).any():
-            rounds += step
-        return rounds
+        # Rounding can leave the estimate a round off, or several for a queue with a tiny quantum.
+        while True:
+            too_early, too_late = self.sent(rounds + 1)[rows, queue] <= token, self.sent(rounds)[rows, queue] > token
+            if not (too_early | too_late).any():
+                return rounds
+            rounds = rounds + too_early - too_late
 
     def turns(self, queue: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
         """Cut stretches of queues by round: each part's stretch, start in it, length and place in the output."""
@@ -110,9 +111,8 @@ def pack_mixture(
 def assemble_windows(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
     """``sequence_id, n_tokens, doc_ids, doc_offsets, ids``: each window's pieces in order, padded to ``window`` ids."""
     gathered = pieces.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), F.array_sort(
-            F.collect_list(F.struct("offset", "doc_id", "ids"))
-        ).alias("parts")
+        F.sum("length").alias("n_tokens"),
+        F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"),
     )
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return gathered.select(

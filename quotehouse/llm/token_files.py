@@ -209,6 +209,5 @@ def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
                     "ids": binaries(ids, bounds),
                 }
             )
-            ids, doc_ids, starts, done = ids[
-                bounds[-1] :
-            ], doc_ids[whole:], starts[whole:] - bounds[-1], done + bounds[-1]
+            ids, doc_ids, starts = ids[bounds[-1] :], doc_ids[whole:], starts[whole:] - bounds[-1]
+            done += bounds[-1]

@@ -48,9 +48,8 @@ class Encoder:
         pieces = binaries(data, cuts).dictionary_encode()
         encoded = pa.array(self._ids_of(pieces.dictionary.to_pylist()), pa.large_binary())
         id_bytes, piece_bounds = flat_bytes(encoded.take(pieces.indices))
-        ids, bounds = id_bytes.view(self.id_type), piece_bounds[
-            np.searchsorted(cuts, text_bounds)
-        ] // self.id_type.itemsize
+        ids = id_bytes.view(self.id_type)
+        bounds = piece_bounds[np.searchsorted(cuts, text_bounds)] // self.id_type.itemsize
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))

@@ -90,11 +90,9 @@ def judge_urls(
     judged = shapes.select("host", "shape", "template").join(materialize(templates), ["host", "template"])
     rule, impure = _longest_rule(rules), (F.col("labelled") > 0) & (F.col("purity") >= min_purity)
     verdict = F.coalesce(rule["verdict"], F.when(impure, "block").otherwise("allow"))
-    return shaped.drop("bad").join(judged, ["host", "shape"]).select(
-        "page_id", "host", "path", rule["name"].alias("rule"), verdict.alias(
-            "verdict"
-        ), "template", "labelled", "purity"
-    )
+    decision = rule["name"].alias("rule"), verdict.alias("verdict")
+    placed = shaped.drop("bad").join(judged, ["host", "shape"])
+    return placed.select("page_id", "host", "path", *decision, "template", "labelled", "purity")
 
 
 def _host_and_path(url: Column) -> tuple[Column, Column]:

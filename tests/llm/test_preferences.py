@@ -31,6 +31,7 @@ def formatted(spark, pairs):
     def side(index: int):
         rows = [(key, turn, *said) for key, sides in pairs.items() for turn, said in enumerate(sides[index])]
         rows = [*reversed(rows), *rows[:2], (None, 0, "bot", "no pair"), (1, None, "bot", "no turn")]
+        rows += [(7, 0, "user", text) for text in ("twice", "sent") if pairs]
         return frame(spark, rows, "conv_id long, turn long, role string, text string").withColumn("fork", F.lit(0))
 
     rows = format_preferences(side(0), side(1), tokenizer_file(TOKENIZER), TEMPLATE, part_turns=8).collect()
@@ -43,7 +44,8 @@ def found(spark):
 
 
 def test_the_prompt_is_the_longest_common_prefix(found):
-    assert {key: (row.status, row.prompt, row.chosen, row.rejected) for key, row in found.items() if key != (6, 0)} == {
+    shown = found.keys() - {(6, 0), (7, 0)}
+    assert {key: (row.status, row.prompt, row.chosen, row.rejected) for key, row in found.items() if key in shown} == {
         (1, 0): ("ok", "[user]Hi;[bot]Hello;[user]Sum?;", "[bot]Four;[user]Sure?;[bot]Yes;", "[bot]Five;[user]Sure?;"),
         (2, 0): ("identical", "[user]Hi;[bot]Hello;[user]Sum?;", "", ""),
         (3, 0): ("one_sided", "[user]Hi;", "[bot]Hello;[user]Sum?;", ""),
@@ -52,6 +54,7 @@ def test_the_prompt_is_the_longest_common_prefix(found):
         (6, 1): ("ok", "[bot]and;" * 2, "[bot]yes;", "[bot]no;"),
     }
     assert (found[6, 0].prompt_turns, found[6, 0].chosen) == (8, "")
+    assert (found[7, 0].status, found[7, 0].prompt_turns) == ("identical", 1)
 
 
 def test_ids_spell_the_texts_and_masks_cover_only_the_trained_role(found):

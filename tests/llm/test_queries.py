@@ -42,20 +42,17 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, tmp_path):
 
     def check(query) -> None:
         result = query(spark, str(tmp_path))
-        assert result.schema.simpleString().startswith(
-            f"struct<{COLUMNS[query]}"
-        ) and not result.collect(), query.__name__
+        assert result.schema.simpleString().startswith(f"struct<{COLUMNS[query]}"), query.__name__
+        assert not result.collect(), query.__name__
 
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(check, COLUMNS))
 
 
 @pytest.mark.parametrize(
-    "query", [
-        queries.repeated_passage_removal,
-        queries.benchmark_leaks,
-        queries.near_duplicate_documents,
-    ], ids=lambda q: q.__name__
+    "query",
+    [queries.repeated_passage_removal, queries.benchmark_leaks, queries.near_duplicate_documents],
+    ids=lambda query: query.__name__,
 )
 def test_against_sql(spark, query):
     with duckdb.connect() as connection:

@@ -59,15 +59,15 @@ def test_against_all_windows(spark, window):
     texts += [f"{prose(seed, 20)}\n{common}\t {prose(-seed, 9)}" for seed in range(10, 70)]
     texts += [f"{prose(seed, 20)} {' '.join(common.split()[:8])} {prose(seed // 2, 20)}" for seed in range(100, 140)]
     texts += [" ".join(chance.choices("ab", k=120)) for _ in range(30)]
+    texts += [f"{prose(seed, 5)} {'ha ho ' * 40}" for seed in range(200, 260)]
     texts += [prose(4, size) for size in (window - 1, window, window, window + 1)]
     rows = list(zip(chance.sample(range(-500, 500), len(texts)), texts))
     rows.append(rows[20])
 
     docs = documents(spark, [*rows, (None, common)])
     found = remove_repeats(docs, window, counts=True).collect()
-    assert sorted(
-        (row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in found
-    ) == kept_words(rows, window)
+    digests = [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in found]
+    assert sorted(digests) == kept_words(rows, window)
     assert all(row.text == dict(rows)[row.doc_id] for row in found if not row.n_removed)
     assert {row.cuts for row in found} == {"extra"}
 
