@@ -61,9 +61,8 @@ def load_staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def handoff_to_history_and_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand flat records over, then load them into a copy of the history and into a database; the added rows."""
-    handed, history = handoff.handoff_table(
-        spark, new_folder(spark, "handoff")
-    ), datasets.copy_of_quotes(spark, data_dir)
+    handed = handoff.handoff_table(spark, new_folder(spark, "handoff"))
+    history = datasets.copy_of_quotes(spark, data_dir)
     handoff.transform(datasets.responses(spark, data_dir), handed)
     records, rejects = handoff.handed_over(handed), new_folder(spark, "rejects")
     handoff.append_to_history(records, history, rejects, handoff.HANDOFF_KEY)
