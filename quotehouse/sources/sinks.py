@@ -101,6 +101,8 @@ def replace_keys(df: DataFrame, table: Table, keys: Sequence[str]) -> Load:
 
 def append_unlisted(df: DataFrame, table: Table) -> int:
     """Append the rows that the table doesn't list yet, so that a repeated job adds none. Returns all rows' number."""
+    if not table.loads():
+        return table.append(df).count()
     with Scratch(df.sparkSession) as scratch:
         rows = scratch.keep(df.select(*table.schema.names))
         table.append(rows.exceptAll(table.read()))

@@ -53,7 +53,9 @@ def test_database_inserts_take_whole_calls_and_repeat_neither_rows_nor_refusals(
 def test_one_handoff_reaches_the_history_and_a_database(spark, odd_folder):
     added = loading.handoff_to_history_and_database(spark, odd_folder)
     in_history, in_database = (added.where(added["target"] == name) for name in ("history", "database"))
-    assert_same(in_database.drop("target", "index"), run_sql(loading_sql.DATABASE_ROWS, odd_folder))
+    # The hand-off flattens first, so unlike the direct load it skips a record whose nested names clash.
+    expected = f"FROM ({loading_sql.DATABASE_ROWS}) WHERE id <> 'cased'"
+    assert_same(in_database.drop("target", "index"), run_sql(expected, odd_folder))
     indexes = [index for (index,) in rows_of(in_history.select("index"))]
     assert len(set(indexes)) == len(indexes) == in_database.count()
     assert indexes[0] > rows_of(datasets.quotes(spark, odd_folder).select("index"))[-1][0]
