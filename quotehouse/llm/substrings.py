@@ -54,6 +54,8 @@ def repeated_intervals(docs: DataFrame, window: int = 50) -> DataFrame:
     candidates = texts.join(wanted.hint("shuffle_hash"), "doc_id").sortWithinPartitions("doc_id")
     passages = candidates.mapInArrow(partial(_cut_passages, window=window), _PASSAGES)
     sharded = passages.repartition(shuffle_tasks(docs), "route").sortWithinPartitions("route")
+    # Spark's Arrow writer takes quadratic time over a long run of null lists.
+    sharded = sharded.withColumn("also_at", F.coalesce("also_at", F.array()))
     return sharded.mapInArrow(partial(_search_shards, window=window), "doc_id long, first_word int, n_words int")
 
 
