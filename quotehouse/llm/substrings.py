@@ -30,6 +30,7 @@ from quotehouse.llm.batches import binaries, bounded, bounds_of, lists, spans, s
 from quotehouse.llm.fm_index import FMIndex
 from quotehouse.llm.frames import identified_texts, shuffle_tasks, unused_name
 from quotehouse.llm.words import Words, gram_hashes
+from quotehouse.sources.scratch import materialize
 
 ANCHOR_WORDS = 6
 
@@ -49,7 +50,8 @@ def repeated_intervals(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     texts = identified_texts(docs)
     stretches = texts.mapInArrow(partial(_list_stretches, window=window), "anchor long, doc_id long, stretch long")
-    wanted = _shared(stretches).groupBy("doc_id").agg(F.collect_list("stretch").alias("stretches"))
+    # Stored, so that the shuffle of all anchors is neither kept nor needed again after a lost executor.
+    wanted = materialize(_shared(stretches).groupBy("doc_id").agg(F.collect_list("stretch").alias("stretches")))
     # In a fixed order, a task that runs again combines the same windows as its lost attempt did.
     candidates = texts.join(wanted.hint("shuffle_hash"), "doc_id").sortWithinPartitions("doc_id")
     passages = candidates.mapInArrow(partial(_cut_passages, window=window), _PASSAGES)
@@ -94,20 +96,32 @@ def _shared(stretches: DataFrame) -> DataFrame:
     return stretches.select("doc_id", marked.alias("stretch"), shared.alias("shared")).where("shared").drop("shared")
 
 
-def _anchors(hashes: np.ndarray, window: int) -> np.ndarray:
-    """The anchor of the window that starts at each word; meaningless where none fits."""
-    size = min(ANCHOR_WORDS, window)
-    least, covered, wanted = gram_hashes(hashes, size), 1, window - size + 1
-    while covered < wanted:
-        reach = min(covered, wanted - covered)
+def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
+    least, covered = values.copy(), 1
+    while covered < size:
+        reach = min(covered, size - covered)
         least[:-reach] = np.minimum(least[:-reach], least[reach:])
         covered += reach
+    return least
+
+
+def _anchors(hashes: np.ndarray, window: int) -> np.ndarray:
+    """The anchor of the window that starts at each word; meaningless where none fits.
+
+    Runs with their least word in the middle come first, then those with it at an end. Such runs
+    keep their distance, so the anchor changes less often (Groot Koerkamp, Liu and Pibiri, 2025).
+    """
+    size = min(ANCHOR_WORDS, window)
+    least_word = _sliding_minimum(hashes, size)
+    first, middle, last = (np.roll(hashes, -place) == least_word for place in (0, (size - 1) // 2, size - 1))
+    tier = (~middle).astype(np.uint64) << np.uint64(63) | (~(first | last)).astype(np.uint64) << np.uint64(62)
+    least = _sliding_minimum(tier | gram_hashes(hashes, size) >> np.uint64(2), window - size + 1)
     # The lowest bits of a minimum are still uniform, and 48 keep chance meetings rare.
     return (least & np.uint64((1 << 48) - 1)).view(np.int64)
 
 
 def _list_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """A stretch is one number: its first word, then 16 bits for its windows, then a bit for ``_FREQUENT``."""
+    """A stretch is one number: its first word, then 8 bits for its further windows, then a bit for ``_FREQUENT``."""
     for batch in bounded(batches, "text", _SLICE_BYTES):
         words = Words(batch["text"])
         windows = np.maximum(words.counts - window + 1, 0)
@@ -116,7 +130,7 @@ def _list_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
         # Text that repeats itself can keep one anchor for ever, so stretches also end at fixed places.
         firsts = np.flatnonzero(starts_run(row, anchor, (starts - words.bounds[row]) >> 8))
         anchor, row, count = anchor[firsts], row[firsts], np.diff(firsts, append=len(starts))
-        stretch = (starts[firsts] - words.bounds[row]) << 17 | count << 1
+        stretch = (starts[firsts] - words.bounds[row]) << 9 | (count - 1) << 1
 
         order = np.argsort(anchor, kind="stable")
         leads = starts_run(anchor[order])
@@ -135,7 +149,7 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         words = Words(batch["text"])
         stretch = batch["stretches"].flatten().to_numpy()
         row = np.repeat(np.arange(len(batch)), batch["stretches"].value_lengths().to_numpy())
-        first, count, frequent = words.bounds[row] + (stretch >> 17), stretch >> 1 & 0xFFFF, stretch & _FREQUENT > 0
+        first, count, frequent = words.bounds[row] + (stretch >> 9), (stretch >> 1 & 0xFF) + 1, stretch & _FREQUENT > 0
         fits = first + count + window - 1 <= words.bounds[row + 1]
         hashes, ids = words.hashes(), batch["doc_id"].to_numpy()
 
