@@ -197,10 +197,9 @@ def _fit_layout(
 
 
 def _search(indexed: DataFrame, routed: DataFrame, layout: Shared[_Layout], k: int) -> DataFrame:
-    together = indexed.union(routed).repartition(shuffle_tasks(indexed), "shard").sortWithinPartitions(
-        "shard", "is_query", "id"
-    )
-    return together.mapInArrow(partial(_search_shards, layout=layout, k=k), _FOUND)
+    together = indexed.union(routed).repartition(shuffle_tasks(indexed), "shard")
+    points_first = together.sortWithinPartitions("shard", "is_query", "id")
+    return points_first.mapInArrow(partial(_search_shards, layout=layout, k=k), _FOUND)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

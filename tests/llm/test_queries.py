@@ -76,3 +76,18 @@ def test_held_out_languages_are_right(spark):
     found = queries.document_languages(spark, sample_folder("sf0.001")).collect()
     assert [row.held_out for row in found] == [zlib.crc32(str(row.doc_id).encode()) % 4 == 2 for row in found]
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) >= 0.95
+
+
+def test_recall_of_the_nearest_embeddings(spark, record_property):
+    table = pq.read_table(f"{sample_folder('sf0.1')}/embeddings.parquet").sort_by("vec_id")
+    ids, vectors = table["vec_id"].to_numpy(), np.array(table["embedding"].to_pylist())
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = {
+        (query, other)
+        for query, unit in zip(ids, units)
+        if query % 50 == 0
+        for other in ids[np.argsort(np.where(ids == query, 2, -(units @ unit)), kind="stable")[:5]]
+    }
+    found = {(row.query_id, row.vec_id) for row in queries.nearest_embeddings(spark, sample_folder("sf0.1")).collect()}
+    record_property("recall", len(found & nearest) / len(nearest))
+    assert len(found) == len(nearest) and len(found & nearest) >= 0.95 * len(nearest)
