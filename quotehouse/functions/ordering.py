@@ -18,17 +18,13 @@ _SORT_KEY = re.compile(
 )
 
 
-def sort_key(key: str) -> Column:
-    """One key, written ``column [asc|desc] [nulls first|last]``.
+def sort_keys(keys: SortKeys | None) -> list[Column]:
+    """Keys written ``column [asc|desc] [nulls first|last]``, as a list or as one comma-separated text.
 
     Unless stated, null is the greatest value: last ascending and first descending, which is
-    the reverse of Spark's default. NaN sorts above every number and text by its bytes.
+    the reverse of Spark's default. NaN sorts above every number and text by its bytes. Blank
+    keys are left out.
     """
-    return _ordered(*_parsed(key))
-
-
-def sort_keys(keys: SortKeys | None) -> list[Column]:
-    """Keys given as a list or as one comma-separated text; blank keys are left out."""
     return [_ordered(*key) for key in parse_sort_keys(keys)]
 
 

@@ -12,7 +12,7 @@ from quotehouse import jobs
 from quotehouse.plans.loading.records import quarantine_table
 from quotehouse.sources import datasets, sinks
 from quotehouse.sources.tables import Table, quote_table
-from quotehouse.streaming import assets, prices, sql
+from quotehouse.streaming import assets, prices, runner, sql
 from tests import odd_tables
 from tests.support import assert_same, at, frame, quote, quotes_of, record, response, rows_of, run_sql, write_part
 
@@ -94,6 +94,21 @@ def test_only_committed_and_current_quotes_are_followed(spark, tmp_path):
     assert watched() == [[("b", 2.0, 2.0)], []]
 
 
+def test_a_table_is_followed_at_intervals_until_the_job_stops(spark, tmp_path):
+    table, seen = quote_table(spark, str(tmp_path / "quotes")), []
+
+    def apply(rows, replaced_days, _) -> None:
+        seen.append((rows_of(rows.select("id")), replaced_days))
+        if len(seen) == 2:
+            raise OSError("enough")
+        table.append(quotes_of(spark, [quote("2025-01-01", "later", 1.0)]))
+
+    table.append(quotes_of(spark, [quote("2025-01-01", "first", 1.0)]))
+    with pytest.raises(Exception, match="enough"):
+        runner.follow(table, str(tmp_path / "progress"), apply, every="1 second")
+    assert seen == [([("first",)], []), ([("later",)], [])]
+
+
 def test_a_small_batch_writes_only_what_it_holds(spark, tmp_path):
     def prices_of(count: int, hour: int):
         return frame(
