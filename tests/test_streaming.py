@@ -123,7 +123,7 @@ def test_a_small_batch_writes_only_what_it_holds(spark, tmp_path):
 
     table.compact()
     assert table.scan().count() == 5000
-    assert rows_of(table.read().groupBy("priceusd").count()) == [(1.0, 4997), (21.0, 3)]
+    assert rows_of(table.read().groupBy("priceusd").count()) == [(21.0, 3), (1.0, 4997)]
 
 
 def test_ingestion_survives_a_crash_a_late_response_and_a_lost_checkpoint(spark, tmp_path, monkeypatch):
