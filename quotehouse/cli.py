@@ -125,4 +125,4 @@ def _list_reports() -> None:
     for subject, module in catalog.SUBJECTS.items():
         print(subject)
         for name, report in catalog.public_functions(module).items():
-            print(f"  {name:30}{report.__doc__}")
+            print(f"  {name:32} {report.__doc__}")
