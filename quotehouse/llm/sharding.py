@@ -15,6 +15,7 @@ from pyspark.sql.types import NumericType
 
 from quotehouse.functions.names import column
 from quotehouse.llm.frames import with_total_before
+from quotehouse.sources.scratch import materialize
 
 
 def kd_tree_shards(rows: DataFrame, dimensions: Sequence[str], target_bytes: int, size: str = "size") -> DataFrame:
@@ -40,6 +41,7 @@ def kd_tree_shards(rows: DataFrame, dimensions: Sequence[str], target_bytes: int
         F.lit(0).alias("node"),
         *(value.alias(f"at_{axis}") for axis, value in enumerate(coordinates)),
     )
+    placed = materialize(placed)
     widths = [_width(F.col(f"at_{axis}"), number) for axis, number in enumerate(numeric)]
     total, *whole_widths = placed.agg(F.sum("weight"), *widths).first()
     relative_widths = [width / (whole or 1) for width, whole in zip(widths, whole_widths)]
