@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import os
-from array import array
+from collections.abc import Iterable, Sequence
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from quotehouse.llm.batches import binaries, flat_bytes
+from quotehouse.llm.batches import binaries, bounds_of, flat_bytes
 
 BATCH_BYTES = 4 << 20
 
 _MAX_REMEMBERED = 800_000
 _MAX_REMEMBERED_LENGTH = 64
+# No piece holds this, because a word border lies between a letter and a comma.
+_JOINT = "\0a,\0"
+_PIECES_PER_CALL = 48
 _PROBE = "It's  a Probe, with 12.5 café words...\n\nand\ttabs .\n <|endoftext|> U.S.A., ¡sí!  End."
 
 
@@ -46,7 +51,7 @@ class Encoder:
         data, text_bounds = flat_bytes(texts)
         cuts = _word_borders(data, text_bounds) if self._splits_words else np.unique(text_bounds)
         pieces = binaries(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(pieces.dictionary.to_pylist()), pa.large_binary())
+        encoded = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False))
         id_bytes, piece_bounds = flat_bytes(encoded.take(pieces.indices))
         ids = id_bytes.view(self.id_type)
         bounds = piece_bounds[np.searchsorted(cuts, text_bounds)] // self.id_type.itemsize
@@ -54,22 +59,37 @@ class Encoder:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
+    def _ids_of(self, pieces: np.ndarray) -> pa.Array:
         shared = self._shared.value
         if "tokenizer" not in shared:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared["tokenizer"] = _load(shared["definition"])
+            if self._splits_words:
+                shared["tokenizer"].add_tokens([AddedToken(_JOINT, normalized=False)])
         remembered = shared["remembered"]
-        found = list(map(remembered.get, pieces))
-        unknown = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(unknown), 4096):
-            places = unknown[first : first + 4096]
-            texts = [pieces[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, shared["tokenizer"].encode_batch_fast(texts, add_special_tokens=False)):
-                found[place] = array(self.id_type.char, encoding.ids).tobytes()
-                if len(remembered) < _MAX_REMEMBERED and len(pieces[place]) <= _MAX_REMEMBERED_LENGTH:
-                    remembered[pieces[place]] = found[place]
-        return found
+        known = pa.array(list(map(remembered.get, pieces)), pa.large_binary())
+        new = pieces[known.is_null().to_numpy(zero_copy_only=False)].tolist()
+        ids, bounds = (_encode_joined if self._splits_words else _encode_apart)(shared["tokenizer"], new)
+        encoded = binaries(ids.astype(self.id_type), bounds).cast(pa.large_binary())
+        pairs = zip(new, encoded.to_numpy(zero_copy_only=False))
+        short = (pair for pair in pairs if len(pair[0]) <= _MAX_REMEMBERED_LENGTH)
+        remembered.update(islice(short, _MAX_REMEMBERED - len(remembered)))
+        return pc.replace_with_mask(known, known.is_null(), encoded)
+
+
+def _encode_apart(tokenizer: Tokenizer, texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts end to end, and their offsets."""
+    decoded = (text.decode(errors="replace") for text in texts)
+    ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in decoded]
+    return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(np.fromiter(map(len, ids), np.int64))
+
+
+def _encode_joined(tokenizer: Tokenizer, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The same for many short pieces at a call. The tokenizer treats the text between two joints on its own."""
+    calls = (pieces[first : first + _PIECES_PER_CALL] for first in range(0, len(pieces), _PIECES_PER_CALL))
+    ids, _ = _encode_apart(tokenizer, (_JOINT.encode().join([*call, b""]) for call in calls))
+    joints = np.flatnonzero(ids == tokenizer.token_to_id(_JOINT))
+    return np.delete(ids, joints), np.append(0, joints - np.arange(len(joints)))
 
 
 def _load(definition: str) -> Tokenizer:

@@ -53,3 +53,14 @@ def test_a_tokenizer_that_merges_across_words_gets_whole_texts(spark, tmp_path):
     vocabulary = {"a": 0, " ": 1, "a ": 2, "a a": 70_000}
     Tokenizer(models.BPE(vocabulary, [("a", " "), ("a ", "a")])).save(str(tmp_path / "merging.json"))
     assert Encoder(spark, str(tmp_path / "merging.json")).encode(pa.array(["a a"]))[0].tolist() == [70_000]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_that_share_a_call_keep_their_own_ids(spark, name):
+    # Made-up text that spells the mark between pieces, and more new words than one call takes.
+    texts = ["\0a,\0", "x\0a,\0y \0a", ",\0 a,\0\0a,\0", " \n ", "", " ".join(f"w{n}x," for n in range(200))]
+    tokenizer, encoder = Tokenizer.from_file(tokenizer_file(name)), Encoder(spark, tokenizer_file(name))
+    for _ in ("new", "remembered"):
+        ids, bounds = encoder.encode(pa.array(texts))
+        found = [ids[first:last].tolist() for first, last in pairwise(bounds)]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
