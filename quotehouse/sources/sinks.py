@@ -6,9 +6,9 @@ size of the change and not of the table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -55,10 +55,24 @@ def stored_beside(df: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame
     """The part of the table that can share a key with a row of ``df``: its partitions and time span."""
     if not _follows_key(table, keys):
         return table.read()
+    return stored_within(table, **df.agg(*span_in(table)).first().asDict())
+
+
+def span_in(table: Table) -> list[Column]:
+    """Aggregates that tell :func:`stored_within` where rows lie in a partitioned table. Repeats don't change them."""
+    source = F.col(table.partitioning.source)
+    return [
+        F.collect_set(table.partitioning.value().cast("string")).alias("partitions"),
+        F.min(source).cast("string").alias("first"),
+        F.max(source).cast("string").alias("last"),
+    ]
+
+
+def stored_within(table: Table, partitions: Collection[str], first: str | None, last: str | None) -> DataFrame:
+    """The rows of those partitions whose partitioning column lies from ``first`` to ``last``."""
     source = table.schema[table.partitioning.source]
-    partitions = F.collect_set(table.partitioning.value().cast("string"))
-    touched, *ends = df.agg(partitions, *(end(source.name).cast("string") for end in (F.min, F.max))).first()
-    return table.read(touched).where(F.col(source.name).between(*(F.lit(end).cast(source.dataType) for end in ends)))
+    ends = (F.lit(end).cast(source.dataType) for end in (first, last))
+    return table.read(partitions).where(F.col(source.name).between(*ends))
 
 
 def insert_ignore(

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from quotehouse.operators import numbering
-from quotehouse.operators.columns import accepted
+from quotehouse.operators.columns import ERROR, accepted
 from quotehouse.operators.selection import unseen_rows
 from quotehouse.plans.loading.records import LoadReport, quarantine_rows, typed_records, unique_bodies
 from quotehouse.schemas import QUOTE_KEY
 from quotehouse.sources.scratch import Scratch
-from quotehouse.sources.sinks import greatest_stored_index, stored_beside
+from quotehouse.sources.sinks import greatest_stored_index, span_in, stored_within
 from quotehouse.sources.tables import Table
 from quotehouse.streaming.runner import run_stream
 
@@ -21,23 +22,25 @@ def ingest_incremental(
     """Add each acceptable record of a stream unless its time and asset are stored already.
 
     The check is against the table itself, on the days of the batch, so neither a replayed batch
-    nor a lost checkpoint adds anything twice. ``index`` continues from the greatest stored one,
-    which is looked up once per run.
+    nor a lost checkpoint adds anything twice. Those days are noted while the batch is decoded.
+    ``index`` continues from the greatest stored one, which is looked up once per run.
     """
     greatest_before = greatest_stored_index(table.create())
+    quarantine.create()
     loaded = set_aside = 0
 
     def load_batch(batch: DataFrame, scratch: Scratch) -> None:
         nonlocal loaded, set_aside
-        records = scratch.keep(typed_records(unique_bodies(batch)))
+        fetched, quoted, rejects = Observation(), Observation(), Observation()
+        typed = typed_records(unique_bodies(batch)).observe(rejects, F.count(ERROR).alias("rows"))
+        records = scratch.keep(typed.observe(fetched, *span_in(quarantine)).observe(quoted, *span_in(table)))
 
-        entries = quarantine_rows(records)
-        listed = stored_beside(entries, quarantine, ["fetched_at"]).select("request_id").distinct()
-        set_aside += quarantine.append(entries.join(listed, "request_id", "left_anti")).count()
+        if rejects.get["rows"]:
+            listed = stored_within(quarantine, **fetched.get).select("request_id").distinct()
+            set_aside += quarantine.append(quarantine_rows(records).join(listed, "request_id", "left_anti")).count()
 
-        complete = accepted(records)
         order = numbering.RESPONSE_ORDER
-        new = unseen_rows(complete, stored_beside(complete, table, QUOTE_KEY), QUOTE_KEY, order)
+        new = unseen_rows(accepted(records), stored_within(table, **quoted.get), QUOTE_KEY, order)
         greatest = greatest_before + loaded
         numbered = numbering.with_position(new, order, "index", greatest + 1, scratch)
         loaded += table.append(numbered, clustered=True, note=str(greatest)).count()
