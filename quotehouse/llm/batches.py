@@ -13,11 +13,24 @@ import pyarrow.compute as pc
 def bounded(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Non-empty slices with about ``size`` bytes in ``column``; a longer value is never cut."""
     for batch in batches:
-        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + 64
+        lengths = _row_bytes(batch[column])
         for first, last in runs((np.cumsum(lengths) - lengths) // size):
             yield batch.slice(first, last - first)
 
 
+def filled(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Like :func:`bounded`, but small batches are also joined until they have that size."""
+    held, held_bytes = [], 0
+    for part in bounded(batches, column, max(size // 8, 1)):
+        held.append(part)
+        held_bytes += _row_bytes(part[column]).sum()
+        if held_bytes >= size:
+            yield pa.concat_batches(held)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Slices in which ``column`` has one value, with that value. Use it on sorted rows."""
     for batch in batches:
@@ -66,3 +79,14 @@ def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One list per stretch of ``values``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+
+
+def matrix(vectors: pa.ListArray) -> np.ndarray:
+    """At least one list, all of one length, as rows."""
+    values = vectors.flatten().to_numpy()
+    return values.reshape(len(vectors), len(values) // len(vectors))
+
+
+def _row_bytes(values: pa.Array) -> np.ndarray:
+    """Each value's length, and some more so that empty values fill a batch too."""
+    return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + 64

@@ -43,6 +43,12 @@ def shuffle_tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """The rows where they lie if that keeps all cores busy, and otherwise dealt to them by the first column."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, df.columns[0])
+
+
 def with_total_before(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], weight: Column, name: str
 ) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from quotehouse.llm import (
     decontamination,
     language,
+    lexical_search,
     near_duplicates,
     neighbours,
     packing,
     sharding,
+    style_tree,
     substrings,
     token_files,
     urls,
@@ -110,3 +112,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(
         read_table(spark, data_dir, "documents"), shingle_words=2, min_percent=80
     )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text, without the site's template around it."""
+    return style_tree.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def benchmark_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    index = lexical_search.build_index(read_table(spark, data_dir, "documents"))
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"), k=10)

@@ -67,3 +67,24 @@ reached(doc_id, other) AS (
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+BENCHMARK_SEARCH_RESULTS = f"""
+WITH postings AS (
+    SELECT doc_id, word, n, count(*) AS tf
+    FROM ({_words("documents", "doc_id", _LOWERED, _LETTERS_AND_DIGITS)}) GROUP BY doc_id, word, n
+),
+corpus AS (SELECT count(DISTINCT doc_id) AS documents, CAST(sum(tf) AS BIGINT) AS terms FROM postings),
+weights AS (
+    SELECT word, CAST(floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1))) AS BIGINT) AS weight
+    FROM postings, corpus GROUP BY word, documents
+),
+asked AS (SELECT DISTINCT item_id, word FROM ({_words("benchmark", "item_id", _LOWERED, _LETTERS_AND_DIGITS)})),
+scores AS (
+    SELECT item_id, doc_id,
+           sum(weight * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * documents // terms)))) AS score
+    FROM asked JOIN weights USING (word) JOIN postings USING (word), corpus GROUP BY item_id, doc_id
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank,
+       doc_id, CAST(score AS BIGINT) AS score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

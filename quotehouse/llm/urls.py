@@ -73,7 +73,7 @@ def judge_urls(
     A null URL, or one without ``://``, has an empty host and path. URLs of any length are judged,
     and so is each repeated row, which also counts again as a label. ``page_id`` may be null.
     """
-    parsed = pages.select("page_id", F.col("bad").cast("boolean"), *_host_and_path(F.col("url")))
+    parsed = pages.select("page_id", F.col("bad").cast("boolean"), *host_and_path(F.col("url")))
     shaped = materialize(parsed.withColumn("shape", _shape(F.col("path"))))
     shapes = shaped.groupBy("host", "shape").agg(F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
     shapes = materialize(
@@ -95,7 +95,7 @@ def judge_urls(
     return placed.select("page_id", "host", "path", *decision, "template", "labelled", "purity")
 
 
-def _host_and_path(url: Column) -> tuple[Column, Column]:
+def host_and_path(url: Column) -> tuple[Column, Column]:
     host, path = (F.coalesce(F.regexp_extract(url, _PARTS, group), F.lit("")) for group in (1, 2))
     return F.translate(host, _UPPER, _LOWER).alias("host"), path.alias("path")
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from quotehouse.llm.batches import bounds_of, flat_bytes, spans, starts_run
+from quotehouse.llm.batches import binaries, bounds_of, flat_bytes, spans, starts_run
 
 # Byte maps that are applied before splitting.
 LOWER_CASE = bytes(range(256)).lower()
@@ -32,8 +32,8 @@ class Words:
         joined = b" ".join([*(view[first:last] for first, last in pairwise(offsets.tolist())), b" " * 8])
         self.data = np.frombuffer(joined.translate(byte_map) if byte_map else joined, np.uint8)
         self.text_starts = offsets + np.arange(len(offsets))
-        inside = (self.data != 32) & (self.data - np.uint8(9) > 4)
-        edges = np.flatnonzero(np.diff(inside, prepend=False))
+        self._inside = (self.data != 32) & (self.data - np.uint8(9) > 4)
+        edges = np.flatnonzero(np.diff(self._inside, prepend=False))
         self.starts, self.ends = edges[0::2].copy(), edges[1::2].copy()
         self.bounds = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.bounds)
@@ -52,6 +52,10 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
         return hashes
 
+    def spellings(self) -> pa.Array:
+        """The bytes of each word."""
+        return binaries(self.data[self._inside], bounds_of(self.ends - self.starts))
+
     def passages(self, first: np.ndarray, count: np.ndarray) -> pa.Array:
         """The bytes from each ``first`` word through the ``count - 1`` words after it."""
         ranges = zip(self.starts[first].tolist(), self.ends[first + count - 1].tolist())

@@ -29,6 +29,8 @@ COLUMNS = {
     queries.url_verdicts: "page_id:bigint,host:string,path:string,rule:string,verdict:string",
     queries.benchmark_leaks: "doc_id:bigint,item_id:bigint",
     queries.near_duplicate_documents: "doc_id:bigint,n_shingles:bigint,component_id:bigint,kept:boolean",
+    queries.page_main_texts: "page_id:bigint,url:string,text:string,n_chars:bigint",
+    queries.benchmark_search_results: "item_id:bigint,rank:int,doc_id:bigint,score:bigint",
 }
 
 
@@ -51,7 +53,12 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.repeated_passage_removal, queries.benchmark_leaks, queries.near_duplicate_documents],
+    [
+        queries.repeated_passage_removal,
+        queries.benchmark_leaks,
+        queries.near_duplicate_documents,
+        queries.benchmark_search_results,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_against_sql(spark, query):
