@@ -16,8 +16,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from quotehouse.functions.names import quoted as spark_identifier
 from quotehouse.functions.ordering import SortKeys, parse_sort_keys
-from quotehouse.operators.query import sort_rows
+from quotehouse.operators.query import filter_rows, limit_rows, sort_rows
+from quotehouse.sources import attempts, jdbc_ranges
+from quotehouse.sources.scratch import materialize
 
 URL_SETTING = "spark.quotehouse.jdbc.url"
 
@@ -29,8 +32,12 @@ _SQL_TYPES = {
     "timestamp_ntz": "TIMESTAMP",
     "string": "TEXT",
 }
-_HISTOGRAM_BUCKETS = 4096
-_STAGING_ATTEMPTS = 3
+_READ_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
+_TABLE_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+_MAX_SPLIT_COLUMNS = 3
+
+# Column names, as a list or as one comma-separated text.
+Columns = str | Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -69,20 +76,27 @@ class Transaction:
             connect = jvm.java.sql.DriverManager.getConnection
         self._connection = connect(database.url, properties)
         self._connection.setAutoCommit(False)
+        self._types = jvm.java.sql.JDBCType
 
     def execute(self, sql: str) -> int:
         """Run a statement and return the number of rows that it changed."""
         return self._connection.createStatement().executeUpdate(sql)
 
-    def fetch(self, sql: str) -> list[tuple]:
+    def fetch(self, sql: str, as_text: bool = False) -> list[tuple]:
         """The rows of a small result."""
         result = self._connection.createStatement().executeQuery(sql)
-        width = result.getMetaData().getColumnCount()
+        width, value = result.getMetaData().getColumnCount(), result.getString if as_text else result.getObject
         rows = []
         while result.next():
-            rows.append(tuple(result.getObject(place + 1) for place in range(width)))
+            rows.append(tuple(value(place + 1) for place in range(width)))
         return rows
 
+    def column_types(self, sql: str) -> dict[str, str]:
+        """JDBC's name for the type of each column of a query, which isn't run."""
+        columns = self._connection.prepareStatement(sql).getMetaData()
+        places = range(1, columns.getColumnCount() + 1)
+        return {columns.getColumnLabel(at): self._types.valueOf(columns.getColumnType(at)).name() for at in places}
+
     def has_schema(self, schema: str) -> bool:
         return self._connection.getMetaData().getSchemas(None, schema).next()
 
@@ -144,19 +158,42 @@ def scan_jdbc(
     database: Database,
     table: str | None = None,
     query: str | None = None,
-    partition: str | None = None,
+    partition: Columns | None = None,
 ) -> DataFrame:
     """Read a table, or a query in the database's own dialect.
 
-    With the integer column ``partition``, the read uses all of the database's connections.
-    Spark passes later filters and the choice of columns on to the database.
+    With ``partition``, one or more columns of numbers, times or text, the read uses all of the
+    database's connections evenly (see :mod:`quotehouse.sources.jdbc_ranges`). Spark passes later
+    filters and the choice of columns on to the database.
     """
     if (table is None) == (query is None):
         raise ValueError("Give either a table or a query")
     source = table_name(table) if query is None else f"({query}) AS source"
-    options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **database.options}
-    ranges = _even_ranges(spark, database, source, _quoted(partition)) if partition else None
-    return spark.read.jdbc(database.url, source, predicates=ranges, properties=options)
+    ranges = _even_ranges(spark, database, source, _names(partition)) if partition else None
+    return spark.read.jdbc(database.url, source, predicates=ranges, properties=_READ_OPTIONS | dict(database.options))
+
+
+def scan_top(
+    spark: SparkSession,
+    database: Database,
+    table: str,
+    where: str | None = None,
+    order_by: SortKeys | None = None,
+    limit: int | None = None,
+    partition: Columns | None = None,
+) -> DataFrame:
+    """Filter a table by a predicate in Spark SQL, then sort and limit it, in the database where that is safe.
+
+    Only the first rows leave the database then. Spark does it, on a :func:`scan_jdbc`, if there is no
+    limit, if a sort key is text, which a database orders by its own locale, or if the database is
+    Derby, for which Spark forgets the limit that it has pushed. The option ``pushDownLimit`` overrides the last.
+    """
+    allowed = database.options.get("pushDownLimit", str(not database.is_derby)).lower() == "true"
+    rows = _catalog_table(spark, database, table) if limit and allowed else None
+    keys = [name for name, _, _ in parse_sort_keys(order_by)]
+    if rows is None or any(isinstance(field.dataType, StringType) for field in rows.select(*keys).schema):
+        rows = scan_jdbc(spark, database, table, partition=partition)
+    return limit_rows(sort_rows(filter_rows(rows, where), order_by), limit)
 
 
 def query_database(
@@ -166,11 +203,18 @@ def query_database(
     where: str | None = None,
     order_by: SortKeys | None = None,
     limit: int | None = None,
+    partition: Columns | None = None,
+    snapshot: bool = False,
 ) -> DataFrame:
     """Have the database run ``sql`` and filter, order and limit its result, so that only those rows leave it.
 
     ``sql`` and the predicate ``where`` are in the database's dialect. Null is the greatest value
     unless a sort key says otherwise. A blank filter or order means none, as does a limit of 0.
+
+    A result without a limit is read once, in ranges of the ``partition`` columns, and stored before Spark
+    sorts it. By default these are its first columns of exact types, which tend to be the keys. Each
+    connection runs the query for its range. For a query that is costly or may not give the same rows
+    twice, ``snapshot`` has the database run it once into a work table, which needs the right to create one.
     """
     if limit is not None and limit < 0:
         raise ValueError(f"A row limit can't be negative, got {limit}")
@@ -184,8 +228,17 @@ def query_database(
         f"ORDER BY {', '.join(keys)}" if keys and limit else "",
         f"FETCH FIRST {limit:d} ROWS ONLY" if limit else "",
     ]
+    query = " ".join(filter(None, clauses))
     # A subquery's order decides which rows it has, but not how they arrive.
-    return sort_rows(scan_jdbc(spark, database, query=" ".join(filter(None, clauses))), order_by)
+    if limit and not snapshot:
+        return sort_rows(scan_jdbc(spark, database, query=query), order_by).limit(limit)
+    partition = partition or _exact_columns(spark, database, query)[:_MAX_SPLIT_COLUMNS]
+    if not snapshot:
+        return sort_rows(materialize(scan_jdbc(spark, database, query=query, partition=partition)), order_by)
+    with _work_table(spark, database, "", query) as work:
+        with Transaction(spark, database) as transaction:
+            transaction.execute(f"INSERT INTO {table_name(work)} {query}")
+        return sort_rows(materialize(scan_jdbc(spark, database, work, partition=partition)), order_by)
 
 
 def append_jdbc(
@@ -194,33 +247,33 @@ def append_jdbc(
     """Append rows by column name to an existing table and return how many were added.
 
     A plain append commits task by task, so a failed job leaves some rows behind and a repeated
-    task may add its rows twice. An ``atomic`` one fills a work table in parallel and publishes
-    it with one statement. With ``keys`` it skips rows that are stored already, so that a retry
-    after an unconfirmed commit adds nothing. ``df`` is read twice and should be cheap to read.
+    task may add its rows twice; it also reads ``df`` twice. An ``atomic`` one fills a work table in
+    parallel and publishes one whole attempt of each task with one statement, so a task that fails,
+    even after its commit, costs only its own rows. With ``keys`` it skips rows that are stored
+    already, so that a retry after an unconfirmed commit adds nothing.
     """
     if keys and not atomic:
         raise ValueError("Skipping stored keys needs atomic=True")
-    expected = df.count()
     if not atomic:
+        rows = df.count()
         _send(df, database, table)
-        return expected
+        return rows
 
-    names = _listed(df.columns)
-    same_key = [f"stored.{key} = sent.{key}" for key in map(_quoted, keys)]
-    same_key += [
-        f"LENGTH(stored.{key}) = LENGTH(sent.{key})" for key in map(_quoted, _padded_keys(database, df.schema, keys))
-    ]
-    unseen = f" WHERE NOT EXISTS (SELECT 1 FROM {table_name(table)} AS stored WHERE {' AND '.join(same_key)})"
-    for _ in range(_STAGING_ATTEMPTS):
-        with _work_table(df.sparkSession, database, table, names) as work:
-            _send(df, database, work)
-            with Transaction(df.sparkSession, database) as transaction:
-                # A task that was lost after its commit has run again and left its rows twice.
-                if transaction.fetch(f"SELECT COUNT(*) FROM {table_name(work)}") != [(expected,)]:
-                    continue
-                publish = f"INSERT INTO {table_name(table)} ({names}) SELECT {names} FROM {table_name(work)} AS sent"
-                return transaction.execute(publish + unseen if keys else publish)
-    raise RuntimeError(f"Could not stage exactly {expected} rows for {table}")
+    names, (task, attempt, rows) = _listed(df.columns), map(_quoted, attempts.TAGS)
+    tags = ", ".join(f"CAST(NULL AS BIGINT) AS {tag}" for tag in (task, attempt, rows))
+    shape = f"SELECT {names}, {tags} FROM {table_name(table)}"
+    with _work_table(df.sparkSession, database, table.rpartition(".")[0], shape) as work:
+        _send(attempts.with_attempts(df.coalesce(database.connections)), database, work)
+        with Transaction(df.sparkSession, database) as transaction:
+            arrivals = f"SELECT {task}, {attempt}, COUNT(*), MAX({rows}) FROM {table_name(work)} GROUP BY {task}, {attempt}"
+            whole = attempts.whole_attempts(transaction.fetch(arrivals))
+            if not whole:
+                return 0
+            wanted = [f"{attempt} IN ({', '.join(map(str, whole))})", *_unseen(database, table, df.schema, keys)]
+            return transaction.execute(
+                f"INSERT INTO {table_name(table)} ({names})"
+                f" SELECT {names} FROM {table_name(work)} AS sent WHERE {' AND '.join(wanted)}"
+            )
 
 
 @contextmanager
@@ -260,19 +313,25 @@ def _padded_keys(database: Database, schema: StructType, keys: Sequence[str]) ->
     return [key for key in keys if database.is_derby and isinstance(schema[key].dataType, StringType)]
 
 
+def _unseen(database: Database, table: str, schema: StructType, keys: Sequence[str]) -> list[str]:
+    """The condition, if there are keys, that the table lacks those of the row ``sent``."""
+    padded = _padded_keys(database, schema, keys)
+    same = [f"stored.{key} = sent.{key}" for key in map(_quoted, keys)]
+    same += [f"LENGTH(stored.{key}) = LENGTH(sent.{key})" for key in map(_quoted, padded)]
+    return [f"NOT EXISTS (SELECT 1 FROM {table_name(table)} AS stored WHERE {' AND '.join(same)})"] if keys else []
+
+
 def _send(df: DataFrame, database: Database, table: str) -> None:
-    options = {"batchsize": "10000", "numPartitions": str(database.connections), **database.options}
+    options = {"batchsize": "10000", **database.options, "numPartitions": str(database.connections)}
     df.write.jdbc(database.url, table_name(table), mode="append", properties=options)
 
 
 @contextmanager
-def _work_table(spark: SparkSession, database: Database, like: str, names: str) -> Iterator[str]:
-    owner, dot, _ = like.rpartition(".")
-    work = f"{owner}{dot}work_{uuid.uuid4().hex}"
+def _work_table(spark: SparkSession, database: Database, owner: str, shape: str) -> Iterator[str]:
+    """A new, empty table in the schema ``owner``, with the columns of the query ``shape``, for the length of a block."""
+    work = ".".join(filter(None, [owner, f"work_{uuid.uuid4().hex}"]))
     with Transaction(spark, database) as transaction:
-        transaction.execute(
-            f"CREATE TABLE {table_name(work)} AS SELECT {names} FROM {table_name(like)} WITH NO DATA"
-        )
+        transaction.execute(f"CREATE TABLE {table_name(work)} AS SELECT * FROM ({shape}) AS shape WITH NO DATA")
     try:
         yield work
     finally:
@@ -280,41 +339,46 @@ def _work_table(spark: SparkSession, database: Database, like: str, names: str)
             transaction.execute(f"DROP TABLE {table_name(work)}")
 
 
-def _even_ranges(spark: SparkSession, database: Database, source: str, column: str) -> list[str] | None:
-    """Predicates that cover all rows once and about evenly, cut from a histogram of ``column``.
+def _catalog_table(spark: SparkSession, database: Database, table: str) -> DataFrame:
+    """The table through Spark's JDBC catalog, which unlike the plain reader also pushes sorts and limits.
 
-    Spark's own ranges have equal width, which leaves most rows to one connection where the
-    values are bunched.
+    The catalog keeps its settings once it is in use, so the password needn't stay in the session's.
     """
+    catalog = f"database_{uuid.uuid4().hex}"
+    options = {"url": database.url, **_READ_OPTIONS, **database.options}
+    settings = {f"spark.sql.catalog.{catalog}.{name}": value for name, value in options.items()}
+    settings[f"spark.sql.catalog.{catalog}"] = _TABLE_CATALOG
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        return spark.table(".".join(map(spark_identifier, [catalog, *table.rsplit(".", 1)])))
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def _even_ranges(spark: SparkSession, database: Database, source: str, names: Sequence[str]) -> list[str] | None:
+    columns = list(map(_quoted, names))
     with Transaction(spark, database) as transaction:
-        histogram = _histogram(transaction, source, column, database.connections)
-    cuts, taken, left = [], 0, sum(rows for _, rows in histogram)
-    for start, rows in histogram:
-        if taken >= left / (database.connections - len(cuts)):
-            cuts.append(start)
-            taken, left = 0, left - taken
-        taken += rows
-    if not cuts:
-        return None
-    between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]
-    return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
-
-
-def _histogram(transaction: Transaction, source: str, column: str, parts: int) -> list[tuple[int, int]]:
-    """The least value and the rows of each bucket, in order. Crowded buckets are counted again, finer."""
-    pending = transaction.fetch(f"SELECT MIN({column}), MAX({column}), COUNT({column}) FROM {source}")
-    share, buckets = pending[0][2] / parts, []
-    while pending:
-        least, greatest, rows = pending.pop()
-        if rows > share and least < greatest:
-            width = (greatest - least) // _HISTOGRAM_BUCKETS + 1
-            pending += transaction.fetch(
-                f"SELECT MIN(spot), MAX(spot), COUNT(*) FROM (SELECT {column} AS spot, {column} / {width} AS bucket"
-                f" FROM {source} WHERE {column} BETWEEN {least} AND {greatest}) AS spots GROUP BY bucket"
-            )
-        elif rows:
-            buckets.append((least, rows))
-    return sorted(buckets)
+        [(rows,)] = transaction.fetch(f"SELECT COUNT(*) FROM {source}") if database.connections > 1 else [(0,)]
+        if rows < 2:
+            return None
+        query = jdbc_ranges.quantile_query(source, columns, rows, min(database.connections, rows))
+        types = list(transaction.column_types(query).values())
+        cuts = [tuple(map(jdbc_ranges.literal, cut, types)) for cut in transaction.fetch(query, as_text=True)]
+    return jdbc_ranges.predicates(columns, list(dict.fromkeys(cuts))) if cuts else None
+
+
+def _exact_columns(spark: SparkSession, database: Database, query: str) -> list[str]:
+    """The columns that can be compared. Floats are left out, as a sum of them may differ from run to run."""
+    with Transaction(spark, database) as transaction:
+        types = transaction.column_types(query)
+    exact = jdbc_ranges.EXACT_NUMBERS + jdbc_ranges.TIMES + jdbc_ranges.TEXTS
+    return [name for name, jdbc_type in types.items() if jdbc_type in exact]
+
+
+def _names(columns: Columns) -> list[str]:
+    return [name.strip() for name in columns.split(",")] if isinstance(columns, str) else list(columns)
 
 
 def _quoted(name: str) -> str:

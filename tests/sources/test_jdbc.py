@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
+import subprocess
+import sys
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +15,11 @@ from pyspark.sql.types import StructType
 
 from quotehouse import schemas
 from quotehouse.sources import jdbc, sinks
+from tests.sources import failing_task
 from tests.support import assert_same, at, frame, plan_of, rows_of
 
+ROOT = Path(__file__).parents[2]
+NUMBER = StructType(schemas.required(n=schemas.LONG))
 ROW = StructType(
     schemas.required(n=schemas.LONG, time=schemas.STAMP, id=schemas.TEXT)
     + schemas.optional(price=schemas.DOUBLE, link=schemas.TEXT)
@@ -57,11 +65,33 @@ def test_an_insert_skips_conflicts_with_stored_and_earlier_rows(spark, place):
     assert rows_of(jdbc.scan_jdbc(spark, *place)) == [(0, 1, None), (2, 2, 2.0), (4, None, 4.0), (5, None, 5.0)]
 
 
-def test_rows_that_a_repeated_task_sent_twice_are_not_published(spark, place, monkeypatch):
-    send, copies = jdbc._send, iter([2, 1])
-    monkeypatch.setattr(jdbc, "_send", lambda *arguments: [send(*arguments) for _ in range(next(copies))])
-    jdbc.create_table(spark, *place, ROW)
-    assert jdbc.append_jdbc(rows(spark, [1, 2]), *place, atomic=True) == 2
+def test_only_one_whole_attempt_of_a_task_is_published(spark, place, monkeypatch):
+    send, sent = jdbc._send, []
+
+    def send_with_losses(rows, *target) -> None:
+        """The first task is lost after its commit and runs again, and a copy of it is stopped halfway."""
+        for part in (rows, rows.where("_task = 0"), rows.where("_task = 0 AND n = 0")):
+            send(part, *target)
+        sent.append(jdbc.scan_jdbc(spark, *target).count())
+
+    monkeypatch.setattr(jdbc, "_send", send_with_losses)
+    jdbc.create_table(spark, *place, NUMBER)
+    assert jdbc.append_jdbc(spark.range(0, 8, 1, 4).toDF("n"), *place, atomic=True) == 8
+    assert rows_of(jdbc.scan_jdbc(spark, *place)) == [(n,) for n in range(8)] and sent == [8 + 2 + 1]
+
+
+def test_nothing_is_published_if_a_task_has_no_whole_attempt(spark, place, monkeypatch):
+    send = jdbc._send
+    monkeypatch.setattr(jdbc, "_send", lambda rows, *target: send(rows.where("n <> 3"), *target))
+    jdbc.create_table(spark, *place, NUMBER)
+    with pytest.raises(RuntimeError, match=r"tasks \[1\]"):
+        jdbc.append_jdbc(spark.range(0, 8, 1, 4).toDF("n"), *place, atomic=True)
+    assert jdbc.scan_jdbc(spark, *place).isEmpty() and jdbc.list_tables(spark, place[0]) == [place[1]]
+
+
+def test_a_task_that_really_fails_after_committing_costs_only_its_own_rows():
+    done = subprocess.run([sys.executable, "-m", failing_task.__name__], cwd=ROOT, capture_output=True, timeout=300)
+    assert json.loads(done.stdout.splitlines()[-1]) == {"staged": 400 + 100, "published": 400, "distinct": 400}
 
 
 def test_a_parallel_read_is_even_whole_and_pushed_down(spark, place):
@@ -78,6 +108,67 @@ def test_a_parallel_read_is_even_whole_and_pushed_down(spark, place):
     assert "*LessThanOrEqual(n,5)" in plan and "ReadSchema: struct<id:string>" in plan
 
 
+@pytest.fixture(scope="module")
+def mixed(spark):
+    """A table in which half of the ids are one, times are bunched, and every tenth time and price is null."""
+    schema = StructType(
+        schemas.required(n=schemas.LONG, id=schemas.TEXT) + schemas.optional(time=schemas.STAMP, price=schemas.DOUBLE)
+    )
+    ids = ["", " ", "a", "a ", "it's", "%", "ü", "😀", "\uff5e", "Z\n", "\\"]
+    start = at("2025-11-02 01:30")
+    sent = [
+        (n, "hot" if n % 2 else ids[n % 11] + "x" * (n % 7), start + timedelta(microseconds=n**3), (n - 99) * 1e-300)
+        for n in range(12_000)
+    ]
+    sent = frame(spark, [row if row[0] % 10 else (*row[:2], None, None) for row in sent], schema)
+    with jdbc.trial_table(spark, "mixed") as (database, table):
+        jdbc.create_table(spark, database, table, schema)
+        jdbc.append_jdbc(sent, database, table)
+        yield jdbc.Database(database.url, connections=4), table, sent
+
+
+@pytest.mark.parametrize(("partition", "largest"), [("time", 0.33), ("price", 0.33), ("id", 0.75), ("id, time", 0.33)])
+def test_a_read_is_split_on_times_floats_and_text_and_nulls_arrive_once(spark, mixed, partition, largest):
+    database, table, sent = mixed
+    scanned = jdbc.scan_jdbc(spark, database, table, partition=partition)
+    assert_same(scanned, sent)
+    sizes = [size for _, size in rows_of(scanned.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) > 1 and max(sizes) < largest * sum(sizes)
+
+
+@pytest.mark.parametrize("partition", ["time", "time, price, id"])
+def test_ranges_that_are_cut_at_a_null_still_cover_each_row_once(spark, mixed, partition):
+    database, table, sent = mixed
+    query = f'SELECT * FROM "{table}" WHERE "time" IS NULL OR "n" < 400'
+    assert_same(jdbc.scan_jdbc(spark, database, query=query, partition=partition), sent.where("time IS NULL OR n < 400"))
+
+
+@pytest.mark.parametrize("snapshot", [False, True])
+def test_an_unlimited_query_is_read_once_over_all_connections(spark, mixed, monkeypatch, snapshot):
+    database, table, sent = mixed
+    tasks, materialize = [], jdbc.materialize
+    monkeypatch.setattr(jdbc, "materialize", lambda rows: tasks.append(rows.rdd.getNumPartitions()) or materialize(rows))
+    sql = f'SELECT "time", MAX("price") AS "top" FROM "{table}" WHERE "n" < 900 GROUP BY "time"'
+    result = jdbc.query_database(spark, database, sql, " ", "top desc", 0, snapshot=snapshot)
+    expected = sent.where("n < 900").groupBy("time").agg(F.max("price").alias("top"))
+    assert result.toArrow().to_pylist() == expected.orderBy(F.desc_nulls_first("top")).toArrow().to_pylist()
+    assert tasks == [4] and "JDBC" not in plan_of(result) and jdbc.list_tables(spark, database) == [table]
+
+
+def test_top_rows_are_left_to_the_database_except_on_derby_and_for_text(spark, mixed):
+    derby, table, _ = mixed
+    pushing = jdbc.Database(derby.url, {"pushDownLimit": "true"})
+    top = {
+        "derby": jdbc.scan_top(spark, derby, table, "n < 25", "price desc, n", 4),
+        "pushed": jdbc.scan_top(spark, pushing, table, "n < 25", "price desc, n", 4),
+        "text": jdbc.scan_top(spark, pushing, table, "n < 25", "id desc, n", 1),
+    }
+    assert "PushedTopN: ORDER BY [price DESC NULLS FIRST, n ASC NULLS LAST] LIMIT 4" in plan_of(top["pushed"])
+    assert "n < 25" in plan_of(top["pushed"]) and not any("catalog.database" in name for name in spark.conf.getAll)
+    assert [row.n for row in top["derby"].collect()] == [row.n for row in top["pushed"].collect()][:4] == [0, 10, 20, 24]
+    assert [row.id[0] for row in top["text"].collect()] == ["😀"]
+
+
 def test_a_query_runs_in_the_database(spark, place):
     database, table = place
     jdbc.create_table(spark, database, table, ROW)
