@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import sys
 import time
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
@@ -18,16 +17,14 @@ from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotehouse import schemas
 from quotehouse.functions import clock
 from quotehouse.sources.datasets import read_parquet
+from quotehouse.sources.feed_source import Caller, RequestQueue, read_answers, stream_answers
 from quotehouse.sources.files import Files
 from quotehouse.sources.scratch import Scratch
 
@@ -39,7 +36,6 @@ WAVE_SIZE = 5_000
 LANDED = StructType(schemas.RESPONSE.fields + schemas.required(attempts=schemas.INT))
 
 _RETRIED_STATUSES = (408, 429, 500, 502, 503, 504)
-_RESPONSES_PER_BATCH = 64
 
 # Takes the URL, a timeout in seconds and the request's row; returns status and body.
 Transport = Callable[[str, float, Mapping[str, Any]], tuple[int, str | None]]
@@ -68,6 +64,9 @@ class Feed:
     tasks: int | None = None
     transport: Transport = http_get
 
+    def caller(self) -> Caller:
+        return Caller(self.call, LANDED, self.threads)
+
     def call(self, request: Mapping[str, Any]) -> dict[str, Any]:
         """Try a request until it is answered for good, waiting twice as long each time."""
         url = request["url"].replace(KEY_PLACEHOLDER, quote(self.api_key, safe=""))
@@ -106,39 +105,37 @@ class Feed:
 def fetch_snapshots(requests: DataFrame, feed: Feed) -> DataFrame:
     """One response per row of ``request_id, url``; status and body are null without an answer.
 
-    The key travels in the tasks' closure, so it shows in no plan, row or error. Every action
-    on the result calls the feed again.
+    The key travels in the source's code, so it shows in no plan, row or error. The requests are
+    stored at once, and every action on the result calls the feed for them again.
     """
-    arrow_schema = to_arrow_schema(LANDED)
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(feed.threads) as pool:
-            for batch in batches:
-                for start in range(0, batch.num_rows, _RESPONSES_PER_BATCH):
-                    answers = pool.map(feed.call, batch.slice(start, _RESPONSES_PER_BATCH).to_pylist())
-                    yield pa.RecordBatch.from_pylist(list(answers), arrow_schema)
-
-    # Requests are tiny and their answers aren't, so Spark mustn't size the tasks by their input.
-    tasks = feed.tasks or requests.sparkSession.sparkContext.defaultParallelism
-    return requests.repartition(tasks, "request_id").mapInArrow(fetch, LANDED)
+    spark = requests.sparkSession
+    return read_answers(spark, _queued(requests, feed, Scratch(spark), waves=1), feed.caller())
 
 
 def land_responses(requests: DataFrame, feed: Feed, landing: str, wave_size: int = WAVE_SIZE) -> DataFrame:
     """Fetch the requests that aren't in the folder ``landing`` yet, and return its content.
 
-    The requests are fetched in waves of about ``wave_size`` that land one after the other, which
+    The requests are streamed in waves of about ``wave_size`` that land one after the other, which
     limits the calls that are lost if the application stops. ``landed_at`` is when a wave lands.
     """
     spark = requests.sparkSession
+
+    def land(wave: DataFrame, _number: int) -> None:
+        with Scratch(spark) as answers:
+            fetched = answers.keep(wave)
+            fetched.withColumn("landed_at", clock.stamp(_utc_now())).write.mode("append").parquet(landing)
+
+    # The folder decides what is left. A saved offset would repeat a wave that landed just before a stop.
     landed = landed_responses(spark, landing).select("request_id").distinct()
     with Scratch(spark) as scratch:
         waiting = scratch.keep(requests.join(landed, "request_id", "left_anti"))
-        waves = -(-waiting.count() // wave_size)
-        for wave in range(waves):
-            with Scratch(spark) as answers:
-                part = waiting.where(F.pmod(F.xxhash64("request_id"), F.lit(waves)) == wave)
-                fetched = answers.keep(fetch_snapshots(part, feed))
-                fetched.withColumn("landed_at", clock.stamp(_utc_now())).write.mode("append").parquet(landing)
+        if waves := -(-waiting.count() // wave_size):
+            responses = stream_answers(spark, _queued(waiting, feed, scratch, waves), feed.caller())
+            query = responses.writeStream.option("checkpointLocation", scratch.new_path()).foreachBatch(land).start()
+            try:
+                query.processAllAvailable()
+            finally:
+                query.stop()
     return landed_responses(spark, landing)
 
 
@@ -148,5 +145,11 @@ def landed_responses(spark: SparkSession, landing: str) -> DataFrame:
     return read_parquet(spark, landing, LANDED)
 
 
+def _queued(requests: DataFrame, feed: Feed, scratch: Scratch, waves: int) -> RequestQueue:
+    # Requests are tiny and their answers aren't, so Spark mustn't size the tasks by their input.
+    tasks = feed.tasks or requests.sparkSession.sparkContext.defaultParallelism
+    return RequestQueue.write(requests, scratch.new_path(), waves, tasks)
+
+
 def _utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)

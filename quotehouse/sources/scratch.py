@@ -43,12 +43,18 @@ class Scratch:
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._kept = 0
 
+    def new_path(self) -> str:
+        """A path in this folder that nothing has used yet."""
+        self._kept += 1
+        if self._kept == 1:
+            self._fs.mkdirs(self._path)
+            self._fs.deleteOnExit(self._path)
+        return f"{self._folder}/{self._kept}"
+
     def keep(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once and return it as a table without lineage."""
-        self._kept += 1
-        path = f"{self._folder}/{self._kept}"
+        path = self.new_path()
         df.write.parquet(path)
-        self._fs.deleteOnExit(self._path)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def __enter__(self) -> Scratch:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import io
-import sys
 from email.message import Message
 from pathlib import Path
 from urllib.error import HTTPError
@@ -12,9 +11,11 @@ import pytest
 
 from quotehouse.sources import feed
 from quotehouse.sources.feed import Feed
+from quotehouse.sources.feed_source import RequestQueue, stream_answers
 from tests.support import frame, plan_of, rows_of
 
 KEY = "made-up/key 1"
+SCHEMA = "request_id string, url string"
 REQUEST = {"request_id": "r", "url": "https://feed.example/assets?apiKey={api_key}"}
 
 
@@ -64,13 +65,13 @@ def test_an_error_status_is_an_answer(monkeypatch):
 def test_the_key_shows_in_no_error_or_plan(spark):
     with pytest.raises(RuntimeError) as failure:
         answering(ZeroDivisionError).call(REQUEST)
-    fetched = feed.fetch_snapshots(frame(spark, [REQUEST], "request_id string, url string"), Feed(KEY))
+    fetched = feed.fetch_snapshots(frame(spark, [REQUEST], SCHEMA), Feed(KEY))
     assert "made-up" not in f"{failure.value} {Feed(KEY)} {plan_of(fetched)}"
 
 
 def test_a_restart_fetches_only_what_has_not_landed(spark, tmp_path: Path):
     def requests(*names):
-        return frame(spark, [(n, f"file://{tmp_path}/{n}-{{api_key}}") for n in names], "request_id string, url string")
+        return frame(spark, [(n, f"file://{tmp_path}/{n}-{{api_key}}") for n in names], SCHEMA)
 
     files, landing = Feed("secret", max_attempts=1, tasks=2), str(tmp_path / "landing")
     (tmp_path / "a-secret").write_text("first")
@@ -86,14 +87,49 @@ def test_a_restart_fetches_only_what_has_not_landed(spark, tmp_path: Path):
     ]
 
 
-def test_a_stop_keeps_the_waves_that_have_landed(spark, tmp_path: Path, monkeypatch):
-    def one_wave_only(requests, settings):
-        monkeypatch.setattr(feed, "fetch_snapshots", lambda *_: sys.exit("stopped"))
-        return fetch(requests, settings)
-
-    requests = frame(spark, [(str(n), f"file://{tmp_path}/absent") for n in range(20)], "request_id string, url string")
-    fetch, landing = feed.fetch_snapshots, str(tmp_path / "landing")
-    monkeypatch.setattr(feed, "fetch_snapshots", one_wave_only)
-    with pytest.raises(SystemExit):
-        feed.land_responses(requests, Feed(KEY, max_attempts=1, tasks=1), landing, wave_size=10)
-    assert 0 < feed.landed_responses(spark, landing).count() < 20
+def logging_feed(folder: Path, calls_allowed: int) -> Feed:
+    """A feed that leaves a file for each call, and breaks down once there are so many."""
+
+    def transport(_url, _timeout, request):
+        calls = len(list(folder.glob("call-*")))
+        if calls == calls_allowed:
+            raise MemoryError("stopped")
+        (folder / f"call-{request['request_id']}-{calls}").touch()
+        return 200, "fine"
+
+    return Feed(KEY, max_attempts=1, threads=1, tasks=1, transport=transport)
+
+
+def test_a_stop_keeps_the_waves_that_have_landed(spark, tmp_path: Path):
+    requests, landing = frame(spark, [(str(n), "") for n in range(20)], SCHEMA), str(tmp_path / "landing")
+    with pytest.raises(Exception, match="stopped"):
+        feed.land_responses(requests, logging_feed(tmp_path, 19), landing, wave_size=10)
+    landed = [request_id for (request_id,) in rows_of(feed.landed_responses(spark, landing).select("request_id"))]
+    assert 0 < len(landed) < 20
+    assert feed.land_responses(requests, logging_feed(tmp_path, 99), landing, wave_size=10).count() == 20
+    assert all(len(list(tmp_path.glob(f"call-{request_id}-*"))) == 1 for request_id in landed)
+
+
+def test_the_stream_reads_each_request_once_and_resumes_from_its_checkpoint(spark, tmp_path: Path):
+    queue = RequestQueue.write(frame(spark, [(str(n), "") for n in range(40)], SCHEMA), str(tmp_path / "queue"), 4, 1)
+    waves = {}
+
+    def run(stop_at: int | None) -> None:
+        def take(wave, number: int) -> None:
+            if number == stop_at:
+                raise OSError("stopped")
+            waves[number] = [int(row.request_id) for row in wave.collect()]
+
+        answers = stream_answers(spark, queue, logging_feed(tmp_path, 99).caller())
+        query = answers.writeStream.option("checkpointLocation", str(tmp_path / "progress")).foreachBatch(take).start()
+        try:
+            query.processAllAvailable()
+            assert "made-up" not in f"{query.lastProgress} {query._jsq.explainInternal(True)}"
+        finally:
+            query.stop()
+
+    with pytest.raises(Exception, match="stopped"):
+        run(stop_at=2)
+    run(stop_at=None)
+    assert list(waves) == [0, 1, 2, 3] and sorted(sum(waves.values(), [])) == list(range(40))
+    assert len(list(tmp_path.glob("call-*"))) == 40
