@@ -21,6 +21,7 @@ OPTION_HELP = {
     "column": "bind IDENTIFIER(:NAME) to a column name; may be repeated",
     "connections": "number of database connections used at once",
     "data": "folder that holds the tables as NAME.parquet",
+    "database": "name of a database in Spark's catalog",
     "every": "keep running and look for new files this often, such as '1 minute'",
     "files_per_batch": "most files taken up in one batch",
     "first_day": "day of the first scheduled run",
@@ -30,21 +31,23 @@ OPTION_HELP = {
     "keys": "comma-separated columns of the table's unique key",
     "landing": "folder for the raw responses",
     "limit": "most rows returned; 0 means all",
+    "location": "folder of a new table; by default in its database's folder",
     "max_loads": "leave partitions alone that lie in no more loads than this",
     "name": "a name shown by the list command",
     "order_by": "sort keys, such as 'rank, priceusd desc'",
-    "partition": "integer column by which the read is split",
+    "partition": "comma-separated columns of numbers, times or text by which the read is split",
     "quarantine": "table for what is set aside, with the reason",
     "requests": "Parquet table of planned requests",
     "select": "comma-separated columns to read",
     "since": "read only the quotes from this UTC time on; earlier days aren't opened",
-    "source": "Parquet file or folder to read",
+    "snapshot": "have the database run the query only once, into a work table",
+    "source": "Parquet file or folder to read, or the name of a quote table",
     "sql": "text of the query",
     "step": "the clean-up to apply",
     "strict": "store each response whole or refuse it whole",
     "subject": "the table to keep up to date",
-    "table": "name of the database table, or SCHEMA.TABLE",
-    "target": "folder to write to",
+    "table": "name of the table; in a relational database also SCHEMA.TABLE",
+    "target": "folder to write to; for a quote table also DATABASE.TABLE in Spark's catalog",
     "timeout": "seconds to wait for an answer",
     "until": "read only the quotes before this UTC time; later days aren't opened",
     "url": f"the feed's address, with {{api_key}} where the value of {jobs.API_KEY_VARIABLE} goes",

@@ -17,13 +17,14 @@ from pyspark.sql.types import StructField
 
 from quotehouse import catalog, schedule, schemas
 from quotehouse.operators.query import filter_rows, limit_rows, run_query, sort_rows
-from quotehouse.plans.loading import daily_run, handoff, inserts, migration, snapshots, widening
+from quotehouse.plans.loading import daily_run, handoff, inserts, migration, mirror, snapshots, widening
 from quotehouse.plans.loading.records import LoadReport, quarantine_table
 from quotehouse.plans.upkeep import corrections, in_place
 from quotehouse.plans.upkeep.export import export_history
 from quotehouse.sources import datasets, jdbc
 from quotehouse.sources.feed import WAVE_SIZE, Feed, land_responses
-from quotehouse.sources.tables import Table, quote_table
+from quotehouse.sources.named_tables import history_at, open_table
+from quotehouse.sources.tables import Table
 from quotehouse.streaming import assets, health, prices
 from quotehouse.streaming.ingest import ingest_incremental
 
@@ -43,6 +44,14 @@ def setup(spark: SparkSession, data: str, history: str | None = None) -> DataFra
     return migration.daily_inventory(migration.set_up(spark, data, older).read())
 
 
+def setup_table(
+    spark: SparkSession, database: str, table: str, history: str | None = None, location: str | None = None
+) -> DataFrame:
+    """Create a database and a quote table in Spark's catalog if absent, so that jobs and SQL reach it by name."""
+    older = datasets.read_history(spark, history) if history else None
+    return migration.daily_inventory(migration.set_up_named(spark, database, table, older, location).read())
+
+
 def run_daily(
     spark: SparkSession,
     data: str,
@@ -80,13 +89,13 @@ def load(spark: SparkSession, source: str, target: str, quarantine: str, strict:
     """Append the records of landed responses to a table."""
     responses, set_aside = _responses(spark, source), quarantine_table(spark, quarantine)
     if strict:
-        return snapshots.load_snapshots_strictly(responses, quote_table(spark, target), set_aside)
-    return snapshots.load_snapshots(responses, quote_table(spark, target), set_aside)
+        return snapshots.load_snapshots_strictly(responses, history_at(spark, target), set_aside)
+    return snapshots.load_snapshots(responses, history_at(spark, target), set_aside)
 
 
 def load_widening(spark: SparkSession, source: str, target: str, quarantine: str) -> LoadReport:
     """Append the records of landed responses to a table that gains a text column for each new field."""
-    return widening.load_widening(_responses(spark, source), quote_table(spark, target), quarantine)
+    return widening.load_widening(_responses(spark, source), history_at(spark, target), quarantine)
 
 
 def load_database(
@@ -109,7 +118,7 @@ def ingest(
 ) -> LoadReport:
     """Load the responses that landed since the last run, each record once."""
     responses = datasets.stream_parquet(spark, source, schemas.RESPONSE, files_per_batch)
-    table, set_aside = quote_table(spark, target), quarantine_table(spark, quarantine)
+    table, set_aside = history_at(spark, target), quarantine_table(spark, quarantine)
     return ingest_incremental(responses, table, set_aside, checkpoint, every)
 
 
@@ -121,7 +130,7 @@ def transform(spark: SparkSession, source: str, target: str) -> LoadReport:
 def load_text(spark: SparkSession, source: str, target: str, quarantine: str, from_handoff: bool = False) -> LoadReport:
     """Type staged text records, or those of a hand-off table, and append them to the quote table."""
     records, key = _text_records(spark, source, from_handoff)
-    return handoff.append_to_history(records, quote_table(spark, target), quarantine, key)
+    return handoff.append_to_history(records, history_at(spark, target), quarantine, key)
 
 
 def load_text_database(
@@ -148,7 +157,12 @@ def publish(
 def insert(spark: SparkSession, source: str, target: str, quarantine: str) -> str:
     """Insert calls that hold one list per column, skipping times and assets that are stored."""
     calls = datasets.read_parquet(spark, source, schemas.COLUMN_BATCH)
-    return f"Inserted {inserts.insert_calls(calls, quote_table(spark, target), quarantine).count()} rows"
+    return f"Inserted {inserts.insert_calls(calls, history_at(spark, target), quarantine).count()} rows"
+
+
+def insert_text(spark: SparkSession, source: str, target: str, quarantine: str) -> LoadReport:
+    """Type staged text records and insert those whose time and asset no other job has stored."""
+    return inserts.insert_records(_staged(spark, source), history_at(spark, target), quarantine)
 
 
 def insert_database(
@@ -166,25 +180,30 @@ def insert_database(
     return f"Inserted {inserts.insert_calls_into_database(calls, database, table, quarantine, unique)} rows"
 
 
+def sync(spark: SparkSession, jdbc_url: str, table: str, target: str, connections: int = 8) -> LoadReport:
+    """Bring a history up to date with a database's quote table, late rows included, reading only the days that grew."""
+    return mirror.sync_from_database(_database(jdbc_url, connections), table, history_at(spark, target))
+
+
 def upsert(spark: SparkSession, source: str, target: str, quarantine: str) -> str:
     """Let staged text records replace the stored quotes with their time and asset."""
-    winners = corrections.upsert_records(_staged(spark, source), Table.open(spark, target), quarantine)
+    winners = corrections.upsert_records(_staged(spark, source), open_table(spark, target), quarantine)
     return f"Merged {winners.count()} quotes"
 
 
 def reload(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace stored snapshots with what the landed responses of the same time hold."""
-    return corrections.reload_responses(_responses(spark, source), Table.open(spark, target))
+    return corrections.reload_responses(_responses(spark, source), open_table(spark, target))
 
 
 def repair(spark: SparkSession, target: str, step: Literal["scrub", "dedupe", "thin", "renumber"]) -> str:
     """Clean up a quote table in place, rewriting only the days that change."""
-    return f"Rewrote {len(_REPAIRS[step](Table.open(spark, target)))} days"
+    return f"Rewrote {len(_REPAIRS[step](open_table(spark, target)))} days"
 
 
 def compact(spark: SparkSession, target: str, max_loads: int = 1) -> list[str]:
     """Merge the small loads of any table, and list the folders that it no longer needs."""
-    table = Table.open(spark, target)
+    table = open_table(spark, target)
     table.compact(max_loads)
     return table.obsolete_folders()
 
@@ -220,7 +239,7 @@ def watch(
     elif subject == "jumps":
         jumps = prices.PriceJumpTracker(spark, state)
         jumps.run(datasets.quote_source(spark, data, files_per_batch), checkpoint, every)
-        table = jumps.alerts
+        return jumps.alerts()
     elif subject == "overdue":
         overdue = health.OverdueTracker(spark, state)
         overdue.run(stream("fetch_requests"), stream("api_responses"), checkpoint, every)
@@ -254,6 +273,20 @@ def query(
     return run_query(spark, sql, value, where, order_by, limit, columns=column)
 
 
+def query_table(
+    spark: SparkSession,
+    source: str,
+    sql: str,
+    value: Mapping[str, str] | None = None,
+    where: str | None = None,
+    order_by: str | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """Run SQL on a named table, entering it into the session's catalog first if that doesn't last between runs."""
+    open_table(spark, source)
+    return run_query(spark, sql, value, where, order_by, limit)
+
+
 def scan(
     spark: SparkSession,
     jdbc_url: str,
@@ -266,9 +299,13 @@ def scan(
     order_by: str | None = None,
     limit: int | None = None,
 ) -> DataFrame:
-    """Read a database table or query in parallel. The database applies the filter and picks the columns."""
-    rows = filter_rows(jdbc.scan_jdbc(spark, _database(jdbc_url, connections), table, sql, partition), where)
-    rows = limit_rows(sort_rows(rows, order_by), limit)
+    """Read a database table or query in parallel. The database filters, picks the columns and finds the top rows."""
+    database = _database(jdbc_url, connections)
+    if table and not sql:
+        rows = jdbc.scan_top(spark, database, table, where, order_by, limit, partition)
+    else:
+        rows = filter_rows(jdbc.scan_jdbc(spark, database, table, sql, partition), where)
+        rows = limit_rows(sort_rows(rows, order_by), limit)
     return rows.select(*(name.strip() for name in select.split(","))) if select else rows
 
 
@@ -279,9 +316,12 @@ def query_database(
     where: str | None = None,
     order_by: str | None = None,
     limit: int | None = None,
+    partition: str | None = None,
+    snapshot: bool = False,
+    connections: int = 8,
 ) -> DataFrame:
     """Have a database run SQL in its own dialect, filter, sort and limit the result, and send only that."""
-    return jdbc.query_database(spark, _database(jdbc_url, 1), sql, where, order_by, limit)
+    return jdbc.query_database(spark, _database(jdbc_url, connections), sql, where, order_by, limit, partition, snapshot)
 
 
 def report(spark: SparkSession, data: str, name: str) -> DataFrame:

@@ -1,15 +1,20 @@
-"""An equi-join that stays even when a few keys hold most of the rows."""
+"""Equi-joins that stay even when a few keys hold most of the rows, and filters that thin out a join's large side."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotehouse.functions.names import column
+
 MAX_HOT_KEYS = 1000
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 2048
+BLOOM_WORDS = 1 << 21
+MAX_LISTED_VALUES = 1000
 
 
 def skew_join(
@@ -45,9 +50,39 @@ def skew_join(
     is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
 
     # The task number separates rows that are copies of each other.
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), F.col("_salts")).cast("int")
+    left_columns, right_columns = (list(map(column, side.columns)) for side in (left, right))
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *left_columns), F.col("_salts")).cast("int")
     salt = F.when(F.col("_salts").isNull(), 0).otherwise(spread)
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
-    salted_left = left.join(hot, is_hot, "left").select(*left.columns, salt.alias("_salt"))
-    salted_right = right.join(hot, is_hot, "left").select(*right.columns, every_salt.alias("_salt"))
+    salted_left = left.join(hot, is_hot, "left").select(*left_columns, salt.alias("_salt"))
+    salted_right = right.join(hot, is_hot, "left").select(*right_columns, every_salt.alias("_salt"))
     return salted_left.join(salted_right, [*keys, "_salt"], how).drop("_salt")
+
+
+def probably_among(df: DataFrame, others: DataFrame, keys: Sequence[str], words: int = BLOOM_WORDS) -> DataFrame:
+    """All rows of ``df`` whose ``keys`` occur in ``others``, and few more, without shuffling ``df``.
+
+    This is a Bloom filter in which a key sets four bits of one 64-bit word. Only the words in use are
+    broadcast, so at most ``words``. With the default, under 1% of the other rows get through up to ten
+    million keys, and gradually more beyond. ``others`` is read once more and must give the same keys.
+    """
+    digest, one = F.xxhash64(*map(column, keys)), F.lit(1).cast("long")
+    word = F.shiftrightunsigned(digest, 24) % words
+    places = (F.shiftright(digest, start).bitwiseAND(63).cast("int") for start in range(0, 24, 6))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
+    # Equal values hash alike only if they have the same type.
+    alike = others.select(*(column(key).try_cast(df.schema[key].dataType).alias(key) for key in keys))
+    bloom = alike.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return df.join(F.broadcast(bloom), [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits], "left_semi")
+
+
+def narrowing_to(others: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps at least the rows whose ``key`` occurs in ``others``.
+
+    Up to ``MAX_LISTED_VALUES`` values are fetched and reach the scan, which then skips files and pages.
+    More go through :func:`probably_among`.
+    """
+    values = [value for (value,) in others.select(key).distinct().limit(MAX_LISTED_VALUES + 1).collect()]
+    if len(values) > MAX_LISTED_VALUES:
+        return lambda df: probably_among(df, others, [key])
+    return lambda df: df.where(F.col(key).isin(values))

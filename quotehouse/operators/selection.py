@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotehouse.functions.ordering import SortKeys, sort_keys
+from quotehouse.operators.joins import probably_among
 
 
 def top_per_key(
@@ -40,10 +41,11 @@ def unseen_rows(
     """The rows that a unique constraint on ``keys`` would let into ``stored``, or into an empty table.
 
     A stored row wins, then the first new row in ``order_by``, which defaults to the other
-    columns so that the choice can be repeated. A key with a null part never conflicts.
+    columns so that the choice can be repeated. A key with a null part never conflicts. Stored keys
+    pass a Bloom filter of the new ones before the exact join, so the shuffle follows the size of ``df``.
     """
     order_by = order_by or [name for name in df.columns if name not in keys] or keys
     new = first_per_key(df.where(all_present(keys)), keys, order_by)
     if stored is not None:
-        new = new.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+        new = new.join(probably_among(stored.select(*keys), df, keys).distinct(), list(keys), "left_anti")
     return df.where(~all_present(keys)).unionByName(new)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotehouse import schedule, schemas
 from quotehouse.functions import clock
@@ -13,11 +14,16 @@ from quotehouse.operators.envelopes import READABLE_OUTCOMES, parse_envelopes
 from quotehouse.plans.loading.migration import set_up
 from quotehouse.plans.loading.records import quarantine_table
 from quotehouse.sources import datasets
-from quotehouse.sources.feed import WAVE_SIZE, Feed, land_responses, landed_responses
+from quotehouse.sources.feed import WAVE_SIZE, Feed, land_responses
+from quotehouse.sources.files import Files
+from quotehouse.sources.tables import Table
 from quotehouse.streaming.ingest import ingest_incremental
+from quotehouse.streaming.runner import run_stream
 
 # Responses with one id must be exact copies, so a request that is fetched again gets a new one.
 RETRY_MARK = "#retry"
+# ``answered_at`` is null unless the call got status 200 and a readable body.
+CALL_OUTCOME = StructType(schemas.required(request_id=schemas.TEXT) + schemas.optional(answered_at=schemas.STAMP))
 
 
 def run_due(
@@ -28,7 +34,7 @@ def run_due(
     Meant to be started by a scheduler at each local midnight. Requests of missed runs are still
     unlanded and are caught up; the feed knows only the present, so their quotes carry the time
     of the call. A request without a usable answer is fetched again by the next runs, ``max_runs``
-    times in all. Running again, also after a failure, loads nothing twice.
+    times in all. Running again, also after a failure, loads nothing twice and reads no earlier body.
 
     Returns one row per run day with its ``requests``, how many were ``answered`` usably, how many
     of those were ``caught_up`` on a later day, and the entries that were ``quarantined``.
@@ -37,19 +43,20 @@ def run_due(
     table = set_up(spark, data_dir)
     quarantine = quarantine_table(spark, datasets.path_of(data_dir, "quarantine"))
     landing = datasets.path_of(data_dir, "api_responses")
+    Files(spark, landing).make_folder()
 
     due = requests.where(F.col("scheduled_at") <= clock.stamp(now))
-    tried = due.join(_calls_by_request(landed_responses(spark, landing)), "request_id", "left")
+    tried = due.join(_calls_by_request(spark, data_dir), "request_id", "left")
     unanswered = tried.where(F.col("answered_at").isNull() & (F.coalesce("calls", F.lit(0)) < max_runs))
     call_id = F.concat_ws(RETRY_MARK, "request_id", F.col("calls").cast("string"))
-    landed = land_responses(unanswered.withColumn("request_id", call_id).select(*due.columns), feed, landing, wave_size)
+    land_responses(unanswered.withColumn("request_id", call_id).select(*due.columns), feed, landing, wave_size)
     responses = datasets.stream_parquet(spark, landing, schemas.RESPONSE)
     ingest_incremental(responses, table, quarantine, f"{data_dir}/_progress/asset_quotes")
 
     problems = quarantine.read().groupBy(_planned_id()).count()
     return (
         due.select("request_id", schedule.run_day().alias("run_day"))
-        .join(_calls_by_request(landed), "request_id", "left")
+        .join(_calls_by_request(spark, data_dir), "request_id", "left")
         .join(problems, "request_id", "left")
         .groupBy("run_day")
         .agg(
@@ -65,10 +72,15 @@ def _planned_id() -> Column:
     return F.regexp_replace("request_id", rf"{RETRY_MARK}\d+$", "").alias("request_id")
 
 
-def _calls_by_request(landed: DataFrame) -> DataFrame:
-    """Per planned request its ``calls``, and when one was first answered with status 200 and a readable body."""
-    usable = (F.col("status") == 200) & F.col("outcome").isin(*READABLE_OUTCOMES)
-    judged = parse_envelopes(landed.select("request_id", "fetched_at", "status", "body"), on_error="tag")
-    return judged.withColumn("call_id", F.col("request_id")).groupBy(_planned_id()).agg(
-        F.count_distinct("call_id").alias("calls"), F.min(F.when(usable, F.col("fetched_at"))).alias("answered_at")
-    )
+def _calls_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per planned request its ``calls``, and when one was first answered usably. Each response is judged only once."""
+    outcomes = Table(spark, f"{data_dir}/_progress/call_outcomes", CALL_OUTCOME)
+
+    def judge(batch: DataFrame, _: object) -> None:
+        usable = (F.col("status") == 200) & F.col("outcome").isin(*READABLE_OUTCOMES)
+        judged = parse_envelopes(batch.select("request_id", "fetched_at", "status", "body"), on_error="tag")
+        outcomes.append(judged.select("request_id", F.when(usable, F.col("fetched_at")).alias("answered_at")))
+
+    run_stream(datasets.stream(spark, data_dir, "api_responses"), f"{data_dir}/_progress/judged_calls", judge)
+    calls = outcomes.read().withColumn("call_id", F.col("request_id")).groupBy(_planned_id())
+    return calls.agg(F.count_distinct("call_id").alias("calls"), F.min("answered_at").alias("answered_at"))

@@ -1,4 +1,4 @@
-"""First set-up of a data folder and its time-series table."""
+"""First set-up of the time-series table, in a data folder or under a name in the catalog."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from quotehouse.functions.clock import day_of
 from quotehouse.sources import datasets
-from quotehouse.sources.tables import Table, quote_table
+from quotehouse.sources.named_tables import NamedTable
+from quotehouse.sources.tables import QUOTE_LAYOUT, Table, quote_table
 
 log = logging.getLogger(__name__)
 
@@ -22,12 +23,21 @@ def set_up(spark: SparkSession, data_dir: str, history: DataFrame | None = None)
     """
     datasets.create_data_folder(spark, data_dir)
     table = quote_table(spark, datasets.path_of(data_dir, "asset_quotes")).create()
-    if history is not None and not table.loads():
-        table.append(history, table.is_clustered(history))
+    _carry_over(history, table)
     log.info("Tables in %s: %s", data_dir, ", ".join(datasets.list_tables(spark, data_dir)))
     return table
 
 
+def set_up_named(
+    spark: SparkSession, database: str, name: str, history: DataFrame | None = None, location: str | None = None
+) -> NamedTable:
+    """:func:`set_up` for a database and a table in the session's catalog, which SQL then reads by name."""
+    table = NamedTable(spark, f"{database}.{name}", *QUOTE_LAYOUT, location).create()
+    _carry_over(history, table)
+    log.info("Table %s lies in %s", table.name, table.path)
+    return table
+
+
 def daily_inventory(quotes: DataFrame) -> DataFrame:
     """Rows, snapshots, assets and the range of ``index`` per day, to check a copy against."""
     return quotes.groupBy(day_of().alias("day")).agg(
@@ -37,3 +47,10 @@ def daily_inventory(quotes: DataFrame) -> DataFrame:
         F.min("index").alias("min_index"),
         F.max("index").alias("max_index"),
     )
+
+
+def _carry_over(history: DataFrame | None, table: Table) -> None:
+    basis = table.basis(exclusive=True)
+    if history is not None and not basis.version.loads:
+        table.widen(history.drop(table.partitioning.name).schema.toNullable().fields)
+        table.append(history, table.is_clustered(history), basis)

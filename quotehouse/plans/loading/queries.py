@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotehouse import schemas
 from quotehouse.plans.loading import handoff, inserts, migration, snapshots, widening
 from quotehouse.plans.loading.records import quarantine_table
-from quotehouse.sources import datasets, jdbc
+from quotehouse.sources import datasets, jdbc, sinks
+from quotehouse.sources.named_tables import history_at
 from quotehouse.sources.scratch import materialize, new_folder
-from quotehouse.sources.tables import Table
 
 
 def daily_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,7 @@ def widen_table_for_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed responses into a copy of the history that gains a column per new field; how full each is."""
     history = datasets.copy_of_quotes(spark, data_dir)
     widening.load_widening(datasets.responses(spark, data_dir), history, new_folder(spark, "rejects"))
-    return widening.added_column_usage(Table.open(spark, history.path))
+    return widening.added_column_usage(history)
 
 
 def insert_column_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +109,23 @@ def create_and_migrate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     new_data_dir, history = new_folder(spark, "database"), datasets.quotes(spark, data_dir)
     migration.set_up(spark, new_data_dir, history)
     return migration.daily_inventory(migration.set_up(spark, new_data_dir, history).read())
+
+
+def named_table_load_and_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the history and then the landed responses to a table by its name; what plain SQL sees after each."""
+    database = f"trial_{uuid.uuid4().hex}"
+    name = migration.set_up_named(spark, database, "quotes", location=new_folder(spark, "quotes")).name
+
+    def assets_after(load: int) -> DataFrame:
+        sql = """
+            SELECT :load AS after_load, id, count(*) AS row_count, min(rank) AS best_rank,
+                   min(timestamp) AS first_at, max(timestamp) AS last_at
+            FROM IDENTIFIER(:name) GROUP BY id
+        """
+        return materialize(spark.sql(sql, {"load": load, "name": name}))
+
+    sinks.append_table(datasets.quotes(spark, data_dir), name)
+    after_first = assets_after(1)
+    quarantine = quarantine_table(spark, new_folder(spark, "quarantine"))
+    snapshots.load_snapshots(datasets.responses(spark, data_dir), history_at(spark, name), quarantine)
+    return after_first.union(assets_after(2))

@@ -142,3 +142,14 @@ SELECT CAST(timestamp AS DATE) AS day, count(*) AS row_count, count(DISTINCT tim
        count(DISTINCT id) AS assets, min(index) AS min_index, max(index) AS max_index
 FROM asset_quotes GROUP BY ALL
 """
+
+NAMED_TABLE_LOAD_AND_QUERY = f"""
+WITH {TYPED_RECORDS},
+stored AS (
+    SELECT after_load, id, rank, timestamp FROM asset_quotes, (VALUES (1), (2)) AS loads(after_load)
+    UNION ALL SELECT 2, id, rank, timestamp FROM accepted
+)
+SELECT after_load, id, count(*) AS row_count, min(rank) AS best_rank,
+       min(timestamp) AS first_at, max(timestamp) AS last_at
+FROM stored GROUP BY after_load, id
+"""

@@ -11,13 +11,14 @@ from quotehouse import schemas
 from quotehouse.functions.clock import day_of
 from quotehouse.operators import numbering
 from quotehouse.operators.columns import accepted
-from quotehouse.operators.joins import skew_join
+from quotehouse.operators.joins import probably_among, skew_join
 from quotehouse.operators.selection import first_per_key
-from quotehouse.plans.loading import handoff
+from quotehouse.plans.loading import handoff, widening
 from quotehouse.plans.loading.records import typed_records, unique_bodies
+from quotehouse.plans.upkeep.repairs import first_filled
 from quotehouse.schemas import QUOTE_KEY
 from quotehouse.sources.scratch import Scratch, materialize
-from quotehouse.sources.sinks import greatest_stored_index, replace_keys, stored_beside
+from quotehouse.sources.sinks import replace_keys, stored_beside
 from quotehouse.sources.tables import Table
 
 _ROW_COUNTS = ("rows_before", "rows_removed", "rows_added", "rows_after")
@@ -26,8 +27,8 @@ _ROW_COUNTS = ("rows_before", "rows_removed", "rows_added", "rows_after")
 def reload_responses(responses: DataFrame, table: Table) -> DataFrame:
     """Replace the stored snapshots that have the time of a response with its accepted records.
 
-    Reloaded rows are numbered by position, so that a second run writes the same rows. Returns
-    each day's rows before, removed, added and after.
+    Reloaded rows are numbered by position, so that a second run writes the same rows, and fill
+    the columns that have been added to the table. Returns each day's rows before, removed, added and after.
     """
     before = table.read()
     records = materialize(typed_records(unique_bodies(responses), keep_raw=False))
@@ -35,7 +36,7 @@ def reload_responses(responses: DataFrame, table: Table) -> DataFrame:
     reloaded_times = added.select("timestamp").distinct()
     displaced = stored_beside(added, table, ["timestamp"]).select("timestamp")
     removed = skew_join(displaced, reloaded_times, ["timestamp"], "left_semi")
-    replace_keys(added, table, ["timestamp"])
+    replace_keys(_with_added_fields(added, responses, table), table, ["timestamp"])
 
     labelled = [
         rows.select(day_of().alias("day"), F.lit(name).alias("counted_as"))
@@ -49,25 +50,35 @@ def upsert_records(staged: DataFrame, table: Table, rejects_path: str) -> DataFr
     """Let the newest staged version of each quote replace all stored rows with its key.
 
     A corrected quote inherits the lowest index that it displaces and a new one gets the next
-    serial, so merging again leaves the same table. Returns them as stored, with ``rows_replaced``.
+    serial, so merging again leaves the same table. It also inherits the values of added columns, which
+    staged records don't have. Returns the quotes as stored, with ``rows_replaced``.
     """
-    keys = list(QUOTE_KEY)
+    keys, basis, added = list(QUOTE_KEY), table.basis(serial=True), widening.added_columns(table)
+    inherited = [first_filled(name).alias(f"inherited_{place}") for place, name in enumerate(added)]
     typed = handoff.typed_text_records(staged)
     handoff.set_aside(typed, rejects_path)
     with Scratch(table.spark) as scratch:
         winners = scratch.keep(first_per_key(accepted(typed).drop("raw"), keys, "record_id desc"))
         displaced = (
-            stored_beside(winners, table, keys)
+            probably_among(stored_beside(winners, table, keys), winners, keys)
             .groupBy(*keys)
-            .agg(F.min("index").alias("kept_index"), F.count("*").alias("rows_replaced"))
+            .agg(F.min("index").alias("kept_index"), F.count("*").alias("rows_replaced"), *inherited)
         )
         matched = winners.join(displaced, keys, "left").fillna(0, ["rows_replaced"])
         numbered = numbering.number_in_order(
             matched.orderBy(*keys),
             "new_index",
-            greatest_stored_index(table) + 1,
+            basis.greatest + 1,
             counted=F.col("kept_index").isNull(),
         )
     merged = numbered.withColumn("index", F.coalesce("kept_index", "new_index"))
-    written = replace_keys(merged, table, keys).read()
-    return written.join(merged.select(*keys, "rows_replaced"), keys).select(*schemas.QUOTE_COLUMNS, "rows_replaced")
+    restored = (F.col(f"inherited_{place}").alias(name) for place, name in enumerate(added))
+    load = replace_keys(merged.select(*schemas.STORED_QUOTE.names, *restored), table, keys, basis)
+    return load.read().select(*schemas.QUOTE_COLUMNS).join(merged.select(*keys, "rows_replaced"), keys)
+
+
+def _with_added_fields(records: DataFrame, responses: DataFrame, table: Table) -> DataFrame:
+    if not table.added_columns():
+        return records
+    key = [field.name for field in handoff.HANDOFF_KEY]
+    return materialize(widening.with_added_fields(records.join(handoff.flat_records(responses), key, "left"), table))

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotehouse import schemas
 from quotehouse.functions.clock import day_of
 from quotehouse.plans.upkeep import repairs
 from quotehouse.sources.tables import Table
@@ -18,17 +19,17 @@ from quotehouse.sources.tables import Table
 
 def scrub(table: Table) -> list[str]:
     """Null out NaN measures and ``nan`` links."""
-    return _rewrite_days(table, repairs.scrub_nan(table.read()).where(F.col("values_nulled") > 0), repairs.scrub_nan)
+    return _rewrite_days(table, repairs.scrub_nan(_quotes(table)).where(F.col("values_nulled") > 0), repairs.scrub_nan)
 
 
 def dedupe(table: Table) -> list[str]:
     """Keep one row per time and asset."""
-    return _rewrite_days(table, repairs.drop_replays(table.read()).where(F.col("copies") > 1), repairs.drop_replays)
+    return _rewrite_days(table, repairs.drop_replays(_quotes(table)).where(F.col("copies") > 1), repairs.drop_replays)
 
 
 def thin(table: Table, full_days: int = repairs.FULL_DAYS) -> list[str]:
     """Reduce the days before the last ``full_days`` to each asset's closing quote."""
-    quotes = table.read()
+    quotes = _quotes(table)
     asset_days = (
         quotes.where(repairs.is_old(quotes, full_days))
         .groupBy("id", day_of().alias("day"))
@@ -39,11 +40,23 @@ def thin(table: Table, full_days: int = repairs.FULL_DAYS) -> list[str]:
 
 def renumber(table: Table) -> list[str]:
     """Give the rows one gapless serial. This touches every day."""
-    return table.replace(repairs.renumber(table.read()), clustered=True).partitions()
+    basis = table.basis()
+    return table.replace(_repaired(table, None, repairs.renumber), clustered=True, basis=basis).partitions
+
+
+def _quotes(table: Table) -> DataFrame:
+    return table.read().select(*schemas.STORED_QUOTE.names)
 
 
 def _rewrite_days(table: Table, affected: DataFrame, repair: Callable[[DataFrame], DataFrame]) -> list[str]:
-    days = table.partitions_of(affected)
+    days, basis = table.partitions_of(affected), table.basis()
     if days:
-        table.replace(repair(table.read(days)), days)
+        table.replace(_repaired(table, days, repair), days, basis=basis)
     return days
+
+
+def _repaired(table: Table, days: list[str] | None, repair: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The feed has named the added columns, so they go by other names while a repair makes columns of its own."""
+    aliases = {field.name: f"_added_{place}" for place, field in enumerate(table.added_columns())}
+    repaired = repair(table.read(days).withColumnsRenamed(aliases))
+    return repaired.select(*schemas.STORED_QUOTE.names, *(F.col(alias).alias(name) for name, alias in aliases.items()))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotehouse import schemas
 from quotehouse.functions.clock import day_of
+from quotehouse.functions.names import column
 from quotehouse.functions.ordering import nulls_last_struct
 from quotehouse.operators.columns import nan_to_null
 from quotehouse.operators.numbering import with_position
@@ -35,13 +36,24 @@ def renumber(quotes: DataFrame) -> DataFrame:
 
 
 def drop_replays(quotes: DataFrame) -> DataFrame:
-    """One whole row per time and asset, that with the lowest index, and its number of ``copies``."""
+    """One whole row per time and asset, that with the lowest index, and its number of ``copies``.
+
+    A further column gets the first value that any copy has, since only some loads fill such columns.
+    """
     others = [name for name in schemas.STORED_QUOTE.names if name not in schemas.QUOTE_KEY]
+    further = [name for name in quotes.columns if name not in schemas.STORED_QUOTE.names]
     kept = quotes.groupBy(*schemas.QUOTE_KEY).agg(
-        F.min(nulls_last_struct(others)).alias("row"), F.count("*").alias("copies")
+        F.min(nulls_last_struct(others)).alias("row"),
+        F.count("*").alias("copies"),
+        *(first_filled(name).alias(name) for name in further),
     )
     values = {name: F.col("row")[name] for name in others}
-    return kept.withColumns(values).select(*schemas.STORED_QUOTE.names, "copies")
+    return kept.withColumns(values).select(*schemas.STORED_QUOTE.names, *map(column, further), "copies")
+
+
+def first_filled(name: str) -> Column:
+    """Aggregate: a column's value in the row with the lowest ``index`` that has one."""
+    return F.min(F.when(column(name).isNotNull(), F.struct("index", column(name).alias("value"))))["value"]
 
 
 def thin(quotes: DataFrame, full_days: int = FULL_DAYS) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from quotehouse import schemas
 from quotehouse.functions import clock
 from quotehouse.sources.files import Files
+from quotehouse.sources.named_tables import history_at
 from quotehouse.sources.scratch import new_folder
 from quotehouse.sources.tables import Table, quote_table
 
@@ -49,8 +50,8 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Stored quotes, from a table that the loads maintain or from plain Parquet."""
-    table = quote_table(spark, path)
+    """Stored quotes, from plain Parquet or, with its added columns, from a table that the loads maintain."""
+    table = history_at(spark, path)
     return table.read() if table.exists() else read_parquet(spark, path, schemas.STORED_QUOTE)
 
 
@@ -84,7 +85,7 @@ def stream_parquet(
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``SCHEMAS``."""
     if name == "asset_quotes":
-        return read_history(spark, path_of(data_dir, name))
+        return read_history(spark, path_of(data_dir, name)).select(*schemas.STORED_QUOTE.names)
     return read_parquet(spark, path_of(data_dir, name), SCHEMAS[name])
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +21,10 @@ class Files:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 
+    def qualified(self) -> str:
+        """The root with its scheme, as Spark's readers and its catalog spell it."""
+        return self._fs.makeQualified(self._path("")).toString()
+
     def uri(self, name: str = "") -> str:
         """The full address, with its scheme, for tasks that open files without Spark."""
         return self._fs.makeQualified(self._path(name)).toUri().toASCIIString()
@@ -39,6 +46,25 @@ class Files:
         finally:
             stream.close()
 
+    def publish(self, name: str, text: str) -> bool:
+        """Let a small file appear with its whole content, unless it exists. Of several callers, one succeeds.
+
+        This rests on a rename that refuses to overwrite, as that of HDFS does. A POSIX rename
+        overwrites, so a hard link takes its place there.
+        """
+        folder, slash, _ = name.rpartition("/")
+        draft = f"{folder}{slash}.draft-{uuid.uuid4().hex}"
+        self.create(draft, text)
+        try:
+            if self._fs.getUri().getScheme() != "file":
+                return not self.exists(name) and self._fs.rename(self._path(draft), self._path(name))
+            os.link(*(self._fs.makeQualified(self._path(each)).toUri().getPath() for each in (draft, name)))
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self.delete(draft)
+
     def delete(self, name: str) -> None:
         self._fs.delete(self._path(name), True)
 

@@ -1,7 +1,7 @@
-"""Ways of adding rows to a :class:`~quotehouse.sources.tables.Table` or to a database table.
+"""Ways of adding rows to a :class:`~quotehouse.sources.tables.Table`, by folder or by name, or to a database table.
 
-The keyed ones read only the partitions that the new rows fall into, so their cost follows the
-size of the change and not of the table.
+The keyed ones read only the partitions that the new rows fall into and shuffle only the stored keys
+that the new rows may have, so their cost follows the size of the change and not of the table.
 """
 
 from __future__ import annotations
@@ -15,45 +15,42 @@ from pyspark.sql.types import StructField, StructType
 from quotehouse.functions.ordering import SortKeys
 from quotehouse.operators.columns import enforce_contract, nan_to_null
 from quotehouse.operators.joins import skew_join
-from quotehouse.operators.numbering import greatest_index
 from quotehouse.operators.selection import unseen_rows
 from quotehouse.sources import jdbc
+from quotehouse.sources.named_tables import is_name, open_table, table_at
 from quotehouse.sources.scratch import Scratch
-from quotehouse.sources.tables import Load, Table, by_day
+from quotehouse.sources.tables import Basis, Load, Table, by_day
 
 
 def table_for(df: DataFrame, target: Table | str) -> Table:
-    """``target``, or a table at that path with the columns of ``df``, split by day if it can be."""
+    """``target``, or the table with that name or folder. A new one has the columns of ``df``, by day if it can be."""
     if isinstance(target, Table):
         return target
     schema = StructType([StructField(field.name, field.dataType) for field in df.schema])
     has_time = dict(df.dtypes).get("timestamp") == "timestamp_ntz"
-    return Table(df.sparkSession, target, schema, by_day() if has_time else None)
+    table = table_at(df.sparkSession, target, schema, by_day() if has_time else None, "id" if "id" in df.columns else None)
+    if not table.exists():
+        return table
+    stored = open_table(df.sparkSession, target)
+    _refuse_unknown_columns(df, stored.schema, target)
+    return stored
 
 
 def append_table(df: DataFrame, target: Table | str) -> int:
-    """Create the table if it is absent, append by column name and return the number of rows."""
-    return table_for(df, target).append(df).count()
+    """Create the table if it is absent, append by column name and return the number of rows.
 
-
-def greatest_stored_index(table: Table) -> int:
-    """The greatest ``index`` in the table, 0 if there is none.
-
-    A load that continues the serial notes this number as it found it, so only the loads from the
-    latest such note on have to be read.
+    A target without a slash is a name in the session's catalog, by which any SQL then reads the table.
+    If the name belongs to a table that something else has made, the rows go in through its own format.
     """
-    unread, noted = [], []
-    for name in reversed(table.loads()):
-        unread.append(name)
-        if note := Load(table, name).note():
-            noted.append(int(note))
-            break
-    return max([greatest_index(table.read(loads=unread)), *noted])
+    table, catalog = table_for(df, target), df.sparkSession.catalog
+    if isinstance(target, str) and is_name(target) and catalog.tableExists(target) and not table.exists():
+        return _insert_into(df, target)
+    return table.append(df).count()
 
 
 def stored_beside(df: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
     """The part of the table that can share a key with a row of ``df``: its partitions and time span."""
-    if not _follows_key(table, keys):
+    if not table.follows(keys):
         return table.read()
     return stored_within(table, **df.agg(*span_in(table)).first().asDict())
 
@@ -83,12 +80,14 @@ def insert_ignore(
 ) -> int:
     """Insert rows with ``nan`` as null, skip conflicts on ``keys`` and return how many went in.
 
-    A stored row wins, then the first new row in ``order_by``. Without keys nothing conflicts.
+    A stored row wins, also one that a rival stores meanwhile, and then the first new row in
+    ``order_by``. Without keys nothing conflicts.
     """
     table, rows = table_for(df, target), nan_to_null(df)
+    basis = table.basis(unique=keys or ())
     if keys:
         rows = unseen_rows(rows, stored_beside(rows, table, keys), keys, order_by)
-    return table.append(rows).count()
+    return table.append(rows, basis=basis).count()
 
 
 def insert_ignore_jdbc(
@@ -106,11 +105,16 @@ def insert_ignore_jdbc(
         return jdbc.append_jdbc(rows, database, table, atomic=True, keys=keys)
 
 
-def replace_keys(df: DataFrame, table: Table, keys: Sequence[str]) -> Load:
-    """Remove every stored row whose ``keys`` occur in ``df``, and add ``df`` in the same write."""
-    partitions = table.partitions_of(df) if _follows_key(table, keys) else None
+def replace_keys(df: DataFrame, table: Table, keys: Sequence[str], basis: Basis | None = None) -> Load:
+    """Remove every stored row whose ``keys`` occur in ``df``, and add ``df`` in the same write.
+
+    If ``df`` was derived from the table, ``basis`` is what it was derived from.
+    """
+    table.require_added_columns(df)
+    basis = basis or table.basis()
+    partitions = table.partitions_of(df) if table.follows(keys) else None
     kept = skew_join(table.read(partitions), df.select(*keys).distinct(), keys, "left_anti")
-    return table.replace(kept.unionByName(enforce_contract(df, table.schema)), partitions)
+    return table.replace(kept.unionByName(enforce_contract(df, table.schema)), partitions, basis=basis)
 
 
 def append_unlisted(df: DataFrame, table: Table) -> int:
@@ -123,6 +127,16 @@ def append_unlisted(df: DataFrame, table: Table) -> int:
         return rows.count()
 
 
-def _follows_key(table: Table, keys: Sequence[str]) -> bool:
-    """Rows with equal keys lie in the same partition."""
-    return table.partitioning is not None and table.partitioning.source in keys
+def _insert_into(df: DataFrame, name: str) -> int:
+    schema = df.sparkSession.table(name).schema
+    _refuse_unknown_columns(df, schema, name)
+    with Scratch(df.sparkSession) as scratch:
+        rows = scratch.keep(enforce_contract(df, schema))
+        rows.write.insertInto(name)
+        return rows.count()
+
+
+def _refuse_unknown_columns(df: DataFrame, schema: StructType, target: str) -> None:
+    unknown = [name for name in df.columns if name not in schema.names]
+    if unknown:
+        raise ValueError(f"Table {target} has no column {', '.join(unknown)}")

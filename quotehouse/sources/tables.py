@@ -1,24 +1,24 @@
-"""Parquet tables to which a write either happens whole or not at all.
+"""Parquet tables to which a write either happens whole or not at all, however many jobs write at once.
 
 Plain Parquet has no transactions, and overwriting a partition deletes its files before the
-new ones are in place. So each write gets a folder of its own, which counts once it is marked::
+new ones are in place. So each write gets a folder of its own, which counts once it is committed::
 
     quotes/_schema.json
-    quotes/load=00000001-append/_COMMITTED
-    quotes/load=00000001-append/snapshot_date=2025-07-28/part-....parquet
-    quotes/load=00000002-replace/...    hides earlier loads of the partitions it holds
-    quotes/load=00000003-rewrite/...    hides all earlier loads
+    quotes/_commits/0000000001.json
+    quotes/load=00000001-append-3f9a1c/snapshot_date=2025-07-28/part-....parquet
+    quotes/load=00000002-replace-81be04/...    hides earlier loads of the partitions it replaces
 
 Replaced loads stay in place, so a job can read the partitions that it replaces and a failed job
-leaves the table as it was. A write that would hide rows which it hasn't seen, or be hidden by one
-that hasn't seen it, is refused before its marker is made.
+leaves the table as it was. Writers take no locks. An append that a rival has overtaken mends its
+keys and serials and commits after it, and a write that would hide rows which it hasn't seen is refused.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,13 +28,15 @@ from pyspark.sql.types import StructField, StructType
 from quotehouse import schemas
 from quotehouse.functions.names import column, quoted
 from quotehouse.operators.columns import enforce_contract
+from quotehouse.operators.joins import probably_among
+from quotehouse.sources.commits import Commit, CommitLog, Version
 from quotehouse.sources.files import Files
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _SCHEMA_FILE = "_schema.json"
-_ADDED_FILES = "_added-*.json"
-_COMMIT_MARKER = "_COMMITTED"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FILES_PER_TASK = 4
+_ROWS_PER_PAGE = 2000
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -63,121 +65,150 @@ def by_hash(source: str, buckets: int) -> Partitioning:
     return Partitioning("bucket", source, f"pmod(xxhash64({quoted(source)}), {buckets})")
 
 
+@dataclass(frozen=True)
+class Basis:
+    """What a writer relies on from the ``version`` that it started from.
+
+    That is, that its rows' ``unique`` keys aren't stored, that its ``index`` values above ``greatest``
+    are free, or, if it is ``exclusive``, that nobody else changes its partitions at all.
+    """
+
+    version: Version
+    unique: Sequence[str] = ()
+    greatest: int | None = None
+    exclusive: bool = False
+
+
 @dataclass(frozen=True)
 class Load:
-    """One committed write to a table."""
+    """One write to a table, and the ``partitions`` in which it has rows."""
 
     table: Table
     name: str
+    partitions: Sequence[str]
 
     def read(self) -> DataFrame:
-        return self.table.read(loads=[self.name])
+        return self.table.read_folders((self.name, partition) for partition in self.partitions)
 
     def count(self) -> int:
         """The rows written, counted from the files' footers."""
         return self.read().count()
 
-    def partitions(self) -> list[str]:
-        """The partitions that the write covers."""
-        return [_partition_of(folder) for folder in self.table.files.glob(f"{self.name}/*=*")]
-
-    @property
-    def hides(self) -> bool:
-        """Whether the write takes the place of earlier ones."""
-        return not self.name.endswith("-append")
-
-    def overlaps(self, other: Load) -> bool:
-        whole_table = self.table.partitioning is None or "-rewrite" in self.name + other.name
-        return whole_table or not set(self.partitions()).isdisjoint(other.partitions())
-
-    def note(self) -> str:
-        """The text that the writer left in the commit marker."""
-        return self.table.files.read(f"{self.name}/{_COMMIT_MARKER}")
-
 
 class Table:
-    """A folder of loads with a declared schema, whose non-nullable columns are enforced."""
+    """A folder of loads with a declared schema, whose non-nullable columns are enforced.
+
+    With a ``lookup`` column, each file is sorted by it and has small pages and a Bloom filter. A filter
+    on a few of its values then skips the files that lack them, and all but a page or so of the others.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partitioning: Partitioning | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partitioning: Partitioning | None = None,
+        lookup: str | None = None,
+    ):
         self.spark = spark
-        self.schema = schema
         self.partitioning = partitioning
+        self.lookup = lookup
         self.files = Files(spark, path)
         self.path = self.files.root
-        self._last_read: set[str] | None = None
+        self.log = CommitLog(self.files)
+        self._declared = schema
+        self._first_read: Version | None = None
         self._own_loads: set[str] = set()
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Table:
+    @staticmethod
+    def open(spark: SparkSession, path: str) -> Table:
         """An existing table, as it was declared when it was created."""
-        files = Files(spark, path)
-        if not files.exists(_SCHEMA_FILE):
-            raise ValueError(f"There is no table at {path}")
-        declared = json.loads(files.read(_SCHEMA_FILE))
-        partitioning = declared["partitioning"] and Partitioning(**declared["partitioning"])
-        columns = StructType.fromJson(declared["columns"]).fields + _added_columns(files)
-        return cls(spark, path, StructType(columns), partitioning)
+        return Table(spark, path, *declaration(Files(spark, path)))
+
+    @property
+    def schema(self) -> StructType:
+        """The declared columns, and then those that have been added."""
+        return StructType(self._declared.fields + self.added_columns())
+
+    def added_columns(self) -> list[StructField]:
+        return [StructField.fromJson(field) for field in self.log.latest().columns]
 
     def exists(self) -> bool:
         return self.files.exists(_SCHEMA_FILE)
 
     def create(self) -> Table:
         """Create the table if it is absent. Raises if the folder holds anything else."""
-        added = _added_columns(self.files)
-        columns = StructType([field for field in self.schema if field not in added])
-        declared = {"columns": columns.jsonValue(), "partitioning": self.partitioning and asdict(self.partitioning)}
-        if self.exists():
-            if json.loads(self.files.read(_SCHEMA_FILE)) != declared:
-                raise ValueError(f"Table {self.path} was created with another schema")
-        elif self.files.glob("*"):
-            raise ValueError(f"{self.path} holds files that aren't a table; migrate them instead")
-        else:
-            self.files.create(_SCHEMA_FILE, json.dumps(declared, indent=1))
+        partitioning = self.partitioning and asdict(self.partitioning)
+        declared = {"columns": self._declared.jsonValue(), "partitioning": partitioning, "lookup": self.lookup}
+        if not self.exists():
+            # A rival that creates the table meanwhile writes the schema before any other visible file.
+            if self.files.glob("[!.]*") and not self.exists():
+                raise ValueError(f"{self.path} holds files that aren't a table; migrate them instead")
+            self.files.publish(_SCHEMA_FILE, json.dumps(declared, indent=1))
+        if json.loads(self.files.read(_SCHEMA_FILE)) != declared:
+            raise ValueError(f"Table {self.path} was created with another schema")
         return self
 
     def widen(self, fields: Sequence[StructField]) -> Table:
-        """The table with further nullable columns. No stored row is rewritten; they read as null there."""
+        """Add the nullable columns that the table lacks. No stored row is rewritten; they read as null there."""
         self.create()
-        if fields:
-            number = len(self.files.glob(_ADDED_FILES)) + 1
-            self.files.create(_ADDED_FILES.replace("*", f"{number:08d}"), StructType(list(fields)).json())
-        return Table.open(self.spark, self.path)
+        while True:
+            seen = self.log.latest()
+            present = {*self._declared.names, *(added["name"] for added in seen.columns)}
+            lacking = [field.jsonValue() for field in fields if field.name not in present]
+            if not lacking or self._commit(Commit(columns=lacking), seen):
+                return self
 
     def loads(self) -> list[str]:
-        """The committed loads from the last rewrite on, oldest first."""
-        committed = [_load_of(marker) for marker in self.files.glob(f"load=*/{_COMMIT_MARKER}")]
-        last_rewrite = max((load for load in committed if load.endswith("-rewrite")), default="")
-        return [load for load in committed if load >= last_rewrite]
+        """The committed loads that haven't been replaced entirely, oldest first."""
+        return list(self.log.latest().loads)
+
+    def greatest_index(self, version: Version | None = None) -> int:
+        """The greatest ``index`` stored or reserved, 0 if there is none. Only the latest loads are read for it."""
+        version = version or self.log.latest()
+        folders = _folders(version, loads=version.since_serial)
+        stored = self.read_folders(folders).agg(F.max("index")).first()[0] if folders else None
+        return max((value for value in (stored, version.serial) if value is not None), default=0)
+
+    def basis(self, unique: Sequence[str] = (), serial: bool = False, exclusive: bool = False) -> Basis:
+        """The state to prepare a write from; take it before reading. With ``serial``, it has the greatest ``index``."""
+        version = self.log.latest()
+        return Basis(version, unique, self.greatest_index(version) if serial else None, exclusive)
+
+    def follows(self, keys: Sequence[str]) -> bool:
+        """Whether rows with equal keys lie in the same partition."""
+        return self.partitioning is not None and self.partitioning.source in keys
 
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
         """The partitions that ``rows`` belong to; none for an unpartitioned table."""
         if self.partitioning is None:
             return None
         values = rows.select(self.partitioning.value().cast("string")).distinct().collect()
-        return sorted(value or _NULL_PARTITION for (value,) in values)
+        return sorted(value or NULL_PARTITION for (value,) in values)
 
     def read(
-        self, partitions: Collection[str] | None = None, loads: Collection[str] | None = None
+        self,
+        partitions: Collection[str] | None = None,
+        loads: Collection[str] | None = None,
+        version: Version | None = None,
     ) -> DataFrame:
-        """The current rows, optionally only those of some partitions or loads."""
-        return self.scan(partitions, loads).select(*map(column, self.schema.names))
+        """The current rows, or those of an earlier version, optionally only of some partitions or loads."""
+        return self.scan(partitions, loads, version).select(*map(column, self.schema.names))
 
     def scan(
-        self, partitions: Collection[str] | None = None, loads: Collection[str] | None = None
+        self,
+        partitions: Collection[str] | None = None,
+        loads: Collection[str] | None = None,
+        version: Version | None = None,
     ) -> DataFrame:
         """Like :meth:`read`, but with the partition column, on which filters prune folders."""
-        self._last_read = set(self.loads())
-        folders = [
-            f"{self.path}/{folder}"
-            for folder in self._current_folders(self._last_read)
-            if (loads is None or _load_of(folder) in loads)
-            and (partitions is None or _partition_of(folder) in partitions)
-        ]
-        nulls = self.spark.range(0).select(F.lit(None).cast(self.schema.toNullable()).alias("row")).select("row.*")
-        empty = (nulls.select("*", self.partitioning.value()) if self.partitioning else nulls).limit(0)
-        if not folders:
-            return empty
-        return self.spark.read.schema(empty.schema).option("basePath", self.path).parquet(*folders).drop("load")
+        version = version or self.log.latest()
+        self._first_read = self._first_read or version
+        return self._scan_folders(_folders(version, partitions, loads))
+
+    def read_folders(self, folders: Iterable[tuple[str, str]]) -> DataFrame:
+        """The rows in some pairs of a load and a partition, whether they count or not."""
+        return self._scan_folders(folders).select(*map(column, self.schema.names))
 
     def is_clustered(self, rows: DataFrame) -> bool:
         """Whether a scan can be written without a shuffle, as a history in load order can.
@@ -191,95 +222,157 @@ class Table:
         file_count, partitions = files.agg(F.count("*"), F.count_distinct(self.partitioning.name)).first()
         return file_count <= _FILES_PER_TASK * (tasks + partitions)
 
-    def append(self, rows: DataFrame, clustered: bool = False, note: str = "") -> Load:
+    def append(self, rows: DataFrame, clustered: bool = False, basis: Basis | None = None) -> Load:
         """Add rows by column name.
 
         Rows are shuffled into files of even size per partition, unless they are ``clustered``:
         each task holds rows of few partitions already.
+
+        If rivals have committed since the ``basis``, rows whose unique keys they took are left out, and
+        serials that they used are moved to a reserved range. So a slow writer renumbers only once,
+        however often fast ones overtake it.
         """
-        return self._write(rows, "append", clustered, note=note)
+        load = self._stage(rows, "append", clustered)
+        basis = basis or self.basis()
+        seen, greatest, reserved = basis.version, basis.greatest, False
+        while not self._commit(Commit(load.name, load.partitions, serial=None if reserved else greatest), seen):
+            now = self.log.latest()
+            rivals = self.log.between(seen.number, now.number)
+            if basis.exclusive and any(rival.touches(load.partitions) for rival in rivals):
+                raise self._refusal(load)
+            left, shift = self._without_taken_keys(load, basis.unique, seen, now), 0
+            if greatest is not None and load.partitions:
+                # Rewriting the whole table starts its serial afresh, which voids a reservation.
+                is_void = any(rival.replaces is None for rival in rivals)
+                if is_void if reserved else self.greatest_index(now) > greatest:
+                    shift = self._reserve(load.read().agg(F.max("index")).first()[0] - greatest) - greatest
+                    greatest, reserved = greatest + shift, True
+            if left is not None or shift:
+                load = self._restage(load, left, shift)
+            seen, reserved = now, reserved or not load.partitions
+        return load
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, clustered: bool = False
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        clustered: bool = False,
+        basis: Basis | None = None,
     ) -> Load:
         """Make ``rows`` the content of the given partitions, or of the whole table.
 
-        Raises :class:`ConcurrentWriteError` if they have had a load since this object last read the table.
+        Raises :class:`ConcurrentWriteError` if they have changed since the ``basis``. Without one, no other
+        writer may have changed them since this object first read the table, as ``rows`` may be that old.
         """
-        lost = [field.name for field in _added_columns(self.files) if field.name not in rows.columns]
+        self.require_added_columns(rows)
+        load = self._stage(rows, "replace", clustered)
+        commit = Commit(load.name, load.partitions, None if partitions is None else sorted({*partitions, *load.partitions}))
+        seen = basis.version if basis else self._first_read or self.log.latest()
+        while not self._commit(commit, seen):
+            now = self.log.latest()
+            rivals = [c for c in self.log.between(seen.number, now.number) if basis or c.load not in self._own_loads]
+            took_serials = basis and basis.greatest is not None and self.greatest_index(now) > basis.greatest
+            if took_serials or any(rival.touches(commit.replaces) for rival in rivals):
+                raise self._refusal(load)
+            seen = now
+        return load
+
+    def require_added_columns(self, rows: DataFrame) -> None:
+        """Raise unless rows that are to replace stored ones have all the columns that were added to the table."""
+        lost = [field.name for field in self.added_columns() if field.name not in rows.columns]
         if lost:
             raise ValueError(f"Rewriting {self.path} would lose its added columns: {', '.join(lost)}")
-        if partitions is None:
-            return self._write(rows, "rewrite", clustered)
-        return self._write(rows, "replace", clustered, emptied=partitions)
 
     def compact(self, max_loads: int = 1) -> list[str]:
         """Merge each partition that is spread over more loads into one; return those partitions."""
-        spread = self.loads_per_partition()
-        if self.partitioning is None:
-            if len(spread) > max_loads:
-                self.replace(self.read())
-            return []
-        crowded = sorted(partition for partition, loads in spread.items() if loads > max_loads)
+        basis = self.basis()
+        crowded = sorted(partition for partition, loads in self.loads_per_partition().items() if loads > max_loads)
         if crowded:
-            self.replace(self.read(crowded), crowded)
-        return crowded
+            self.replace(self.read(crowded), crowded, basis=basis)
+        return crowded if self.partitioning else []
 
     def loads_per_partition(self) -> Counter[str]:
-        return Counter(map(_partition_of, self._current_folders(self.loads())))
+        return Counter(partition for _, partition in _folders(self.log.latest()))
 
     def obsolete_folders(self) -> list[str]:
         """Folders of failed and replaced loads, which may be deleted while no job is running."""
-        current = set(self._current_folders(self.loads()))
-        return [f"{self.path}/{folder}" for folder in self._folders() if folder not in current]
+        listed = self.files.glob(self._folder("load=*", "*"))
+        current = {self._folder(*pair) for pair in _folders(self.log.latest())}
+        return [f"{self.path}/{folder}" for folder in listed if folder not in current]
 
     def remove_own_obsolete_folders(self) -> None:
         """Delete the obsolete folders that this very object wrote. Those of earlier runs are only ever listed."""
         for path in self.obsolete_folders():
             folder = path.removeprefix(f"{self.path}/")
-            if _load_of(folder) in self._own_loads:
+            if folder.split("/")[0] in self._own_loads:
                 self.files.delete(folder)
 
-    def _write(
-        self, rows: DataFrame, kind: str, clustered: bool, emptied: Collection[str] = (), note: str = ""
-    ) -> Load:
+    def _commit(self, commit: Commit, seen: Version) -> bool:
+        return self.log.add(commit, seen)
+
+    def _folder(self, load: str, partition: str) -> str:
+        return f"{load}/{self.partitioning.name}={partition}" if self.partitioning else load
+
+    def _scan_folders(self, folders: Iterable[tuple[str, str]]) -> DataFrame:
+        paths = [f"{self.path}/{self._folder(*pair)}" for pair in folders]
+        nulls = self.spark.range(0).select(F.lit(None).cast(self.schema.toNullable()).alias("row")).select("row.*")
+        empty = (nulls.select("*", self.partitioning.value()) if self.partitioning else nulls).limit(0)
+        if not paths:
+            return empty
+        return self.spark.read.schema(empty.schema).option("basePath", self.path).parquet(*paths).drop("load")
+
+    def _stage(self, rows: DataFrame, kind: str, clustered: bool) -> Load:
+        """Write the rows to a new folder, which nobody reads until it is committed."""
         self.create()
-        seen = set(self.loads()) if self._last_read is None else self._last_read
-        numbers = [int(name.split("=")[1].split("-")[0]) for name in self.files.glob("load=*")]
-        load = f"load={max(numbers, default=0) + 1:08d}-{kind}"
+        name = f"load={self.log.latest().number + 1:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         partition_names = [self.partitioning.name] if self.partitioning else []
 
-        fitted = enforce_contract(rows, self.schema)
+        fitted, options = enforce_contract(rows, self.schema), {}
         if self.partitioning:
             fitted = fitted.select("*", self.partitioning.value())
             if not clustered:
                 fitted = fitted.hint("rebalance", *partition_names)
-        fitted.write.partitionBy(*partition_names).parquet(f"{self.path}/{load}")
-
-        written = Load(self, load)
-        for partition in set(emptied).difference(written.partitions()):
-            self.files.make_folder(f"{load}/{partition_names[0]}={partition}")
-        self._refuse_rivals(written, seen)
-        self.files.create(f"{load}/{_COMMIT_MARKER}", note)
-        self._own_loads.add(load)
-        if kind != "append":
-            self._last_read = None
-        return written
-
-    def _refuse_rivals(self, load: Load, seen: Collection[str]) -> None:
-        for other in (Load(self, name) for name in self.loads()):
-            hides_other = load.hides and other.name not in seen
-            if (hides_other or (other.hides and other.name > load.name)) and load.overlaps(other):
-                raise ConcurrentWriteError(f"{other.name} was committed to {self.path} while {load.name} was prepared")
-
-    def _folders(self) -> list[str]:
-        return self.files.glob(f"load=*/{self.partitioning.name}=*" if self.partitioning else "load=*")
-
-    def _current_folders(self, loads: Collection[str]) -> list[str]:
-        visible = set(loads)
-        folders = [folder for folder in self._folders() if _load_of(folder) in visible]
-        last_replace = {_partition_of(f): _load_of(f) for f in folders if "-replace/" in f}
-        return [f for f in folders if _load_of(f) >= last_replace.get(_partition_of(f), "")]
+        if self.lookup:
+            fitted = fitted.sortWithinPartitions(*partition_names, column(self.lookup))
+            options = {
+                f"parquet.bloom.filter.enabled#{self.lookup}": True,
+                "parquet.bloom.filter.adaptive.enabled": True,
+                "parquet.page.row.count.limit": _ROWS_PER_PAGE,
+            }
+        fitted.write.options(**options).partitionBy(*partition_names).parquet(f"{self.path}/{name}")
+        self._own_loads.add(name)
+        if not self.partitioning:
+            return Load(self, name, [""])
+        return Load(self, name, [folder.rpartition("=")[2] for folder in self.files.glob(self._folder(name, "*"))])
+
+    def _without_taken_keys(self, load: Load, keys: Sequence[str], seen: Version, now: Version) -> DataFrame | None:
+        """The load's rows whose keys no load between the versions has; None if that is all of them."""
+        folders = _folders(now, load.partitions if self.follows(keys) else None, now.loads.keys() - seen.loads.keys())
+        if not keys or not folders:
+            return None
+        own = load.read()
+        taken = probably_among(self.read_folders(folders).select(*keys), own, keys).distinct()
+        if own.select(*keys).join(taken, list(keys), "left_semi").isEmpty():
+            return None
+        return own.join(taken, list(keys), "left_anti")
+
+    def _reserve(self, count: int) -> int:
+        """Take so many serials as a database sequence would, and return the number before the first."""
+        while True:
+            seen = self.log.latest()
+            greatest = self.greatest_index(seen)
+            if self._commit(Commit(serial=greatest + count), seen):
+                return greatest
+
+    def _restage(self, load: Load, left: DataFrame | None, shift: int) -> Load:
+        rows = load.read() if left is None else left
+        mended = self._stage(rows.withColumn("index", F.col("index") + shift) if shift else rows, "append", left is None)
+        self.files.delete(load.name)
+        return mended
+
+    def _refusal(self, load: Load) -> ConcurrentWriteError:
+        self.files.delete(load.name)
+        return ConcurrentWriteError(f"Another writer changed {self.path} while {load.name} was prepared")
 
 
 class MergingTable(Table):
@@ -297,30 +390,50 @@ class MergingTable(Table):
         partitioning: Partitioning,
         combine: Callable[[DataFrame], DataFrame],
         max_loads: int = 64,
+        lookup: str | None = None,
     ):
-        super().__init__(spark, path, schema, partitioning)
+        super().__init__(spark, path, schema, partitioning, lookup)
         self.combine, self.max_loads = combine, max_loads
 
-    def read(self, partitions: Collection[str] | None = None, loads: Collection[str] | None = None) -> DataFrame:
-        return self.combine(super().read(partitions, loads)).select(*self.schema.names)
+    def read(
+        self,
+        partitions: Collection[str] | None = None,
+        loads: Collection[str] | None = None,
+        version: Version | None = None,
+    ) -> DataFrame:
+        return self.combine(super().read(partitions, loads, version)).select(*self.schema.names)
 
     def merge(self, rows: DataFrame) -> None:
         self.append(self.combine(rows))
         self.compact(self.max_loads)
 
 
-def quote_table(spark: SparkSession, path: str) -> Table:
-    """The time-series table at ``path``, partitioned by the day of the snapshot."""
-    return Table(spark, path, schemas.STORED_QUOTE, by_day())
-
-
-def _added_columns(files: Files) -> list[StructField]:
-    return [field for name in files.glob(_ADDED_FILES) for field in StructType.fromJson(json.loads(files.read(name)))]
+# The time-series table: its columns, one partition per day of the snapshot, and files sorted by asset.
+QUOTE_LAYOUT = (schemas.STORED_QUOTE, by_day(), "id")
 
 
-def _load_of(folder: str) -> str:
-    return folder.split("/")[0]
-
-
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def quote_table(spark: SparkSession, path: str) -> Table:
+    """The time-series table at ``path``, with any columns that have been added to it."""
+    return Table(spark, path, *QUOTE_LAYOUT)
+
+
+def declaration(files: Files) -> tuple[StructType, Partitioning | None, str | None]:
+    """The columns, partitioning and lookup column with which the table in ``files`` was created."""
+    if not files.exists(_SCHEMA_FILE):
+        raise ValueError(f"There is no table at {files.root}")
+    declared = json.loads(files.read(_SCHEMA_FILE))
+    partitioning = declared["partitioning"] and Partitioning(**declared["partitioning"])
+    return StructType.fromJson(declared["columns"]), partitioning, declared["lookup"]
+
+
+def _folders(
+    version: Version, partitions: Collection[str] | None = None, loads: Collection[str] | None = None
+) -> list[tuple[str, str]]:
+    wanted_partitions, wanted_loads = (None if names is None else set(names) for names in (partitions, loads))
+    return [
+        (load, partition)
+        for load, held in version.loads.items()
+        if wanted_loads is None or load in wanted_loads
+        for partition in held
+        if wanted_partitions is None or partition in wanted_partitions
+    ]

@@ -86,7 +86,7 @@ class FeedMonitor:
         )
 
     def _apply(self, batch: DataFrame, _: Scratch) -> None:
-        days = self._calls.append(distinct_responses(batch)).partitions()
+        days = self._calls.append(distinct_responses(batch)).partitions
         is_late = F.col("landed_at") - F.col("fetched_at") > clock.interval(LATE_LANDING)
         recounted = (
             distinct_responses(self._calls.read(days))
@@ -98,8 +98,9 @@ class FeedMonitor:
                 F.max("fetched_at").alias("last_at"),
             )
         )
+        basis = self._slots.basis()
         other_days = self._slots.read().where(~clock.day_of("slot").cast("string").isin(days))
-        self._slots.replace(other_days.unionByName(recounted))
+        self._slots.replace(other_days.unionByName(recounted), basis=basis)
 
 
 class OverdueTracker:
@@ -120,7 +121,7 @@ class OverdueTracker:
         run_stream(planned.unionByName(landed, allowMissingColumns=True), checkpoint, self._apply, every)
 
     def _apply(self, batch: DataFrame, _: Scratch) -> None:
-        days = _widened(self._events.append(batch.distinct()).partitions(), -1)
+        days = _widened(self._events.append(batch.distinct()).partitions, -1)
         is_plan, at = F.col("kind").isNotNull(), F.col("at")
         requests = (
             self._events.read(_widened(days, 1))
@@ -134,7 +135,7 @@ class OverdueTracker:
             .withColumn("deadline", F.col("scheduled_at") + clock.interval(DEADLINE))
         )
         on_time = F.col("landed_at").between(F.col("scheduled_at"), F.col("deadline"))
-        self.alerts.replace(requests.where(~on_time.eqNullSafe(True)), days)
+        self.alerts.replace(requests.where(~on_time.eqNullSafe(True)), days, basis=self.alerts.basis())
 
 
 def _widened(days: list[str], step: int) -> list[str]:

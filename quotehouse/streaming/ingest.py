@@ -11,7 +11,7 @@ from quotehouse.operators.selection import unseen_rows
 from quotehouse.plans.loading.records import LoadReport, quarantine_rows, typed_records, unique_bodies
 from quotehouse.schemas import QUOTE_KEY
 from quotehouse.sources.scratch import Scratch
-from quotehouse.sources.sinks import greatest_stored_index, span_in, stored_within
+from quotehouse.sources.sinks import span_in, stored_within
 from quotehouse.sources.tables import Table
 from quotehouse.streaming.runner import run_stream
 
@@ -23,9 +23,9 @@ def ingest_incremental(
 
     The check is against the table itself, on the days of the batch, so neither a replayed batch
     nor a lost checkpoint adds anything twice. Those days are noted while the batch is decoded.
-    ``index`` continues from the greatest stored one, which is looked up once per run.
+    ``index`` continues from the greatest stored one, also beside other writers.
     """
-    greatest_before = greatest_stored_index(table.create())
+    table.create()
     quarantine.create()
     loaded = set_aside = 0
 
@@ -39,11 +39,10 @@ def ingest_incremental(
             listed = stored_within(quarantine, **fetched.get).select("request_id").distinct()
             set_aside += quarantine.append(quarantine_rows(records).join(listed, "request_id", "left_anti")).count()
 
-        order = numbering.RESPONSE_ORDER
+        order, basis = numbering.RESPONSE_ORDER, table.basis(QUOTE_KEY, serial=True)
         new = unseen_rows(accepted(records), stored_within(table, **quoted.get), QUOTE_KEY, order)
-        greatest = greatest_before + loaded
-        numbered = numbering.with_position(new, order, "index", greatest + 1, scratch)
-        loaded += table.append(numbered, clustered=True, note=str(greatest)).count()
+        numbered = numbering.with_position(new, order, "index", basis.greatest + 1, scratch)
+        loaded += table.append(numbered, clustered=True, basis=basis).count()
 
     run_stream(responses, checkpoint, load_batch, every)
     return LoadReport(table.path, loaded, set_aside).logged()

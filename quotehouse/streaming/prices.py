@@ -12,7 +12,7 @@ from quotehouse import schemas
 from quotehouse.functions import clock
 from quotehouse.functions.measures import is_positive
 from quotehouse.operators import timeline
-from quotehouse.operators.joins import skew_join
+from quotehouse.operators.joins import narrowing_to, skew_join
 from quotehouse.plans.series import usable_prices
 from quotehouse.schemas import DATE, DOUBLE, LONG, STAMP, TEXT
 from quotehouse.sources.scratch import Scratch
@@ -26,9 +26,9 @@ HOURLY_BAR = StructType(
     )
 )
 PRICE = StructType(schemas.required(id=TEXT, timestamp=STAMP, priceusd=DOUBLE))
-PRICE_JUMP = StructType(
-    schemas.required(id=TEXT, timestamp=STAMP, previous_at=STAMP, previous_price=DOUBLE, priceusd=DOUBLE, change=DOUBLE)
-)
+JUMP = StructType(schemas.optional(previous_at=STAMP, previous_price=DOUBLE, priceusd=DOUBLE, change=DOUBLE))
+# The change with the greatest version stands. One without a jump withdraws the alert.
+ALERT_CHANGE = StructType(schemas.required(id=TEXT, timestamp=STAMP, version=LONG) + schemas.optional(jump=JUMP))
 PRICED_DAYS = StructType(schemas.required(id=TEXT, version=LONG, days=ArrayType(DATE)))
 
 
@@ -59,18 +59,22 @@ class PriceJumpTracker:
 
     A late price can add, alter or withdraw an alert for itself and for the price after it,
     however much later that is. So beside the alerts, the folder holds all prices by day and the
-    list of each asset's days. From that list a batch learns which days adjoin its own, and it
-    reads no others.
+    list of each asset's days. From that list a batch learns which days adjoin its own. It reads
+    only these days and in them only its own assets, and appends only the alerts that change.
     """
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = 0.2, buckets: int = 16):
-        self.alerts = Table(spark, f"{folder}/alerts", PRICE_JUMP, by_day())
-        self._prices = Table(spark, f"{folder}/prices", PRICE, by_day())
+        self._changes = MergingTable(spark, f"{folder}/alerts", ALERT_CHANGE, by_day(), _latest_alerts, lookup="id")
+        self._prices = Table(spark, f"{folder}/prices", PRICE, by_day(), lookup="id")
         self._priced_days = MergingTable(
-            spark, f"{folder}/priced_days", PRICED_DAYS, by_hash("id", buckets), _latest_lists
+            spark, f"{folder}/priced_days", PRICED_DAYS, by_hash("id", buckets), _latest_lists, lookup="id"
         )
         self._threshold = threshold
 
+    def alerts(self) -> DataFrame:
+        """The standing alerts: ``id, timestamp, previous_at, previous_price, priceusd, change``."""
+        return self._changes.read().where(F.col("jump").isNotNull()).select("id", "timestamp", "jump.*")
+
     def run(self, quotes: Table | DataFrame, checkpoint: str, every: str | None = None) -> None:
         follow(quotes, checkpoint, self._apply, every)
 
@@ -86,6 +90,7 @@ class PriceJumpTracker:
         """The assets with ``changed_days``, which gained or lost prices, and the new list of their ``days``."""
         arrived = batch.groupBy("id").agg(F.collect_set(clock.day_of()).alias("new_days"))
         known = self._priced_days.read()
+        known = narrowing_to(batch, "id")(known) if replaced_days == [] else known
         old, new = (F.coalesce(name, F.array()) for name in ("days", "new_days"))
         lost = old if replaced_days is None else F.array_intersect(old, F.lit(replaced_days).cast("array<date>"))
         days = F.array_sort(F.array_union(F.array_except(old, lost), new))
@@ -101,20 +106,25 @@ class PriceJumpTracker:
         days = needed.groupBy(F.col("day").cast("string")).agg(F.bool_or("renew")).collect()
         read_days, renewed_days = [day for day, _ in days], [day for day, renew in days if renew]
 
-        stored = self._prices.read(read_days)
+        own_assets = narrowing_to(needed, "id")
+        stored = own_assets(self._prices.read(read_days))
         prices = usable_prices(skew_join(stored.withColumn("day", clock.day_of()), needed, ["id", "day"]), "renew")
         point, busy = F.struct("timestamp", "priceusd"), timeline.long_series(stored)
         paired = timeline.with_neighbours(prices, ["id"], "timestamp", point, {"previous": -1}, busy)
-        moves = paired.where("renew").select(
-            *PRICE.names,
+        jump = F.struct(
             F.col("previous.timestamp").alias("previous_at"),
             F.col("previous.priceusd").alias("previous_price"),
+            "priceusd",
             (F.col("priceusd") / F.col("previous.priceusd") - 1).alias("change"),
         )
+        moves = paired.where("renew").select("id", "timestamp", jump.alias("jump"))
+        due = moves.where(F.abs("jump.change") >= self._threshold)
 
-        standing = self.alerts.read(renewed_days).withColumn("day", clock.day_of())
-        unaffected = skew_join(standing, needed.where("renew"), ["id", "day"], "left_anti").drop("day")
-        self.alerts.replace(unaffected.unionByName(moves.where(F.abs("change") >= self._threshold)), renewed_days)
+        listed = own_assets(self._changes.read(renewed_days)).withColumn("day", clock.day_of())
+        standing = listed.join(needed.where("renew"), ["id", "day"], "left_semi")
+        compared = due.join(standing.select("id", "timestamp", F.col("jump").alias("was")), ["id", "timestamp"], "full")
+        version = F.lit(self._changes.log.latest().number + 1).cast("long")
+        self._changes.merge(compared.where(~F.col("jump").eqNullSafe(F.col("was"))).withColumn("version", version))
 
 
 def _days_around(assets: DataFrame) -> DataFrame:
@@ -140,7 +150,12 @@ def _days_around(assets: DataFrame) -> DataFrame:
 
 def _clear(table: Table, days: list[str] | None) -> None:
     if days != []:
-        table.replace(table.read([]), days)
+        table.replace(table.read([]), days, basis=table.basis())
+
+
+def _latest_alerts(changes: DataFrame) -> DataFrame:
+    latest = F.max("version").alias("version"), F.max_by("jump", "version").alias("jump")
+    return changes.groupBy("id", "timestamp").agg(*latest)
 
 
 def _latest_lists(lists: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on prices that move by a fifth or more; the final alerts."""
     tracker = prices.PriceJumpTracker(spark, new_folder(spark, "price_jumps"))
     tracker.run(datasets.quote_source(spark, data_dir), new_folder(spark, "progress"))
-    return tracker.alerts.read()
+    return tracker.alerts()
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from quotehouse.sources.commits import Commit, CommitLog
 from quotehouse.sources.files import Files
 from quotehouse.sources.scratch import Scratch
-from quotehouse.sources.tables import Load, Table
+from quotehouse.sources.tables import Table
 
 BatchHandler = Callable[[DataFrame, Scratch], object]
 # Takes new rows and the partitions of which they are now the whole content; None stands for all.
@@ -52,22 +53,24 @@ def follow(source: Table | DataFrame, checkpoint: str, apply: ChangeHandler, eve
     if isinstance(source, DataFrame):
         run_stream(source, checkpoint, lambda batch, scratch: apply(batch, [], scratch), every)
         return
-    followed = Files(source.spark, f"{checkpoint}/followed")
+    # The progress is a log of its own, whose serial is the last version that has been applied.
+    progress = CommitLog(Files(source.spark, f"{checkpoint}/followed"))
 
     def catch_up(_tick: DataFrame, scratch: Scratch) -> None:
-        done, committed = set(followed.glob("load=*")), source.loads()
-        new = [Load(source, name) for name in committed if name not in done]
-        replaced = sorted({partition for load in new if load.hides for partition in load.partitions()})
-        appended = {partition for load in new for partition in load.partitions()}.difference(replaced)
-        if any(load.name.endswith("-rewrite") for load in new):
-            apply(source.read(loads=committed), None, scratch)
-        elif new:
-            rows = source.read(appended, [load.name for load in new]).union(source.read(replaced, committed))
+        followed, now = progress.latest(), source.log.latest()
+        new = [commit for commit in source.log.between(followed.serial or 0, now.number) if commit.load]
+        if not new:
+            return
+        if any(commit.replaces is None for commit in new):
+            apply(source.read(version=now), None, scratch)
+        else:
+            replaced = sorted({partition for commit in new for partition in commit.replaces})
+            appended = {partition for commit in new for partition in commit.partitions}.difference(replaced)
+            rows = source.read(appended, [commit.load for commit in new], now).union(source.read(replaced, version=now))
             apply(rows, replaced, scratch)
-        for load in new:
-            followed.create(load.name)
+        progress.add(Commit(serial=now.number), followed)
 
-    # Spark's file source can't see commit markers, so the stream only sets the pace.
+    # Spark's file source can't see commits, so the stream only sets the pace.
     ticks = source.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     if every:
         run_stream(ticks, f"{checkpoint}/ticks", catch_up, every)

@@ -15,7 +15,7 @@ from quotehouse.sources.tables import Table
 from tests.support import assert_same, at, frame, record, rows_of, run_sql
 
 
-def test_the_next_run_catches_up_a_failed_call_exactly_once(spark, tmp_path):
+def test_the_next_run_catches_up_a_failed_call_exactly_once(spark, tmp_path, monkeypatch):
     requests = frame(spark, [("r", at("2025-01-01 22:00"), "listing", "https://feed.example")], schemas.REQUEST)
 
     def run(status: int, body: str) -> list[tuple]:
@@ -25,7 +25,10 @@ def test_the_next_run_catches_up_a_failed_call_exactly_once(spark, tmp_path):
         )
 
     good = json.dumps({"data": [record("a")]})
+    decoded, parse = [], daily_run.parse_envelopes
+    monkeypatch.setattr(daily_run, "parse_envelopes", lambda df, **how: decoded.append(df.count()) or parse(df, **how))
     assert [run(503, "busy"), run(200, good), run(200, good)] == [[(0, 0)], [(1, 1)], [(1, 1)]]
+    assert sum(decoded) == 2
     assert rows_of(datasets.quotes(spark, str(tmp_path)).select("id")) == [("a",)]
     assert rows_of(datasets.responses(spark, str(tmp_path)).select("request_id")) == [("r",), ("r#retry1",)]
 

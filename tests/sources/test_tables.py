@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotehouse import schemas
+from quotehouse.operators.joins import narrowing_to, probably_among
+from quotehouse.operators.selection import unseen_rows
 from quotehouse.sources import sinks
-from quotehouse.sources.tables import ConcurrentWriteError, Table, quote_table
-from tests.support import frame, quote, quotes_of, rows_of
+from quotehouse.sources.tables import Basis, ConcurrentWriteError, Table, by_day, quote_table
+from tests.support import frame, metric_of, quote, quotes_of, rows_of
 
 DAY_ONE, DAY_TWO = "2025-01-01 10:00", "2025-01-02 10:00"
 
@@ -68,31 +70,23 @@ def test_compaction_merges_only_the_spread_partitions(spark, table):
 def test_a_stale_replace_is_refused_unless_it_is_of_other_days(spark, table):
     first_day, second_day = table.read(["2025-01-01"]), table.read(["2025-01-02"])
     quote_table(spark, table.path).append(quotes_of(spark, [quote(DAY_ONE, "meanwhile", 3.0)]))
+    assert len(prices(table)) == 3
     with pytest.raises(ConcurrentWriteError):
         table.replace(first_day, ["2025-01-01"])
     table.replace(second_day, ["2025-01-02"])
-    assert prices(table) == [("a", 1.0), ("b", 2.0), ("meanwhile", 3.0)]
-
-
-def test_an_append_that_a_compaction_overtakes_fails_instead_of_vanishing(spark, table, monkeypatch):
-    def compact_first(*arguments):
-        Table.open(spark, table.path).compact()
-        refuse_rivals(*arguments)
-
-    table.append(quotes_of(spark, [quote(DAY_ONE, "c", 3.0)]))
-    refuse_rivals = table._refuse_rivals
-    monkeypatch.setattr(table, "_refuse_rivals", compact_first)
     with pytest.raises(ConcurrentWriteError):
-        table.append(quotes_of(spark, [quote(DAY_ONE, "overtaken", 4.0)]))
-    assert prices(table) == [("a", 1.0), ("b", 2.0), ("c", 3.0)]
+        table.replace(first_day)
+    basis = table.basis()
+    table.replace(table.read(["2025-01-01"]), ["2025-01-01"], basis=basis)
+    assert prices(table) == [("a", 1.0), ("b", 2.0), ("meanwhile", 3.0)]
 
 
 def test_only_a_table_s_own_merged_loads_are_removed(spark, table):
-    later = quote_table(spark, table.path)
+    later, [earlier] = quote_table(spark, table.path), table.loads()
     later.append(quotes_of(spark, [quote(DAY_ONE, "c", 3.0)]))
     later.compact()
     later.remove_own_obsolete_folders()
-    assert later.obsolete_folders() == [f"{table.path}/load=00000001-append/snapshot_date=2025-01-01"]
+    assert later.obsolete_folders() == [f"{table.path}/{earlier}/snapshot_date=2025-01-01"]
     assert prices(later) == [("a", 1.0), ("b", 2.0), ("c", 3.0)]
 
 
@@ -114,13 +108,13 @@ def test_another_schema_or_a_foreign_folder_is_refused(spark, table, tmp_path):
 
 
 def test_the_greatest_index_is_found_from_the_latest_note_on(spark, table):
-    assert sinks.greatest_stored_index(table) == 7
-    table.append(quotes_of(spark, []), note="70")
-    assert sinks.greatest_stored_index(table) == 70
+    assert table.greatest_index() == 7
+    table.append(quotes_of(spark, []), basis=Basis(table.log.latest(), greatest=70))
+    assert table.greatest_index() == 70
     table.append(quotes_of(spark, [quote(DAY_TWO, "c", 1.0, index=80)]))
-    assert sinks.greatest_stored_index(table) == 80
+    assert table.greatest_index() == 80
     table.replace(quotes_of(spark, [quote(DAY_TWO, "c", 1.0, index=3)]))
-    assert sinks.greatest_stored_index(table) == 3
+    assert table.greatest_index() == 3
 
 
 def test_conflicts_are_sought_only_in_the_time_span_of_the_new_rows(spark, table):
@@ -140,3 +134,46 @@ def test_insert_skips_conflicts_only_under_a_key(spark, tmp_path):
     assert rows_of(sinks.table_for(batch, target).read()) == [(1, 1, None), (3, None, 3.0)]
     assert sinks.insert_ignore(batch, target, ["k"], "seq") == 1
     assert sinks.insert_ignore(batch, target) == 3
+
+
+def many_quotes(spark, rows: int, assets: int, prefix: str = "asset"):
+    """Made-up quotes of one day in load order: snapshot after snapshot, each with all assets."""
+    number = F.col("id")
+    return spark.range(rows).select(
+        number.alias("index"),
+        F.expr(f"TIMESTAMP_NTZ '2025-01-01' + INTERVAL 1 SECOND * (id DIV {assets})").alias("timestamp"),
+        F.concat(F.md5((number % assets).cast("string")), F.lit(prefix)).alias("id"),
+        F.lit(1).alias("rank"),
+        *(F.lit("text").alias(name) for name in ("symbol", "name")),
+    )
+
+
+def test_a_filter_on_one_asset_skips_other_files_and_pages(spark, tmp_path):
+    plain = Table(spark, str(tmp_path / "plain"), schemas.STORED_QUOTE, by_day())
+    sorted_by_asset = quote_table(spark, str(tmp_path / "sorted"))
+    for table in (plain, sorted_by_asset):
+        table.append(many_quotes(spark, 120_000, 40_000))
+    [asset] = many_quotes(spark, 1, 1).select("id").first()
+    found, expected = (table.read().where(F.col("id") == asset) for table in (sorted_by_asset, plain))
+    assert rows_of(found) == rows_of(expected) and found.count() == 3
+    scanned = metric_of(found, "Scan", "numOutputRows")
+    assert scanned <= 4000 and metric_of(expected, "Scan", "numOutputRows") == 120_000
+
+    # This file's range of ids covers the asset, so only its Bloom filter can rule it out.
+    sorted_by_asset.append(many_quotes(spark, 60_000, 60_000, "other"))
+    narrowed = narrowing_to(found, "id")(sorted_by_asset.read())
+    assert metric_of(narrowed, "Scan", "numOutputRows") == scanned
+
+
+def test_an_insert_shuffles_only_about_as_many_stored_keys_as_it_has(spark):
+    stored = many_quotes(spark, 300_000, 1000)
+    batch = many_quotes(spark, 303_000, 1000).where("index % 1001 = 0").withColumn("rank", F.lit(2))
+    new = unseen_rows(batch, stored, schemas.QUOTE_KEY)
+    assert rows_of(new.select("index")) == [(300_300,), (301_301,), (302_302,)]
+    assert 0 < metric_of(new, "Exchange", "shuffleRecordsWritten") <= 4 * batch.count()
+
+
+def test_a_crowded_bloom_filter_passes_more_but_loses_nothing(spark):
+    numbers, wanted = spark.range(5000), spark.range(0, 5000, 50).select(F.col("id").cast("int"))
+    passed = {number for (number,) in rows_of(probably_among(numbers, wanted, ["id"], words=8))}
+    assert set(range(0, 5000, 50)) < passed < set(range(5000))

@@ -123,6 +123,22 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def metric_of(df: DataFrame, operator: str, metric: str) -> int:
+    """Run a frame, and sum one metric over the operators of its plan whose names start with ``operator``."""
+    df.collect()
+    total, waiting = 0, [df._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName().startswith(operator):
+            total += node.metrics().apply(metric).value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += [node.children().apply(place) for place in range(node.children().size())]
+    return total
+
+
 def _comparable(value):
     return "NaN!" if isinstance(value, float) and math.isnan(value) else value
 

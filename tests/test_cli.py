@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import shlex
 from datetime import date, timedelta
 
@@ -32,7 +33,7 @@ def test_set_up_load_repair_query_and_export(spark, tmp_path, run):
     assert "loaded=2, set_aside=1" in loaded
     assert "Rewrote 1 days" in run("repair --target ~/data/asset_quotes.parquet --step dedupe")
     [obsolete] = run("compact --target ~/data/asset_quotes.parquet").splitlines()
-    assert obsolete.endswith("load=00000001-append/snapshot_date=2025-01-01")
+    assert re.search(r"load=00000001-append-\w+/snapshot_date=2025-01-01$", obsolete)
 
     run(
         "query --data ~/data --sql 'SELECT index, IDENTIFIER(:shown) FROM asset_quotes WHERE id <> :hidden'"
@@ -77,6 +78,17 @@ def test_load_into_a_database_and_scan_it(spark, tmp_path, run):
         assert rows_of(spark.read.parquet(str(tmp_path / result))) == [("b", 2)]
 
 
+def test_a_named_table_is_set_up_synced_and_queried(spark, tmp_path, run):
+    run("setup-table --database commands --table quotes --location ~/named")
+    with jdbc.trial_table(spark, "quotes") as (database, table):
+        place = f"--jdbc-url {database.url} --table {table}"
+        run(f"load-database {place} --source ~/api_responses.parquet --quarantine ~/bad")
+        assert "loaded=2" in run(f"sync {place} --target commands.quotes")
+    assert "loaded=2" in run("load --source ~/api_responses.parquet --target commands.quotes --quarantine ~/bad")
+    run("query-table --source commands.quotes --sql 'SELECT index FROM commands.quotes' --output ~/result")
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(1,), (2,), (3,), (4,)]
+
+
 def test_the_daily_run_takes_its_key_from_the_environment(spark, tmp_path, run, monkeypatch):
     line = f"run-daily --data ~/data --url file://~/{{api_key}}.json --first-day {date.today() - timedelta(days=2)}"
     monkeypatch.delenv(jobs.API_KEY_VARIABLE, raising=False)

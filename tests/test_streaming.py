@@ -61,13 +61,28 @@ def test_a_late_price_withdraws_and_adds_alerts_days_away(spark, tmp_path):
         quotes = [quote(at("2025-01-01") + timedelta(days), "a", price) for days, price in arrivals]
         write_part(tmp_path, "asset_quotes", quotes)
         tracker.run(datasets.stream(spark, str(tmp_path), "asset_quotes"), str(tmp_path / "progress"))
-        return rows_of(tracker.alerts.read().select("previous_price", "priceusd"))
+        return rows_of(tracker.alerts().select("previous_price", "priceusd"))
 
     assert alerts_after((0, 100.0), (40, 130.0)) == [(100.0, 130.0)]
     assert alerts_after((20, 115.0)) == []
     assert alerts_after((20, 200.0)) == [(100.0, 200.0), (200.0, 130.0)]
 
 
+def test_a_small_batch_reads_its_own_assets_and_writes_its_own_alerts(spark, tmp_path, monkeypatch):
+    tracker = prices.PriceJumpTracker(spark, str(tmp_path / "jumps"), buckets=2)
+
+    def run(quotes: list[dict]) -> None:
+        write_part(tmp_path, "asset_quotes", quotes)
+        tracker.run(datasets.stream(spark, str(tmp_path), "asset_quotes"), str(tmp_path / "progress"))
+
+    run([quote(f"2025-01-01 0{hour}:00", str(asset), 2.0**hour) for asset in range(1500) for hour in range(2)])
+    read, long_series = [], prices.timeline.long_series
+    monkeypatch.setattr(prices.timeline, "long_series", lambda stored: read.append(stored.count()) or long_series(stored))
+    run([quote("2025-01-01 05:00", "7", 9.0)])
+    assert read == [3] and tracker.alerts().count() == 1501
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "jumps/alerts")).count() == 1501
+
+
 def test_only_committed_and_current_quotes_are_followed(spark, tmp_path):
     data = str(tmp_path / "data")
     table = quote_table(spark, datasets.path_of(data, "asset_quotes"))
