@@ -7,7 +7,8 @@ once the chi-square test says that a point better than its k-th would have come
 
 The top of the kd-tree is fitted on a sample and cuts the corpus into cells, and a task builds the
 rest of the tree for one shard of a cell. A query searches its own cell first, and then only the
-cells that lie within the radius that this leaves. Queries stream past a shard in batches.
+cells that lie within the radius that this leaves. Queries reach a shard in blocks of bounded size,
+and those that open the same leaf are verified by one matrix product.
 """
 
 from __future__ import annotations
@@ -16,21 +17,22 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotehouse.llm.batches import bounds_of, groups, spans
-from quotehouse.llm.frames import Shared, shuffle_tasks
+from quotehouse.llm.batches import bounds_of, lists, matrix, spans
+from quotehouse.llm.frames import Shared
+from quotehouse.llm.leaders import Leaders
+from quotehouse.llm.tiles import search_in_tiles
 from quotehouse.llm.words import mix
 from quotehouse.sources.scratch import materialize
 
-_LEAF_ROWS = 32
-_ROUTED = "shard long, is_query boolean, id long, vector array<double>, bound double"
+_LEAF_ROWS = 256
+_QUERIES_AT_ONCE = 2048
+_ROUTED = "shard long, id long, vector array<double>, bound double"
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -52,20 +54,18 @@ class KdTree:
     """Median splits along the widest axis until no leaf has more than ``leaf_rows`` points."""
 
     def __init__(self, points: np.ndarray, leaf_rows: int):
-        self._splits, self._leaves = [], [np.arange(len(points))]
+        self._splits, self.leaves = [], [np.arange(len(points))]
         # The region of each leaf; together they cover the whole space.
         self.low, self.high = np.full((1, points.shape[1]), -np.inf), np.full((1, points.shape[1]), np.inf)
-        while max(map(len, self._leaves)) > max(leaf_rows, 3):
+        while max(map(len, self.leaves)) > max(leaf_rows, 3):
             self._split_leaves(points)
-        self.sizes = np.array(list(map(len, self._leaves)))
-        self._rows, self._starts = np.concatenate(self._leaves), bounds_of(self.sizes)
 
     def _split_leaves(self, points: np.ndarray) -> None:
-        axes = np.array([np.ptp(points[rows], axis=0).argmax() for rows in self._leaves])
-        ordered = [rows[np.argsort(points[rows, axis], kind="stable")] for rows, axis in zip(self._leaves, axes)]
+        axes = np.array([np.ptp(points[rows], axis=0).argmax() for rows in self.leaves])
+        ordered = [rows[np.argsort(points[rows, axis], kind="stable")] for rows, axis in zip(self.leaves, axes)]
         medians = np.array([points[rows[len(rows) // 2], axis] for rows, axis in zip(ordered, axes)])
         self._splits.append((axes, medians))
-        self._leaves = [half for rows in ordered for half in np.split(rows, [len(rows) // 2])]
+        self.leaves = [half for rows in ordered for half in np.split(rows, [len(rows) // 2])]
         self.low, self.high, left = self.low.repeat(2, axis=0), self.high.repeat(2, axis=0), 2 * np.arange(len(axes))
         self.high[left, axes] = self.low[left + 1, axes] = medians
 
@@ -75,58 +75,70 @@ class KdTree:
             node = 2 * node + (points[np.arange(len(points)), axes[node]] >= medians[node])
         return node
 
-    def gaps(self, point: np.ndarray) -> np.ndarray:
-        """The squared distance from ``point`` to each leaf's region."""
-        outside = np.maximum(np.maximum(self.low - point, point - self.high), 0)
-        return np.einsum("ij,ij->i", outside, outside)
-
-    def nearest_first(self, points: np.ndarray, point: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """Batches of rows with their squared distances, and a distance that no later row falls below."""
-        gaps = self.gaps(point)
-        order, opened = np.argsort(gaps), 0
-        rows, distances = np.empty(0, np.int64), np.empty(0)
-        while opened < len(order):
-            leaves = order[opened : 4 * opened + 4]
-            opened += len(leaves)
-            new = self._rows[spans(self._starts[leaves], self.sizes[leaves])]
-            offsets = points[new] - point
-            rows, distances = np.append(rows, new), np.append(distances, np.einsum("ij,ij->i", offsets, offsets))
-            frontier = gaps[order[opened]] if opened < len(order) else np.inf
-            ready = distances <= frontier
-            yield rows[ready], distances[ready], frontier
-            rows, distances = rows[~ready], distances[~ready]
+    def gaps(self, points: np.ndarray) -> np.ndarray:
+        """The squared distance from each point to each leaf's region."""
+        gaps = np.zeros((len(points), len(self.leaves)))
+        for low, high, values in zip(self.low.T, self.high.T, points.T[:, :, None]):
+            gaps += np.maximum(np.maximum(low - values, values - high), 0) ** 2
+        return gaps
+
+    def nearest_first(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The rows of a leaf, the points whose turn it is to open it, and their gaps to it.
+
+        Each point gets its nearest leaf in the first round, and then four times as many in each next.
+        """
+        gaps = self.gaps(points)
+        rounds = np.ceil(np.log2(np.argsort(np.argsort(gaps, axis=1), axis=1) + 1) / 2)
+        for turn in np.unique(rounds):
+            for leaf, rows in enumerate(self.leaves):
+                if len(opening := np.flatnonzero(rounds[:, leaf] == turn)):
+                    yield rows, opening, gaps[opening, leaf]
+
+
+@dataclass(frozen=True)
+class _Projector:
+    """Gaussian directions for vectors of any length, and the chi-square ``quantile`` of the stopping test."""
+
+    directions: int
+    seed: int
+    quantile: float
+
+    def __call__(self, vectors: pa.ListArray) -> np.ndarray:
+        lengths, projections = vectors.value_lengths().to_numpy(), np.empty((len(vectors), self.directions))
+        for length in np.unique(lengths):
+            directions = np.random.default_rng(self.seed).standard_normal((self.directions, length))
+            # Unlike a BLAS product, this gives a row the same bits in any batch.
+            own = lengths == length
+            projections[own] = np.einsum("ij,kj->ik", _unit(matrix(vectors.filter(own))), directions)
+        return projections
+
+    def radius(self, score: np.ndarray) -> np.ndarray:
+        """The squared projected distance past which a point as near as ``score`` is unlikely."""
+        return self.quantile * (2 - 2 * score + 1e-9)
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """How vectors are projected and dealt to shards; cell c has those from ``shards[c]`` to ``shards[c + 1]``."""
+    """How vectors are dealt to shards; cell c has those from ``shards[c]`` to ``shards[c + 1]``."""
 
-    directions: np.ndarray
+    project: _Projector
     cells: KdTree
     shards: np.ndarray
-    quantile: float
-
-    def project(self, vectors: np.ndarray) -> np.ndarray:
-        # Unlike a BLAS product, this gives a row the same bits in any batch.
-        return np.einsum("ij,kj->ik", _unit(vectors), self.directions)
 
     def shard_of(self, ids: np.ndarray, projections: np.ndarray) -> np.ndarray:
         cell = self.cells.leaf_of(projections)
         draw = (mix(ids.astype(np.uint64)) >> np.uint64(1)).view(np.int64)
         return self.shards[cell] + draw % np.diff(self.shards)[cell]
 
-    def radius(self, score: float) -> float:
-        """The squared projected distance past which a point as near as ``score`` is unlikely."""
-        return self.quantile * (2 - 2 * score + 1e-9)
-
 
 def nearest_neighbours(
     corpus: DataFrame,
     queries: DataFrame,
     k: int = 5,
-    projections: int = 12,
-    confidence: float = 0.99,
+    projections: int = 24,
+    confidence: float = 0.98,
     shard_rows: int = 16384,
+    block_queries: int = 16384,
     sample_rows: int = 32768,
     seed: int = 0,
 ) -> DataFrame:
@@ -135,36 +147,28 @@ def nearest_neighbours(
     Both have ``vec_id`` and ``embedding``. ``score`` is the exact cosine in double precision, ties
     go to the smaller id, and a query never finds its own id. Each true neighbour is found with a
     probability of at least ``confidence``. The cells are fitted on at most ``sample_rows`` vectors;
-    every row is indexed, and a cell of more than ``shard_rows`` is dealt over several shards.
+    every row is indexed, and a task searches about ``shard_rows`` of them for about ``block_queries``.
 
-    Rows take no part if their id is null, or their vector is null, zero, holds a null or non-finite
-    value, or has another length than most. Rows that repeat an id count once, with their best score.
+    Rows take no part if their id is null, or their vector is null, zero, or holds a null or non-finite
+    value. A query meets the vectors of its own length. Rows that repeat an id count once, at their best.
     """
-    spark = corpus.sparkSession
-    lengths = _usable(corpus).groupBy(F.size("vector").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    fitting = F.size("vector") == commonest["length"]
-
     # Of equal vectors only the first k, and one in case it is the query, can be anyone's neighbour.
     copy = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
-    points = materialize(
-        _usable(corpus).where(fitting).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
-    )
-    asked = _usable(queries).where(fitting)
-    directions = np.random.default_rng(seed).standard_normal((projections, commonest["length"]))
-    layout = Shared(
-        spark, _fit_layout(points, directions, chi_square_quantile(confidence, projections), shard_rows, sample_rows)
-    )
-
-    indexed = points.mapInArrow(partial(_route_home, layout=layout, is_query=False), _ROUTED)
-    at_home = asked.mapInArrow(partial(_route_home, layout=layout, is_query=True), _ROUTED)
-    first = materialize(_search(indexed, at_home, layout, k))
+    points = materialize(_usable(corpus).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
+    total = points.count()
+    if not total:
+        return corpus.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    project = _Projector(projections, seed, chi_square_quantile(confidence, projections))
+    layout = Shared(corpus.sparkSession, _fit_layout(points, total, project, shard_rows, sample_rows))
+
+    asked, route_home = _usable(queries), partial(_route_home, layout=layout)
+    indexed, open_shard = points.mapInArrow(route_home, _ROUTED).drop("bound"), partial(_Shard, project=project, k=k)
+    at_home = asked.mapInArrow(route_home, _ROUTED)
+    first = materialize(search_in_tiles(indexed, at_home, open_shard, _FOUND, block_queries))
     kth = F.when(F.count("*") == k, F.min("score"))
     bounds = _best(first, k).groupBy(F.col("query_id").alias("id")).agg(kth.alias("bound"))
     elsewhere = asked.join(bounds, "id", "left").mapInArrow(partial(_route_onward, layout=layout), _ROUTED)
-    return _best(first.union(_search(indexed, elsewhere, layout, k)), k)
+    return _best(first.union(search_in_tiles(indexed, elsewhere, open_shard, _FOUND, block_queries)), k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -176,30 +180,22 @@ def _usable(rows: DataFrame) -> DataFrame:
     return vectors.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
 
 
-def _fit_layout(
-    points: DataFrame, directions: np.ndarray, quantile: float, shard_rows: int, sample_rows: int
-) -> _Layout:
+def _fit_layout(points: DataFrame, total: int, project: _Projector, shard_rows: int, sample_rows: int) -> _Layout:
     def projected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            rows = np.einsum("ij,kj->ik", _unit(_matrix(batch)), directions)
-            yield pa.record_batch({"id": batch["id"], "vector": pa.array(list(rows))})
+        for batch in batches:
+            rows = lists(project(batch["vector"]).ravel(), np.arange(len(batch) + 1) * project.directions)
+            yield pa.record_batch({"id": batch["id"], "vector": rows})
+
+    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"cell": cells.leaf_of(project(batch["vector"]))}) for batch in batches)
 
-    total = points.count()
     drawn = points.where(F.pmod(F.xxhash64("id"), F.lit(total)) < 2 * sample_rows).mapInArrow(projected, points.schema)
-    sample = _matrix(drawn.orderBy(F.xxhash64("id")).limit(sample_rows).toArrow().combine_chunks().to_batches()[0])
+    sample = matrix(drawn.orderBy(F.xxhash64("id")).limit(sample_rows).toArrow()["vector"].combine_chunks())
     cells = KdTree(sample, max(len(sample) * shard_rows // total, 8))
-    whole_cells = _Layout(directions, cells, np.arange(len(cells.sizes) + 1), quantile)
-    route = partial(_route_home, layout=Shared(points.sparkSession, whole_cells), is_query=False)
-    counted = points.mapInArrow(route, _ROUTED).groupBy("shard").count().toArrow()
-    sizes = np.ones(len(cells.sizes), np.int64)
-    sizes[counted["shard"].to_numpy()] = counted["count"].to_numpy()
-    return _Layout(directions, cells, bounds_of(-(-sizes // shard_rows)), quantile)
-
-
-def _search(indexed: DataFrame, routed: DataFrame, layout: Shared[_Layout], k: int) -> DataFrame:
-    together = indexed.union(routed).repartition(shuffle_tasks(indexed), "shard")
-    points_first = together.sortWithinPartitions("shard", "is_query", "id")
-    return points_first.mapInArrow(partial(_search_shards, layout=layout, k=k), _FOUND)
+    counted = points.mapInArrow(located, "cell long").groupBy("cell").count().toArrow()
+    sizes = np.ones(len(cells.leaves), np.int64)
+    sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+    return _Layout(project, cells, bounds_of(-(-sizes // shard_rows)))
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -208,10 +204,6 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
-
-
 def _scaled(vectors: np.ndarray) -> np.ndarray:
     """Rows scaled by a power of two, which keeps their squares in range and changes no cosine."""
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
@@ -222,72 +214,56 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _routed(batch: pa.RecordBatch, shard: np.ndarray, is_query: bool, bound: np.ndarray) -> pa.RecordBatch:
-    flags = np.full(len(batch), is_query)
-    return pa.record_batch(
-        {"shard": shard, "is_query": flags, "id": batch["id"], "vector": batch["vector"], "bound": bound}
-    )
+def _routed(batch: pa.RecordBatch, shard: np.ndarray, bound: np.ndarray) -> pa.RecordBatch:
+    """Vectors of each length have shards of their own."""
+    key = batch["vector"].value_lengths().to_numpy().astype(np.int64) << 32 | shard
+    return pa.record_batch({"shard": key, "id": batch["id"], "vector": batch["vector"], "bound": bound})
 
 
-def _route_home(batches: Iterator[pa.RecordBatch], layout: Shared[_Layout], is_query: bool) -> Iterator[pa.RecordBatch]:
+def _route_home(batches: Iterator[pa.RecordBatch], layout: Shared[_Layout]) -> Iterator[pa.RecordBatch]:
     plan = layout.load()
-    for batch in filter(len, batches):
-        shard = plan.shard_of(batch["id"].to_numpy(), plan.project(_matrix(batch)))
-        yield _routed(batch, shard, is_query, np.full(len(batch), -np.inf))
+    for batch in batches:
+        shard = plan.shard_of(batch["id"].to_numpy(), plan.project(batch["vector"]))
+        yield _routed(batch, shard, np.full(len(batch), -np.inf))
 
 
 def _route_onward(batches: Iterator[pa.RecordBatch], layout: Shared[_Layout]) -> Iterator[pa.RecordBatch]:
     plan = layout.load()
     step = max(65536 // int(plan.shards[-1]), 1)
     for batch in (whole.slice(first, step) for whole in batches for first in range(0, len(whole), step)):
-        projections, bounds = plan.project(_matrix(batch)), batch["bound"].fill_null(-np.inf).to_numpy()
-        row, cell = np.nonzero(
-            [plan.cells.gaps(point) <= plan.radius(bound) for point, bound in zip(projections, bounds)]
-        )
+        projections, bounds = plan.project(batch["vector"]), batch["bound"].fill_null(-np.inf).to_numpy()
+        row, cell = np.nonzero(plan.cells.gaps(projections) <= plan.project.radius(bounds)[:, None])
         row, shard = np.repeat(row, np.diff(plan.shards)[cell]), spans(plan.shards[cell], np.diff(plan.shards)[cell])
         onward = shard != plan.shard_of(batch["id"].to_numpy(), projections)[row]
-        yield _routed(batch.take(row[onward]), shard[onward], True, bounds[row[onward]])
-
-
-def _search_shards(batches: Iterator[pa.RecordBatch], layout: Shared[_Layout], k: int) -> Iterator[pa.RecordBatch]:
-    plan = layout.load()
-    for _, parts in groupby(groups(batches, "shard"), itemgetter(0)):
-        held, shard = [], None
-        for _, part in parts:
-            points = part["is_query"].false_count
-            held += [part.slice(0, points)] if points else []
-            if held and points < len(part):
-                shard = shard or _Shard(pa.concat_batches(held), plan)
-                yield shard.search(part.slice(points), k)
+        yield _routed(batch.take(row[onward]), shard[onward], bounds[row[onward]])
 
 
 class _Shard:
-    def __init__(self, rows: pa.RecordBatch, layout: _Layout):
-        self._layout, self._ids, self._vectors = layout, rows["id"].to_numpy(), _scaled(_matrix(rows))
-        self._norms, self._projections = np.linalg.norm(self._vectors, axis=1), layout.project(self._vectors)
-        self._tree = KdTree(self._projections, _LEAF_ROWS)
-
-    def search(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
-        ids, vectors = queries["id"].to_numpy(), _scaled(_matrix(queries))
-        asked = zip(ids, vectors, self._layout.project(vectors), queries["bound"].to_numpy())
-        found, scores = zip(*(self._nearest(*query, k) for query in asked))
-        query_id = np.repeat(ids, list(map(len, found)))
-        return pa.record_batch({"query_id": query_id, "vec_id": np.concatenate(found), "score": np.concatenate(scores)})
-
-    def _nearest(
-        self, own_id: int, vector: np.ndarray, projection: np.ndarray, bound: float, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The best ids and scores, none of them below ``bound``, which rises to the k-th score so far."""
-        ids, scores, norm = np.empty(0, np.int64), np.empty(0), np.linalg.norm(vector)
-        for rows, distances, frontier in self._tree.nearest_first(self._projections, projection):
-            rows = rows[(distances <= self._layout.radius(bound)) & (self._ids[rows] != own_id)]
-            verified = np.einsum("ij,j->i", self._vectors[rows], vector) / (self._norms[rows] * norm)
-            good = verified >= bound
-            ids, scores = np.append(ids, self._ids[rows[good]]), np.append(scores, verified[good])
-            order = np.lexsort((ids, -scores))
-            best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
-            ids, scores = ids[best], scores[best]
-            bound = scores[-1] if len(scores) == k else bound
-            if frontier > self._layout.radius(bound):
-                break
-        return ids, scores
+    def __init__(self, rows: pa.RecordBatch, project: _Projector, k: int):
+        rows = rows.sort_by("id")
+        self._project, self._k, self._ids = project, k, rows["id"].to_numpy()
+        self._vectors, self._projections = _scaled(matrix(rows["vector"])), project(rows["vector"])
+        self._norms, self._tree = np.linalg.norm(self._vectors, axis=1), KdTree(self._projections, _LEAF_ROWS)
+
+    def __call__(self, queries: pa.RecordBatch) -> pa.RecordBatch:
+        starts = range(0, len(queries), _QUERIES_AT_ONCE)
+        return pa.concat_batches([self._search(queries.slice(start, _QUERIES_AT_ONCE)) for start in starts])
+
+    def _search(self, queries: pa.RecordBatch) -> pa.RecordBatch:
+        """The best rows, none of them below the query's ``bound``, which rises to the k-th score so far."""
+        ids, vectors = queries["id"].to_numpy(), _scaled(matrix(queries["vector"]))
+        norms, projections = np.linalg.norm(vectors, axis=1), self._project(queries["vector"])
+        found = Leaders(queries["bound"].to_numpy(), self._k)
+        for rows, asking, gaps in self._tree.nearest_first(projections):
+            asking = asking[gaps <= self._project.radius(found.floors[asking])]
+            floors, own, theirs = found.floors[asking, None], projections[asking], self._projections[rows]
+            distances = (own**2).sum(axis=1)[:, None] + (theirs**2).sum(axis=1) - 2 * own @ theirs.T
+            near = (distances <= self._project.radius(floors)) & (ids[asking, None] != self._ids[rows])
+            cosines = (vectors[asking] / norms[asking, None]) @ (self._vectors[rows] / self._norms[rows, None]).T
+            query, row = np.nonzero(near & (cosines >= floors - 1e-9))
+            # The few that may enter are scored one by one, so that equal vectors tie to the last bit.
+            query, row = asking[query], rows[row]
+            scores = np.einsum("ij,ij->i", vectors[query], self._vectors[row]) / (norms[query] * self._norms[row])
+            found.offer(query, self._ids[row], scores)
+        query, vec_id, score = found.entries()
+        return pa.record_batch({"query_id": ids[query], "vec_id": vec_id, "score": score})

@@ -10,7 +10,7 @@ from quotehouse.llm.neighbours import KdTree, chi_square_quantile, nearest_neigh
 from tests.support import frame, rows_of
 
 SCHEMA = "vec_id long, embedding array<double>"
-UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 2.0, 3.0]]
+UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
 
 
 def test_recall_against_all_pairs_over_many_shards_with_a_hot_vector(spark):
@@ -20,7 +20,8 @@ def test_recall_against_all_pairs_over_many_shards_with_a_hot_vector(spark):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     corpus = frame(spark, list(enumerate(vectors.tolist())), SCHEMA)
 
-    found = nearest_neighbours(corpus, corpus.where("vec_id % 25 = 0"), shard_rows=200, sample_rows=64).toPandas()
+    sizes = {"shard_rows": 200, "block_queries": 60, "sample_rows": 64}
+    found = nearest_neighbours(corpus, corpus.where("vec_id % 25 = 0"), **sizes).toPandas()
     found, hits = found.sort_values(["query_id", "rank"]), 0
     assert list(found["rank"]) == [1, 2, 3, 4, 5] * 120
     for query, own in found.groupby("query_id"):
@@ -33,20 +34,21 @@ def test_recall_against_all_pairs_over_many_shards_with_a_hot_vector(spark):
 
 def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     usable = [(1, [1.0, 0.0]), (2, [0.0, 1e-200]), (2, [0.0, 1e-200]), (3, [0.0, -1e200]), (4, [-2.0, 0.0])]
-    corpus = frame(
-        spark, [*usable, (None, [1.0, 0.0]), *enumerate(UNUSABLE, 10)], SCHEMA
-    ).withColumn("id", F.lit("extra"))
-    found = nearest_neighbours(corpus, corpus.where("vec_id = 1 OR vec_id >= 10"))
-    assert rows_of(found) == [(1, 1, 2, 0.0), (1, 2, 3, 0.0), (1, 3, 4, -1.0)]
-
-
-def test_the_tree_hands_out_all_points_nearest_first():
-    points = np.random.default_rng(2).normal(size=(500, 3))
-    batches = list(KdTree(points, 8).nearest_first(points, np.full(3, 0.2)))
-    assert sorted(np.concatenate([rows for rows, _, _ in batches])) == list(range(500))
-    assert len(batches[0][0]) < 50
-    for (_, _, frontier), (_, distances, _) in zip(batches, batches[1:]):
-        assert (distances >= frontier).all()
+    longer = [(20, [1.0, 0.0, 0.0]), (21, [0.0, 0.0, 1.0]), (22, [3.0, 4.0, 0.0]), (30, [1.0] * 4)]
+    rows = [*usable, (None, [1.0, 0.0]), *enumerate(UNUSABLE, 10), *longer]
+    corpus = frame(spark, rows, SCHEMA).withColumn("id", F.lit("extra"))
+    found = nearest_neighbours(corpus, corpus.where("vec_id IN (1, 30) OR vec_id BETWEEN 10 AND 20"))
+    assert rows_of(found) == [(1, 1, 2, 0.0), (1, 2, 3, 0.0), (1, 3, 4, -1.0), (20, 1, 22, 0.6), (20, 2, 21, 0.0)]
+
+
+def test_the_tree_hands_each_query_all_points_nearest_leaves_first():
+    points, queries = np.random.default_rng(2).normal(size=(512, 3)), np.array([[0.2] * 3, [-1.0, 2.0, 0.0]])
+    steps = list(KdTree(points, 8).nearest_first(queries))
+    for number, query in enumerate(queries):
+        leaves, gaps = zip(*((rows, gap) for rows, asking, own in steps for gap in own[asking == number]))
+        assert sorted(np.concatenate(leaves)) == list(range(512))
+        assert all(max(gaps[:opened]) <= min(gaps[opened:]) for opened in (1, 4, 16))
+        assert all((((points[rows] - query) ** 2).sum(axis=1) >= gap).all() for rows, gap in zip(leaves, gaps))
 
 
 def test_chi_square_quantiles_match_the_tables():
