@@ -17,10 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotehouse.llm.batches import bounds_of, lists, runs
+from quotehouse.llm.frames import with_total_before
 from quotehouse.llm.tokenizing import BATCH_BYTES, Encoder
 from quotehouse.operators.joins import skew_join
+from quotehouse.operators.selection import first_per_key
+from quotehouse.sources.scratch import materialize
 
 _SIDES = ("chosen", "rejected")
+_TURN_OVERHEAD_BYTES = 64
 _FORMATTED = (
     "conv_id long, part long, status string, prompt_turns int, prompt string, prompt_ids array<int>, "
     "chosen string, chosen_ids array<int>, chosen_mask array<boolean>, "
@@ -43,64 +47,83 @@ def format_preferences(
     rejected: DataFrame,
     tokenizer_path: str,
     template: ChatTemplate = ChatTemplate(),
-    part_turns: int = 1024,
+    part_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Pair two tables of ``conv_id, turn, role, text`` by ``conv_id``.
 
     Returns ``conv_id, part, status, prompt_turns``, and the text and the ids of ``prompt``,
     ``chosen`` and ``rejected``. A completion's mask is true for the text and the end marker of the
-    trained role's turns, and false for headers and other roles. The prompt ends before the first
-    turn number at which role or text differ, or which only one side has. ``status`` is ``ok``,
-    ``identical``, or ``one_sided`` if a completion is empty.
+    trained role's turns, and false for headers and other roles. ``turn`` only orders each side, and
+    the prompt ends before the first position at which role or text differ, or which only one side has.
+    ``status`` is ``ok``, ``identical``, or ``one_sided`` if a completion is empty.
 
-    A pair is one row, with ``part`` 0, unless its turn numbers reach ``part_turns``. It then goes on
-    in further parts that are to be joined in order, so that no conversation has to fit in one task.
+    A pair is one row, with ``part`` 0. Only one of more than ``part_bytes``, far beyond any context
+    window, is cut between turns so that it needn't fit in a task. Its rows all have the status
+    ``fragment``, and give the pair when they are joined by ascending ``part``.
 
     A null role or text is empty. Rows without ``conv_id`` or ``turn`` are left out. Of rows that
-    repeat a turn, one counts, the same on both sides if they have the same to choose from.
+    repeat a turn number, that with the least role and text counts.
     """
-    both = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
-    is_chosen, digest = F.col("side") == "chosen", F.col("said.digest")
-    # The fork is found on digests, so that the texts are shuffled only to be put together.
-    aligned = both.groupBy("conv_id", "turn").agg(
-        *(F.min(F.when(F.col("side") == side, digest)).alias(side) for side in _SIDES)
-    )
-    forks = aligned.groupBy("conv_id").agg(
-        F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn"))).alias("fork"),
-        F.least(*(F.max(F.when(F.col(side).isNotNull(), F.col("turn"))) for side in _SIDES)).alias("shorter_end"),
-        (F.least(*map(F.count, _SIDES)) > 0).alias("paired"),
-    )
+    placed = _with_parts(_turns(chosen, "chosen").union(_turns(rejected, "rejected")), part_bytes)
+    parts = placed.groupBy("conv_id", "part", "is_cut", "has_forked").agg(*(_in_order(side) for side in _SIDES))
+
+    differs = F.zip_with(*_SIDES, lambda one, other: ~one.eqNullSafe(other))
+    common = F.when(F.col("has_forked"), 0).otherwise(F.array_position(F.array_append(differs, True), True) - 1)
+    prefix, sizes = F.col("prefix"), [F.size(side) for side in _SIDES]
     status = (
-        F.when(F.col("fork").isNull(), "identical")
-        .when(F.col("paired") & (F.col("shorter_end") >= F.col("fork")), "ok")
-        .otherwise("one_sided")
+        F.when(F.col("is_cut"), "fragment")
+        .when(F.greatest(*sizes) == prefix, "identical")
+        .when(F.least(*sizes) == prefix, "one_sided")
+        .otherwise("ok")
     )
-    in_prompt = F.coalesce(F.col("turn") < F.col("fork"), F.lit(True))
-    placed = skew_join(both, forks, ["conv_id"]).where(is_chosen | ~in_prompt)
-    parts = placed.groupBy("conv_id", F.floor(F.col("turn") / part_turns).alias("part"), status.alias("status")).agg(
-        _in_order(in_prompt).alias("prompt"),
-        _in_order(~in_prompt & is_chosen).alias("chosen"),
-        _in_order(~is_chosen).alias("rejected"),
+    split = parts.withColumn("prefix", common.cast("int")).select(
+        "conv_id",
+        "part",
+        status.alias("status"),
+        F.slice("chosen", 1, prefix).alias("prompt"),
+        *(F.slice(side, prefix + 1, size).alias(side) for side, size in zip(_SIDES, sizes)),
     )
     render = partial(_render, template=template, encoder=Encoder(chosen.sparkSession, tokenizer_path))
-    return parts.mapInArrow(render, _FORMATTED)
+    return split.mapInArrow(render, _FORMATTED)
 
 
 def _turns(conversations: DataFrame, side: str) -> DataFrame:
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    digest = F.unhex(F.sha2(F.concat(F.sha2(role, 256), text), 256)).alias("digest")
     conv_id, turn = (F.col(name).cast("long").alias(name) for name in ("conv_id", "turn"))
-    said = F.struct(turn, digest, role, text).alias("said")
+    said = F.struct(role, text).alias("said")
     return conversations.select(conv_id, turn, F.lit(side).alias("side"), said).dropna(subset=["conv_id", "turn"])
 
 
-def _in_order(wanted: Column) -> Column:
-    """Aggregate: the wanted turns by number, and of several with one number that with the least digest."""
+def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Add each turn's ``part``, whether its pair ``is_cut``, and whether that ``has_forked`` in an earlier part."""
+    size = F.sum(F.octet_length("said.role").cast("long") + F.octet_length("said.text") + _TURN_OVERHEAD_BYTES)
+    oversized = materialize(turns.groupBy("conv_id").agg(size.alias("size")).where(F.col("size") > part_bytes))
+    whole = turns.withColumns({"part": F.lit(0).cast("long"), "is_cut": F.lit(False), "has_forked": F.lit(False)})
+    if oversized.isEmpty():
+        return whole
+
+    once = first_per_key(turns.join(oversized, "conv_id", "left_semi"), ["conv_id", "side", "turn"], "said")
+    numbered = with_total_before(once, ["conv_id", "side"], ["turn"], F.lit(1), "position")
+    is_common = (F.count("*") == 2) & (F.min("said") == F.max("said"))
+    positions = numbered.groupBy("conv_id", "position").agg(size.alias("size"), is_common.alias("is_common"))
+    positions = with_total_before(positions, ["conv_id"], ["position"], F.col("size"), "before")
+    positions = positions.withColumn("part", F.floor(F.col("before") / part_bytes))
+    pairs = positions.groupBy("conv_id").agg(
+        (F.max("part") > 0).alias("is_cut"), F.min(F.when(~F.col("is_common"), F.col("part"))).alias("fork")
+    )
+    cut = numbered.join(skew_join(positions, pairs, ["conv_id"]), ["conv_id", "position"])
+    cut = cut.withColumn("has_forked", F.coalesce(F.col("fork") < F.col("part"), F.lit(False)))
+    return whole.join(oversized, "conv_id", "left_anti").unionByName(cut.select(*whole.columns))
+
+
+def _in_order(side: str) -> Column:
+    """Aggregate: what one side says, by turn number, and of several turns with one number the least."""
 
     def first_of_each(turns: Column) -> Column:
-        return F.filter(turns, lambda said, at: ~F.get(turns, at - 1)["turn"].eqNullSafe(said["turn"]))
+        return F.filter(turns, lambda own, at: ~F.get(turns, at - 1)["turn"].eqNullSafe(own["turn"]))["said"]
 
-    return F.transform(F.array(F.array_sort(F.collect_set(F.when(wanted, F.col("said"))))), first_of_each)[0]
+    numbered = F.array_sort(F.collect_set(F.when(F.col("side") == side, F.struct("turn", "said"))))
+    return F.transform(F.array(numbered), first_of_each)[0].alias(side)
 
 
 def _render(batches: Iterator[pa.RecordBatch], template: ChatTemplate, encoder: Encoder) -> Iterator[pa.RecordBatch]:

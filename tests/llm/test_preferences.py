@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import compress
+import random
+from itertools import compress, takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,14 +28,17 @@ PAIRS = {
 }
 
 
-def formatted(spark, pairs):
+def formatted(spark, pairs, **settings):
+    """The chosen turns are numbered from 0, and the rejected ones from 1 in steps of 2000."""
+
     def side(index: int):
-        rows = [(key, turn, *said) for key, sides in pairs.items() for turn, said in enumerate(sides[index])]
+        step = 2000 if index else 1
+        rows = [(key, index + step * at, *said) for key, sides in pairs.items() for at, said in enumerate(sides[index])]
         rows = [*reversed(rows), *rows[:2], (None, 0, "bot", "no pair"), (1, None, "bot", "no turn")]
         rows += [(7, 0, "user", text) for text in ("twice", "sent") if pairs]
         return frame(spark, rows, "conv_id long, turn long, role string, text string").withColumn("fork", F.lit(0))
 
-    rows = format_preferences(side(0), side(1), tokenizer_file(TOKENIZER), TEMPLATE, part_turns=8).collect()
+    rows = format_preferences(side(0), side(1), tokenizer_file(TOKENIZER), TEMPLATE, **settings).collect()
     return {(row.conv_id, row.part): row for row in rows}
 
 
@@ -51,9 +55,8 @@ def test_the_prompt_is_the_longest_common_prefix(found):
         (3, 0): ("one_sided", "[user]Hi;", "[bot]Hello;[user]Sum?;", ""),
         (4, 0): ("one_sided", "", "", "[user]Hi;"),
         (5, 0): ("ok", "", "[bot]A;[];", "[user]A;[];"),
-        (6, 1): ("ok", "[bot]and;" * 2, "[bot]yes;", "[bot]no;"),
     }
-    assert (found[6, 0].prompt_turns, found[6, 0].chosen) == (8, "")
+    assert (found[6, 0].status, found[6, 0].prompt_turns, found[6, 0].rejected) == ("ok", 10, "[bot]no;")
     assert (found[7, 0].status, found[7, 0].prompt_turns) == ("identical", 1)
 
 
@@ -69,5 +72,23 @@ def test_ids_spell_the_texts_and_masks_cover_only_the_trained_role(found):
     assert trained == ["Four;Yes;", "Five;"]
 
 
+def test_whole_and_oversized_pairs_against_a_plain_loop(spark):
+    def turns(count: int) -> list[tuple]:
+        return [(chance.choice(["user", "bot"]), chance.choice("ab")) for _ in range(count)]
+
+    chance, pairs = random.Random(0), {}
+    for key in range(10, 70):
+        start, end = turns(chance.randint(1, 9)), turns(chance.randint(0, 9))
+        pairs[key] = [*start, *turns(chance.randint(0, 2)), *end], [*start, *turns(chance.randint(0, 2)), *end]
+    found = formatted(spark, pairs, part_bytes=1000)
+    for key, (chosen, rejected) in pairs.items():
+        common = len(list(takewhile(lambda pair: pair[0] == pair[1], zip(chosen, rejected))))
+        parts = [found[place] for place in sorted(found) if place[0] == key]
+        for name, said in {"prompt": chosen[:common], "chosen": chosen[common:], "rejected": rejected[common:]}.items():
+            assert "".join(part[name] for part in parts) == "".join(f"[{role}]{text};" for role, text in said)
+        assert all((part.status == "fragment") == (len(parts) > 1) for part in parts)
+    assert {row.status for row in found.values()} >= {"ok", "fragment"}
+
+
 def test_no_turns_give_no_pairs(spark):
     assert formatted(spark, {}) == {}
