@@ -17,8 +17,8 @@ class WaveletTree:
         for bit in range(int(symbols.max()).bit_length()):
             ones = (symbols >> bit & 1).astype(bool)
             words = np.packbits(np.pad(ones, (0, 64 - len(ones) % 64)), bitorder="little").view("<u8")
-            ones_before = bounds_of(np.bitwise_count(words))
-            self._levels.append((words, ones_before, len(ones) - ones_before[-1]))
+            ones_before = bounds_of(np.bitwise_count(words)).astype(np.int32)
+            self._levels.append((words, ones_before, len(ones) - int(ones_before[-1])))
             symbols = np.concatenate([symbols[~ones], symbols[ones]])
 
     def sorted_position(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -35,15 +35,18 @@ class WaveletTree:
 
 
 class FMIndex:
-    """An index of passages over positive integer symbols, each owned by a numbered document."""
+    """An index of passages over positive integer symbols, each owned by a numbered document.
+
+    It keeps neither the text nor the suffix array: only the Burrows-Wheeler transform as a wavelet
+    tree, and each suffix's owner and common length in the narrowest integers that hold them.
+    """
 
     def __init__(self, symbols: np.ndarray, lengths: np.ndarray, owners: np.ndarray):
         text = np.insert(symbols.astype(np.int32), np.cumsum(lengths), 0)
-        suffixes, self._common = _sort_suffixes(text)
+        suffixes, common = _sort_suffixes(text)
         self._size, self._top_symbol = len(text), text.max()
         self._transform = WaveletTree(text[suffixes - 1])
-        self._wider = _nearest_smaller(self._common, -1), _nearest_smaller(self._common, 1)
-        self._owners = _RangeMinimum(np.repeat(owners.astype(np.int32), lengths + 1)[suffixes])
+        self._common, self._owners = _Minima(common), _Minima(np.repeat(owners, lengths + 1)[suffixes])
 
     def matching_statistics(self, symbols: np.ndarray, lengths: np.ndarray, before: np.ndarray) -> np.ndarray:
         """For each position of the queries, the longest match from there in a passage owned below ``before``.
@@ -59,13 +62,12 @@ class FMIndex:
             symbol = symbols[at]
             next_low, next_high = self._transform.sorted_position(symbol, np.stack([low, high]))
             found = (next_low < next_high) & (symbol <= self._top_symbol)
-            found[found] = self._owners.least(next_low[found], next_high[found]) < before[found]
+            found[found] = self._owners.any_below(next_low[found], next_high[found], before[found])
 
             moves_on = found | (matched == 0)
-            edge = np.where(self._common[low] > self._common[high], low, high)
-            matched = np.where(found, matched + 1, np.maximum(self._common[edge], 0))
-            low = np.where(found, next_low, np.where(matched > 0, self._wider[0][edge], 0))
-            high = np.where(found, next_high, np.where(matched > 0, self._wider[1][edge], self._size))
+            low, high, matched = np.where(found, next_low, low), np.where(found, next_high, high), matched + found
+            stuck = np.flatnonzero(~moves_on)
+            low[stuck], high[stuck], matched[stuck] = self._enclosing(low[stuck], high[stuck])
             statistics[at[found]] = matched[found]
             at = at - moves_on
             if not (going := at >= first).all():
@@ -74,29 +76,56 @@ class FMIndex:
                 )
         return statistics
 
+    def _enclosing(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The next wider suffix interval around each, and the length that its suffixes have in common."""
+        length = np.maximum(self._common.values[low], self._common.values[high])
+        wider_low, wider_high, inner = np.zeros_like(low), np.full_like(high, self._size), length > 0
+        wider_low[inner] = self._common.nearest_below(low[inner], length[inner], -1)
+        wider_high[inner] = self._common.nearest_below(high[inner], length[inner], 1)
+        return wider_low, wider_high, length
 
-class _RangeMinimum:
-    """A sparse table, whose levels hold the minima of stretches of 1, 2, 4 and more values."""
 
-    def __init__(self, values: np.ndarray):
-        self._levels = np.empty((len(values).bit_length(), len(values)), values.dtype)
-        self._levels[0] = values
-        for level in range(1, len(self._levels)):
-            reach = 1 << level - 1
-            np.minimum(
-                self._levels[level - 1, :-reach], self._levels[level - 1, reach:], out=self._levels[level, :-reach]
-            )
+class _Minima:
+    """Non-negative ``values`` under the minima of their blocks of 2, 4, 8 and more, which take as much room again."""
 
-    def least(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        level = np.frexp(high - low)[1] - 1
-        return np.minimum(self._levels[level, low], self._levels[level, high - (1 << level)])
+    def __init__(self, values: np.ndarray):
+        self.values = values.astype(np.min_scalar_type(values.max()))
+        self._levels = [self.values]
+        while len(self._levels[-1]) > 1:
+            self._levels.append(np.minimum.reduceat(self._levels[-1], np.arange(0, len(self._levels[-1]), 2)))
+
+    def any_below(self, low: np.ndarray, high: np.ndarray, limit: np.ndarray) -> np.ndarray:
+        """Whether each non-empty stretch holds a value below its limit."""
+        found, asked = np.zeros(len(low), bool), np.arange(len(low))
+        for minima in self._levels:
+            found[asked] = np.minimum(minima[low], minima[high - 1]) < limit[asked]
+            low, high = low + 1 >> 1, high >> 1
+            going = np.flatnonzero(~found[asked] & (low < high))
+            if not len(going):
+                break
+            asked, low, high = asked[going], low[going], high[going]
+        return found
+
+    def nearest_below(self, start: np.ndarray, limit: np.ndarray, step: int) -> np.ndarray:
+        """The first place from each start, going by ``step``, with a value below its limit. There must be one."""
+        block, climbing, climbed = start.copy(), np.arange(len(start)), []
+        for minima in self._levels:
+            climbing = climbing[minima[block[climbing]] >= limit[climbing]]
+            if not len(climbing):
+                break
+            block[climbing] = block[climbing] + step >> 1
+            climbed.append((minima, climbing))
+        for minima, falling in reversed(climbed):
+            nearer = 2 * block[falling] + (step < 0)
+            block[falling] = nearer + step * (minima[nearer] >= limit[falling])
+        return block
 
 
 def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array by prefix doubling, and each suffix's common length with the one before it.
 
     A zero ends a passage and equals nothing, so the work depends only on the longest passage. The
-    common lengths have -1 at both ends.
+    common lengths have 0 at both ends.
     """
     is_end = text == 0
     rank = np.where(is_end, np.cumsum(is_end) - 1, text.astype(np.int64) + is_end.sum())
@@ -115,14 +144,4 @@ def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     common = np.zeros(len(text) - 1, np.int64)
     for level, rank in reversed(list(enumerate(ranks))):
         common += (rank.take(suffixes[:-1] + common) == rank.take(suffixes[1:] + common)).astype(np.int64) << level
-    return suffixes, np.concatenate([[-1], common, [-1]])
-
-
-def _nearest_smaller(values: np.ndarray, step: int) -> np.ndarray:
-    """The nearest place on one side with a smaller value, for the places with a positive one."""
-    places = np.arange(len(values))
-    nearest = np.where(values > 0, places + step, places)
-    open_places = np.flatnonzero(values > 0)
-    while len(open_places := open_places[values[nearest[open_places]] >= values[open_places]]):
-        nearest[open_places] = nearest[nearest[open_places]]
-    return nearest
+    return suffixes, np.concatenate([[0], common, [0]])

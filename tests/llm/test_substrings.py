@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pickle
 import random
 
 import numpy as np
@@ -41,6 +42,11 @@ def test_matching_statistics_against_plain_search(indexed, queries):
     assert FMIndex(*flat(indexed)).matching_statistics(*flat(queries + indexed)).tolist() == expected
 
 
+def test_the_index_takes_a_few_bytes_a_word():
+    symbols = np.random.default_rng(0).integers(1, 30_000, 80_000)
+    assert len(pickle.dumps(FMIndex(symbols, np.full(2000, 40), np.arange(2000)))) < 10 * len(symbols)
+
+
 def kept_words(rows: list[tuple], window: int) -> list[tuple]:
     earliest, results = {}, []
     for doc_id, text in sorted(rows, key=lambda row: row[0]):
