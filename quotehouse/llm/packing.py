@@ -6,9 +6,10 @@ left over is carried into the next round. The rounds, end to end, are cut into w
 queue runs dry, the others share its quantum, so all tokens are packed and only the last window
 has padding.
 
-As documents may be cut anywhere, the tokens that a queue has sent after any round follow from the
-quanta alone. So each task works out the deficits at its own documents, and the result is that of
-one sequential pass however the rows are partitioned.
+As documents may be cut anywhere, the tokens that a queue has sent after any round follow from its
+own quantum. So each task works out the turns of its own documents, and a distributed running sum
+over all turns places them. The result is that of one sequential pass, for any number of sources and
+however the rows are partitioned.
 """
 
 from __future__ import annotations
@@ -18,57 +19,69 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotehouse.llm.batches import binaries, bounded, flat_bytes, spans
+from quotehouse.llm.batches import binaries, bounded, bounds_of, flat_bytes, runs, spans, starts_run
 from quotehouse.llm.frames import identified_texts, with_total_before
 from quotehouse.llm.tokenizing import BATCH_BYTES, Encoder
+from quotehouse.operators.joins import skew_join
 from quotehouse.sources.scratch import materialize
 
+_ROUNDING = 1e-6
+_TOKENS_AT_ONCE = 1 << 20
+_TURNS = "row long, round long, queue string, token long, length long"
 _PIECES = (
     "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
 )
 
 
 class Schedule:
-    """Deficit round-robin over queues of known sizes, at any round without running those before it."""
+    """Deficit round-robin over queues of known sizes, at any round without running those before it.
+
+    Queues whose weights are in proportion to their sizes run dry together and may be given as one.
+    The methods take the ``size`` and ``weight`` of the queue that each of their rows is about.
+    """
 
     def __init__(self, sizes: Sequence[int], weights: Sequence[float], window: int):
-        self.sizes, self.weights, self.window = np.array(sizes, np.int64), np.array(weights, float), window
+        sizes, weights = np.array(sizes, np.int64), np.array(weights, float)
         # At time t a queue has been granted t times its weight; it runs dry at one of these times.
-        self._times = np.unique(np.append(self.sizes / self.weights, 0))
-        self._rounds = np.minimum(np.outer(self._times, self.weights), self.sizes).sum(axis=1) / window
-        self._last_round = -(-self.sizes.sum() // window)
-
-    def sent(self, rounds: np.ndarray) -> np.ndarray:
-        """The tokens that each queue has sent after so many rounds: its quanta less its deficit."""
-        granted = np.outer(np.interp(rounds, self._rounds, self._times), self.weights)
-        sent = np.minimum(np.floor(granted + 1e-6).astype(np.int64), self.sizes)
-        return np.where((rounds >= self._last_round)[:, None], self.sizes, sent)
-
-    def round_of(self, queue: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """The round in which each queue sends its token with that number."""
-        rounds = np.interp((token + 1) / self.weights[queue], self._times, self._rounds).astype(np.int64)
-        rows = np.arange(len(queue))
-        # Rounding can leave the estimate a round off, or several for a queue with a tiny quantum.
+        times, group = np.unique(sizes / weights, return_inverse=True)
+        still_sending = np.cumsum(np.bincount(group, weights)[::-1])[::-1]
+        self._times = np.append(0, times)
+        self._rounds = np.append(0, np.cumsum(np.diff(self._times) * still_sending)) / window
+        self._last_round = -(-sizes.sum() // window)
+
+    def sent(self, size: np.ndarray, weight: np.ndarray, rounds: np.ndarray) -> np.ndarray:
+        """The tokens that a queue has sent after so many rounds: its quanta less its deficit."""
+        granted = np.minimum(np.interp(rounds, self._rounds, self._times) * weight + _ROUNDING, size)
+        return np.where(rounds >= self._last_round, size, granted.astype(np.int64))
+
+    def round_of(self, size: np.ndarray, weight: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """The round in which a queue sends its token with that number."""
+        rounds = np.interp((token + 1 - _ROUNDING) / weight, self._times, self._rounds).astype(np.int64)
         while True:
-            too_early, too_late = self.sent(rounds + 1)[rows, queue] <= token, self.sent(rounds)[rows, queue] > token
+            too_early, too_late = self.sent(size, weight, rounds + 1) <= token, self.sent(size, weight, rounds) > token
             if not (too_early | too_late).any():
                 return rounds
             rounds = rounds + too_early - too_late
 
-    def turns(self, queue: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Cut stretches of queues by round: each part's stretch, start in it, length and place in the output."""
-        begin, end = self.round_of(queue, first), self.round_of(queue, first + count - 1)
-        stretch = np.repeat(np.arange(len(queue)), end - begin + 1)
-        rounds, which = np.unique(spans(begin, end - begin + 1), return_inverse=True)
-        before, after = self.sent(rounds), self.sent(rounds + 1)
-        turn_start = before.sum(axis=1, keepdims=True) + np.cumsum(after - before, axis=1) - (after - before)
-        turn = which, queue[stretch]
-        low, high = np.maximum(before[turn], first[stretch]), np.minimum(after[turn], (first + count)[stretch])
-        parts = stretch, low - first[stretch], high - low, turn_start[turn] + low - before[turn]
-        return tuple(column[high > low] for column in parts)
+    def turns(
+        self, size: np.ndarray, weight: np.ndarray, first: np.ndarray, count: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Cut stretches of queues by round: each part's stretch, round, first token in its queue, and length."""
+        begin = self.round_of(size, weight, first)
+        spanned = self.round_of(size, weight, first + count - 1) - begin + 1
+        steps = np.minimum(spanned, count)
+        stretch, step = np.repeat(np.arange(len(first)), steps), spans(0 * steps, steps)
+        size, weight, first, end = (column[stretch] for column in (size, weight, first, first + count))
+        # A quantum under one token leaves most rounds empty, so such a stretch goes token by token.
+        rounds, thin = begin[stretch] + step, (spanned > count)[stretch]
+        rounds[thin] = self.round_of(size[thin], weight[thin], (first + step)[thin])
+        low = np.maximum(self.sent(size, weight, rounds), first)
+        high = np.minimum(self.sent(size, weight, rounds + 1), end)
+        kept = (high > low) & starts_run(stretch, rounds)
+        return stretch[kept], rounds[kept], low[kept], (high - low)[kept]
 
 
 def pack_mixture(
@@ -77,7 +90,6 @@ def pack_mixture(
     end_id: int,
     window: int = 2048,
     weights: Mapping[str, float] | None = None,
-    max_queues: int = 64,
 ) -> DataFrame:
     """One row per piece of a document, with its place in the document and in its window.
 
@@ -85,8 +97,8 @@ def pack_mixture(
     little-endian unsigned 32-bit integers. A queue sends its documents by ascending ``doc_id``.
 
     A source's target share of a window is its share of all tokens, unless ``weights`` gives it
-    another. The sources named there and the ``max_queues`` largest have a queue each; null and
-    all other sources share one, so that no queue is left with crumbs of a window.
+    another. Every source has its own queue, null too, and they take their turns by name. One whose
+    share is under a token per window saves up its deficit and sends single tokens.
 
     A null or empty text is ``end_id`` alone, and a long one spans many windows. Rows without
     ``doc_id`` are left out, and repeated rows are each packed.
@@ -100,12 +112,14 @@ def pack_mixture(
     )
     encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
 
-    names, sizes = _queues(encoded, list(weights), max_queues)
-    shares = [weights.get(name, size / sum(sizes)) for name, size in zip(names, sizes)]
-    queued = encoded.select("row", "doc_id", "doc_tokens", _queue_of(names).alias("queue"))
-    placed = with_total_before(queued, ["queue"], ["doc_id", "row"], F.col("doc_tokens"), "first")
-    cut = partial(_cut, schedule=Schedule(sizes, shares, window), id_type=encoder.id_type)
-    return encoded.join(placed.select("row", "queue", "first").hint("shuffle_hash"), "row").mapInArrow(cut, _PIECES)
+    # The mark keeps the empty name apart from null, which a join wouldn't match.
+    queue = F.coalesce(F.concat(F.lit("+"), "source"), F.lit("")).alias("queue")
+    named = {f"+{source}": weight for source, weight in weights.items()}
+    turns = _turns(encoded.select("row", "doc_id", "doc_tokens", queue), named, window)
+    placed = with_total_before(turns, [], ["round", "queue", "token"], F.col("length"), "place")
+    by_document = placed.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("place", "length"))).alias("turns"))
+    cut = partial(_cut, window=window, id_type=encoder.id_type)
+    return encoded.join(by_document.hint("merge"), "row").mapInArrow(cut, _PIECES)
 
 
 def assemble_windows(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -124,20 +138,29 @@ def assemble_windows(pieces: DataFrame, window: int = 2048, pad_id: int = 0) ->
     )
 
 
-def _queues(encoded: DataFrame, named: list[str], max_queues: int) -> tuple[list[str | None], list[int]]:
-    """The source and the tokens of each queue; the shared one comes last, as None."""
-    by_source = encoded.where(F.col("source").isNotNull()).groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-    ranked = by_source.orderBy(F.col("source").isin(named).desc(), F.desc("tokens"), "source")
-    own = dict(sorted(map(tuple, ranked.limit(len(named) + max_queues).collect())))
-    rest = (encoded.agg(F.sum("doc_tokens")).first()[0] or 0) - sum(own.values())
-    queues = own | ({None: rest} if rest else {})
-    return list(queues), list(queues.values())
+def _turns(queued: DataFrame, weights: Mapping[str, float], window: int) -> DataFrame:
+    """Each document's turns. Only the queues with a weight of their own, and the sum of all others, are fetched."""
+    sizes = materialize(queued.groupBy("queue").agg(F.sum("doc_tokens").alias("size")))
+    pooled = dict(sizes.groupBy(F.when(F.col("queue").isin(list(weights)), F.col("queue"))).sum("size").collect())
+    total, groups = sum(pooled.values()), sorted(pooled, key=str)
+    shares = [weights.get(name, pooled[name] / total) for name in groups]
+    schedule = Schedule([pooled[name] for name in groups], shares, window)
+    sized = skew_join(queued, sizes, ["queue"])
+    lined_up = with_total_before(sized, ["queue"], ["doc_id", "row"], F.col("doc_tokens"), "first")
+    return lined_up.mapInArrow(partial(_take_turns, schedule=schedule, weights=weights, total=total), _TURNS)
 
 
-def _queue_of(names: list[str | None]) -> Column:
-    own = F.lit([name for name in names if name is not None]).cast("array<string>")
-    place = F.nullif(F.array_position(own, F.col("source")), F.lit(0))
-    return (F.coalesce(place, F.lit(len(names))) - 1).cast("int")
+def _take_turns(
+    batches: Iterator[pa.RecordBatch], schedule: Schedule, weights: Mapping[str, float], total: int
+) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for start, end in runs(np.cumsum(whole["doc_tokens"].to_numpy()) // _TOKENS_AT_ONCE):
+            batch = whole.slice(start, end - start)
+            size, first, count = (batch[name].to_numpy() for name in ("size", "first", "doc_tokens"))
+            weight = np.array(list(map(weights.get, batch["queue"].to_pylist(), size / total)), float)
+            doc, rounds, token, length = schedule.turns(size, weight, first, count)
+            row, queue = batch["row"].take(doc), batch["queue"].take(doc)
+            yield pa.record_batch({"row": row, "round": rounds, "queue": queue, "token": token, "length": length})
 
 
 def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -153,16 +176,16 @@ def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) ->
         )
 
 
-def _cut(batches: Iterator[pa.RecordBatch], schedule: Schedule, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], window: int, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "ids", 1 << 20):
-        doc, start, length, place = schedule.turns(
-            *(batch[name].to_numpy() for name in ("queue", "first", "doc_tokens"))
-        )
+        place, length = (field.to_numpy() for field in batch["turns"].flatten().flatten())
+        doc = np.repeat(np.arange(len(batch)), batch["turns"].value_lengths().to_numpy())
+        start = bounds_of(length)[:-1] - bounds_of(batch["doc_tokens"].to_numpy())[doc]
         # A turn that crosses the end of a window goes on in the next.
-        windows = (place + length - 1) // schedule.window - place // schedule.window + 1
-        turn, sequence = np.repeat(np.arange(len(doc)), windows), spans(place // schedule.window, windows)
-        low = np.maximum(place[turn], sequence * schedule.window)
-        high = np.minimum((place + length)[turn], (sequence + 1) * schedule.window)
+        windows = (place + length - 1) // window - place // window + 1
+        turn, sequence = np.repeat(np.arange(len(doc)), windows), spans(place // window, windows)
+        low = np.maximum(place[turn], sequence * window)
+        high = np.minimum((place + length)[turn], (sequence + 1) * window)
         ids = flat_bytes(batch["ids"])[0].view(id_type).astype("<u4")
         yield pa.record_batch(
             {name: batch[name].take(doc[turn]) for name in ("doc_id", "source", "doc_tokens")}
@@ -170,7 +193,7 @@ def _cut(batches: Iterator[pa.RecordBatch], schedule: Schedule, id_type: np.dtyp
                 "start": start[turn] + low - place[turn],
                 "length": high - low,
                 "sequence_id": sequence,
-                "offset": low - sequence * schedule.window,
-                "ids": binaries(ids, np.append(0, np.cumsum(high - low))),
+                "offset": low - sequence * window,
+                "ids": binaries(ids, bounds_of(high - low)),
             }
         )

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -15,15 +17,30 @@ ROWS = [(n, prose(n, 10 + n), None, "aab"[n % 3]) for n in range(60)]
 ROWS += [(100 + n, text, None, [None, "rare"][n % 2]) for n, text in enumerate(ODD_TEXTS)]
 
 
-def output_order(schedule: Schedule) -> list[int]:
+def output_order(sizes, weights, window: int) -> list[int]:
     """The queue of each token of the output."""
-    queues = np.arange(len(schedule.sizes))
-    queue, _, length, place = schedule.turns(queues, 0 * queues, schedule.sizes)
-    order = np.argsort(place)
-    assert list(place[order]) == list(np.cumsum(length[order]) - length[order])
+    sizes, weights = np.array(sizes), np.array(weights, float)
+    queue, rounds, _, length = Schedule(sizes, weights, window).turns(sizes, weights, 0 * sizes, sizes)
+    order = np.lexsort((queue, rounds))
     return np.repeat(queue[order], length[order]).tolist()
 
 
+def sequential_order(sizes, weights, window: int) -> list[int]:
+    """Round by round in exact fractions. What a queue that runs dry doesn't need of a round goes to the others."""
+    left, deficits, order = list(sizes), [Fraction(0)] * len(sizes), []
+    while any(left):
+        spare = Fraction(window)
+        while spare and (hungry := [queue for queue, tokens in enumerate(left) if tokens > deficits[queue]]):
+            total = sum(weights[queue] for queue in hungry)
+            grants = {queue: min(spare * weights[queue] / total, left[queue] - deficits[queue]) for queue in hungry}
+            deficits = [deficit + grants.get(queue, 0) for queue, deficit in enumerate(deficits)]
+            spare -= sum(grants.values())
+        for queue, deficit in enumerate(deficits):
+            order += [queue] * int(deficit)
+            left[queue], deficits[queue] = left[queue] - int(deficit), deficit % 1
+    return order
+
+
 def test_the_schedule_is_that_of_a_sequential_deficit_round_robin():
     quanta, deficits, expected = [4.75, 3.0, 0.25], [0.0] * 3, []
     for _ in range(40):
@@ -31,19 +48,34 @@ def test_the_schedule_is_that_of_a_sequential_deficit_round_robin():
             deficits[queue] += quantum
             expected += [queue] * int(deficits[queue])
             deficits[queue] %= 1
-    assert output_order(Schedule([190, 120, 10], quanta, window=8)) == expected
+    assert output_order([190, 120, 10], quanta, window=8) == expected
 
 
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 300), st.floats(1e-3, 10)), min_size=1, max_size=6), st.integers(1, 40))
 def test_every_token_is_sent_once_whichever_queues_run_dry(queues, window):
     sizes, weights = zip(*queues)
-    assert np.bincount(output_order(Schedule(sizes, weights, window))).tolist() == list(sizes)
+    assert np.bincount(output_order(sizes, weights, window)).tolist() == list(sizes)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 120), st.integers(1, 30)), min_size=1, max_size=6), st.integers(1, 40))
+def test_queues_that_run_dry_early_pass_their_quantum_on(queues, window):
+    assert output_order(*zip(*queues), window) == sequential_order(*zip(*queues), window)
+
+
+def test_each_of_a_thousand_sources_stays_within_a_quantum_of_its_running_target(spark):
+    docs = documents(spark, [(n, prose(n, 3 + n % 9 + 600 * (n == 7)), None, f"source {n}") for n in range(1000)])
+    pieces = pack_mixture(docs, tokenizer_file(TOKENIZER), END, window=2048).toPandas()
+    sent = pieces.pivot_table("length", "sequence_id", "source", "sum", fill_value=0).cumsum().to_numpy()
+    shares = sent[-1] / sent[-1].sum()
+    assert sent.shape[1] == 1000 and len(sent) > 5
+    assert (np.abs(sent - np.outer(sent.sum(axis=1), shares)) <= 2048 * shares + 1).all()
 
 
 def test_pieces_hold_every_id_once_and_fill_windows_in_proportion(spark):
     docs, encode = documents(spark, [*ROWS, ROWS[0], (None, "no id")]), plain_encoder(TOKENIZER)
-    settings = {"window": WINDOW, "weights": {"a": 3, "b": 1}, "max_queues": 0}
+    settings = {"window": WINDOW, "weights": {"a": 3, "b": 1}}
     packed = pack_mixture(docs, tokenizer_file(TOKENIZER), END, **settings)
     pieces = packed.toPandas().sort_values(["sequence_id", "offset"])
     for doc_id, text, *_ in ROWS:
