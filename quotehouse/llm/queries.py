@@ -96,8 +96,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by the rules, or else by how many pages of its template have junk titles."""
-    return urls.judge_urls(urls.label_by_title(read_table(spark, data_dir, "pages")), URL_RULES)
+    """Allow or block each page by the rules, or else by how many pages of its template are junk."""
+    return urls.judge_urls(urls.label_by_text(read_table(spark, data_dir, "pages")), URL_RULES)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,16 @@ wildcards. Then, level by level, siblings merge into the wildcard ``*`` unless t
 pages differs significantly from that of the other siblings. A leaf is a template, and it is
 rejected if its smoothed share of bad pages reaches a threshold. Explicit rules come first.
 
-The tree is grown on counts per host and path shape, so a large host is many small rows. Totals
-are stored before they are joined back, which lets Spark split the join of a crowded node.
+The tree is grown on counts per host and path shape, so a large host is many small rows. A pass
+takes each node down to the next level at which a branch stays apart, so the passes follow the
+number of such forks on a path and not its depth. Totals are stored before they are joined back,
+which lets Spark split the join of a crowded node.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +26,7 @@ WILDCARD = "*"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)"
+_NOT_TEXT = r"(?is)<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^>]*+>?|&#?\w++;|\s++"
 # Patterns of variable parts of a path, and what stands for them.
 _VARIABLE = (
     (r"(?i)\b[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\b", "{id}"),
@@ -39,17 +43,16 @@ class Rule(NamedTuple):
     path: str = "/"
 
 
-def label_by_title(pages: DataFrame, min_letter_share: float = 0.8, max_capital_share: float = 0.6) -> DataFrame:
-    """``page_id, url, bad``: a weak label from ``html``, for crawls that nobody has reviewed.
+def label_by_text(pages: DataFrame, min_letter_share: float = 0.8, max_capital_share: float = 0.5) -> DataFrame:
+    """``page_id, url, bad``: a weak label from the whole ``html``, for crawls that nobody has reviewed.
 
-    A page is bad if its title is mostly capitals or has few letters among its visible characters.
-    The label is null for a page without a title.
+    A page is bad if its text, without menus and footers, is mostly capitals or has few letters among
+    its visible characters. The label is null for a page without text.
     """
-    title = F.regexp_replace(F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1), r"\s+", "")
-    titled = pages.select("page_id", "url", title.alias("title"))
-    letters, capitals = (F.length(F.regexp_replace("title", other, "")) for other in (r"\P{L}+", r"\P{Lu}+"))
-    bad = (letters < min_letter_share * F.length("title")) | (capitals > max_capital_share * letters)
-    return titled.select("page_id", "url", F.when(F.col("title") != "", bad).alias("bad"))
+    visible = pages.select("page_id", "url", F.regexp_replace("html", _NOT_TEXT, "").alias("text"))
+    letters, capitals = (F.length(F.regexp_replace("text", other, "")) for other in (r"[^\p{L}\p{M}]++", r"\P{Lu}++"))
+    bad = (letters < min_letter_share * F.length("text")) | (capitals > max_capital_share * letters)
+    return visible.select("page_id", "url", F.when(F.col("text") != "", bad).alias("bad"))
 
 
 def judge_urls(
@@ -59,31 +62,29 @@ def judge_urls(
     prior_weight: float = 5.0,
     z_score: float = 2.58,
     min_labelled: int = 5,
-    max_depth: int = 6,
 ) -> DataFrame:
     """``page_id, host, path, rule, verdict, template, labelled, purity`` for each row of ``page_id, url, bad``.
 
     ``bad`` is true, false or null for unknown. ``purity`` is the template's share of bad pages with
     ``prior_weight`` more pages at the rate of the whole table, and the method blocks templates with
     labels from ``min_purity`` on. A branch stays apart only with ``min_labelled`` labels and a
-    two-proportion z statistic beyond ``z_score``. Below ``max_depth`` levels, the rest of a path
-    counts as one segment. Of the rules that fit, the longest decides, and of equally long ones the
-    one that blocks.
+    two-proportion z statistic beyond ``z_score``. Of the rules that fit, the longest decides, and of
+    equally long ones the one that blocks.
 
-    A null URL, or one without ``://``, has an empty host and path. URLs of any length are judged,
+    A null URL, or one without ``://``, has an empty host and path. URLs of any depth are judged,
     and so is each repeated row, which also counts again as a label. ``page_id`` may be null.
     """
     parsed = pages.select("page_id", F.col("bad").cast("boolean"), *host_and_path(F.col("url")))
     shaped = materialize(parsed.withColumn("shape", _shape(F.col("path"))))
     shapes = shaped.groupBy("host", "shape").agg(F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
-    shapes = materialize(
-        shapes.withColumns(
-            {"segments": F.split(F.substring("shape", 2, 1 << 30), "/", max_depth), "template": F.lit("")}
-        )
-    )
-    depth, bad, labelled = shapes.agg(F.max(F.size("segments")), F.sum("bad"), F.sum("labelled")).first()
-    for level in range(depth or 0):
-        shapes = materialize(_grow(shapes, level, z_score, min_labelled))
+    segments = F.split(F.substring("shape", 2, 1 << 30), "/")
+    growing, grown = materialize(shapes.withColumns({"segments": segments, "template": F.lit("")})), []
+    bad, labelled = growing.agg(F.sum("bad"), F.sum("labelled")).first()
+    while not grown or not growing.isEmpty():
+        longer = materialize(_grow(growing, z_score, min_labelled))
+        grown.append(longer.where(F.size("segments") == 0))
+        growing = longer.where(F.size("segments") > 0)
+    shapes = reduce(DataFrame.unionByName, grown)
 
     purity = (F.sum("bad") + prior_weight * (bad or 0) / (labelled or 1)) / (F.sum("labelled") + prior_weight)
     templates = shapes.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), purity.alias("purity"))
@@ -106,23 +107,38 @@ def _shape(path: Column) -> Column:
     return path
 
 
-def _grow(shapes: DataFrame, level: int, z_score: float, min_labelled: int) -> DataFrame:
-    """Extend each template by its segment at ``level``, or by the wildcard if that branch is like its siblings."""
-    node = ["host", "template"]
-    shapes = shapes.withColumn("segment", F.get("segments", level))
-    branches = shapes.where(F.col("segment").isNotNull()).groupBy(*node, "segment")
-    branches = branches.agg(F.sum("labelled").alias("n"), F.sum("bad").alias("k"))
-    parents = branches.groupBy(*node).agg(
+def _grow(shapes: DataFrame, z_score: float, min_labelled: int) -> DataFrame:
+    """Move ``segments`` into each ``template``, through the first level at which its node forks.
+
+    Above that level all paths of the node share each step, so all levels can be judged at once. A step is
+    the segment itself if it is the only one or differs from its siblings, and otherwise the wildcard.
+    """
+    # A deep path would otherwise be copied to each of its segments.
+    keyed = shapes.withColumns({"node": _digest("host", "template"), "leaf": _digest("host", "shape")})
+    cells = keyed.select("node", "leaf", "labelled", "bad", F.posexplode("segments").alias("level", "segment"))
+    branches = cells.groupBy("node", "level", "segment").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("k"))
+    levels = branches.groupBy("node", "level").agg(
         F.sum("n").alias("all_n"), F.sum("k").alias("all_k"), F.count("*").alias("branches")
     )
 
     n, k, all_n, all_k = (F.col(name).cast("double") for name in ("n", "k", "all_n", "all_k"))
     # The squared z statistic of a branch against its siblings, multiplied out so that nothing divides by zero.
     differs = all_n * (k * all_n - all_k * n) ** 2 > z_score**2 * n * (all_n - n) * all_k * (all_n - all_k)
-    apart = branches.join(materialize(parents), node).where((F.col("branches") == 1) | (differs & (n >= min_labelled)))
-    named = shapes.join(apart.select(*node, "segment", F.col("segment").alias("own")), [*node, "segment"], "left")
-    step = F.when(F.col("segment").isNotNull(), F.coalesce("own", F.lit(WILDCARD)))
-    return named.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "own")
+    compared = branches.join(materialize(levels), ["node", "level"])
+    apart = materialize(compared.where((F.col("branches") == 1) | (differs & (n >= min_labelled))))
+    forks = materialize(apart.where(F.col("branches") > 1).groupBy("node").agg(F.min("level").alias("fork")))
+
+    step = F.when(F.col("branches").isNull(), WILDCARD).otherwise(F.col("segment")).alias("step")
+    reached = cells.join(forks, "node", "left").where(F.col("level") <= F.coalesce("fork", "level"))
+    named = reached.join(apart, ["node", "level", "segment"], "left").groupBy("leaf")
+    taken = named.agg(F.sort_array(F.collect_list(F.struct("level", step)))["step"].alias("steps"))
+    rest = F.slice("segments", F.size("steps") + 1, F.size("segments"))
+    longer = {"template": F.concat_ws("/", "template", "steps"), "segments": rest}
+    return keyed.join(taken, "leaf").withColumns(longer).select(*shapes.columns)
+
+
+def _digest(host: str, path: str) -> Column:
+    return F.unhex(F.md5(F.concat(host, F.lit("/"), path)))
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:

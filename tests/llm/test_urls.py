@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from quotehouse.llm.queries import URL_RULES
-from quotehouse.llm.urls import judge_urls, label_by_title
+from quotehouse.llm.urls import judge_urls, label_by_text
 from tests.support import frame, plan_of, rows_of
 
 
@@ -54,7 +56,48 @@ def test_like_branches_merge_and_an_impure_template_blocks_its_unlabelled_pages(
     ]
 
 
-def test_junk_titles_are_labelled_bad(spark):
-    titles = ["<title>A plain title.</title>", "<TITLE>BUY\nNOW</TITLE>", "<title>win $$$ !!!</title>", "<p>none", None]
-    pages = frame(spark, [(n, "", html) for n, html in enumerate(titles)], "page_id long, url string, html string")
-    assert [bad for *_, bad in rows_of(label_by_title(pages))] == [False, True, True, None, None]
+def plain_templates(paths: list[tuple], prefix: str = "") -> dict[int, str]:
+    """The template of each ``(number, segments, bad)`` of one host, level by level."""
+    found, branches = {number: prefix for number, segments, _ in paths if not segments}, defaultdict(list)
+    for number, segments, bad in (path for path in paths if path[1]):
+        branches[segments[0]].append((number, segments[1:], bad))
+    labels = {segment: [bad for *_, bad in own if bad is not None] for segment, own in branches.items()}
+    everyone, children = sum(labels.values(), []), defaultdict(list)
+    for segment, own in labels.items():
+        rest, rate, z = len(everyone) - len(own), sum(everyone) / max(len(everyone), 1), 0
+        if len(own) >= 5 and rest and 0 < rate < 1:
+            gap = sum(own) / len(own) - (sum(everyone) - sum(own)) / rest
+            z = gap / (rate * (1 - rate) * (1 / len(own) + 1 / rest)) ** 0.5
+        children[segment if len(branches) == 1 or abs(z) > 2.58 else "*"] += branches[segment]
+    for step, own in children.items():
+        found |= plain_templates(own, f"{prefix}/{step}")
+    return found
+
+
+def test_against_a_plain_tree_with_a_bad_branch_at_depth_eight_and_held_out_labels(spark):
+    chance, pages = random.Random(0), []
+    for number in range(900):
+        steps = [chance.choice(["ads", "blog", "news"]), *(chance.choice(["a", "ab", "abc"][n % 3]) for n in range(6))]
+        steps = [*steps, chance.choice(["spam", "one", "two"]), chance.choice("xy")][: chance.choice([3, 9, 9, 9])]
+        pages.append((f"h{number % 2}.org", steps, ("spam" in steps or "ads" in steps) and number % 2 == 0))
+    labels = [None if n % 3 == 0 else bad != (chance.random() < 0.05) for n, (*_, bad) in enumerate(pages)]
+    urls = [f"http://{host}/{'/'.join(steps)}" for host, steps, _ in pages]
+    found = rows_of(judged(spark, list(zip(urls, labels))).select("page_id", "host", "template", "verdict"))
+
+    templates, marks = {}, defaultdict(list)
+    for host in ("h0.org", "h1.org"):
+        templates |= plain_templates([(n, page[1], labels[n]) for n, page in enumerate(pages) if page[0] == host])
+    for number, label in enumerate(labels):
+        marks[pages[number][0], templates[number]] += [] if label is None else [label]
+    prior = 5 * sum(filter(None, labels)) / 600
+    blocked = {key for key, own in marks.items() if own and (sum(own) + prior) / (len(own) + 5) >= 0.5}
+    expected = [(n, host, templates[n]) for n, (host, *_) in enumerate(pages)]
+    assert found == [(*row, "block" if row[1:] in blocked else "allow") for row in expected]
+    assert all((verdict == "block") == pages[number][2] for number, *_, verdict in found if labels[number] is None)
+
+
+def test_junk_pages_are_labelled_bad_by_their_whole_text(spark):
+    plain = "<title>A plain title.</title><script>x = {1: [2, 3]};</script><nav>$$$ !!!</nav>"
+    texts = [plain, "<TITLE>BUY\nNOW</TITLE>", f"{plain}<p>win $$$ &amp; !!! 100%", "<p> <!-- none -->", None]
+    pages = frame(spark, [(n, "", html) for n, html in enumerate(texts)], "page_id long, url string, html string")
+    assert [bad for *_, bad in rows_of(label_by_text(pages))] == [False, True, True, None, None]
