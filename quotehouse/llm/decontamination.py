@@ -1,151 +1,195 @@
 """Find benchmark items inside documents of any length, by size-partitioned MinHash containment search.
 
-An item of q shingles that a document of u shingles contains to the share t has a Jaccard
-similarity with it of only about t * q / u, so no single signature suits all sizes. As in LSH
-Ensemble (Zhu et al., 2016), items and documents are partitioned by size, and each pair of
-partitions gets the number of bands that its worst case needs. A signature is a one-permutation
-MinHash (Li, Owen and Zhang, 2012): the hash range is cut into equal bins, and each bin's minimum
-is a band. Candidates that share a band are verified by exact shingle containment.
-
-The benchmark is the query set. It is indexed in blocks of bounded size, and the documents are
-streamed past each block where they lie, without a shuffle.
+An item's signature is the least hashes of its shingles, in bands. A document that contains the
+share t of the item holds each of these min-hashes with probability t, however long it is (Broder,
+1997), and so a band of r rows with t**r. Items are partitioned by size, and as in LSH Ensemble (Zhu
+et al., 2016) each partition gets the strictest banding that its size allows. A document that holds
+a whole band is a candidate, and is verified by exact shingle containment.
+
+The corpus is scanned once, whatever the size of the benchmark. Two Bloom filters of bounded size
+keep the shingles that can't matter out of the shuffle, and the rest are joins on hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+import math
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotehouse.llm.batches import bounded, spans, starts_run
-from quotehouse.llm.frames import Shared, identified_texts
+from quotehouse.llm.batches import bounded, bounds_of, lists, spans
+from quotehouse.llm.frames import Shared, identified_texts, unused_name
 from quotehouse.llm.words import LETTERS_AND_DIGITS, Words, shingle_sets
+from quotehouse.operators.joins import skew_join
 from quotehouse.sources.scratch import materialize
 
 MISS_RATE = 1e-6
+# The scripts that are written without spaces, in which each character counts as a word.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
-_SLICE_BYTES = 1 << 19
-_MATCHES = "doc_id long, item_id long, shared_shingles long, item_shingles long, containment double"
+_SLICE_BYTES = 1 << 20
+_MAX_BLOOM_WORDS = 1 << 21
+_BLOOM_SHIFTS = (22, 28, 34, 40)
+_SUSPECTS = "doc_id long, digest binary, probes array<long>, held array<long>"
 
 
-def bins_needed(document_sizes: np.ndarray, shared: int) -> np.ndarray:
-    """The base-2 logarithm of the bins with which ``shared`` common shingles give a common band.
+def banding(size: int, threshold: float) -> tuple[int, int]:
+    """The bands, and the rows of each, with which an item of ``size`` shingles is missed at ``MISS_RATE`` at most.
 
-    With r shingles per bin, a shingle fails to be the minimum of its bin with a probability of
-    1 - (1 - exp(-r)) / r, and all the shared ones may fail with ``MISS_RATE`` at most.
+    A partition has the sizes from one power of two to the next. More rows keep a common phrase from
+    making a candidate, but need more min-hashes. Small items are never missed, as their signature
+    has one more than a document may lack.
     """
-    loads = 2.0 ** np.arange(-24, 25)
-    allowed = loads[(1 + np.expm1(-loads) / loads) ** shared <= MISS_RATE].max()
-    return np.clip(np.ceil(np.log2(np.maximum(document_sizes, 1) / allowed)), 1, 63).astype(np.uint64)
-
-
-class ContainmentIndex:
-    """One block of items, partitioned by their number of shingles in steps of four."""
-
-    def __init__(self, items: pa.Table, shingle_words: int, threshold: float):
-        self._shingle_words, self._threshold = shingle_words, threshold
-        words = Words(items["text"].combine_chunks(), LETTERS_AND_DIGITS)
-        self._shingles, self._bounds = shingle_sets(words, shingle_words)
-        self._ids, self._sizes = items["item_id"].to_numpy(), np.diff(self._bounds)
-        item = np.repeat(np.arange(len(items)), self._sizes)
-        size_class = (np.frexp(self._sizes)[1] - 1) // 2
-        self._partitions = [
-            _Partition(self._shingles[chosen], item[chosen], int(np.ceil(threshold * self._sizes[item[chosen]].min())))
-            for chosen in (size_class[item] == each for each in np.unique(size_class[self._sizes > 0]))
-        ]
-
-    def search(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """The ``row`` of the text and the item's figures, for each item that a text contains."""
-        shingles, bounds = shingle_sets(Words(texts, LETTERS_AND_DIGITS), self._shingle_words)
-        pairs = [
-            row * len(self._ids) + item
-            for row, item in (each.candidates(shingles, bounds) for each in self._partitions)
-        ]
-        row, item = np.divmod(np.unique(np.concatenate([np.empty(0, np.int64), *pairs])), max(len(self._ids), 1))
-        shared = np.array(
-            [self._overlap(shingles[bounds[text] : bounds[text + 1]], each) for text, each in zip(row, item)], np.int64
-        )
-        found = {"row": row, "item_id": self._ids[item], "shared_shingles": shared, "item_shingles": self._sizes[item]}
-        found["containment"] = shared / self._sizes[item]
-        return {name: column[found["containment"] >= self._threshold] for name, column in found.items()}
-
-    def _overlap(self, document: np.ndarray, item: int) -> int:
-        own = self._shingles[self._bounds[item] : self._bounds[item + 1]]
-        return np.count_nonzero(document.take(np.searchsorted(document, own), mode="clip") == own)
-
-
-class _Partition:
-    """The band table of items of similar size. It holds each value that can be a band, for any number of bins."""
-
-    def __init__(self, shingles: np.ndarray, item: np.ndarray, least_shared: int):
-        order = np.argsort(shingles)
-        self._values, self._items, self._least_shared = shingles[order], item[order], least_shared
-        self._mask = np.uint64((1 << (16 * len(shingles)).bit_length()) - 1)
-        self._present = np.zeros(int(self._mask) + 1, bool)
-        self._present[shingles & self._mask] = True
-
-    def candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The texts and items that share a band, given the texts' ascending shingles."""
-        sizes = np.diff(bounds)
-        is_minimum = starts_run(shingles >> np.repeat(64 - bins_needed(sizes, self._least_shared), sizes))
-        is_minimum[bounds[:-1][sizes > 0]] = True
-        bands = np.flatnonzero(is_minimum & self._present.take((shingles & self._mask).view(np.int64)))
-        first = np.searchsorted(self._values, shingles[bands])
-        hits = np.searchsorted(self._values, shingles[bands], "right") - first
-        return np.repeat(np.searchsorted(bounds, bands, "right") - 1, hits), self._items[spans(first, hits)]
+    least = 1 << size.bit_length() - 1
+    for rows in (4, 3, 2, 1):
+        bands = 1 if threshold == 1 else math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**rows)))
+        if rows > 1 and bands * rows <= least:
+            return bands, rows
+    return min(bands, size - math.ceil(threshold * size - 1e-9) + 1, size), 1
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.5, block_bytes: int = 4 << 20
+    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.5
 ) -> DataFrame:
     """``doc_id, item_id, shared_shingles, item_shingles, containment`` for each item found in a document.
 
     An item is found if the document holds at least the share ``threshold`` of its distinct word
-    shingles, anywhere in its whole text. Case from A to Z and ASCII punctuation are ignored. Each
-    block holds about ``block_bytes`` of the benchmark's text, which bounds what is broadcast.
+    shingles, anywhere in its whole text. An item with fewer words than a shingle is found where its
+    words stand in a row. Case, punctuation and Unicode's ways of writing one character are ignored.
 
-    An item with fewer words than a shingle matches only a document of just those words. Null texts
-    and texts without words match nothing. Rows without an id are left out on both sides; a repeated
-    item counts once, and a repeated document row repeats its matches.
+    Null texts and texts without words match nothing. Rows without an id are left out on both sides;
+    a repeated item counts once, and a repeated document row repeats its matches.
     """
-    texts = identified_texts(docs)
-    blocks = _indexed_blocks(benchmark.where(F.col("item_id").isNotNull()), shingle_words, threshold, block_bytes)
-    return reduce(DataFrame.union, [texts.mapInArrow(partial(_find, block=block), _MATCHES) for block in blocks])
+    items = benchmark.where(F.col("item_id").isNotNull())
+    suspects, matches = _search(identified_texts(docs), items, shingle_words, threshold)
+    return suspects.select("doc_id", "digest").join(matches, "digest").drop("digest")
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.5, block_bytes: int = 4 << 20
+    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.5
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in whose text no item is found. Ids play no part, and null texts stay."""
-    items = benchmark.select(F.lit(0).alias("item_id"), "text")
-    for earlier, block in enumerate(_indexed_blocks(items, shingle_words, threshold, block_bytes)):
-        # Storing the rows between blocks keeps a task from holding more than one index.
-        docs = (materialize(docs) if earlier else docs).mapInArrow(partial(_drop, block=block), docs.schema)
-    return docs
+    texts, items = docs.select(F.lit(0).alias("doc_id"), "text"), benchmark.select(F.lit(0).alias("item_id"), "text")
+    _, matches = _search(identified_texts(texts), items, shingle_words, threshold)
+    name = unused_name(docs, "digest")
+    leaked = matches.select(F.col("digest").alias(name))
+    return docs.join(leaked, F.unhex(F.sha2(_text(), 256)) == F.col(name), "left_anti")
 
 
-def _indexed_blocks(benchmark: DataFrame, shingle_words: int, threshold: float, block_bytes: int) -> Iterator[Shared]:
+def _search(
+    texts: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """The ``doc_id`` and text ``digest`` of the documents that may hold an item, and the matches of each digest."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold is a share above 0 and up to 1")
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull())
-    blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-    for block in range(blocks):
-        held = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().toArrow()
-        yield Shared(benchmark.sparkSession, ContainmentIndex(held, shingle_words, threshold))
-
-
-def _find(batches: Iterator[pa.RecordBatch], block: Shared[ContainmentIndex]) -> Iterator[pa.RecordBatch]:
-    index = block.load()
+    distinct = benchmark.select(F.col("item_id").cast("long"), _text()).distinct()
+    signed = distinct.mapInArrow(
+        partial(_sign, shingle_words=shingle_words, threshold=threshold),
+        "item_id long, width long, bands long, rows long, shingles array<long>",
+    )
+    items = materialize(signed.withColumn("item", F.monotonically_increasing_id()))
+    signature = F.slice("shingles", 1, (F.col("bands") * F.col("rows")).cast("int"))
+    banded = items.select("item", "rows", F.posexplode(signature).alias("place", "value"))
+    banded = banded.withColumn("band", F.floor(F.col("place") / F.col("rows"))).drop("place")
+
+    widths, count = items.agg(F.collect_set("width"), F.sum(F.size("shingles"))).first()
+    filters = [_Bloom.of(values, count or 0) for values in (banded, items.select(F.explode("shingles").alias("value")))]
+    probe = partial(_probe, widths=widths, filters=Shared(texts.sparkSession, filters))
+    suspects = materialize(texts.select("doc_id", _text()).mapInArrow(probe, _SUSPECTS))
+
+    once = suspects.drop("doc_id").distinct()
+    met = once.select("digest", F.explode("probes").alias("value")).join(banded, "value")
+    whole_bands = met.groupBy("digest", "item", "rows", "band").count().where(F.col("count") == F.col("rows"))
+    candidates = materialize(whole_bands.select("digest", "item").distinct().join(once.drop("probes"), "digest"))
+    verified = skew_join(candidates, items, ["item"]).select(
+        "digest",
+        "item_id",
+        F.size(F.array_intersect("held", "shingles")).cast("long").alias("shared_shingles"),
+        F.size("shingles").cast("long").alias("item_shingles"),
+    )
+    matches = verified.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
+    return suspects, materialize(matches.where(F.col("containment") >= threshold))
+
+
+def _text() -> Column:
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
+class _Bloom:
+    """A Bloom filter of hashes, with four bits of one word for each. A crowded one only lets more through."""
+
+    def __init__(self, words: np.ndarray):
+        self._words = words
+
+    @classmethod
+    def of(cls, values: DataFrame, count: int) -> _Bloom:
+        words, value = np.zeros(min(1 << (8 * count).bit_length(), _MAX_BLOOM_WORDS), np.int64), F.col("value")
+        places = (F.shiftright(value, shift).bitwiseAND(63).cast("int") for shift in _BLOOM_SHIFTS)
+        bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places))
+        used = values.groupBy(value.bitwiseAND(len(words) - 1)).agg(F.bit_or(bits)).toArrow()
+        words[used[0].to_numpy()] = used[1].to_numpy()
+        return cls(words)
+
+    def passing(self, values: np.ndarray) -> np.ndarray:
+        """The places of the values that may be in the filter."""
+        words = self._words.take(values & len(self._words) - 1)
+        places = np.flatnonzero(words)
+        for shift in _BLOOM_SHIFTS:
+            places = places[words[places] >> (values[places] >> shift & 63) & 1 == 1]
+        return places
+
+
+def _words(texts: pa.Array) -> Words:
+    """Only the texts with other characters than ASCII take the slow way through Unicode's tables."""
+    is_wide = pc.invert(pc.string_is_ascii(texts)).fill_null(False)
+    lowered = pc.utf8_lower(pc.utf8_normalize(texts.filter(is_wide), "NFKD"))
+    plain = pc.replace_substring_regex(lowered, r"[^\p{L}\p{M}\p{N}\x00-\x7F]", " ")
+    spaced = pc.replace_substring_regex(plain, UNSPACED, r" \0 ")
+    return Words(pc.replace_with_mask(texts, is_wide, spaced), LETTERS_AND_DIGITS)
+
+
+def _sign(batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    """An item's shingles ascend, so the first ``bands * rows`` are its signature."""
     for batch in bounded(batches, "text", _SLICE_BYTES):
-        found = index.search(batch["text"])
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(found.pop("row"))} | found)
-
-
-def _drop(batches: Iterator[pa.RecordBatch], block: Shared[ContainmentIndex]) -> Iterator[pa.RecordBatch]:
-    index = block.load()
+        words = _words(batch["text"])
+        widths = np.minimum(words.counts, shingle_words)
+        for width in np.unique(widths[widths > 0]):
+            own, (shingles, bounds) = np.flatnonzero(widths == width), shingle_sets(words, width)
+            sizes = np.diff(bounds)[own]
+            bands, rows = zip(*(banding(size, threshold) for size in sizes.tolist()))
+            sets = lists(shingles[spans(bounds[own], sizes)].view(np.int64), bounds_of(sizes))
+            signed = {"width": widths[own], "bands": bands, "rows": rows, "shingles": sets}
+            yield pa.record_batch({"item_id": batch["item_id"].take(own)} | signed)
+
+
+def _probe(
+    batches: Iterator[pa.RecordBatch], widths: Sequence[int], filters: Shared[list[_Bloom]]
+) -> Iterator[pa.RecordBatch]:
+    """The texts with ``probes``, shingles that may be in a signature. ``held`` has all that may be in an item."""
+    signatures, items = filters.load()
     for batch in bounded(batches, "text", _SLICE_BYTES):
-        yield batch.filter(np.bincount(index.search(batch["text"])["row"], minlength=len(batch)) == 0)
+        words, rows, held = _words(batch["text"]), np.empty(0, np.int64), np.empty(0, np.int64)
+        for width in sorted(widths):
+            shingles, bounds = shingle_sets(words, width)
+            places = items.passing(shingles.view(np.int64))
+            rows = np.append(rows, np.searchsorted(bounds, places, "right") - 1)
+            held = np.append(held, shingles.view(np.int64)[places])
+        by_row = np.argsort(rows, kind="stable")
+        rows, held = rows[by_row], held[by_row]
+        probes, edges = signatures.passing(held), np.arange(len(batch) + 1)
+        suspects = np.unique(rows[probes])
+        digests = [hashlib.sha256(text.encode()).digest() for text in batch["text"].take(suspects).to_pylist()]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(suspects),
+                "digest": pa.array(digests, pa.binary()),
+                "probes": lists(held[probes], np.searchsorted(rows[probes], edges)).take(suspects),
+                "held": lists(held, np.searchsorted(rows, edges)).take(suspects),
+            }
+        )

@@ -1,8 +1,12 @@
 """Plain DuckDB SQL for the results that SQL can state, by brute force."""
 
+from quotehouse.llm.decontamination import UNSPACED
+
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORD = r"'[^\x20\x09-\x0D]+'"
 _LETTERS_AND_DIGITS = r"'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'"
+_FOLDED = rf"regexp_replace(lower(nfc_normalize(coalesce(text, ''))), '({UNSPACED})', ' \1 ', 'g')"
+_ANY_LETTERS_AND_DIGITS = r"'[\p{L}\p{M}\p{N}]+'"
 
 
 def _words(table: str, key: str, text: str, pattern: str) -> str:
@@ -21,8 +25,8 @@ SELECT {key}, place, n,
 FROM ({words})"""
 
 
-def _shingles(table: str, key: str, pattern: str, size: int) -> str:
-    runs = _runs(_words(table, key, _LOWERED, pattern), key, size)
+def _shingles(table: str, key: str, pattern: str, size: int, text: str = _LOWERED) -> str:
+    runs = _runs(_words(table, key, text, pattern), key, size)
     return f"SELECT DISTINCT {key}, run FROM ({runs}) WHERE place = 1 OR place + {size - 1} <= n"
 
 
@@ -41,8 +45,10 @@ GROUP BY doc_id
 """
 
 BENCHMARK_LEAKS = f"""
-WITH held AS ({_shingles("documents", "doc_id", _LETTERS_AND_DIGITS, 5)}),
-items AS ({_shingles("benchmark", "item_id", _LETTERS_AND_DIGITS, 5)}),
+WITH held AS (
+    {" UNION ".join(_shingles("documents", "doc_id", _ANY_LETTERS_AND_DIGITS, size, _FOLDED) for size in range(1, 6))}
+),
+items AS ({_shingles("benchmark", "item_id", _ANY_LETTERS_AND_DIGITS, 5, _FOLDED)}),
 sizes AS (SELECT item_id, count(*) AS item_shingles FROM items GROUP BY item_id)
 SELECT doc_id, item_id, count(*) AS shared_shingles, item_shingles, count(*) / item_shingles AS containment
 FROM held JOIN items USING (run) JOIN sizes USING (item_id)

@@ -1,12 +1,16 @@
 from __future__ import annotations
 
-import numpy as np
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
-from quotehouse.llm.decontamination import bins_needed, drop_contaminated, find_contamination
+from quotehouse.llm import decontamination
+from quotehouse.llm.decontamination import MISS_RATE, banding, drop_contaminated, find_contamination
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import frame, rows_of
 
+ITEM = "item_id long, text string"
 ITEMS = {1: prose(1, 14), 2: prose(2, 44), 3: prose(3, 404), 4: "two words"}
 
 
@@ -26,13 +30,14 @@ DOCS = [
 
 @pytest.fixture(scope="module")
 def benchmark(spark):
-    return frame(spark, [*ITEMS.items(), (2, ITEMS[2]), (5, None), (6, ""), (7, "?!")], "item_id long, text string")
+    return frame(spark, [*ITEMS.items(), (2, ITEMS[2]), (5, None), (6, ""), (7, "?!"), (None, ITEMS[1])], ITEM)
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 1500], ids=["one block", "several blocks"])
-def test_whole_partial_and_scattered_items_are_found(spark, benchmark, block_bytes):
-    docs = documents(spark, [*DOCS, DOCS[1], (None, ITEMS[1])])
-    assert rows_of(find_contamination(docs, benchmark, block_bytes=block_bytes)) == [
+@pytest.mark.parametrize("bloom_words", [1 << 21, 2], ids=["roomy filters", "crowded filters"])
+def test_whole_partial_and_scattered_items_are_found(spark, benchmark, monkeypatch, bloom_words):
+    monkeypatch.setattr(decontamination, "_MAX_BLOOM_WORDS", bloom_words)
+    docs = documents(spark, [*DOCS, DOCS[1], (None, ITEMS[1])]).withColumn("digest", F.lit("extra"))
+    assert rows_of(find_contamination(docs, benchmark)) == [
         (10, 1, 10, 10, 1.0),
         (11, 2, 20, 40, 0.5),
         (11, 2, 20, 40, 0.5),
@@ -40,7 +45,7 @@ def test_whole_partial_and_scattered_items_are_found(spark, benchmark, block_byt
         (13, 3, 200, 400, 0.5),
         (24, 4, 1, 1, 1.0),
     ]
-    kept = drop_contaminated(docs, benchmark, block_bytes=block_bytes)
+    kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert [doc_id for (doc_id,) in rows_of(kept.select("doc_id"))] == [12, 14, 20, 21, 22, 23, 25, 26, 27, 28]
 
@@ -49,7 +54,45 @@ def test_an_empty_benchmark_finds_nothing(spark, benchmark):
     assert find_contamination(documents(spark, DOCS), benchmark.limit(0)).isEmpty()
 
 
-def test_longer_documents_and_shorter_items_need_more_bands():
-    sizes = np.array([100, 1600, 25_600])
-    assert list(np.diff(bins_needed(sizes, 8))) == [4, 4]
-    assert (bins_needed(sizes, 200) < bins_needed(sizes, 8)).all()
+def test_short_items_and_other_scripts_are_found_inside_long_texts(spark):
+    planted = {
+        "Xylophone": "xylophone",
+        "who wrote moby dick": "Who wrote Moby-Dick?",
+        "six words stand in curly quotes": "“six words stand in curly quotes”",
+        "été élève école écrit étude égale": "ÉTÉ E\u0301LÈVE ÉCOLE ÉCRIT ÉTUDE ÉGALE",
+        "长江是中国最长的河流": "我们知道长江是中国最长的河流了。",
+    }
+    texts = [*planted.values(), "moby dick who wrote", "xylophones", "中国河流"]
+    docs = documents(spark, [(n, f"{prose(n, 150)} {text} {prose(-n, 150)}") for n, text in enumerate(texts)])
+    found = find_contamination(docs, frame(spark, list(enumerate(planted)), ITEM))
+    assert rows_of(found.select("doc_id", "item_id", "containment")) == [(n, n, 1.0) for n in range(len(planted))]
+
+
+def test_recall_against_a_plain_loop_around_the_threshold_in_one_scan(spark):
+    def shingles(text: str) -> set[tuple]:
+        return set(zip(*(text.split()[start:] for start in range(5))))
+
+    chance, read = random.Random(0), spark.sparkContext.accumulator(0)
+    items, docs = [prose(n, int(6 * 1.15**n)) for n in range(42)], []
+    for words in [item.split() for item in items] * 4:
+        length = 4 + round(chance.uniform(0.45, 0.6) * (len(words) - 4))
+        start = chance.randint(0, len(words) - length)
+        docs.append(f"{prose(100 + len(docs), 300)} {' '.join(words[start : start + length])}")
+    held, wanted = list(map(shingles, docs)), list(map(shingles, items))
+    expected = [
+        (d, i) for d, doc in enumerate(held) for i, item in enumerate(wanted) if 2 * len(doc & item) >= len(item)
+    ]
+
+    corpus = documents(spark, list(enumerate(docs)))
+    counted = corpus.mapInArrow(lambda batches: (read.add(len(batch)) or batch for batch in batches), corpus.schema)
+    found = find_contamination(counted, frame(spark, list(enumerate(items)), ITEM))
+    assert rows_of(found.select("doc_id", "item_id")) == expected and len(expected) > 80
+    assert read.value == len(docs)
+
+
+def test_longer_items_get_stricter_bands_from_a_small_share_of_their_shingles():
+    assert [banding(size, 0.5) for size in (1, 10, 127, 128, 255, 512, 9000)] == [
+        *[(1, 1), (6, 1), (20, 1)],
+        *[(49, 2), (49, 2), (104, 3), (215, 4)],
+    ]
+    assert all((1 - 0.5**rows) ** bands <= MISS_RATE for bands, rows in (banding(2**n, 0.5) for n in range(6, 15)))
