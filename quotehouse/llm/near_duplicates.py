@@ -7,8 +7,10 @@ candidates. No step lists the pairs of a bucket:
 
 1. Documents with equal sets are represented by the first of them.
 2. Each candidate is compared with the first member of its buckets, which settles most classes.
-3. Where a bucket still holds several classes, its members are compared across classes in tiles of
-   bounded size, and a tile reports only the links that join classes.
+3. Where a bucket still holds many classes, as with pages from one template, the members with too
+   many shingles of their own to resemble any other class are settled without a comparison.
+4. The others are compared across classes in tiles of bounded size, each by one matrix product, and a
+   tile reports only the links that join classes.
 
 Aggregates are stored before they are joined back, which lets Spark split the join of a large group.
 """
@@ -27,13 +29,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotehouse.functions.names import column
-from quotehouse.llm.batches import bounded, bounds_of, groups, lists, spans
+from quotehouse.llm.batches import bounded, bounds_of, groups, lists, runs, spans
 from quotehouse.llm.frames import identified_texts, shuffle_tasks
 from quotehouse.llm.words import LOWER_CASE, Words, gram_hashes, mix, shingle_sets
 from quotehouse.operators.components import connected_components
 from quotehouse.sources.scratch import Scratch, materialize
 
 _SLICE_BYTES = 1 << 19
+_BLOCK_ROWS = 256
+_COMMON_IN_TILE = 16
+_MATRIX_COLUMNS = 4096
 
 
 class MinMaxHasher:
@@ -75,7 +80,7 @@ def near_duplicate_classes(
     Two documents are linked if their sets of word shingles, with A to Z lower-cased, have a Jaccard
     similarity of at least ``min_percent``. ``component_id`` is the least id that links lead to, and
     ``kept`` marks that document. With the default bands, a pair at exactly 80% fails to be a
-    candidate five times in a million. A tile compares two blocks of about ``block_shingles``.
+    candidate five times in a million. A tile compares two blocks of at most about ``block_shingles``.
 
     A text with fewer words than a shingle has its whole sequence as one. A null text or one without
     words has an empty set and is linked with nothing. Texts of any length are read whole. Rows
@@ -91,14 +96,14 @@ def near_duplicate_classes(
 
     with Scratch(docs.sparkSession) as scratch:
         members = scratch.keep(_shared_buckets(distinct, scratch))
-        keys = members.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
-        with_sets = texts.join(keys.hint("shuffle_hash"), "doc_id").mapInArrow(
-            partial(_with_sets, size=shingle_words), "doc_id long, keys array<long>, shingles array<long>"
-        )
-        sets = scratch.keep(with_sets)
+        candidates = texts.join(members.select("doc_id").distinct().hint("shuffle_hash"), "doc_id")
+        with_sets = partial(_with_sets, size=shingle_words)
+        sets = scratch.keep(candidates.mapInArrow(with_sets, "doc_id long, size long, shingles array<long>"))
         roots = connected_components(scratch.keep(_links_to_leaders(members, sets, min_percent)))
-        cells = scratch.keep(_unsettled_cells(members, roots, scratch))
+        sizes = sets.select("doc_id", "size").distinct()
+        cells = scratch.keep(_unsettled_cells(members, roots, scratch).join(sizes, "doc_id"))
         if not cells.isEmpty():
+            cells = _without_loners(cells, sets, min_percent, block_shingles, scratch)
             joining = scratch.keep(_links_across_classes(cells, sets, min_percent, block_shingles, scratch))
             roots = roots if joining.isEmpty() else connected_components(roots.union(joining))
 
@@ -154,27 +159,56 @@ def _unsettled_cells(members: DataFrame, roots: DataFrame, scratch: Scratch) ->
     return labelled.join(unsettled, "key").select("cell", "doc_id", "root").distinct()
 
 
-def _links_across_classes(
-    cells: DataFrame, sets: DataFrame, min_percent: int, block_shingles: int, scratch: Scratch
-) -> DataFrame:
-    """Cut each cell into blocks and compare them in pairs, leaving out the pairs within its heaviest class."""
-    sized = cells.join(sets.select("doc_id", F.size("shingles").alias("size")), "doc_id")
-    classes = sized.groupBy("cell", "root").agg(F.sum("size").alias("load"))
+def _blocks(cells: DataFrame, block_shingles: int) -> DataFrame:
+    """Per cell its ``heaviest`` class, and the number of blocks for that (``inner``) and for the others (``outer``)."""
+    load = F.greatest("size", F.lit(block_shingles // _BLOCK_ROWS))
+    classes = cells.groupBy("cell", "root").agg(F.sum(load).alias("load"))
     loads = classes.groupBy("cell").agg(F.max(F.struct("load", "root")).alias("heaviest"), F.sum("load").alias("load"))
-    plans = loads.select(
+    return loads.select(
         "cell",
         F.col("heaviest.root").alias("heaviest"),
         F.ceil((F.col("load") - F.col("heaviest.load")) / block_shingles).alias("outer"),
         F.ceil(F.col("heaviest.load") / block_shingles).alias("inner"),
     )
+
+
+def _without_loners(
+    cells: DataFrame, sets: DataFrame, min_percent: int, block_shingles: int, scratch: Scratch
+) -> DataFrame:
+    """Take the members out of crowded cells that can't be linked with another class, which is exact and linear.
+
+    Shingles that only one class has are in no intersection, but in the union. A member's best partner
+    would have all its other shingles, and as few own ones as any member of the cell.
+    """
+    crowded = scratch.keep(_blocks(cells, block_shingles).where(F.col("outer") > 1))
+    if crowded.isEmpty():
+        return cells
+    members = cells.join(crowded, "cell", "left_semi")
+    held = members.select("doc_id", "root").distinct().join(sets, "doc_id")
+    held = held.select("doc_id", "root", "size", F.explode("shingles").alias("shingle"))
+    owners = held.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_shared"))
+    shared = held.join(scratch.keep(owners.where("is_shared")), "shingle").groupBy("doc_id", "size").count()
+    own = F.greatest(F.col("size") - F.col("count"), F.lit(0))
+    counted = scratch.keep(members.join(shared, ["doc_id", "size"]).withColumn("own", own))
+    fewest = scratch.keep(counted.groupBy("cell").agg(F.min("own").alias("fewest")))
+    common = F.col("size") - F.col("own")
+    may_link = _similar(common, F.col("size") + common + F.col("fewest"), min_percent)
+    hopeful = counted.join(fewest, "cell").where(may_link)
+    return scratch.keep(cells.join(crowded, "cell", "left_anti").unionByName(hopeful.select(*cells.columns)))
+
+
+def _links_across_classes(
+    cells: DataFrame, sets: DataFrame, min_percent: int, block_shingles: int, scratch: Scratch
+) -> DataFrame:
+    """Cut each cell into blocks and compare them in pairs, leaving out the pairs within its heaviest class."""
     inside, draw = F.col("root") == F.col("heaviest"), F.xxhash64("doc_id")
     block = F.when(inside, F.col("outer") + F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer"))
     partners = F.sequence(F.lit(0), F.col("outer") + F.when(inside, 0).otherwise(F.col("inner")) - 1)
-    planned = cells.join(scratch.keep(plans), "cell").join(sets, "doc_id")
+    planned = cells.join(scratch.keep(_blocks(cells, block_shingles)), "cell").join(sets, ["doc_id", "size"])
     copies = planned.withColumn("block", block).withColumn("partner", F.explode(partners))
     tile = F.xxhash64("cell", F.least("block", "partner"), F.greatest("block", "partner"))
-    tiles = copies.select(tile.alias("tile"), "block", "root", "keys", "shingles")
-    gathered = tiles.repartition(shuffle_tasks(tiles), "tile").sortWithinPartitions("tile", "block")
+    tiles = copies.select(tile.alias("tile"), "root", "shingles")
+    gathered = tiles.repartition(shuffle_tasks(tiles), "tile").sortWithinPartitions("tile", "root")
     return gathered.mapInArrow(partial(_compare_tiles, min_percent=min_percent), "node long, parent long")
 
 
@@ -203,7 +237,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int, hasher: MinMaxHasher)
 def _with_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text", _SLICE_BYTES):
         shingles, bounds = shingle_sets(Words(batch["text"], LOWER_CASE), size)
-        yield batch.select(["doc_id", "keys"]).append_column("shingles", lists(shingles.view(np.int64), bounds))
+        sets = lists(shingles.view(np.int64), bounds)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "size": np.diff(bounds), "shingles": sets})
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
@@ -215,37 +250,30 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], min_percent: int) -> Itera
 
 
 def _joining_links(tile: pa.RecordBatch, min_percent: int) -> Iterator[tuple[int, int]]:
-    """Compare each document of the first block with its candidates in the last that are in other classes."""
-    block, root = tile["block"].to_numpy(), tile["root"].to_numpy().copy()
-    keys, shingles = _Sets(tile["keys"]), _Sets(tile["shingles"])
-    last_block = np.flatnonzero(block == block[-1])
-    for row in np.flatnonzero(block == block[0]):
-        others = last_block[(last_block > row) & (root[last_block] != root[row])]
-        smaller = np.minimum(shingles.sizes[others], shingles.sizes[row])
-        others = others[_similar(smaller, shingles.sizes[others] + shingles.sizes[row], min_percent)]
-        others = others[keys.overlaps(row, others) > 0]
-        linked = others[
-            _similar(shingles.overlaps(row, others), shingles.sizes[others] + shingles.sizes[row], min_percent)
-        ]
-        for other_root in np.unique(root[linked]):
+    """Enough of the links within a tile to join all the classes that they connect."""
+    root, common = tile["root"].to_numpy().copy(), intersection_sizes(tile["shingles"])
+    linked = _similar(common, np.add.outer(common.diagonal(), common.diagonal()), min_percent)
+    for row in np.flatnonzero((linked & (root[:, None] != root)).any(axis=1)):
+        for other_root in np.unique(root[linked[row] & (root != root[row])]):
             yield root[row], other_root
             root[root == other_root] = root[row]
 
 
-class _Sets:
-    """Sets with their elements renumbered densely, so that one can be intersected with many at once."""
-
-    def __init__(self, sets: pa.ListArray):
-        numbered = sets.flatten().dictionary_encode()
-        self.sizes = sets.value_lengths().to_numpy().astype(np.int64)
-        self._elements, self._bounds = numbered.indices.to_numpy(), bounds_of(self.sizes)
-        self._marked = np.zeros(len(numbered.dictionary), bool)
-
-    def overlaps(self, row: int, others: np.ndarray) -> np.ndarray:
-        if not len(others):
-            return np.zeros(0, np.int64)
-        own = self._elements[self._bounds[row] : self._bounds[row + 1]]
-        self._marked[own] = True
-        found = self._marked[self._elements[spans(self._bounds[others], self.sizes[others])]]
-        self._marked[own] = False
-        return np.diff(np.searchsorted(np.flatnonzero(found), bounds_of(self.sizes[others])))
+def intersection_sizes(sets: pa.ListArray) -> np.ndarray:
+    """The matrix for all pairs of sets: common elements by a product, and the rare ones pair by pair."""
+    element, count = sets.flatten().dictionary_encode().indices.to_numpy(), len(sets)
+    holders, by_element = np.bincount(element), np.argsort(element, kind="stable")
+    row, element = np.repeat(np.arange(count), sets.value_lengths().to_numpy())[by_element], element[by_element]
+    is_common = holders >= _COMMON_IN_TILE
+
+    rare = ~is_common[element]
+    partners = row[spans(bounds_of(holders)[element[rare]], holders[element[rare]])]
+    pairs = np.repeat(row[rare], holders[element[rare]]) * count + partners
+    sizes = np.bincount(pairs, minlength=count * count).reshape(count, count)
+
+    row, (part, place) = row[~rare], np.divmod((np.cumsum(is_common) - 1)[element[~rare]], _MATRIX_COLUMNS)
+    for first, last in runs(part):
+        held = np.zeros((count, place[last - 1] + 1), np.float32)
+        held[row[first:last], place[first:last]] = 1
+        sizes += (held @ held.T).astype(np.int64)
+    return sizes

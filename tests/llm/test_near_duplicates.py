@@ -4,8 +4,10 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from quotehouse.llm import near_duplicates
 from quotehouse.llm.near_duplicates import MinMaxHasher, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 from tests.support import rows_of
@@ -49,6 +51,27 @@ def test_against_all_pairs(spark, block_shingles):
     assert rows_of(found) == classes_by_all_pairs(rows, 2)
 
 
+def test_pages_of_one_template_are_settled_without_comparing_them(spark, monkeypatch):
+    chance, compare, compared = random.Random(2), near_duplicates._links_across_classes, []
+    texts = [edited(prose(5, 300), 12, chance) for _ in range(600)]
+    rows = list(enumerate([*texts, *(edited(text, 2, chance) for text in texts[-5:])]))
+    monkeypatch.setattr(
+        near_duplicates,
+        "_links_across_classes",
+        lambda cells, *others: compared.append(cells.select("doc_id").distinct().count()) or compare(cells, *others),
+    )
+    found = near_duplicate_classes(documents(spark, rows), block_shingles=200)
+    assert rows_of(found) == classes_by_all_pairs(rows, 5) and compared[0] <= 10
+
+
+def test_intersections_of_rare_and_common_elements(monkeypatch):
+    chance = random.Random(3)
+    sets = [{int(chance.paretovariate(0.5)) for _ in range(chance.randint(1, 400))} for _ in range(60)]
+    monkeypatch.setattr(near_duplicates, "_MATRIX_COLUMNS", 7)
+    found = near_duplicates.intersection_sizes(pa.array(list(map(list, sets))))
+    assert found.tolist() == [[len(one & other) for other in sets] for one in sets]
+
+
 def test_dropping_keeps_one_whole_row_of_each_class(spark):
     text = prose(1, 200)
     docs = documents(spark, [(2, text), (2, text), (5, f"{text} more"), (7, None), (8, ""), (9, prose(2, 200))])
