@@ -83,7 +83,8 @@ def _quantised(rows: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
     # Null stays null in this sum, and NaN compares as greater than any number.
     square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + (F.abs(value) + 1) * (F.abs(value) + 1))
     usable = own.dropna(subset=["id", "label"]).where(square < float(_MAX_SCORE))
-    return usable.withColumns({"vector": F.transform("vector", lambda value: F.floor(value)), "length": F.size("vector")})
+    whole = F.transform("vector", lambda value: F.floor(value))
+    return usable.withColumns({"vector": whole, "length": F.size("vector")})
 
 
 def _shard(number: Column) -> Column:
@@ -121,5 +122,5 @@ class _Shard:
     def _edges(self, positive_scores: np.ndarray) -> tuple[np.ndarray | int, np.ndarray | int]:
         if self._percent is None:
             return -_MAX_SCORE, _MAX_SCORE
-        exact = positive_scores.astype(object)
-        return (-(-self._percent[0] * exact // 100)).astype(np.int64), (self._percent[1] * exact // 100).astype(np.int64)
+        low, high = (percent * positive_scores.astype(object) for percent in self._percent)
+        return (-(-low // 100)).astype(np.int64), (high // 100).astype(np.int64)

@@ -7,7 +7,7 @@ a temperature fitted on examples kept apart calibrates the probabilities (Guo et
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -98,14 +98,19 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.mapInArrow(partial(_identify, shared=Shared(docs.sparkSession, model)), schema)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Collection[str] | None = None
+) -> DataFrame:
     """The rows, unchanged, whose text has a letter and whose language is at least ``min_score`` likely.
 
-    A model that knows no language has no ground to reject a text with a letter.
+    With ``languages``, it must also be one of these. A model that knows no language has no ground to reject
+    a text with a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(_LETTER))
-    return docs.mapInArrow(partial(_keep, shared=Shared(docs.sparkSession, model), min_score=min_score), docs.schema)
+    wanted = pa.array(model.languages if languages is None else list(languages), pa.string())
+    keep = partial(_keep, shared=Shared(docs.sparkSession, model), min_score=min_score, wanted=wanted)
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def fit_ftrl(
@@ -225,9 +230,9 @@ def _identify(batches: Iterator[pa.RecordBatch], shared: Shared[LanguageModel])
 
 
 def _keep(
-    batches: Iterator[pa.RecordBatch], shared: Shared[LanguageModel], min_score: float
+    batches: Iterator[pa.RecordBatch], shared: Shared[LanguageModel], min_score: float, wanted: pa.Array
 ) -> Iterator[pa.RecordBatch]:
     model = shared.load()
     for batch in bounded(batches, "text", _SLICE_BYTES):
-        score = model.predict(batch["text"])[1]
-        yield batch.filter((score > 0) & (score >= min_score))
+        name, score = model.predict(batch["text"])
+        yield batch.filter(pc.and_(pc.is_in(name, wanted), pa.array((score > 0) & (score >= min_score))))

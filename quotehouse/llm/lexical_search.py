@@ -32,6 +32,7 @@ from quotehouse.sources.scratch import materialize
 
 _SLICE_BYTES = 1 << 20
 _SHARD = "doc_ids array<long>, terms array<binary>, frequencies array<int>, treap array<binary>"
+_FOUND = "item_id long, doc_id long, score long"
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ def search(
     An item whose text is null, or has no term of the corpus, finds nothing. Rows without ``item_id`` are
     left out, and rows that repeat one are a single item with all their terms.
     """
-    texts = items.where(F.col("item_id").isNotNull()).select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    texts = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset=["item_id"])
     asked = materialize(texts.mapInArrow(_list_terms, "item_id long, term binary").distinct())
     entries = F.posexplode(F.arrays_zip(F.col("terms").alias("term"), F.col("frequencies").alias("frequency")))
     vocabulary = index.select("shard", entries.alias("row", "entry")).select("shard", "row", "entry.*")
@@ -96,7 +97,7 @@ def search(
     queries = materialize(paths.agg(F.collect_list(F.struct("row", "weight")).alias("paths")))
 
     shards = index.select("shard", "doc_ids", "treap")
-    found = search_in_tiles(shards, queries, partial(_Shard, k=k), "item_id long, doc_id long, score long", block_queries)
+    found = search_in_tiles(shards, queries, partial(_Shard, k=k), _FOUND, block_queries)
     return top_per_key(found, ["item_id"], "score desc, doc_id", k, "rank").select("item_id", "rank", "doc_id", "score")
 
 
@@ -109,7 +110,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text", _SLICE_BYTES):
         words = Words(batch["text"], LETTERS_AND_DIGITS)
-        yield pa.record_batch({"item_id": np.repeat(batch["item_id"].to_numpy(), words.counts), "term": words.spellings()})
+        item_id = np.repeat(batch["item_id"].to_numpy(), words.counts)
+        yield pa.record_batch({"item_id": item_id, "term": words.spellings()})
 
 
 def _build_shards(

@@ -23,7 +23,8 @@ def kd_tree_shards(rows: DataFrame, dimensions: Sequence[str], target_bytes: int
 
     Pass only ids, sizes and metadata: the rows are sorted once per level. Nodes are halved until
     their share of the bytes is at most ``target_bytes``, so the shards number a power of two. Each
-    cut misses the exact half by at most half a row, and a row is never split, however large.
+    cut misses the exact half by at most half a row, and a row is never split, however large. So a row
+    larger than a shard's share leaves other shards empty. Equal texts may lie in different shards.
 
     A numeric dimension's width is its range and any other's is its number of distinct values, both
     relative to the whole table. Null comes first in a dimension, and NaN last. Ties are broken by

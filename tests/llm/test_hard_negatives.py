@@ -71,7 +71,8 @@ def test_children_are_nested_apart_and_cover_their_parent():
             children, level = tree.nodes[node.children], math.ceil(math.log(node.radius, BASE)) - 1
             assert children[0].centre == node.centre and max(child.radius for child in children) <= BASE**level
             assert sorted(np.concatenate([child.rows for child in children])) == sorted(node.rows)
-            assert all(math.dist(lifted[a.centre], lifted[b.centre]) > BASE**level for a, b in combinations(children, 2))
+            centres = [lifted[child.centre] for child in children]
+            assert all(math.dist(*pair) > BASE**level for pair in combinations(centres, 2))
 
 
 def test_the_descent_skips_nodes_above_and_below_a_window():

@@ -1,6 +1,11 @@
 from __future__ import annotations
 
+import math
+from collections import Counter
+from dataclasses import replace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quotehouse.llm import language
@@ -41,6 +46,28 @@ def test_texts_without_a_letter_are_undetermined_and_dropped(spark, model):
     kept = language.keep_identified(docs, model)
     assert kept.columns == docs.columns
     assert rows_of(kept.select("doc_id", "score")) == [(None, "extra"), (4, "extra"), (4, "extra")]
+    assert language.keep_identified(docs, model, languages={"de", "ru"}).isEmpty()
+
+
+def test_scores_are_those_of_a_plain_loop_and_ties_go_to_the_first_language(model):
+    def ngrams(text: str) -> Counter[int]:
+        padded, counts = f" {text.lower()}" + " " * language.NGRAM_SIZES, Counter({0: language.NGRAM_SIZES**2})
+        for start in range(len(text) + 1):
+            rolling = 0
+            for letter in padded[start : start + language.NGRAM_SIZES]:
+                rolling = (rolling + ord(letter)) * 0x9E3779B1 % 2**32
+                counts[rolling >> 32 - language.FEATURE_BITS] += 1
+        return counts
+
+    trained = [text for _, text, _ in [*LABELLED, LABELLED[0]]]
+    frequency = Counter(feature for text in trained for feature in ngrams(text))
+    texts = [f"{prose(7, 2, 'en')} {prose(8, 2, 'de')}", prose(9, 3, "ru").upper(), "x"]
+    for text, name, score in zip(texts, *model.predict(pa.array(texts))):
+        idf = {feature: math.log((1 + len(trained)) / (1 + frequency[feature])) + 1 for feature in ngrams(text)}
+        values = np.array([(1 + math.log(count)) * idf[feature] for feature, count in ngrams(text).items()])
+        odds = np.exp(model.weights[:, list(idf)] @ values / np.linalg.norm(values) / model.temperature)
+        assert (name.as_py(), score) == (model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), 1e-4))
+    assert replace(model, weights=0 * model.weights).predict(pa.array(["x"]))[0].to_pylist() == ["de"]
 
 
 def test_without_labels_nothing_is_predicted_and_no_text_is_rejected(spark):

@@ -37,7 +37,8 @@ def ranked_by_all_pairs(docs: list[tuple], items: list[tuple]) -> list[tuple]:
 
     def score(own: Counter, terms: set[bytes]) -> int:
         norm = 10 + 90 * own.total() * len(counted) // total
-        weights = {term: math.floor(1000 * math.log((2 * len(counted) + 2) / (2 * frequency[term] + 1))) for term in terms}
+        odds = {term: (2 * len(counted) + 2) / (2 * frequency[term] + 1) for term in terms}
+        weights = {term: math.floor(1000 * math.log(odds[term])) for term in terms}
         return sum(weight * (10**9 * own[term] // (1000 * own[term] + 8 * norm)) for term, weight in weights.items())
 
     for item_id, terms in asked.items():

@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from quotehouse.sources.scratch import materialize
-from tests.llm.corpus import CLASHING, SYLLABLES, documents, prose, words_of
+from tests.llm.corpus import CLASHING, ODD_TEXTS, SYLLABLES, documents, prose, words_of
 
 PASSAGE, ITEM = prose(1, 60), prose(2, 30)
 CLEAN = [(n, prose(n, 80, lang), lang, [None, "web"][n % 2]) for n, lang in enumerate([*SYLLABLES] * 12, 100)]
@@ -44,6 +44,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     assert {row.doc_id for row in corpus_pipeline.pack(spark, docs, str(folder)).collect()} == left
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_the_later_stages_take_null_and_empty_texts_too(spark, folder, name, stage):
+    kept = stage(spark, documents(spark, list(enumerate(ODD_TEXTS))), str(folder))
+    with_words = {doc_id for doc_id, text in enumerate(ODD_TEXTS) if words_of(text) or name != "substring_dedup"}
+    assert {row.doc_id for row in kept.collect()} == with_words
+
+
 def test_an_empty_corpus_passes_through(spark, folder):
     documents(spark, []).write.parquet(str(folder / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(folder)).isEmpty()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlsplit
 
 import duckdb
 import numpy as np
@@ -85,7 +86,41 @@ def test_held_out_languages_are_right(spark):
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) >= 0.95
 
 
-def test_recall_of_the_nearest_embeddings(spark, record_property):
+def test_the_sample_s_shards_are_even_and_gapless(spark):
+    found = queries.document_shards(spark, sample_folder("sf0.001")).toPandas()
+    texts = {row["doc_id"]: row["text"].encode() for row in sample("documents").to_pylist()}
+    assert sorted(zip(found["doc_id"], found["size"], found["text_crc32"])) == sorted(
+        (doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()
+    )
+    assert all(sorted(shard["slot"]) == list(range(len(shard))) for _, shard in found.groupby("shard"))
+    assert ((found.groupby("shard")["size"].sum() - found["size"].sum() / 8).abs() <= found["size"].max()).sum() == 8
+
+
+def test_the_sample_s_pieces_hold_the_tokenizer_s_ids_and_fill_the_windows(spark):
+    encode, pieces = plain_encoder("word_bpe_49k.json"), queries.packed_pieces(spark, sample_folder("sf0.001"))
+    ids = {row["doc_id"]: np.array([*encode(row["text"]), 1], "<u4") for row in sample("documents").to_pylist()}
+    taken, place = dict.fromkeys(ids, 0), 0
+    for piece in pieces.orderBy("sequence_id", "offset").collect():
+        assert (piece.start, piece.sequence_id, piece.offset) == (taken[piece.doc_id], *divmod(place, 2048))
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : piece.start + piece.length])
+        taken[piece.doc_id], place = piece.start + piece.length, place + piece.length
+    assert taken == {doc_id: len(own) for doc_id, own in ids.items()}
+
+
+def test_the_sample_s_urls_follow_the_longest_rule_or_else_their_purity(spark):
+    urls = {row["page_id"]: urlsplit(row["url"]) for row in sample("pages").to_pylist()}
+    found = queries.url_verdicts(spark, sample_folder("sf0.001")).collect()
+    assert sorted(row[:3] for row in found) == sorted((key, url.netloc.lower(), url.path) for key, url in urls.items())
+    for row in found:
+        fitting = [
+            (len(rule.host + rule.path), rule.host + rule.path, rule.verdict)
+            for rule in queries.URL_RULES
+            if f".{row.host}".endswith(f".{rule.host}") and row.path.startswith(rule.path)
+        ]
+        assert (row.rule, row.verdict) == max(fitting, default=(0, None, "block" if row.purity >= 0.5 else "allow"))[1:]
+
+
+def test_recall_of_the_nearest_embeddings(spark):
     table = pq.read_table(f"{sample_folder('sf0.1')}/embeddings.parquet").sort_by("vec_id")
     ids, vectors = table["vec_id"].to_numpy(), np.array(table["embedding"].to_pylist())
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -96,5 +131,4 @@ def test_recall_of_the_nearest_embeddings(spark, record_property):
         for other in ids[np.argsort(np.where(ids == query, 2, -(units @ unit)), kind="stable")[:5]]
     }
     found = {(row.query_id, row.vec_id) for row in queries.nearest_embeddings(spark, sample_folder("sf0.1")).collect()}
-    record_property("recall", len(found & nearest) / len(nearest))
     assert len(found) == len(nearest) and len(found & nearest) >= 0.95 * len(nearest)

@@ -32,6 +32,25 @@ def test_leaves_are_even_boxes_despite_a_hot_value_and_odd_rows(spark):
     assert set(shards[0]["source"].dropna()) | set(shards[2]["source"].dropna()) <= {"", "hot", "x"}
 
 
+def test_against_a_plain_recursive_tree_with_one_giant_row(spark):
+    def width(part: list[tuple], axis: int) -> float:
+        return max(row[axis] for row in part) - min(row[axis] for row in part)
+
+    def leaves(part: list[tuple], node: int, levels: int) -> list[tuple]:
+        if not levels or not part:
+            return [(row[0], node, slot) for slot, row in enumerate(sorted(part))]
+        axis, halves, before = max((2, 3), key=lambda axis: width(part, axis) / width(rows, axis)), ([], []), 0
+        for row in sorted(part, key=lambda row: (row[axis], row[0])):
+            halves[2 * before + row[1] > sum(size for _, size, *_ in part)].append(row)
+            before += row[1]
+        return leaves(halves[0], 2 * node, levels - 1) + leaves(halves[1], 2 * node + 1, levels - 1)
+
+    chance = random.Random(1)
+    rows = [(n, chance.randint(1, 50) if n else 9000, chance.gauss(), float(chance.randint(0, 9))) for n in range(300)]
+    found = kd_tree_shards(frame(spark, rows, "doc_id long, size long, x double, y double"), ["x", "y"], 2500)
+    assert rows_of(found.select("doc_id", "shard", "slot")) == sorted(leaves(rows, 0, 3))
+
+
 def test_levels_until_the_target_is_reached():
     assert [levels_needed(total, 10) for total in (0, 10, 11, 20, 21, 80, 81)] == [0, 0, 1, 1, 2, 3, 4]
 

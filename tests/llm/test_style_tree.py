@@ -59,7 +59,8 @@ def test_entropy_alone_removes_an_unmarked_template(spark, markup_hints):
 def test_a_template_of_one_host_is_content_on_another_and_copies_stay_whole(spark):
     licence, quoted = prose(5, 40), f'<div>{prose(6, 40)}<div class="quote"><div>{prose(7, 9)}</div></div></div>'
     rows = [(n, "http://a.example/", f"<div>{prose(n + 20, 40)}</div><div>{licence}</div>") for n in range(8)]
-    rows += [(10, "http://b.example/", rows[0][2]), (11, "http://A.example?x", quoted), (12, "http://a.example", quoted)]
+    rows += [(10, "http://b.example/", rows[0][2])]
+    rows += [(11, "http://A.example?x", quoted), (12, "http://a.example", quoted)]
     rows += [(n, "http://copies.example/", f"<nav>Menu</nav><div>{licence}</div>") for n in range(20, 26)]
     found = dict(rows_of(extract_main_text(pages_of(spark, rows)).select("page_id", "text")))
     assert (found[0], found[10]) == (prose(20, 40), f"{prose(20, 40)}\n\n{licence}")
