@@ -16,14 +16,16 @@ from quotehouse.llm.tokenizing import tokenizer_file
 from quotehouse.sources.scratch import materialize
 
 REPEAT_WORDS = 50
+# The values of ``lang`` to keep; None keeps every language that the corpus has labels for.
+LANGUAGES: tuple[str, ...] | None = None
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are in no one language with even odds.
+    """Drop the texts that are null, have no letter, or are in none of the ``LANGUAGES`` with even odds.
 
     The model is learned from the rows that have a ``lang``. Other nulls and repeated rows stay.
     """
-    return language.keep_identified(docs, language.train_language_model(docs), min_score=0.5)
+    return language.keep_identified(docs, language.train_language_model(docs), min_score=0.5, languages=LANGUAGES)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,6 +55,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces, with their token ids, of 2048-token windows that each mirror the mix of sources.
 
     A null text is its end id alone, a null source is a source too, and a row without id goes.
+    Repeated rows are each packed.
     """
     return packing.pack_mixture(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
 

@@ -321,7 +321,8 @@ def query_database(
     connections: int = 8,
 ) -> DataFrame:
     """Have a database run SQL in its own dialect, filter, sort and limit the result, and send only that."""
-    return jdbc.query_database(spark, _database(jdbc_url, connections), sql, where, order_by, limit, partition, snapshot)
+    database = _database(jdbc_url, connections)
+    return jdbc.query_database(spark, database, sql, where, order_by, limit, partition, snapshot)
 
 
 def report(spark: SparkSession, data: str, name: str) -> DataFrame:

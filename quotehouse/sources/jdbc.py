@@ -265,8 +265,8 @@ def append_jdbc(
     with _work_table(df.sparkSession, database, table.rpartition(".")[0], shape) as work:
         _send(attempts.with_attempts(df.coalesce(database.connections)), database, work)
         with Transaction(df.sparkSession, database) as transaction:
-            arrivals = f"SELECT {task}, {attempt}, COUNT(*), MAX({rows}) FROM {table_name(work)} GROUP BY {task}, {attempt}"
-            whole = attempts.whole_attempts(transaction.fetch(arrivals))
+            arrivals = f"SELECT {task}, {attempt}, COUNT(*), MAX({rows}) FROM {table_name(work)}"
+            whole = attempts.whole_attempts(transaction.fetch(f"{arrivals} GROUP BY {task}, {attempt}"))
             if not whole:
                 return 0
             wanted = [f"{attempt} IN ({', '.join(map(str, whole))})", *_unseen(database, table, df.schema, keys)]
@@ -328,7 +328,7 @@ def _send(df: DataFrame, database: Database, table: str) -> None:
 
 @contextmanager
 def _work_table(spark: SparkSession, database: Database, owner: str, shape: str) -> Iterator[str]:
-    """A new, empty table in the schema ``owner``, with the columns of the query ``shape``, for the length of a block."""
+    """A new, empty table in the schema ``owner`` with the columns of the query ``shape``, until the block ends."""
     work = ".".join(filter(None, [owner, f"work_{uuid.uuid4().hex}"]))
     with Transaction(spark, database) as transaction:
         transaction.execute(f"CREATE TABLE {table_name(work)} AS SELECT * FROM ({shape}) AS shape WITH NO DATA")

@@ -118,7 +118,8 @@ class NamedTable(Table):
         """Repeats while rivals commit. The catalog is read first, so it holds nothing newer than the version."""
         while self._listed_version != self.log.latest().number:
             shown = self.spark.sql(f"SHOW PARTITIONS {self._sql_name}").collect()
-            listed = {re.sub("=null$", f"={NULL_PARTITION}", folder) for (folder,) in shown if _OWN_FOLDER.match(folder)}
+            own = (folder for (folder,) in shown if _OWN_FOLDER.match(folder))
+            listed = {re.sub("=null$", f"={NULL_PARTITION}", folder) for folder in own}
             version = self.log.latest()
             current = {self._folder(load, partition) for load, held in version.loads.items() for partition in held}
             known = self.spark.table(self._sql_name).columns

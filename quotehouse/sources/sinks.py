@@ -28,7 +28,8 @@ def table_for(df: DataFrame, target: Table | str) -> Table:
         return target
     schema = StructType([StructField(field.name, field.dataType) for field in df.schema])
     has_time = dict(df.dtypes).get("timestamp") == "timestamp_ntz"
-    table = table_at(df.sparkSession, target, schema, by_day() if has_time else None, "id" if "id" in df.columns else None)
+    lookup = "id" if "id" in df.columns else None
+    table = table_at(df.sparkSession, target, schema, by_day() if has_time else None, lookup)
     if not table.exists():
         return table
     stored = open_table(df.sparkSession, target)

@@ -266,7 +266,8 @@ class Table:
         """
         self.require_added_columns(rows)
         load = self._stage(rows, "replace", clustered)
-        commit = Commit(load.name, load.partitions, None if partitions is None else sorted({*partitions, *load.partitions}))
+        replaced = None if partitions is None else sorted({*partitions, *load.partitions})
+        commit = Commit(load.name, load.partitions, replaced)
         seen = basis.version if basis else self._first_read or self.log.latest()
         while not self._commit(commit, seen):
             now = self.log.latest()
@@ -366,7 +367,8 @@ class Table:
 
     def _restage(self, load: Load, left: DataFrame | None, shift: int) -> Load:
         rows = load.read() if left is None else left
-        mended = self._stage(rows.withColumn("index", F.col("index") + shift) if shift else rows, "append", left is None)
+        rows = rows.withColumn("index", F.col("index") + shift) if shift else rows
+        mended = self._stage(rows, "append", clustered=left is None)
         self.files.delete(load.name)
         return mended
 

@@ -140,14 +140,15 @@ def test_a_read_is_split_on_times_floats_and_text_and_nulls_arrive_once(spark, m
 def test_ranges_that_are_cut_at_a_null_still_cover_each_row_once(spark, mixed, partition):
     database, table, sent = mixed
     query = f'SELECT * FROM "{table}" WHERE "time" IS NULL OR "n" < 400'
-    assert_same(jdbc.scan_jdbc(spark, database, query=query, partition=partition), sent.where("time IS NULL OR n < 400"))
+    scanned = jdbc.scan_jdbc(spark, database, query=query, partition=partition)
+    assert_same(scanned, sent.where("time IS NULL OR n < 400"))
 
 
 @pytest.mark.parametrize("snapshot", [False, True])
 def test_an_unlimited_query_is_read_once_over_all_connections(spark, mixed, monkeypatch, snapshot):
     database, table, sent = mixed
     tasks, materialize = [], jdbc.materialize
-    monkeypatch.setattr(jdbc, "materialize", lambda rows: tasks.append(rows.rdd.getNumPartitions()) or materialize(rows))
+    monkeypatch.setattr(jdbc, "materialize", lambda df: tasks.append(df.rdd.getNumPartitions()) or materialize(df))
     sql = f'SELECT "time", MAX("price") AS "top" FROM "{table}" WHERE "n" < 900 GROUP BY "time"'
     result = jdbc.query_database(spark, database, sql, " ", "top desc", 0, snapshot=snapshot)
     expected = sent.where("n < 900").groupBy("time").agg(F.max("price").alias("top"))
@@ -165,7 +166,8 @@ def test_top_rows_are_left_to_the_database_except_on_derby_and_for_text(spark, m
     }
     assert "PushedTopN: ORDER BY [price DESC NULLS FIRST, n ASC NULLS LAST] LIMIT 4" in plan_of(top["pushed"])
     assert "n < 25" in plan_of(top["pushed"]) and not any("catalog.database" in name for name in spark.conf.getAll)
-    assert [row.n for row in top["derby"].collect()] == [row.n for row in top["pushed"].collect()][:4] == [0, 10, 20, 24]
+    assert [row.n for row in top["derby"].collect()] == [0, 10, 20, 24]
+    assert [row.n for row in top["pushed"].collect()][:4] == [0, 10, 20, 24]
     assert [row.id[0] for row in top["text"].collect()] == ["😀"]
 
 

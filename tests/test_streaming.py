@@ -77,7 +77,7 @@ def test_a_small_batch_reads_its_own_assets_and_writes_its_own_alerts(spark, tmp
 
     run([quote(f"2025-01-01 0{hour}:00", str(asset), 2.0**hour) for asset in range(1500) for hour in range(2)])
     read, long_series = [], prices.timeline.long_series
-    monkeypatch.setattr(prices.timeline, "long_series", lambda stored: read.append(stored.count()) or long_series(stored))
+    monkeypatch.setattr(prices.timeline, "long_series", lambda df: read.append(df.count()) or long_series(df))
     run([quote("2025-01-01 05:00", "7", 9.0)])
     assert read == [3] and tracker.alerts().count() == 1501
     assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "jumps/alerts")).count() == 1501
