@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotehouse.llm.batches import bounded
-from quotehouse.llm.frames import shuffle_tasks
+from quotehouse.llm.frames import shuffle_tasks, spread
 from quotehouse.llm.outlines import Element, Outline, digest, read_outline
 from quotehouse.llm.urls import host_and_path
 from quotehouse.operators.joins import skew_join
@@ -117,7 +117,7 @@ def _keyed(pages: DataFrame) -> DataFrame:
     """Rows that share a ``page`` key only get to see each other's nodes, which changes nothing for them."""
     own = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
     host, _ = host_and_path(F.col("url"))
-    return own.select(F.xxhash64("page_id", "url", "html").alias("page"), "page_id", "url", host, "html")
+    return spread(own.select(F.xxhash64("page_id", "url", "html").alias("page"), "page_id", "url", host, "html"))
 
 
 def _observed(keyed: DataFrame, hints: bool) -> DataFrame:
