@@ -21,7 +21,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -81,11 +81,12 @@ class Basis:
 
 @dataclass(frozen=True)
 class Load:
-    """One write to a table, and the ``partitions`` in which it has rows."""
+    """One write to a table, with the ``partitions`` in which it has rows and their ``greatest`` index."""
 
     table: Table
     name: str
     partitions: Sequence[str]
+    greatest: int | None = None
 
     def read(self) -> DataFrame:
         return self.table.read_folders((self.name, partition) for partition in self.partitions)
@@ -163,17 +164,10 @@ class Table:
         """The committed loads that haven't been replaced entirely, oldest first."""
         return list(self.log.latest().loads)
 
-    def greatest_index(self, version: Version | None = None) -> int:
-        """The greatest ``index`` stored or reserved, 0 if there is none. Only the latest loads are read for it."""
-        version = version or self.log.latest()
-        folders = _folders(version, loads=version.since_serial)
-        stored = self.read_folders(folders).agg(F.max("index")).first()[0] if folders else None
-        return max((value for value in (stored, version.serial) if value is not None), default=0)
-
     def basis(self, unique: Sequence[str] = (), serial: bool = False, exclusive: bool = False) -> Basis:
         """The state to prepare a write from; take it before reading. With ``serial``, it has the greatest ``index``."""
         version = self.log.latest()
-        return Basis(version, unique, self.greatest_index(version) if serial else None, exclusive)
+        return Basis(version, unique, (version.serial or 0) if serial else None, exclusive)
 
     def follows(self, keys: Sequence[str]) -> bool:
         """Whether rows with equal keys lie in the same partition."""
@@ -235,21 +229,21 @@ class Table:
         load = self._stage(rows, "append", clustered)
         basis = basis or self.basis()
         seen, greatest, reserved = basis.version, basis.greatest, False
-        while not self._commit(Commit(load.name, load.partitions, serial=None if reserved else greatest), seen):
+        while not self._commit(Commit(load.name, load.partitions, serial=load.greatest), seen):
             now = self.log.latest()
             rivals = self.log.between(seen.number, now.number)
             if basis.exclusive and any(rival.touches(load.partitions) for rival in rivals):
                 raise self._refusal(load)
             left, shift = self._without_taken_keys(load, basis.unique, seen, now), 0
-            if greatest is not None and load.partitions:
-                # Rewriting the whole table starts its serial afresh, which voids a reservation.
+            if greatest is not None and load.greatest is not None:
+                # Replacing the whole table starts its serial afresh, which voids a reservation.
                 is_void = any(rival.replaces is None for rival in rivals)
-                if is_void if reserved else self.greatest_index(now) > greatest:
-                    shift = self._reserve(load.read().agg(F.max("index")).first()[0] - greatest) - greatest
+                if is_void or (not reserved and (now.serial or 0) > greatest):
+                    shift = self._reserve(load.greatest - greatest) - greatest
                     greatest, reserved = greatest + shift, True
             if left is not None or shift:
                 load = self._restage(load, left, shift)
-            seen, reserved = now, reserved or not load.partitions
+            seen = now
         return load
 
     def replace(
@@ -267,12 +261,12 @@ class Table:
         self.require_added_columns(rows)
         load = self._stage(rows, "replace", clustered)
         replaced = None if partitions is None else sorted({*partitions, *load.partitions})
-        commit = Commit(load.name, load.partitions, replaced)
+        commit = Commit(load.name, load.partitions, replaced, load.greatest)
         seen = basis.version if basis else self._first_read or self.log.latest()
         while not self._commit(commit, seen):
             now = self.log.latest()
             rivals = [c for c in self.log.between(seen.number, now.number) if basis or c.load not in self._own_loads]
-            took_serials = basis and basis.greatest is not None and self.greatest_index(now) > basis.greatest
+            took_serials = basis and basis.greatest is not None and (now.serial or 0) > basis.greatest
             if took_serials or any(rival.touches(commit.replaces) for rival in rivals):
                 raise self._refusal(load)
             seen = now
@@ -328,7 +322,9 @@ class Table:
         name = f"load={self.log.latest().number + 1:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         partition_names = [self.partitioning.name] if self.partitioning else []
 
-        fitted, options = enforce_contract(rows, self.schema), {}
+        fitted, options, seen = enforce_contract(rows, self.schema), {}, Observation()
+        if has_serial := ("index", "bigint") in fitted.dtypes:
+            fitted = fitted.observe(seen, F.max("index").alias("greatest"))
         if self.partitioning:
             fitted = fitted.select("*", self.partitioning.value())
             if not clustered:
@@ -342,9 +338,12 @@ class Table:
             }
         fitted.write.options(**options).partitionBy(*partition_names).parquet(f"{self.path}/{name}")
         self._own_loads.add(name)
-        if not self.partitioning:
-            return Load(self, name, [""])
-        return Load(self, name, [folder.rpartition("=")[2] for folder in self.files.glob(self._folder(name, "*"))])
+        folders = self.files.glob(self._folder(name, "*")) if self.partitioning else [""]
+        load = Load(self, name, [folder.rpartition("=")[2] for folder in folders])
+        # Spark may optimise the observation of an empty write away.
+        if has_serial and load.partitions and (self.partitioning or load.count()):
+            return Load(self, name, load.partitions, seen.get["greatest"])
+        return load
 
     def _without_taken_keys(self, load: Load, keys: Sequence[str], seen: Version, now: Version) -> DataFrame | None:
         """The load's rows whose keys no load between the versions has; None if that is all of them."""
@@ -361,7 +360,7 @@ class Table:
         """Take so many serials as a database sequence would, and return the number before the first."""
         while True:
             seen = self.log.latest()
-            greatest = self.greatest_index(seen)
+            greatest = seen.serial or 0
             if self._commit(Commit(serial=greatest + count), seen):
                 return greatest
 

@@ -68,9 +68,9 @@ def test_a_slow_writer_renumbers_only_once_however_often_it_is_overtaken(table,
     slow, overtakers = Writer(table), iter("xyz")
     stage = slow.table._stage
 
-    def stage_slowly(*arguments):
+    def stage_slowly(*arguments, **settings):
         Writer(table).insert(next(overtakers))
-        return stage(*arguments)
+        return stage(*arguments, **settings)
 
     monkeypatch.setattr(slow.table, "_stage", stage_slowly)
     slow.insert("ab")

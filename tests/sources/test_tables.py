@@ -10,7 +10,7 @@ from quotehouse import schemas
 from quotehouse.operators.joins import narrowing_to, probably_among
 from quotehouse.operators.selection import unseen_rows
 from quotehouse.sources import sinks
-from quotehouse.sources.tables import Basis, ConcurrentWriteError, Table, by_day, quote_table
+from quotehouse.sources.tables import ConcurrentWriteError, Table, by_day, quote_table
 from tests.support import frame, metric_of, quote, quotes_of, rows_of
 
 DAY_ONE, DAY_TWO = "2025-01-01 10:00", "2025-01-02 10:00"
@@ -107,14 +107,17 @@ def test_another_schema_or_a_foreign_folder_is_refused(spark, table, tmp_path):
         quote_table(spark, str(tmp_path)).create()
 
 
-def test_the_greatest_index_is_found_from_the_latest_note_on(spark, table):
-    assert table.greatest_index() == 7
-    table.append(quotes_of(spark, []), basis=Basis(table.log.latest(), greatest=70))
-    assert table.greatest_index() == 70
+def test_the_greatest_index_is_known_without_reading_and_starts_afresh_with_the_table(spark, table):
+    def greatest() -> int:
+        return quote_table(spark, table.path).basis(serial=True).greatest
+
+    table.append(quotes_of(spark, []))
+    assert greatest() == 7
     table.append(quotes_of(spark, [quote(DAY_TWO, "c", 1.0, index=80)]))
-    assert table.greatest_index() == 80
+    table.replace(quotes_of(spark, [quote(DAY_TWO, "c", 1.0, index=2)]), ["2025-01-02"])
+    assert greatest() == 80
     table.replace(quotes_of(spark, [quote(DAY_TWO, "c", 1.0, index=3)]))
-    assert table.greatest_index() == 3
+    assert greatest() == 3
 
 
 def test_conflicts_are_sought_only_in_the_time_span_of_the_new_rows(spark, table):
