@@ -47,6 +47,20 @@ def read_json(text: Column, data_type: DataType) -> Column:
     return F.from_json(text, data_type, _STANDARD_JSON)
 
 
+def write_object(fields: Column) -> Column:
+    """The JSON of an object that was read, unmarked, as a map of texts. Numbers and booleans come out quoted.
+
+    Keys keep their order and their repeats, and nested objects and arrays their structure.
+    """
+
+    def member(entry: Column) -> Column:
+        value = entry["value"]
+        is_nested = (value.startswith("{") | value.startswith("[")) & (F.get_json_object(value, "$") == value)
+        return F.concat(_string(entry["key"]), F.lit(":"), F.when(is_nested, value).otherwise(_string(value)))
+
+    return F.concat(F.lit("{"), F.array_join(F.transform(F.map_entries(fields), member), ","), F.lit("}"))
+
+
 def is_object(value: Column) -> Column:
     """Whether the value is an object; false for null."""
     return F.coalesce(value.startswith("{"), F.lit(False))
@@ -69,6 +83,11 @@ def text_of(value: Column) -> Column:
     )
 
 
+def unmarked(value: Column) -> Column:
+    """The plain JSON of a value of any kind."""
+    return F.when(value.startswith(_MARK), _string(text_of(value))).otherwise(text_of(value))
+
+
 def elements(value: Column) -> Column:
     """The values in an array; null for any other kind."""
     return F.when(value.startswith("["), read_json(value, ArrayType(StringType())))
@@ -115,6 +134,11 @@ def leaves(top_entries: Column) -> Column:
     return _apply(open_all, top_entries)
 
 
+def _string(text: Column) -> Column:
+    """Text as a JSON string, and null as JSON's."""
+    return _apply(lambda listed: F.substr(listed, F.lit(2), F.length(listed) - 2), F.to_json(F.array(text)))
+
+
 def _last_per_key(pairs: Column) -> Column:
     def without_repeats(found: Column) -> Column:
         keys, count = found["key"], F.size(found)

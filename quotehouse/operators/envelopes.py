@@ -44,7 +44,8 @@ def parse_envelopes(
     null. ``body`` is kept only for errors, so that it isn't copied to every record later on.
 
     With ``marked``, a map's values tell their kind (see :mod:`quotehouse.functions.json_values`).
-    With ``keep_raw``, the array ``raw`` holds each record's JSON.
+    With ``keep_raw``, the array ``raw`` holds the JSON of the elements that are neither objects nor null.
+    A body without any is decoded only once.
     """
 
     def prepared(text: Column) -> Column:
@@ -61,12 +62,11 @@ def parse_envelopes(
     parts = F.col("_parts")
     whole = (F.size(parts) == 2) & (F.get(parts, 1)[_END] == _END)
     decoded = _look_closer(decoded.withColumn("records", F.when(whole, F.get(parts, 0)[record_path])), record_path)
-    decoded = decoded.withColumn("records", F.coalesce("records", F.transform(json.elements(data), read_record)))
-
     records, outcome = F.col("records"), F.col("outcome")
+    decoded = decoded.withColumn("records", F.coalesce(records, F.transform(json.elements(data), read_record)))
     if keep_raw:
-        as_text = F.get(_read_envelope(text, record_path, StringType()), 0)[record_path]
-        decoded = decoded.withColumn("raw", F.when(records.isNotNull(), as_text))
+        others = F.transform(json.elements(data), lambda value: F.when(~json.is_object(value), json.unmarked(value)))
+        decoded = decoded.withColumn("raw", F.coalesce(others, F.array()))
     judged = decoded.withColumn(
         "outcome",
         F.when(F.size(records) > 0, "ok")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotehouse import schemas
+from quotehouse.functions import json_values as json
 from quotehouse.operators import columns, envelopes, numbering
 from quotehouse.operators.columns import ERROR, CastMode, OnError
 from quotehouse.operators.reshape import flatten_nested
@@ -48,18 +49,20 @@ def typed_records(responses: DataFrame, mode: CastMode = "lenient", keep_raw: bo
     """Every record as the quote columns, tagged in ``_error`` if it can't enter the table.
 
     An unreadable response stays as one tagged row with a null ``pos``. With ``keep_raw``, tagged
-    rows carry what was sent. The step needs no shuffle, so it keeps the order of the responses.
+    rows carry the body, or the record written back as JSON, so that no good body is decoded twice.
+    The step needs no shuffle, so it keeps the order of the responses.
     """
     bodies = responses.select("request_id", "fetched_at", "body")
     parsed = envelopes.parse_envelopes(bodies, on_error="tag", keep_raw=keep_raw)
-    records = envelopes.explode_records(parsed, keep_errors=True)
+    records = envelopes.explode_records(parsed, keep_errors=True).withColumn("sent", F.col("record"))
     fields = columns.stamp_snapshot(envelopes.pick_fields(records, schemas.FEED_FIELDS, on_error="tag"))
     typed = columns.cast_columns(fields, schemas.QUOTE_TYPES, mode, on_error="tag")
     if not keep_raw:
         return columns.enforce_contract(typed, schemas.QUOTE, "tag", keep=RECORD_KEY)
-    checked = columns.enforce_contract(typed, schemas.QUOTE, "tag", keep=[*RECORD_KEY, "body", "raw"])
-    raw = F.when(F.col("pos").isNull(), F.col("body")).otherwise(F.coalesce("raw", F.lit("null")))
-    return checked.withColumn("raw", F.when(F.col(ERROR).isNotNull(), raw)).drop("body")
+    checked = columns.enforce_contract(typed, schemas.QUOTE, "tag", keep=[*RECORD_KEY, "body", "raw", "sent"])
+    element = F.coalesce("raw", json.write_object(F.col("sent")), F.lit("null"))
+    raw = F.when(F.col("pos").isNull(), F.col("body")).otherwise(element)
+    return checked.withColumn("raw", F.when(F.col(ERROR).isNotNull(), raw)).drop("body", "sent")
 
 
 def quarantine_rows(records: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ LOOKUP = StructType(
     + optional(id=TEXT, from_ts=STAMP, to_ts=STAMP, order_by=TEXT, nr_to_return=INT)
 )
 
-# ``pos`` is null where a whole response was set aside; ``raw`` is the JSON or text as sent.
+# ``pos`` is null where a whole response was set aside; ``raw`` is its body, or else the record's JSON.
 QUARANTINED = StructType(
     required(request_id=TEXT)
     + optional(pos=INT)

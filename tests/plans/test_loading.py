@@ -15,7 +15,7 @@ from quotehouse.plans.loading import daily_run, handoff, inserts, migration, que
 from quotehouse.sources import datasets, jdbc
 from quotehouse.sources.feed import Feed
 from quotehouse.sources.tables import Table, quote_table
-from tests.support import assert_same, at, quote, quotes_of, record, response, responses_of, rows_of, run_sql
+from tests.support import assert_same, at, plan_of, quote, quotes_of, record, response, responses_of, rows_of, run_sql
 
 NAMELESS = record("nameless", name=None, links={"site": "x"})
 LANDED = [
@@ -46,6 +46,16 @@ def test_a_load_reports_and_quarantines_and_the_next_continues_its_serial(spark,
     assert rows_of(table.read().select("index", "id")) == [(1, "a"), (3, "b"), (4, "c"), (5, "d"), (6, "c"), (7, "d")]
 
 
+def test_a_good_body_is_decoded_once_and_its_rejects_can_be_loaded_again(spark):
+    clash = '{"id":"a","ID":"b\\n\\"","id":null,"rank":1e3,"x":{"y":[1,"{"]},"note":"[unclosed"}'
+    others = ["5.0", '"{}"', '[{"a":"b"}]', "null", "{}"]
+    bodies = [f'{{"data":[{",".join(elements)}]}}' for elements in ([clash, "null"], [clash, *others])]
+    typed = records.typed_records(responses_of(spark, [response(body, "2025-01-01", body) for body in bodies]))
+    quoted = clash.replace("1e3", '"1e3"')
+    assert plan_of(typed).count("from_json(ArrayType(StructType(StructField(data") == 1
+    assert [row.raw for row in typed.collect()] == [quoted, "null", quoted, *others]
+
+
 def test_a_strict_load_lists_each_refused_response_once(spark, tmp_path, quarantine):
     table = snapshots.traced_quote_table(spark, str(tmp_path / "traced"))
     good = response("good", "2025-01-03", [record("e"), record("f")])
