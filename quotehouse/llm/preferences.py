@@ -47,7 +47,7 @@ def format_preferences(
     rejected: DataFrame,
     tokenizer_path: str,
     template: ChatTemplate = ChatTemplate(),
-    part_bytes: int = 64 << 20,
+    part_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Pair two tables of ``conv_id, turn, role, text`` by ``conv_id``.
 
