@@ -20,7 +20,7 @@ from quotehouse.sources.commits import Commit, Version
 from quotehouse.sources.files import Files
 from quotehouse.sources.tables import NULL_PARTITION, QUOTE_LAYOUT, Partitioning, Table, declaration
 
-_NAME = re.compile(r"(?:(?P<database>[A-Za-z_]\w*)\.)?(?P<table>(?!parquet$)[A-Za-z_]\w*)")
+_NAME = re.compile(r"(?:spark_catalog\.)?(?:(?P<database>[A-Za-z_]\w*)\.)?(?P<table>(?!parquet$)[A-Za-z_]\w*)")
 _OWN_FOLDER = re.compile(r"load=\d{8,}-")
 
 

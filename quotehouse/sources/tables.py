@@ -197,6 +197,8 @@ class Table:
     ) -> DataFrame:
         """Like :meth:`read`, but with the partition column, on which filters prune folders."""
         version = version or self.log.latest()
+        if not version.number and self.files.glob("load=*/_COMMITTED"):
+            raise ValueError(f"{self.path} has commit markers in place of numbered commits; export it and load it anew")
         self._first_read = self._first_read or version
         return self._scan_folders(_folders(version, partitions, loads))
 

@@ -52,9 +52,9 @@ def test_a_widened_history_takes_other_loads_and_never_loses_its_new_columns(spa
     assert rows_of(Table.open(spark, str(tmp_path / "rejects")).read().select("reason")) == [("id",), ("key_clash",)]
     history.append(quotes_of(spark, [quote("2025-01-02", "plain", 1.0)]))
     with pytest.raises(ValueError, match="would lose"):
-        history.compact()
+        history.replace(history.read().drop("tags"))
 
-    jobs.compact(spark, history.path)
+    assert history.compact() == ["2025-01-02"]
     widened = Table.open(spark, history.path).read()
     assert widened.columns[14:] == ["links.site", "load_", "tags"]
     assert rows_of(widened.select("id", "`links.site`", "load_", "tags")) == [

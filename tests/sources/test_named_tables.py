@@ -26,7 +26,7 @@ def assets(session, name: str) -> list[str]:
 
 
 def test_names_are_told_from_folders():
-    assert all(map(is_name, ["quotes", "market.quotes", "Market_1.parquet_files"]))
+    assert all(map(is_name, ["quotes", "spark_catalog.market.quotes", "Market_1.parquet_files"]))
     assert not any(map(is_name, ["./quotes", "/quotes", "hdfs://host/quotes", "quotes.parquet", "a-b", "a.b.c", ""]))
 
 

@@ -105,6 +105,10 @@ def test_another_schema_or_a_foreign_folder_is_refused(spark, table, tmp_path):
         Table(spark, table.path, schemas.QUOTE).create()
     with pytest.raises(ValueError, match="aren't a table"):
         quote_table(spark, str(tmp_path)).create()
+    older = quote_table(spark, str(tmp_path / "older"))
+    older.files.create("load=00000001-append/_COMMITTED")
+    with pytest.raises(ValueError, match="commit markers"):
+        older.read()
 
 
 def test_the_greatest_index_is_known_without_reading_and_starts_afresh_with_the_table(spark, table):
