@@ -1,10 +1,10 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded only once per worker."""
+"""Token ids from a ``tokenizers`` file, with most distinct words encoded only once per worker."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Sequence
-from itertools import chain, islice
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,10 +15,11 @@ from tokenizers import AddedToken, Tokenizer
 
 from quotehouse.llm.batches import binaries, bounds_of, flat_bytes
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 _MAX_REMEMBERED = 800_000
 _MAX_REMEMBERED_LENGTH = 64
+_SLOTS = 1 << 22
 # No piece holds this, because a word border lies between a letter and a comma.
 _JOINT = "\0a,\0"
 _PIECES_PER_CALL = 48
@@ -44,14 +45,14 @@ class Encoder:
         self.id_type = np.dtype("<u2" if max(tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         self._splits_words = _splits_words(tokenizer)
         # A worker unpickles a broadcast once, so what it adds to this one serves its later tasks too.
-        self._shared = spark.sparkContext.broadcast({"definition": definition, "remembered": {}})
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text followed by ``end_id`` if given, and their offsets."""
         data, text_bounds = flat_bytes(texts)
         cuts = _word_borders(data, text_bounds) if self._splits_words else np.unique(text_bounds)
         pieces = binaries(data, cuts).dictionary_encode()
-        encoded = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False))
+        encoded = self._ids_of(pieces.dictionary).cast(pa.large_binary())
         id_bytes, piece_bounds = flat_bytes(encoded.take(pieces.indices))
         ids = id_bytes.view(self.id_type)
         bounds = piece_bounds[np.searchsorted(cuts, text_bounds)] // self.id_type.itemsize
@@ -59,22 +60,51 @@ class Encoder:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _ids_of(self, pieces: np.ndarray) -> pa.Array:
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
         shared = self._shared.value
         if "tokenizer" not in shared:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            shared["tokenizer"] = _load(shared["definition"])
+            # A worker serves one job after another, and its allocators hold on to what the earlier ones freed.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
+            shared["tokenizer"], shared["remembered"] = _load(shared["definition"]), PieceCache()
             if self._splits_words:
                 shared["tokenizer"].add_tokens([AddedToken(_JOINT, normalized=False)])
-        remembered = shared["remembered"]
-        known = pa.array(list(map(remembered.get, pieces)), pa.large_binary())
-        new = pieces[known.is_null().to_numpy(zero_copy_only=False)].tolist()
-        ids, bounds = (_encode_joined if self._splits_words else _encode_apart)(shared["tokenizer"], new)
-        encoded = binaries(ids.astype(self.id_type), bounds).cast(pa.large_binary())
-        pairs = zip(new, encoded.to_numpy(zero_copy_only=False))
-        short = (pair for pair in pairs if len(pair[0]) <= _MAX_REMEMBERED_LENGTH)
-        remembered.update(islice(short, _MAX_REMEMBERED - len(remembered)))
-        return pc.replace_with_mask(known, known.is_null(), encoded)
+        return shared["remembered"].look_up(pieces, self._encode_pieces)
+
+    def _encode_pieces(self, pieces: list[bytes]) -> pa.Array:
+        ids, bounds = (_encode_joined if self._splits_words else _encode_apart)(self._shared.value["tokenizer"], pieces)
+        return binaries(ids.astype(self.id_type), bounds)
+
+
+class PieceCache:
+    """The encodings of the first ``capacity`` short pieces, in flat arrays instead of an object for each.
+
+    A piece is found by its hash and confirmed by its bytes. One whose slot is taken is encoded each time.
+    """
+
+    def __init__(self, capacity: int = _MAX_REMEMBERED, slots: int = _SLOTS):
+        # A free slot points to the first entry, which equals no piece.
+        self._room, self._slots = capacity, np.zeros(slots, np.int32)
+        self._pieces = self._encoded = pa.nulls(1, pa.binary())
+
+    def look_up(self, pieces: pa.Array, encode: Callable[[list[bytes]], pa.Array]) -> pa.Array:
+        """The encoding of each piece; ``encode`` gets those that aren't remembered."""
+        spelled = pieces.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, spelled), np.int64, len(spelled)) % len(self._slots)
+        entries = self._slots[slots]
+        is_new = pc.not_equal(self._pieces.take(entries), pieces).fill_null(True)
+        new = np.flatnonzero(is_new.to_numpy(zero_copy_only=False))
+        encoded = encode(spelled[new].tolist())
+
+        is_short = pc.binary_length(pieces).to_numpy()[new] <= _MAX_REMEMBERED_LENGTH
+        kept = np.flatnonzero(is_short & (entries[new] == 0))[: self._room]
+        if len(kept):
+            self._room -= len(kept)
+            self._slots[slots[new[kept]]] = len(self._pieces) + np.arange(len(kept))
+            self._pieces = pa.concat_arrays([self._pieces, pieces.take(new[kept])], pa.system_memory_pool())
+            self._encoded = pa.concat_arrays([self._encoded, encoded.take(kept)], pa.system_memory_pool())
+        return pc.replace_with_mask(self._encoded.take(entries), is_new, encoded)
 
 
 def _encode_apart(tokenizer: Tokenizer, texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:

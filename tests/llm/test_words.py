@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
-from quotehouse.llm.tokenizing import Encoder, tokenizer_file
+from quotehouse.llm.tokenizing import Encoder, PieceCache, tokenizer_file
 from quotehouse.llm.words import Words, shingle_sets
 from tests.llm.corpus import ODD_TEXTS, plain_encoder, words_of
 
@@ -64,3 +64,17 @@ def test_new_words_that_share_a_call_keep_their_own_ids(spark, name):
         ids, bounds = encoder.encode(pa.array(texts))
         found = [ids[first:last].tolist() for first, last in pairwise(bounds)]
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+@pytest.mark.parametrize(("capacity", "slots", "most_repeated"), [(500, 1 << 24, 4), (500, 7, 200), (50, 1 << 24, 153)])
+def test_a_full_or_crowded_cache_encodes_again_but_never_mixes_pieces_up(capacity, slots, most_repeated):
+    cache, asked = PieceCache(capacity, slots), []
+    pieces = [b"x" * 100, *(b"piece%d" % number for number in range(200))]
+
+    def backwards(new: list[bytes]) -> pa.Array:
+        asked.append(new)
+        return pa.array([piece[::-1] for piece in new], pa.binary())
+
+    for order in (pieces, pieces[::-1], []):
+        assert cache.look_up(pa.array(order, pa.binary()), backwards).to_pylist() == [piece[::-1] for piece in order]
+    assert asked[0] == pieces and pieces[0] in asked[1] and len(asked[1]) <= most_repeated
