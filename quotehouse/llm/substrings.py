@@ -249,7 +249,7 @@ def _search(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     queries, query = np.unique(passage * 2 + (owner > earliest[passage]), return_inverse=True)
     lengths = words.counts[queries // 2]
     streamed = symbols[spans(words.bounds[queries // 2], lengths)]
-    statistics = index.matching_statistics(streamed, lengths, earliest[queries // 2] + queries % 2)
+    statistics = _window_statistics(index, streamed, lengths, earliest[queries // 2] + queries % 2, window)
 
     # A match that the one at the word before it contains adds nothing.
     bounds = bounds_of(lengths)
@@ -269,6 +269,23 @@ def _search(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
+def _window_statistics(
+    index: FMIndex, symbols: np.ndarray, lengths: np.ndarray, before: np.ndarray, window: int
+) -> np.ndarray:
+    """The matching statistics at the words where a window starts, and 0 at the others.
+
+    The search takes as many steps as its longest query, so long queries go in overlapping parts. A match
+    then ends with its part, but every window lies whole in the part in which it starts.
+    """
+    parts = lengths // window
+    query, skipped = np.repeat(np.arange(len(lengths)), parts), spans(0 * parts, parts) * window
+    first, words = bounds_of(lengths)[query] + skipped, np.minimum(lengths[query] - skipped, 2 * window - 1)
+    found = index.matching_statistics(symbols[spans(first, words)], words, before[query])
+    statistics, windows = np.zeros(len(symbols), np.int64), words - window + 1
+    statistics[spans(first, windows)] = found[spans(bounds_of(words)[:-1], windows)]
+    return statistics
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch], cuts: str, names: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text", _SLICE_BYTES // 2):
         words, intervals = Words(batch["text"]), batch[cuts].flatten()
