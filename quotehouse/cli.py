@@ -32,6 +32,7 @@ OPTION_HELP = {
     "landing": "folder for the raw responses",
     "limit": "most rows returned; 0 means all",
     "location": "folder of a new table; by default in its database's folder",
+    "lookups": "Parquet table of lookups, each with its asset, time range, order and limit",
     "max_loads": "leave partitions alone that lie in no more loads than this",
     "name": "a name shown by the list command",
     "order_by": "sort keys, such as 'rank, priceusd desc'",
@@ -54,6 +55,7 @@ OPTION_HELP = {
     "value": "bind :NAME to a text value; may be repeated",
     "wave_size": "land the responses after about this many calls, so that a stop loses no more",
     "where": "a predicate on the result's columns",
+    "whole": "return every stored row and column of the assets, whatever the ranges and limits",
 }
 
 

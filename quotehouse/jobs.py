@@ -19,6 +19,7 @@ from quotehouse import catalog, schedule, schemas
 from quotehouse.operators.query import filter_rows, limit_rows, run_query, sort_rows
 from quotehouse.plans.loading import daily_run, handoff, inserts, migration, mirror, snapshots, widening
 from quotehouse.plans.loading.records import LoadReport, quarantine_table
+from quotehouse.plans.lookups import stored
 from quotehouse.plans.upkeep import corrections, in_place
 from quotehouse.plans.upkeep.export import export_history
 from quotehouse.sources import datasets, jdbc
@@ -287,6 +288,12 @@ def query_table(
     return run_query(spark, sql, value, where, order_by, limit)
 
 
+def lookup(spark: SparkSession, source: str, lookups: str, whole: bool = False) -> DataFrame:
+    """Answer a table of lookups from a quote table, reading only the days and assets that they ask for."""
+    asked, table = datasets.read_parquet(spark, lookups, schemas.LOOKUP), open_table(spark, source)
+    return stored.asset_histories(asked, table) if whole else stored.answer_from_table(asked, table)
+
+
 def scan(
     spark: SparkSession,
     jdbc_url: str,

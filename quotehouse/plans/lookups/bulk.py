@@ -64,9 +64,14 @@ def answer_lookups(
     )
 
 
+def answerable(lookups: DataFrame) -> DataFrame:
+    """The lookups that name an asset and whose range doesn't run backwards."""
+    return lookups.where(F.col("id").isNotNull() & ~(F.col("from_ts") > F.col("to_ts")).eqNullSafe(True))
+
+
 def _numbered(lookups: DataFrame, quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Quotes numbered by ``seq`` in tie-break order, and lookups as ``low <= seq < high``."""
-    valid = lookups.where(F.col("id").isNotNull() & ~(F.col("from_ts") > F.col("to_ts")).eqNullSafe(True))
+    valid = answerable(lookups)
     bounds = valid.select(
         "lookup_id",
         "id",

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotehouse.plans.lookups import bulk, single
+from quotehouse.plans.lookups import bulk, single, stored
 from quotehouse.sources import datasets
 
 # Pairs of measure and text to search for, most of which would break a pasted-together query.
@@ -43,3 +43,8 @@ def bulk_quote_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last price known for each lookup's asset at the time it asks about."""
     return bulk.prices_as_of(datasets.lookups(spark, data_dir), datasets.quotes(spark, data_dir))
+
+
+def asset_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole history of each asset that a lookup names, from a copy whose files are sorted by asset."""
+    return stored.asset_histories(datasets.lookups(spark, data_dir), datasets.copy_of_quotes(spark, data_dir))

@@ -42,3 +42,5 @@ SELECT lookup_id, lookup.id, max(timestamp) AS quoted_at, arg_max(priceusd, time
 FROM quote_lookups AS lookup LEFT JOIN prices ON prices.id = lookup.id AND timestamp <= coalesce(to_ts, 'infinity')
 GROUP BY ALL
 """
+
+ASSET_HISTORY_LOOKUP = "SELECT * FROM asset_quotes WHERE id IN (SELECT id FROM quote_lookups)"

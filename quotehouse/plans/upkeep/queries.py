@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotehouse import schemas
-from quotehouse.plans.upkeep import corrections, export, identity, repairs
+from quotehouse.plans.loading import migration
+from quotehouse.plans.upkeep import corrections, export, identity, in_place, repairs
 from quotehouse.sources import datasets
-from quotehouse.sources.scratch import Scratch, new_folder
+from quotehouse.sources.named_tables import open_table
+from quotehouse.sources.scratch import Scratch, materialize, new_folder
 from quotehouse.sources.tables import Table, by_day, quote_table
 
 
@@ -54,6 +59,28 @@ def upsert_corrected_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.upsert_records(datasets.staged_records(spark, data_dir), table, new_folder(spark, "rejects"))
 
 
+def named_table_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert, reload and dedupe a named copy of the history; what plain SQL sees per day after each step."""
+    database, history = f"trial_{uuid.uuid4().hex}", datasets.quotes(spark, data_dir)
+    name = migration.set_up_named(spark, database, "quotes", history, new_folder(spark, "quotes")).name
+
+    def days_after(step: str) -> DataFrame:
+        sql = """
+            SELECT :step AS step, snapshot_date AS day, count(*) AS row_count,
+                   count(priceusd) AS priced_rows, sum(rank) AS rank_sum, max(timestamp) AS last_at
+            FROM IDENTIFIER(:name) GROUP BY snapshot_date
+        """
+        return materialize(spark.sql(sql, {"step": step, "name": name}))
+
+    staged, rejects = datasets.staged_records(spark, data_dir), new_folder(spark, "rejects")
+    corrections.upsert_records(staged, open_table(spark, name), rejects)
+    upserted = days_after("upsert")
+    corrections.reload_responses(datasets.responses(spark, data_dir), open_table(spark, name))
+    reloaded = days_after("reload")
+    in_place.dedupe(open_table(spark, name))
+    return reduce(DataFrame.union, [upserted, reloaded, days_after("dedupe")])
+
+
 def sorted_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history as ordered text files; their lines as read back."""
     folder = new_folder(spark, "export")

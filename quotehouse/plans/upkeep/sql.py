@@ -52,6 +52,28 @@ FROM typed_staged AS s WHERE lacks IS NULL
 QUALIFY row_number() OVER (PARTITION BY timestamp, id ORDER BY record_id DESC) = 1
 """
 
+NAMED_TABLE_CORRECTIONS = f"""
+WITH {TYPED_RECORDS}, {TYPED_STAGED},
+newest AS (
+    SELECT 0 AS index, {QUOTE_LIST} FROM typed_staged WHERE lacks IS NULL
+    QUALIFY row_number() OVER (PARTITION BY timestamp, id ORDER BY record_id DESC) = 1
+),
+upserted AS (SELECT index, {QUOTE_LIST} FROM asset_quotes ANTI JOIN newest USING (timestamp, id) UNION ALL FROM newest),
+reloaded AS (
+    SELECT * FROM upserted WHERE timestamp NOT IN (SELECT timestamp FROM accepted)
+    UNION ALL SELECT pos, {QUOTE_LIST} FROM accepted
+),
+steps AS (
+    SELECT 'upsert' AS step, * FROM upserted
+    UNION ALL SELECT 'reload', * FROM reloaded
+    UNION ALL SELECT 'dedupe', * FROM reloaded
+    QUALIFY row_number() OVER (PARTITION BY timestamp, id ORDER BY index, {QUOTE_LIST}) = 1
+)
+SELECT step, CAST(timestamp AS DATE) AS day, count(*) AS row_count, count(priceusd) AS priced_rows,
+       CAST(sum(rank) AS BIGINT) AS rank_sum, max(timestamp) AS last_at
+FROM steps GROUP BY ALL
+"""
+
 SORTED_HISTORY_EXPORT = """
 SELECT row_number() OVER (ORDER BY id, timestamp DESC, priceusd DESC NULLS FIRST, index, name, explorer) AS position,
        id, strftime(timestamp, '%Y-%m-%d %H:%M:%S.%f') AS stamp_text, timestamp, priceusd, index, name, explorer

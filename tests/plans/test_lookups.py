@@ -1,13 +1,70 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from quotehouse.plans.lookups import bulk, sql
+from quotehouse import cli, schemas
+from quotehouse.plans.lookups import bulk, sql, stored
 from quotehouse.sources import datasets
-from tests.support import assert_same, run_sql
+from quotehouse.sources.tables import quote_table
+from tests.support import assert_same, at, frame, metric_of, quote, quotes_of, rows_of, run_sql, write_part
+
+
+def lookup(number: int, asset: str | None, since: str | None = None, until: str | None = None) -> dict:
+    return {"lookup_id": number, "id": asset, "from_ts": since and at(since), "to_ts": until and at(until)}
 
 
 @pytest.mark.parametrize("sizes", [{"fan_out": 3}, {"fan_out": 4, "task_rows": 60}], ids=["all levels", "huge answers"])
 def test_answers_do_not_depend_on_the_block_sizes(spark, odd_folder, sizes):
     answers = bulk.answer_lookups(datasets.lookups(spark, odd_folder), datasets.quotes(spark, odd_folder), **sizes)
     assert_same(answers, run_sql(sql.BULK_QUOTE_LOOKUPS, odd_folder))
+
+
+def test_the_command_answers_as_if_it_had_read_the_whole_table(spark, odd_folder, tmp_path):
+    table, lookups = datasets.copy_of_quotes(spark, odd_folder), datasets.path_of(odd_folder, "quote_lookups")
+    cli.main(["lookup", "--source", table.path, "--lookups", lookups, "--output", str(tmp_path / "answers")])
+    assert_same(spark.read.parquet(str(tmp_path / "answers")), run_sql(sql.BULK_QUOTE_LOOKUPS, odd_folder))
+
+
+@pytest.mark.parametrize(
+    ("ranges", "expected"),
+    [
+        ([(None, "2025-01-02"), ("2025-01-06 23:59:59.999999", None)], [1, 2, 6, 7]),
+        ([("2025-01-03", "2025-01-03"), ("2025-01-03", "2025-01-05")], [3, 5]),
+        ([("0001-01-01", "2024-12-31"), ("2025-01-08", "9999-12-31"), ("2025-01-04", "2025-01-04")], []),
+        ([], []),
+    ],
+    ids=["open ends", "one start twice", "beside the stored days", "no lookups"],
+)
+def test_days_asked_for(spark, ranges, expected):
+    lookups = frame(spark, [lookup(number, "a", *ends) for number, ends in enumerate(ranges)], schemas.LOOKUP)
+    days = stored.days_asked_for(lookups, {f"2025-01-0{day}" for day in (1, 2, 3, 5, 6, 7)})
+    assert days == [f"2025-01-0{day}" for day in expected] and stored.days_asked_for(lookups, set()) == []
+
+
+def test_only_the_days_and_pages_that_are_asked_for_are_read(spark, tmp_path, monkeypatch):
+    table = quote_table(spark, str(tmp_path / "quotes"))
+    # Made up: 20,000 assets on each of six days.
+    quotes = spark.range(120_000).selectExpr(
+        "id AS index", "TIMESTAMP_NTZ '2025-01-01' + INTERVAL 1 DAY * (id % 6) AS timestamp", "string(id DIV 6) AS id"
+    )
+    table.append(quotes.withColumns({"rank": F.lit(1), "symbol": F.lit("SYM"), "name": F.lit("Name")}))
+    asked = [lookup(1, "77", "2025-01-02", "2025-01-03"), lookup(2, None), lookup(3, "5", "2025-01-06", "2025-01-05")]
+    monkeypatch.setattr(bulk, "answer_lookups", lambda lookups, quotes: quotes)
+    read = stored.answer_from_table(frame(spark, asked, schemas.LOOKUP), table)
+    assert rows_of(read.select("index")) == [(463,), (464,)]
+    assert len(read.inputFiles()) == 2 and metric_of(read, "Scan", "numOutputRows") <= 4000
+
+    # More assets than a scan can be given by name.
+    many = spark.range(0, 30_000, 10).selectExpr("string(id) AS id")
+    assert_same(stored.asset_histories(many, table), table.read().where("id LIKE '%0'"))
+
+
+def test_whole_histories_keep_repeats_and_added_columns(spark, tmp_path):
+    table = quote_table(spark, str(tmp_path / "quotes")).widen(schemas.optional(**{"links.site": schemas.TEXT}))
+    rows = quotes_of(spark, [quote("2025-01-01", asset, 1.0) for asset in ("it's", "it's", "IT'S", "b")])
+    table.append(rows.withColumn("links.site", F.lit("site")))
+    write_part(tmp_path, "quote_lookups", [lookup(1, "it's", "2026-01-01"), lookup(2, "it's"), lookup(3, None)])
+    lookups, output = datasets.path_of(tmp_path, "quote_lookups"), str(tmp_path / "histories")
+    cli.main(["lookup", "--whole", "--source", table.path, "--lookups", lookups, "--output", output])
+    assert rows_of(spark.read.parquet(output).select("id", "`links.site`")) == [("it's", "site")] * 2
