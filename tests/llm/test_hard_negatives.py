@@ -6,6 +6,8 @@ from operator import mul
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quotehouse.llm.cover_tree import BASE, CoverTree, Windows
@@ -85,3 +87,21 @@ def test_the_descent_skips_nodes_above_and_below_a_window():
         order = np.argsort(-scores[query], kind="stable")
         assert list(found[window == query]) == list(order[(scores[query, order] <= high[query]) & (order != query)][:5])
     assert tree.verified < scores.size / 3
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.integers(1, 4), st.sampled_from([0, 1000, 10**9]), st.booleans(), st.data())
+def test_the_tree_finds_the_best_rows_of_any_window(width, offset, same_label, data):
+    """Small steps from a far offset give ties, copies, and angles near the limit of double precision."""
+    steps = data.draw(st.lists(st.lists(st.integers(-4, 4), min_size=width, max_size=width), min_size=1, max_size=40))
+    vectors, ids = np.array(steps) + offset, np.arange(len(steps))
+    labels, scores = ids % 3, vectors @ vectors.T
+    edges = np.sort(scores[:, data.draw(st.lists(st.sampled_from(ids.tolist()), min_size=4, max_size=4))], axis=1)
+    low, high = edges[:, :2].copy(), edges[:, 2:]
+
+    tree = CoverTree(ids, labels, vectors, leaf_rows=2)
+    window, found, _ = tree.search(Windows(ids, labels, vectors, low, high, same_label), 3).entries()
+    for number, (query, part) in enumerate(np.ndindex(low.shape)):
+        allowed = ((labels == labels[query]) == same_label) & (ids != query)
+        inside = ids[allowed & (low[query, part] <= scores[query]) & (scores[query] <= high[query, part])]
+        assert list(found[window == number]) == sorted(inside, key=lambda row: -scores[query, row])[:3]
