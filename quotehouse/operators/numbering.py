@@ -17,6 +17,9 @@ from quotehouse.operators.joins import skew_join
 from quotehouse.sources.scratch import Scratch
 
 RESPONSE_ORDER = ("fetched_at", "request_id", "pos")
+MAX_BROADCAST_WORDS = 1 << 20
+
+_WORDS_PER_STRETCH = 1 << 16
 
 
 def sort_evenly(df: DataFrame, order_by: SortKeys) -> DataFrame:
@@ -68,6 +71,41 @@ def with_position(
     return number_in_order(sort_evenly(df, order_by), name, first, scratch=scratch)
 
 
+def keep_and_renumber(
+    df: DataFrame, kept: DataFrame, name: str, first: int, scratch: Scratch, max_words: int = MAX_BROADCAST_WORDS
+) -> DataFrame:
+    """The rows whose distinct number ``name`` is in ``kept``, numbered anew from ``first`` in the same order.
+
+    The kept numbers become a bitmap, and a row's new number is the count of the bits before its own. Up
+    to ``max_words`` words of 64 bits are broadcast, so that the rows are neither shuffled nor stored.
+    A larger bitmap is joined by a shuffle, after which neighbouring rows are brought together again.
+    """
+    word, bit = F.shiftright(name, 6), F.col(name).bitwiseAND(63).cast("int")
+    place = {"_stretch": F.floor(word / _WORDS_PER_STRETCH), "_word": word}
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    words = kept.withColumns(place).repartition("_stretch").groupBy(*place).agg(bits.alias("_bits"))
+    in_stretch = F.sum(F.bit_count("_bits")).over(Window.partitionBy("_stretch").orderBy("_word"))
+    bitmap = scratch.keep(words.withColumn("_through", in_stretch))
+
+    # A stretch spans four million numbers, so there are about as many as there were tasks that gave them out.
+    stretches = bitmap.groupBy("_stretch").agg(F.max("_through").alias("rows"), F.count("*").alias("words"))
+    sizes = stretches.toArrow().sort_by("_stretch")
+    rows = sizes["rows"].to_numpy()
+    starts = sizes.select(["_stretch"]).append_column("_start", [first + rows.cumsum() - rows])
+    bitmap = bitmap.join(F.broadcast(df.sparkSession.createDataFrame(starts)), "_stretch")
+    if sizes["words"].to_numpy().sum() <= max_words:
+        joined = df.withColumns(place).join(F.broadcast(bitmap), list(place))
+    else:
+        joined = df.withColumns(place).join(bitmap, list(place)).hint("rebalance", "_stretch")
+
+    from_own_bit = F.call_function("shiftrightunsigned", F.col("_bits"), bit)
+    return (
+        joined.where(from_own_bit.bitwiseAND(1) == 1)
+        .withColumn(name, F.col("_start") + F.col("_through") - F.bit_count(from_own_bit))
+        .drop(*place, "_bits", "_through", "_start")
+    )
+
+
 def with_row_number(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], name: str) -> DataFrame:
     """``row_number`` for groups that are too large for the one task a window gives them."""
     placed = with_position(df, [*keys, *order_by], "_position")

@@ -45,6 +45,13 @@ def unique_bodies(responses: DataFrame) -> DataFrame:
     return envelopes.distinct_responses(responses.select("request_id", "fetched_at", "body"))
 
 
+def sorted_bodies(responses: DataFrame) -> DataFrame:
+    """:func:`unique_bodies` by fetch time and request. The one shuffle that sorts them also brings copies together."""
+    order = ["fetched_at", "request_id"]
+    ranges = responses.select(*order, "body").repartitionByRange(*order)
+    return ranges.dropDuplicates(order).sortWithinPartitions(*order)
+
+
 def typed_records(responses: DataFrame, mode: CastMode = "lenient", keep_raw: bool = True) -> DataFrame:
     """Every record as the quote columns, tagged in ``_error`` if it can't enter the table.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotehouse.operators import numbering
 from quotehouse.operators.columns import ERROR, accepted
 from quotehouse.operators.selection import unseen_rows
-from quotehouse.plans.loading.records import LoadReport, quarantine_rows, typed_records, unique_bodies
+from quotehouse.plans.loading.records import LoadReport, quarantine_rows, sorted_bodies, typed_records
 from quotehouse.schemas import QUOTE_KEY
 from quotehouse.sources.scratch import Scratch
 from quotehouse.sources.sinks import span_in, stored_within
@@ -24,6 +24,9 @@ def ingest_incremental(
     The check is against the table itself, on the days of the batch, so neither a replayed batch
     nor a lost checkpoint adds anything twice. Those days are noted while the batch is decoded.
     ``index`` continues from the greatest stored one, also beside other writers.
+
+    The records are decoded in order and stored once. Only their keys are shuffled to find the new
+    ones, which then go from there straight into the table.
     """
     table.create()
     quarantine.create()
@@ -32,16 +35,17 @@ def ingest_incremental(
     def load_batch(batch: DataFrame, scratch: Scratch) -> None:
         nonlocal loaded, set_aside
         fetched, quoted, rejects = Observation(), Observation(), Observation()
-        typed = typed_records(unique_bodies(batch)).observe(rejects, F.count(ERROR).alias("rows"))
-        records = scratch.keep(typed.observe(fetched, *span_in(quarantine)).observe(quoted, *span_in(table)))
+        typed = typed_records(sorted_bodies(batch)).observe(rejects, F.count(ERROR).alias("rows"))
+        observed = typed.observe(fetched, *span_in(quarantine)).observe(quoted, *span_in(table))
+        records = scratch.keep(observed.withColumn("index", F.monotonically_increasing_id()))
 
         if rejects.get["rows"]:
             listed = stored_within(quarantine, **fetched.get).select("request_id").distinct()
             set_aside += quarantine.append(quarantine_rows(records).join(listed, "request_id", "left_anti")).count()
 
-        order, basis = numbering.RESPONSE_ORDER, table.basis(QUOTE_KEY, serial=True)
-        new = unseen_rows(accepted(records), stored_within(table, **quoted.get), QUOTE_KEY, order)
-        numbered = numbering.with_position(new, order, "index", basis.greatest + 1, scratch)
+        quotes, basis = accepted(records), table.basis(QUOTE_KEY, serial=True)
+        new = unseen_rows(quotes.select(*QUOTE_KEY, "index"), stored_within(table, **quoted.get), QUOTE_KEY, "index")
+        numbered = numbering.keep_and_renumber(quotes, new, "index", basis.greatest + 1, scratch)
         loaded += table.append(numbered, clustered=True, basis=basis).count()
 
     run_stream(responses, checkpoint, load_batch, every)
