@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quotehouse import schemas
 from quotehouse.functions.clock import day_of
 from quotehouse.plans.upkeep import repairs
+from quotehouse.sources.scratch import Scratch
 from quotehouse.sources.tables import Table
 
 
@@ -24,7 +25,13 @@ def scrub(table: Table) -> list[str]:
 
 def dedupe(table: Table) -> list[str]:
     """Keep one row per time and asset."""
-    return _rewrite_days(table, repairs.drop_replays(_quotes(table)).where(F.col("copies") > 1), repairs.drop_replays)
+    basis = table.basis()
+    with Scratch(table.spark) as scratch:
+        repeated = scratch.keep(repairs.repeated_keys(_quotes(table)))
+        days = table.partitions_of(repeated)
+        if days:
+            table.rewrite(repeated, lambda rows: _repaired(rows, repairs.drop_replays), days, basis)
+    return days
 
 
 def thin(table: Table, full_days: int = repairs.FULL_DAYS) -> list[str]:
@@ -41,7 +48,7 @@ def thin(table: Table, full_days: int = repairs.FULL_DAYS) -> list[str]:
 def renumber(table: Table) -> list[str]:
     """Give the rows one gapless serial. This touches every day."""
     basis = table.basis()
-    return table.replace(_repaired(table, None, repairs.renumber), clustered=True, basis=basis).partitions
+    return table.replace(_repaired(table.read(), repairs.renumber), clustered=True, basis=basis).partitions
 
 
 def _quotes(table: Table) -> DataFrame:
@@ -51,12 +58,13 @@ def _quotes(table: Table) -> DataFrame:
 def _rewrite_days(table: Table, affected: DataFrame, repair: Callable[[DataFrame], DataFrame]) -> list[str]:
     days, basis = table.partitions_of(affected), table.basis()
     if days:
-        table.replace(_repaired(table, days, repair), days, basis=basis)
+        table.replace(_repaired(table.read(days), repair), days, basis=basis)
     return days
 
 
-def _repaired(table: Table, days: list[str] | None, repair: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _repaired(rows: DataFrame, repair: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The feed has named the added columns, so they go by other names while a repair makes columns of its own."""
-    aliases = {field.name: f"_added_{place}" for place, field in enumerate(table.added_columns())}
-    repaired = repair(table.read(days).withColumnsRenamed(aliases))
+    further = [name for name in rows.columns if name not in schemas.STORED_QUOTE.names]
+    aliases = {name: f"_added_{place}" for place, name in enumerate(further)}
+    repaired = repair(rows.withColumnsRenamed(aliases))
     return repaired.select(*schemas.STORED_QUOTE.names, *(F.col(alias).alias(name) for name, alias in aliases.items()))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotehouse import schemas
+from quotehouse.operators.joins import split_by_keys
 from quotehouse.plans.loading import migration
 from quotehouse.plans.upkeep import corrections, export, identity, in_place, repairs
 from quotehouse.sources import datasets
@@ -36,8 +37,11 @@ def renumber_serial_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_replayed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history with one row per snapshot and asset; those rows and their copies."""
     schema = StructType(schemas.STORED_QUOTE.fields + schemas.required(copies=schemas.LONG))
-    table = Table(spark, new_folder(spark, "compacted"), schema, by_day())
-    return table.replace(repairs.drop_replays(datasets.quotes(spark, data_dir))).read()
+    table, quotes = Table(spark, new_folder(spark, "compacted"), schema, by_day()), datasets.quotes(spark, data_dir)
+    with Scratch(spark) as scratch:
+        suspects, single = split_by_keys(quotes, scratch.keep(repairs.repeated_keys(quotes)), schemas.QUOTE_KEY)
+        parts = single.withColumn("copies", F.lit(1).cast("long")), repairs.drop_replays(suspects)
+        return table.replace_in_parts(*parts, clustered=table.is_clustered(quotes)).read()
 
 
 def thin_old_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,10 +35,16 @@ def renumber(quotes: DataFrame) -> DataFrame:
     return numbered.withColumnRenamed("index", "old_index").withColumnRenamed("new_index", "index")
 
 
+def repeated_keys(quotes: DataFrame) -> DataFrame:
+    """The times and assets that have more than one row. Only these two columns are shuffled."""
+    return quotes.groupBy(*schemas.QUOTE_KEY).count().where(F.col("count") > 1).drop("count")
+
+
 def drop_replays(quotes: DataFrame) -> DataFrame:
     """One whole row per time and asset, that with the lowest index, and its number of ``copies``.
 
     A further column gets the first value that any copy has, since only some loads fill such columns.
+    All rows are sorted and shuffled, so of a large history pass only those that may have :func:`repeated_keys`.
     """
     others = [name for name in schemas.STORED_QUOTE.names if name not in schemas.QUOTE_KEY]
     further = [name for name in quotes.columns if name not in schemas.STORED_QUOTE.names]
